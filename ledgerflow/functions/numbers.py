@@ -30,7 +30,7 @@ def ticks(price: str) -> Column:
     Sums and products of ticks are exact below 2^53 and their quotients are correctly rounded,
     at a fraction of the cost of wide decimals.
     """
-    return F.expr(f"DOUBLE({price} * 10000)")
+    return F.expr(f"rint(DOUBLE({price}) * 10000)")
 
 
 def _nearest(value: Column) -> Column:

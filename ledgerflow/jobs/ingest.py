@@ -37,8 +37,7 @@ def add_lookups(store: Store, mentions: DataFrame) -> DataFrame:
 
 
 def add_accounts(store: Store, mentions: DataFrame) -> DataFrame:
-    """Append the accounts that are new, after the lookups that they need. Returns them."""
-    add_lookups(store, mentions)
+    """Append the accounts that are new; their lookups must be stored. Returns them."""
     accounts = loading.new_accounts(
         mentions, store.read(schemas.ACCOUNTS), store.read(schemas.LOOKUPS)
     )
@@ -98,11 +97,11 @@ def load_statements(store: Store, checked: DataFrame) -> DataFrame:
     """Load checked OFX files and quarantine the failed ones. Returns the added transactions."""
     valid = valid_files(checked)
     statements = statement_rows(valid)
+    mentions = loading.statement_accounts(statements)
     concurrently(
-        store.spark,
-        lambda: quarantine_files(store, checked),
-        lambda: add_accounts(store, loading.statement_accounts(statements)),
+        store.spark, lambda: quarantine_files(store, checked), lambda: add_lookups(store, mentions)
     )
+    add_accounts(store, mentions)
     _, added = concurrently(
         store.spark,
         lambda: add_balances(store, statements),
@@ -119,12 +118,13 @@ def load_exports(store: Store, checked: DataFrame, retry_rejected: bool = False)
     """
     valid = valid_files(checked)
     trades = trade_rows(valid)
+    mentions = loading.broker_accounts(valid)
     concurrently(
-        store.spark,
-        lambda: quarantine_files(store, checked),
-        lambda: add_accounts(store, loading.broker_accounts(valid)),
+        store.spark, lambda: quarantine_files(store, checked), lambda: add_lookups(store, mentions)
+    )
+    concurrently(
+        store.spark, lambda: add_accounts(store, mentions), lambda: add_securities(store, trades)
     )
-    add_securities(store, trades)
     candidates = trades.select(*schemas.TRADE_COLUMNS)
     if retry_rejected:
         rejects = schemas.REJECTED_OPERATIONS

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.relational import skew_join
@@ -25,17 +25,12 @@ def first_come_matching(claims: DataFrame, left: str, right: str, order: str) ->
             earliest = claims.groupBy(end).agg(F.min(order).alias(f"_first_{end}"))
             contest = skew_join(contest, earliest, [end])
         wins = F.expr(f"{order} = _first_{left} AND {order} = _first_{right}")
-        tally = Observation()
-        decided = materialize(
-            contest.select(*claims.columns, wins.alias("_wins")).observe(
-                tally, F.expr("count_if(NOT _wins) AS waiting")
-            )
-        )
+        decided = materialize(contest.select(*claims.columns, wins.alias("_wins")))
         winners = decided.where("_wins").drop("_wins")
         granted.append(winners)
-        if not tally.get.get("waiting"):
-            return reduce(DataFrame.unionByName, granted)
         claims = decided.where("NOT _wins").drop("_wins")
+        if claims.isEmpty():
+            return reduce(DataFrame.unionByName, granted)
         for end in (left, right):
             claims = skew_join(claims, winners.select(end), [end], "anti")
 

@@ -15,7 +15,7 @@ from ledgerflow.functions.text import fold
 from ledgerflow.operators.graph import first_come_matching
 from ledgerflow.operators.lookups import ACCOUNT_TYPE, BANK, CURRENCY, entries, id_of
 from ledgerflow.operators.payees import clean_payees
-from ledgerflow.operators.relational import assign_ids, first_per_key, skew_join
+from ledgerflow.operators.relational import assign_ids, first_per_key, skew_join, touched_by
 
 # Operations with equal values here are the same operation, whatever their type and amounts.
 OPERATION_LOAD_KEY = ["account_id", "date", "isin", "quantity"]
@@ -133,7 +133,8 @@ def new_balances(statements: DataFrame, balances: DataFrame) -> DataFrame:
     """The closing balances of days for which the account has no snapshot, with new ids."""
     key = ["account_id", "date"]
     earliest = first_per_key(closing_balances(statements), key, ["file_id"])
-    return assign_ids(earliest.join(balances, key, "anti"), balances, key)
+    missing = earliest.join(touched_by(balances, statements, key), key, "anti")
+    return assign_ids(missing, balances, key)
 
 
 def normalize_transactions(scanned: DataFrame) -> DataFrame:
@@ -154,17 +155,22 @@ def normalize_transactions(scanned: DataFrame) -> DataFrame:
     )
 
 
+def _redelivered(transactions: DataFrame, scanned: DataFrame) -> DataFrame:
+    return touched_by(transactions, scanned.selectExpr("transaction_id AS id"), ["id"])
+
+
 def new_transactions(scanned: DataFrame, transactions: DataFrame, rules: DataFrame) -> DataFrame:
     """The first delivery of every transaction id that is not stored, with its payee cleaned."""
     first = normalize_transactions(first_per_key(scanned, ["transaction_id"], _FILE_ORDER))
-    return clean_payees(first.join(transactions, "id", "anti"), rules).drop("known")
+    missing = first.join(_redelivered(transactions, scanned), "id", "anti")
+    return clean_payees(missing, rules).drop("known")
 
 
 def redelivery_conflicts(scanned: DataFrame, transactions: DataFrame) -> DataFrame:
     """The entries that a load discards although they differ from the transaction that it keeps."""
     version = F.struct(*DELIVERY_FIELDS)
     first = first_per_key(scanned, ["transaction_id"], _FILE_ORDER)
-    stored = transactions.withColumn("amount", signed_amount())
+    stored = _redelivered(transactions, scanned).withColumn("amount", signed_amount())
     kept = (
         first.select("transaction_id", version.alias("delivered"))
         .join(
@@ -243,7 +249,7 @@ def new_operations(trades: DataFrame, operations: DataFrame) -> DataFrame:
 
     Equal lines within a file are separate fills; the same lines in a later file are an overlap.
     """
-    earliest = first_per_key(trades, OPERATION_LOAD_KEY, ["file_id"], with_ties=True)
-    stored_keys = operations.select(*OPERATION_LOAD_KEY).distinct()
-    missing = earliest.join(stored_keys, OPERATION_LOAD_KEY, "anti")
-    return assign_ids(missing, operations, ["file_id", "line"])
+    key = OPERATION_LOAD_KEY
+    earliest = first_per_key(trades, key, ["file_id"], with_ties=True)
+    stored_keys = touched_by(operations, trades, key).select(*key).distinct()
+    return assign_ids(earliest.join(stored_keys, key, "anti"), operations, ["file_id", "line"])

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import normalize_payee, scrub_payee
 from ledgerflow.operators.graph import connected_components
-from ledgerflow.operators.relational import containment_join, first_per_key, skew_join, spread
+from ledgerflow.operators.relational import (
+    MAX_BROADCAST_ROWS,
+    containment_join,
+    first_per_key,
+    number_rows,
+    partition_for_growth,
+    skew_join,
+    spread,
+)
 from ledgerflow.session import materialize
 
 # Up to this many rules, a household's known payees travel as one list and are tried in turn.
@@ -24,6 +32,22 @@ def payee_dictionary(rules: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def _match_by_list(rows: DataFrame, dictionary: DataFrame, text: str) -> DataFrame:
+    lists = dictionary.groupBy("owner_id").agg(
+        F.expr("sort_array(collect_list(struct(precedence, known_payee))).known_payee AS _known")
+    )
+    found = F.expr(f"get(filter(_known, candidate -> contains({text}, candidate)), 0)")
+    with_lists = skew_join(rows, lists, ["owner_id"], "left")
+    return with_lists.withColumn("known_payee", found).drop("_known")
+
+
+def _match_by_join(rows: DataFrame, dictionary: DataFrame, text: str) -> DataFrame:
+    texts = rows.select("owner_id", text).distinct()
+    matches = containment_join(texts, dictionary, text, "known_payee", ["owner_id"])
+    best = first_per_key(matches, ["owner_id", text], ["precedence", "known_payee"])
+    return skew_join(rows, best, ["owner_id", text], "left").drop("precedence")
+
+
 def match_known_payees(rows: DataFrame, rules: DataFrame, text: str) -> DataFrame:
     """Add ``known_payee``: the longest payee of the household's rules that occurs in ``text``.
 
@@ -31,27 +55,14 @@ def match_known_payees(rows: DataFrame, rules: DataFrame, text: str) -> DataFram
     """
     dictionary = payee_dictionary(rules)
     crowded = rules.groupBy("owner_id").count().where(F.col("count") > MAX_LISTED_PAYEES)
-    any_crowded = not crowded.isEmpty()
-    listed = dictionary.join(crowded, "owner_id", "anti") if any_crowded else dictionary
-    lists = listed.groupBy("owner_id").agg(
-        F.expr("sort_array(collect_list(struct(precedence, known_payee))).known_payee AS _known")
-    )
-    found = F.expr(f"get(filter(_known, candidate -> contains({text}, candidate)), 0)")
-    rows = skew_join(rows, lists, ["owner_id"], "left").withColumn("_listed", found).drop("_known")
-    if not any_crowded:
-        return rows.withColumnRenamed("_listed", "known_payee")
-
-    def of_crowded(frame: DataFrame) -> DataFrame:
-        return skew_join(frame, crowded, ["owner_id"], "semi")
-
-    texts = of_crowded(rows.select("owner_id", text)).distinct()
-    matches = containment_join(texts, of_crowded(dictionary), text, "known_payee", ["owner_id"])
-    best = first_per_key(matches, ["owner_id", text], ["precedence", "known_payee"])
-    return (
-        skew_join(rows, best, ["owner_id", text], "left")
-        .withColumn("known_payee", F.coalesce("_listed", "known_payee"))
-        .drop("_listed", "precedence")
-    )
+    crowded_households = crowded.count()
+    if not crowded_households:
+        return _match_by_list(rows, dictionary, text)
+    if crowded_households <= MAX_BROADCAST_ROWS:
+        crowded = F.broadcast(crowded)
+    few = (skew_join(part, crowded, ["owner_id"], "anti") for part in (rows, dictionary))
+    many = (skew_join(part, crowded, ["owner_id"], "semi") for part in (rows, dictionary))
+    return _match_by_list(*few, text).unionByName(_match_by_join(*many, text))
 
 
 def clean_payees(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -75,53 +86,53 @@ def relabelled_transactions(transactions: DataFrame, rules: DataFrame) -> DataFr
     return clean_payees(labelled, rules).where("NOT clean_payee <=> old_clean_payee").drop("known")
 
 
-def _variant_links(labels: DataFrame) -> DataFrame:
-    """Enough links to connect all labels that are a branch name or one typo apart.
+def _branch_links(labels: DataFrame) -> DataFrame:
+    """Link each label to those that it continues after a space."""
+    stems = (
+        labels.selectExpr("*", "explode(sequence(1, length(clean_payee))) AS position")
+        .where(f"position > {MIN_VARIANT_LENGTH} AND substr(clean_payee, position, 1) = ' '")
+        .selectExpr("owner_id", "node", "left(clean_payee, position - 1) AS clean_payee")
+    )
+    whole = labels.withColumnRenamed("node", "neighbour")
+    return skew_join(stems, whole, ["owner_id", "clean_payee"]).select("node", "neighbour")
+
 
-    Labels that differ in one character are equal once it is removed. All of these are linked to
-    the first of them rather than to each other, which connects the same labels without pairs.
+def _typo_links(labels: DataFrame) -> DataFrame:
+    """Enough links to connect all labels that are one character apart, without comparing pairs.
+
+    Every label is listed whole, at position 0, and without each of its characters. Labels that
+    are equal without the same position differ only there, and are all linked to the first of
+    them. A label that is equal to a whole one is that one with a character inserted. The labels
+    that share a remainder are bounded by the alphabet, not by the data.
     """
-    positions = labels.where(F.length("clean_payee") >= MIN_VARIANT_LENGTH).selectExpr(
-        "owner_id", "clean_payee", "explode(sequence(1, length(clean_payee))) AS position"
-    )
-    cuts = positions.selectExpr(
-        "*",
-        "left(clean_payee, position - 1) || substr(clean_payee, position + 1) AS without",
-        "IF(substr(clean_payee, position, 1) = ' ', left(clean_payee, position - 1), NULL) AS stem",
-    )
-    shortened = cuts.selectExpr("owner_id", "clean_payee", "explode(array(without, stem)) AS other")
-    extended = skew_join(
-        shortened.where(F.length("other") >= MIN_VARIANT_LENGTH),
-        labels.selectExpr("owner_id", "clean_payee AS other"),
-        ["owner_id", "other"],
-        "semi",
-    )
-    gap = ["owner_id", "position", "without"]
-    shared = cuts.groupBy(*gap).count().where("count > 1")
-    alike = skew_join(cuts, shared, gap, "semi")
-    first = alike.groupBy(*gap).agg(F.min("clean_payee").alias("other"))
-    replaced = alike.join(first, gap).select(*extended.columns)
-    return extended.unionByName(replaced).selectExpr(
-        "struct(owner_id, clean_payee AS label) AS node",
-        "struct(owner_id, other AS label) AS neighbour",
+    cuts = labels.selectExpr("*", "explode(sequence(0, length(clean_payee))) AS position").selectExpr(
+        "owner_id",
+        "node",
+        "position",
+        "left(clean_payee, position - 1) || substr(clean_payee, position + 1) AS remainder",
     )
+    alike = Window.partitionBy("remainder", "owner_id").orderBy("position")
+    replaced = F.min("node").over(alike.rangeBetween(Window.currentRow, Window.currentRow))
+    extended = F.min(F.expr("IF(position = 0, node, NULL)")).over(alike)
+    linked = cuts.select("node", replaced.alias("replaced"), extended.alias("extended"))
+    return linked.selectExpr("node", "explode(array(replaced, extended)) AS neighbour")
 
 
 def payee_variant_groups(transactions: DataFrame) -> DataFrame:
     """Each household's labels, grouped by chains of similar spellings under the commonest one."""
-    labels = materialize(
+    counted = (
         transactions.where("clean_payee IS NOT NULL")
         .groupBy("owner_id", "clean_payee")
         .agg(F.expr("count(*) AS transactions"))
     )
-    components = connected_components(_variant_links(labels)).selectExpr(
-        "node.owner_id", "node.label AS clean_payee", "component.label AS first_label"
-    )
-    members = labels.join(components, ["owner_id", "clean_payee"], "left").withColumn(
-        "first_label", F.coalesce("first_label", "clean_payee")
+    labels = materialize(number_rows(counted, ["owner_id", "clean_payee"], "node"))
+    long_enough = labels.where(F.length("clean_payee") >= MIN_VARIANT_LENGTH)
+    links = _branch_links(long_enough).union(_typo_links(partition_for_growth(long_enough, "node")))
+    members = labels.join(connected_components(links), "node", "left").withColumn(
+        "component", F.coalesce("component", "node")
     )
-    groups = members.groupBy("owner_id", "first_label").agg(
+    groups = members.groupBy("component").agg(
         F.expr("min_by(clean_payee, struct(-transactions, clean_payee)) AS canonical_payee"),
         F.expr("count(*) AS group_size"),
     )
-    return skew_join(members, groups, ["owner_id", "first_label"]).drop("first_label")
+    return skew_join(members, groups, ["component"]).drop("component", "node")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerflow.conventions import UNDEFINED
 from ledgerflow.functions.numbers import signed_quantity
 from ledgerflow.functions.text import fold, is_any_of
-from ledgerflow.operators.relational import assign_ids, skew_join
+from ledgerflow.operators.relational import assign_ids, skew_join, touched_by
 from ledgerflow.schemas import BAR_COLUMNS
 
 # Stands for the last quoted day of a security without quotes.
@@ -89,7 +89,8 @@ def bars_in_windows(windows: DataFrame, bars: DataFrame) -> DataFrame:
 
 def new_prices(quotes: DataFrame, prices: DataFrame) -> DataFrame:
     """The quotes of days for which the security has none stored, with new ids."""
-    return assign_ids(quotes.join(prices, _QUOTE_KEY, "anti"), prices, _QUOTE_KEY)
+    missing = quotes.join(touched_by(prices, quotes, _QUOTE_KEY), _QUOTE_KEY, "anti")
+    return assign_ids(missing, prices, _QUOTE_KEY)
 
 
 def failed_tickers(windows: DataFrame, feed: DataFrame, bars: DataFrame) -> DataFrame:
@@ -150,12 +151,13 @@ def market_calendar(prices: DataFrame) -> DataFrame:
 def quote_gaps(prices: DataFrame) -> DataFrame:
     """The runs of market days within a security's history on which it has no close.
 
-    Gaps are read off consecutive stored rows, so the missing days are never generated.
+    Gaps are read off consecutive stored rows, so the missing days are never generated. The
+    broadcast calendar has a row per day at most, whatever the number of quotes.
     """
-    calendar = market_calendar(prices)
+    calendar = F.broadcast(market_calendar(prices))
     days = prices.groupBy(*_QUOTE_KEY).agg(F.expr("count(close_price) > 0 AS priced"))
     history = Window.partitionBy("isin").orderBy("date")
-    rows = skew_join(days, calendar, ["date"]).withColumns(
+    rows = days.join(calendar, "date").withColumns(
         {
             "closes_so_far": F.count_if("priced").over(history),
             "until": F.coalesce(F.lead("day_before").over(history), "date"),
@@ -172,6 +174,6 @@ def quote_gaps(prices: DataFrame) -> DataFrame:
         )
     )
     closes = calendar.selectExpr("date AS gap_start", "month_close")
-    return skew_join(gaps, closes, ["gap_start"]).selectExpr(
+    return gaps.join(closes, "gap_start").selectExpr(
         "isin", "gap_start", "gap_end", "missing_days", "month_close <= gap_end AS hits_month_end"
     )

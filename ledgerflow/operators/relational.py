@@ -7,8 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# New ids are dealt from this many interleaved sequences, each numbered by its own task.
-_ID_SEQUENCES = 4096
+# The most narrow rows that are broadcast after counting them; more are joined by a shuffle.
+MAX_BROADCAST_ROWS = 500_000
+
+# In a stream, the rows of one key are shared among this many tasks.
+STREAM_SALTS = 32
+
+# Rows are numbered from this many interleaved sequences, so that as many tasks can share the work.
+_SEQUENCES = 4096
 
 # A needle is looked up by its first characters, cut down to a multiple of this.
 _ANCHOR_STEP = 4
@@ -30,18 +36,41 @@ def partition_for_growth(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(partitions, *keys)
 
 
+def _salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    if right.count() <= MAX_BROADCAST_ROWS:
+        return left.join(F.broadcast(right), list(keys), how)
+    left = left.withColumn("_salt", F.pmod(F.hash(*left.columns), F.lit(STREAM_SALTS)))
+    right = right.withColumn("_salt", F.expr(f"explode(sequence(0, {STREAM_SALTS - 1}))"))
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+
+
 def skew_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join whose oversized partitions adaptive execution is always free to split.
+    """An inner, left, semi or anti join that shares the rows of a hot key among many tasks.
+
+    Adaptive execution splits oversized partitions, but not in a join that borrows its
+    partitioning from an aggregation before it or lends it to one after it. Joining on a hash of
+    the keys as well gives the join a partitioning of its own. A side that Spark measures to be
+    small is still broadcast. Streams run without adaptive execution, and are salted instead.
+    """
+    if left.isStreaming:
+        return _salted_join(left, right, keys, how)
+    hashed = ["*", f"xxhash64({', '.join(keys)}) AS _key_hash"]
+    joined = left.selectExpr(*hashed).join(right.selectExpr(*hashed), ["_key_hash", *keys], how)
+    return joined.drop("_key_hash")
+
 
-    Spark does not split a skewed join that borrows its partitioning from an aggregation before
-    it or lends it to one after it. Joining on a hash of the keys as well gives the join a
-    partitioning of its own. A side that Spark measures to be small is still broadcast.
+def touched_by(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table that share their ``keys`` with a row of a cheap-to-read batch.
+
+    The batch is counted first. If it is small, the table is filtered where it is read; left to
+    itself, Spark would learn the size only after it had begun to shuffle the table.
     """
-    key_hash = F.xxhash64(*keys)
-    left, right = left.withColumn("_key_hash", key_hash), right.withColumn("_key_hash", key_hash)
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+    wanted = batch.select(*keys)
+    if wanted.count() <= MAX_BROADCAST_ROWS:
+        return table.join(F.broadcast(wanted), list(keys), "semi")
+    return skew_join(table, wanted.distinct(), keys, "semi")
 
 
 def top_per_key(
@@ -70,21 +99,26 @@ def first_per_key(
     return top_per_key(rows, keys, order, 1, with_ties).drop("place")
 
 
-def assign_ids(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each row, identified by ``keys``, an ``id`` above all those of ``stored``.
+def number_rows(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Give each row, identified by ``keys``, a positive number of its own in the column ``name``.
 
-    Ids are unique but not consecutive. They depend on the data alone, so a task that is run
-    again after a failure deals the same ones.
+    The numbers are not consecutive. They depend on the data alone, so a task that is run again
+    after a failure deals the same ones.
     """
-    highest = stored.agg(F.expr("greatest(max(id), 0L)")).scalar()
     turn = F.row_number().over(Window.partitionBy("_sequence").orderBy(*keys)).cast("bigint") - 1
     return (
-        rows.withColumn("_sequence", F.pmod(F.xxhash64(*keys), F.lit(_ID_SEQUENCES)))
-        .withColumn("id", highest + turn * _ID_SEQUENCES + F.col("_sequence") + 1)
+        rows.withColumn("_sequence", F.pmod(F.xxhash64(*keys), F.lit(_SEQUENCES)))
+        .withColumn(name, turn * _SEQUENCES + F.col("_sequence") + 1)
         .drop("_sequence")
     )
 
 
+def assign_ids(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each row, identified by ``keys``, a unique ``id`` above all those of ``stored``."""
+    highest = stored.agg(F.expr("greatest(max(id), 0L)")).scalar()
+    return number_rows(rows, keys, "id").withColumn("id", highest + F.col("id"))
+
+
 def containment_join(
     texts: DataFrame, needles: DataFrame, text: str, needle: str, keys: Sequence[str] = ()
 ) -> DataFrame:

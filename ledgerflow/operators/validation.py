@@ -71,7 +71,10 @@ def check_exports(files: DataFrame, separator: str = DEFAULT_SEPARATOR) -> DataF
 
 
 def valid_files(checked: DataFrame) -> DataFrame:
-    """The checked files that break no rule."""
+    """The checked files that break no rule.
+
+    Materialize ``checked`` first: Spark would otherwise repeat the parsing inside this filter.
+    """
     return checked.where("size(violations) = 0")
 
 

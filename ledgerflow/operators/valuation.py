@@ -1,4 +1,9 @@
-"""Holdings at market value: day by day, and on each month's last trading day."""
+"""Holdings at market value: day by day, and on each month's last trading day.
+
+Daily rows outnumber everything else here, so they are never shuffled. Holdings, quotes and
+household totals are joined month by month, with a month's days packed into one list, and become
+daily rows only at the end.
+"""
 
 from __future__ import annotations
 
@@ -17,6 +22,9 @@ from ledgerflow.schemas import DAILY_VALUATION, VALUATION
 RATE_PLACES = 8
 
 _OWNER_DAY = ["owner_id", "date"]
+_OWNER_MONTH = ["owner_id", "month_last_day"]
+_ACCOUNT_MONTH = ["owner_id", "account_id", "month_last_day"]
+_SECURITY_MONTH = ["isin", "month_last_day"]
 
 
 def _months_held(periods: DataFrame, securities: DataFrame) -> DataFrame:
@@ -30,52 +38,47 @@ def _months_held(periods: DataFrame, securities: DataFrame) -> DataFrame:
     )
 
 
-def _join_quotes(months_held: DataFrame, prices: DataFrame) -> DataFrame:
-    """One row per period and quote within it. Prices are never carried forward.
-
-    Joining on the month as well keeps the range test to a month of quotes per row, and spreads a
-    widely held security over as many keys as there are months.
-    """
-    quotes = prices.select(
-        "isin",
-        "date",
-        "open_price",
-        "close_price",
-        ticks("close_price").alias("close_ticks"),
-        F.last_day("date").alias("month_last_day"),
-    )
-    return (
-        skew_join(months_held, quotes, ["isin", "month_last_day"])
-        .where("date BETWEEN valid_from AND valid_to")
-        .withColumn("capital_value", F.expr("total_quantity * close_price").cast(VALUATION))
-    )
+def _valued(quoted: DataFrame) -> DataFrame:
+    """Keep the quotes within their period, and value them. Prices are never carried forward."""
+    value = F.expr("total_quantity * close_price").cast(VALUATION)
+    return quoted.where("date BETWEEN valid_from AND valid_to").withColumn("capital_value", value)
 
 
-def priced_positions(
+def _quoted_months(
     operations: DataFrame, prices: DataFrame, securities: DataFrame, as_of: date
 ) -> DataFrame:
-    """Every holding on every quoted day, with its cost and value.
+    """Every month of every period, with the period's cost and the list of that month's ``quotes``.
 
     Costs need wide decimals, so they are worked out once per period. Rates are derived from the
     ``_ticks`` columns, which are doubles.
     """
     quantity = F.col("total_quantity")
+    cost = cost_of(quantity)
     periods = with_cost_basis(constant_periods(operations, as_of), operations).withColumns(
         {
             "unit_cost_price": cost_of(F.lit(1)).cast(VALUATION),
-            "cost_price": cost_of(quantity).cast(VALUATION),
-            "exact_cost": cost_of(quantity),
+            "cost_price": cost.cast(VALUATION),
+            "exact_cost": cost,
             "spent_ticks": F.when(F.col("bought") != 0, ticks("spent")),
             "cost_ticks": F.try_divide(quantity * ticks("spent"), F.col("bought")),
         }
     )
-    months = partition_for_growth(_months_held(periods, securities), "owner_id", "month_last_day")
-    return _join_quotes(months, prices).withColumn("value_ticks", quantity * F.col("close_ticks"))
+    months = partition_for_growth(_months_held(periods, securities), *_ACCOUNT_MONTH)
+    quotes = prices.groupBy("isin", F.expr("last_day(date) AS month_last_day")).agg(
+        F.expr("collect_list(struct(date, open_price, close_price)) AS quotes")
+    )
+    return skew_join(months, quotes, _SECURITY_MONTH)
+
+
+def _by_day(quoted_months: DataFrame) -> DataFrame:
+    days = _valued(quoted_months.selectExpr("*", "inline(quotes)"))
+    return days.withColumn("value_ticks", F.col("total_quantity") * ticks("close_price"))
 
 
-def _daily_totals(priced: DataFrame) -> DataFrame:
+def _daily_totals(quoted_months: DataFrame) -> DataFrame:
     """Each household's totals and cost-weighted return per day, and the return's change."""
-    totals = priced.groupBy(*_OWNER_DAY).agg(
+    days = _by_day(partition_for_growth(quoted_months, *_ACCOUNT_MONTH))
+    totals = days.groupBy(*_OWNER_DAY).agg(
         F.expr("count(*) AS positions"),
         F.expr("sum(capital_value)::decimal(28,4) AS total_value"),
         F.expr("sum(cost_price)::decimal(28,4) AS total_cost"),
@@ -98,7 +101,14 @@ def daily_valuation(
     operations: DataFrame, prices: DataFrame, securities: DataFrame, as_of: date
 ) -> DataFrame:
     """The daily value, cost, gain and weight of every holding, with its household's return."""
-    priced = priced_positions(operations, prices, securities, as_of)
+    months = _quoted_months(operations, prices, securities, as_of)
+    shown = F.struct("total_value_ticks", "global_gain_rate", "global_gain_rate_since_yesterday")
+    totals = (
+        _daily_totals(months)
+        .groupBy("owner_id", F.expr("last_day(date) AS month_last_day"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("date", shown))).alias("totals"))
+    )
+    days = _by_day(skew_join(months, totals, _OWNER_MONTH))
     spent = F.col("spent_ticks")
     figures = {
         "capital_gain_value": F.expr("capital_value - exact_cost"),
@@ -106,10 +116,10 @@ def daily_valuation(
             F.col("value_ticks"), F.col("total_value_ticks"), RATE_PLACES
         ),
         "capital_gain_rate": rounded_ratio(
-            F.expr("close_ticks * bought") - spent, spent, RATE_PLACES
+            ticks("close_price") * F.col("bought") - spent, spent, RATE_PLACES
         ),
     }
-    with_totals = skew_join(priced, _daily_totals(priced), _OWNER_DAY)
+    with_totals = days.withColumn("household", F.expr("totals[date]")).select("*", "household.*")
     return DAILY_VALUATION.conform(with_totals.withColumns(figures))
 
 
@@ -118,7 +128,7 @@ def daily_returns(
 ) -> DataFrame:
     """Each household's portfolio curve: value, return, its change and its fall from the peak."""
     peak = F.max("global_gain_rate").over(Window.partitionBy("owner_id").orderBy("date"))
-    totals = _daily_totals(priced_positions(operations, prices, securities, as_of))
+    totals = _daily_totals(_quoted_months(operations, prices, securities, as_of))
     return totals.withColumn("fall", peak - F.col("global_gain_rate")).select(
         *_OWNER_DAY,
         "positions",
@@ -134,10 +144,10 @@ def _month_end_positions(
     operations: DataFrame, prices: DataFrame, securities: DataFrame, as_of: date
 ) -> DataFrame:
     """Holdings on each month's last trading day. Neither other days nor costs are computed."""
-    closing_quotes = skew_join(prices, last_trading_days(prices), ["date"], "semi")
-    return _join_quotes(
-        _months_held(constant_periods(operations, as_of), securities), closing_quotes
-    )
+    # One row per month is bounded by the calendar, so the quotes are filtered where they are read.
+    closing_quotes = prices.join(F.broadcast(last_trading_days(prices)), "date")
+    months = _months_held(constant_periods(operations, as_of), securities)
+    return _valued(skew_join(months, closing_quotes, _SECURITY_MONTH))
 
 
 def month_end_values(
@@ -146,7 +156,7 @@ def month_end_values(
     """The market value of each broker account on each month's last trading day."""
     return (
         _month_end_positions(operations, prices, securities, as_of)
-        .groupBy("owner_id", "account_id", "month_last_day", F.expr("date AS trading_day"))
+        .groupBy(*_ACCOUNT_MONTH, F.expr("date AS trading_day"))
         .agg(F.expr("count(*) AS positions"), F.sum("capital_value").cast(VALUATION).alias("value"))
     )
 
@@ -155,21 +165,20 @@ def asset_allocation(
     operations: DataFrame, prices: DataFrame, securities: DataFrame, as_of: date
 ) -> DataFrame:
     """How each household's portfolio is spread over security types at each month-end."""
-    month = ["owner_id", "month_last_day"]
-    month_total = F.sum("value").over(Window.partitionBy(*month))
+    month_total = F.sum("value").over(Window.partitionBy(*_OWNER_MONTH))
     return (
         _month_end_positions(operations, prices, securities, as_of)
         .where("close_price IS NOT NULL")
-        .groupBy(*month, "type", "isin")
+        .groupBy(*_OWNER_MONTH, "type", "isin")
         .agg(F.sum("capital_value").alias("held"))
-        .groupBy(*month, "type")
+        .groupBy(*_OWNER_MONTH, "type")
         .agg(
             F.expr("count(*) AS securities"),
             F.sum("held").cast(VALUATION).alias("value"),
             F.expr("min_by(isin, struct(-held, isin)) AS largest_isin"),
         )
         .withColumn("share", F.try_divide(F.expr("DOUBLE(value)"), month_total.cast("double")))
-        .select(*month, "type", "securities", "value", "share", "largest_isin")
+        .select(*_OWNER_MONTH, "type", "securities", "value", "share", "largest_isin")
     )
 
 

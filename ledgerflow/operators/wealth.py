@@ -21,6 +21,7 @@ from ledgerflow.operators.ranks import cumulative_counts
 from ledgerflow.operators.recurring import months_per_occurrence
 from ledgerflow.operators.relational import skew_join
 from ledgerflow.schemas import NET_WORTH, VALUATION
+from ledgerflow.session import materialize
 
 # Ratios have eight places, so a band of this width holds at most 100,000 of them.
 _RATIO_BAND = 0.001
@@ -86,12 +87,14 @@ def net_worth(
 def debt_service(savings: DataFrame, repayments: DataFrame) -> DataFrame:
     """The share of income that goes to instalments, and its percentile among that month's."""
     ratio = rounded_ratio(ticks("total"), ticks("credit_value"), 8)
-    burdens = savings.join(monthly_total(repayments, "due"), _OWNER_MONTH).select(
-        *_OWNER_MONTH,
-        "loans",
-        F.expr("DOUBLE(total) AS instalments"),
-        "credit_value",
-        F.when(F.col("credit_value") > 0, ratio).alias("ratio"),
+    burdens = materialize(
+        savings.join(monthly_total(repayments, "due"), _OWNER_MONTH).select(
+            *_OWNER_MONTH,
+            "loans",
+            F.expr("DOUBLE(total) AS instalments"),
+            "credit_value",
+            F.when(F.col("credit_value") > 0, ratio).alias("ratio"),
+        )
     )
     histogram = burdens.where("ratio IS NOT NULL").groupBy("month_last_day", "ratio").count()
     percentiles = cumulative_counts(histogram, ["month_last_day"], "ratio", _RATIO_BAND).selectExpr(

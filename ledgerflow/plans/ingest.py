@@ -22,7 +22,8 @@ def _files(store: Store) -> DataFrame:
 
 
 def _valid_statements(store: Store) -> DataFrame:
-    return ofx.statement_rows(validation.valid_files(validation.check_statements(_files(store))))
+    checked = materialize(validation.check_statements(_files(store)).drop("transactions"))
+    return ofx.statement_rows(validation.valid_files(checked))
 
 
 def _valid_exports(store: Store) -> DataFrame:
@@ -32,7 +33,7 @@ def _valid_exports(store: Store) -> DataFrame:
 def _account_mentions(store: Store) -> DataFrame:
     from_banks, from_brokers = concurrently(
         store.spark,
-        lambda: materialize(loading.statement_accounts(_valid_statements(store))),
+        lambda: loading.statement_accounts(_valid_statements(store)),
         lambda: loading.broker_accounts(_valid_exports(store)),
     )
     return from_banks.unionByName(from_brokers)
@@ -117,7 +118,9 @@ def load_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the bank and broker accounts that the inbox mentions for the first time."""
     store = working_copy(spark, data_dir)
-    added = ingest.add_accounts(store, _account_mentions(store))
+    mentions = _account_mentions(store)
+    ingest.add_lookups(store, mentions)
+    added = ingest.add_accounts(store, mentions)
     described = loading.describe_accounts(added, store.read(schemas.LOOKUPS))
     identity = ["id", "owner_id", "name", "bank_id"]
     return described.select(*identity, "account_type", "currency", "account_type_id", "currency_id")

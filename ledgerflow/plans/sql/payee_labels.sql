@@ -1,7 +1,8 @@
 -- The label of every payee that a household has in the inbox or in the store.
 -- uses: arrived_transactions
 WITH payees AS (
-    SELECT owner_id, payee, regexp_replace(upper(payee), '[\s\pZ\v\x85]{2,}', ' ', 'g') AS text
+    SELECT owner_id, payee,
+        regexp_replace(upper(replace(payee, 'ß', 'SS')), '[\s\pZ\v\x85]{2,}', ' ', 'g') AS text
     FROM (SELECT owner_id, payee FROM arrived_transactions
           UNION SELECT owner_id, payee FROM bank_transactions)
     WHERE payee IS NOT NULL

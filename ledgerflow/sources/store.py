@@ -9,6 +9,7 @@ removed. Each table must have one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -26,6 +27,8 @@ MAX_PENDING_MERGES = 24
 
 _REPLACE, _APPEND, _MERGE = "replace", "append", "merge"
 
+_log = logging.getLogger(__name__)
+
 
 class Write(NamedTuple):
     """One finished write to a table."""
@@ -144,6 +147,7 @@ class Store:
     def _save(self, table: Table, rows: DataFrame, write: Write) -> DataFrame:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(write.path)
+        _log.info("%s: %s written to %s", table.name, write.mode, write.path)
         return self._scan(table.ddl, [write])
 
     def _scan(self, ddl: str, writes: Sequence[Write]) -> DataFrame:

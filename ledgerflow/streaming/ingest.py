@@ -1,12 +1,14 @@
 """Loading inbox files as they arrive.
 
 Each batch goes through the batch loads, which check keys against the stored tables. So there is
-no state and no watermark: a statement may be years late, and a replayed batch adds nothing. Both
-jobs write lookups and accounts, so one store must not run them at the same time.
+no state and no watermark: a statement may be years late, and a replayed batch adds nothing. All
+these jobs write lookups and accounts, so a store runs one of them at a time.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,27 +26,37 @@ def _arrived(batch: DataFrame) -> DataFrame:
     return loadable_files(batch if "file_id" in batch.columns else number_arrivals(batch))
 
 
+def _load_statements(store: Store, batch: DataFrame) -> None:
+    load_statements(store, materialize(check_statements(_arrived(batch))))
+
+
+def _load_exports(store: Store, separator: str, batch: DataFrame) -> None:
+    load_exports(store, materialize(check_exports(_arrived(batch), separator)), retry_rejected=True)
+
+
 def start_statement_ingest(
     inbox: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Load the bank statements of a stream of inbox files."""
-
-    def load(batch: DataFrame) -> None:
-        load_statements(store, materialize(check_statements(_arrived(batch))))
-
+    load = partial(_load_statements, store)
     return start_stream(inbox, store, "statement_ingest", load, interval)
 
 
 def start_broker_ingest(
-    inbox: DataFrame,
-    store: Store,
-    interval: str | None = None,
-    separator: str = DEFAULT_SEPARATOR,
+    inbox: DataFrame, store: Store, interval: str | None = None, separator: str = DEFAULT_SEPARATOR
 ) -> StreamingQuery:
     """Load the broker exports of a stream; operations wait until a file adds their security."""
+    load = partial(_load_exports, store, separator)
+    return start_stream(inbox, store, "broker_ingest", load, interval)
+
+
+def start_inbox_ingest(
+    inbox: DataFrame, store: Store, interval: str | None = None, separator: str = DEFAULT_SEPARATOR
+) -> StreamingQuery:
+    """Load both kinds of file from one stream, in each batch the statements first."""
 
     def load(batch: DataFrame) -> None:
-        checked = materialize(check_exports(_arrived(batch), separator))
-        load_exports(store, checked, retry_rejected=True)
+        _load_statements(store, batch)
+        _load_exports(store, separator, batch)
 
-    return start_stream(inbox, store, "broker_ingest", load, interval)
+    return start_stream(inbox, store, "inbox_ingest", load, interval)

@@ -19,7 +19,7 @@ from ledgerflow.operators.balances import ACCOUNT, account_days, current_balance
 from ledgerflow.operators.positions import HOLDING, trades_only
 from ledgerflow.operators.quotes import listed_securities
 from ledgerflow.operators.recurring import payee_days, plan_status
-from ledgerflow.operators.relational import skew_join
+from ledgerflow.operators.relational import skew_join, touched_by
 from ledgerflow.operators.spending import PAYEE_KEY, monthly_spending, with_payee_key
 from ledgerflow.operators.valuation import value_at_latest_close
 from ledgerflow.schemas import BAR_COLUMNS, MONEY, MONEY_TOTAL, PRICE, VALUATION, Table
@@ -96,11 +96,6 @@ _POSITIONS = Table("live_positions", HOLDING, **_POSITION_COLUMNS)
 _CLOSES = Table("live_closes", ["ticker", "date"], ticker="string", date="date", close_price=PRICE)
 
 
-def _touched(rows: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """The ``rows`` that share their ``keys`` with a row of the batch."""
-    return skew_join(rows, batch.select(*keys).distinct(), keys, "semi")
-
-
 def start_quote_bars(feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep one bar per ticker and day; an older answer that arrives late replaces nothing."""
     return start_stream(
@@ -135,7 +130,7 @@ def start_current_balances(
 
     def update(days: DataFrame) -> None:
         changed = store.merge(_ACCOUNT_DAYS, days)
-        accounts = _touched(store.read(_ACCOUNT_DAYS), changed, ACCOUNT)
+        accounts = touched_by(store.read(_ACCOUNT_DAYS), changed, ACCOUNT)
         store.merge(BALANCES, current_balances(accounts, as_of))
 
     days = account_days(snapshots, transactions)
@@ -146,17 +141,18 @@ def start_plan_status(
     transactions: DataFrame, store: Store, as_of: date, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the number of settled occurrences of the plans stored at the start."""
-    plans = store.read(schemas.PLANS)
-    keyed_plans = with_payee_key(plans)
+    plans = with_payee_key(store.read(schemas.PLANS))
     store.replace(PLAN_STATUS, plan_status(plans, store.read(_PAYEE_DAYS), as_of))
 
     def update(days: DataFrame) -> None:
         changed = store.merge(_PAYEE_DAYS, days)
-        paid_plans = _touched(keyed_plans, changed, PAYEE_KEY)
-        store.merge(PLAN_STATUS, plan_status(paid_plans, store.read(_PAYEE_DAYS), as_of))
+        paid_plans = touched_by(plans, changed, PAYEE_KEY)
+        their_days = touched_by(store.read(_PAYEE_DAYS), changed, PAYEE_KEY)
+        store.merge(PLAN_STATUS, plan_status(paid_plans, their_days, as_of))
 
-    of_planned_payees = _touched(with_payee_key(transactions, "clean_payee"), keyed_plans, PAYEE_KEY)
-    return start_stream(payee_days(of_planned_payees), store, PLAN_STATUS.name, update, interval)
+    planned = plans.select(*PAYEE_KEY).distinct()
+    payments = skew_join(with_payee_key(transactions, "clean_payee"), planned, PAYEE_KEY, "semi")
+    return start_stream(payee_days(payments), store, PLAN_STATUS.name, update, interval)
 
 
 def start_portfolio_value(
@@ -184,8 +180,8 @@ def start_portfolio_value(
             lambda: store.merge(_POSITIONS, changes.where("ticker IS NULL")),
             lambda: store.merge(_CLOSES, changes.where("ticker IS NOT NULL")),
         )
-        moved = traded.select("isin").union(_touched(tickers, quoted, ["ticker"]).select("isin"))
-        positions = _touched(store.read(_POSITIONS), moved, ["isin"])
+        moved = traded.select("isin").union(touched_by(tickers, quoted, ["ticker"]).select("isin"))
+        positions = touched_by(store.read(_POSITIONS), moved, ["isin"])
         valued = value_at_latest_close(positions, tickers, store.read(_CLOSES))
         store.merge(HOLDINGS, valued, remove=F.col("total_quantity") <= 0)
 
