@@ -40,7 +40,8 @@ _ACCENTED_RANGE = range(0xC0, 0x3100)
 def fold_literal(text: str) -> str:
     """What :func:`fold` gives for a constant."""
     decomposed = unicodedata.normalize("NFD", text.lower())
-    return "".join(part for part in decomposed if unicodedata.category(part) != "Mn")
+    plain = "".join(part for part in decomposed if unicodedata.category(part) != "Mn")
+    return unicodedata.normalize("NFC", plain)
 
 
 _PLAIN_LETTERS = {

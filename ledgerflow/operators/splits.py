@@ -62,37 +62,53 @@ def _close_versions(securities: DataFrame, prices: DataFrame, feed: DataFrame) -
     )
 
 
-def detect_splits(securities: DataFrame, prices: DataFrame, feed: DataFrame) -> DataFrame:
-    """One row per split: its ``ratio`` of new shares to old, and the ``last_old_day`` before it.
-
-    Each answer is compared with the latest earlier version that it overlaps. A split that an
-    answer in between has revealed already is not counted again.
-    """
-    versions = Window.partitionBy("isin", "date").orderBy("version")
+def _restatements(versions: DataFrame) -> DataFrame:
+    """The steps in the ratio between each answer and the latest earlier version that it overlaps."""
+    same_day = Window.partitionBy("isin", "date").orderBy("version")
+    answer = ["isin", "version"]
     stretches = (
-        _close_versions(securities, prices, feed)
-        .withColumns(
+        versions.withColumns(
             {
-                "compared_with": F.lag("version").over(versions),
-                "change": F.lag("close").over(versions) / F.col("close"),
+                "compared_with": F.lag("version").over(same_day),
+                "change": F.lag("close").over(same_day) / F.col("close"),
             }
         )
         .where("change IS NOT NULL")
-        .groupBy("isin", "version", "compared_with", _simple_ratio(F.col("change")).alias("level"))
-        .agg(F.expr("count(*) AS restated_days"), F.expr("max(date) AS last_old_day"))
-        .where(f"level IS NOT NULL AND restated_days >= {MIN_RESTATED_DAYS}")
+        .groupBy(*answer, "compared_with", _simple_ratio(F.col("change")).alias("level"))
+        .agg(F.expr("count(*) AS days"), F.expr("max(date) AS last_old_day"))
+        .where(f"level IS NOT NULL AND days >= {MIN_RESTATED_DAYS}")
+        .withColumn("restated_days", F.sum("days").over(Window.partitionBy(*answer, "level")))
     )
-    answer = ["isin", "version"]
     latest = first_per_key(stretches, answer, [F.desc("compared_with")], with_ties=True)
-    next_level = F.lead("level", default=1.0).over(
-        Window.partitionBy(*answer).orderBy("last_old_day")
-    )
-    revealed_by = F.lag("version").over(Window.partitionBy("isin", "ratio").orderBy("version"))
+    through_history = Window.partitionBy(*answer).orderBy("last_old_day")
+    step = F.col("level") / F.lead("level", default=1.0).over(through_history)
+    return latest.withColumn("ratio", step).where("ratio <> 1")
+
+
+def detect_splits(securities: DataFrame, prices: DataFrame, feed: DataFrame) -> DataFrame:
+    """One row per split: its ``ratio`` of new shares to old, and the ``last_old_day`` before it.
+
+    A split that an answer in between has revealed already is not counted again. An answer that
+    goes straight back to the earlier prices is no reverse split: it withdraws the split if it
+    covers as many days, and is a stale copy otherwise.
+    """
+    delivery = ["version", "last_old_day"]
+    event = F.struct("version", "compared_with", "ratio", "restated_days")
+    in_turn = Window.partitionBy("isin").orderBy(*delivery)
+    same_ratio = Window.partitionBy("isin", "ratio").orderBy(*delivery)
+
+    def undoes(later: Column, earlier: Column) -> Column:
+        is_inverse = F.abs(later["ratio"] * earlier["ratio"] - 1) < RATIO_TOLERANCE
+        return is_inverse & (later["compared_with"] == earlier["version"])
+
+    following = F.lead(event).over(in_turn)
+    withdrawn = undoes(following, event) & (following["restated_days"] >= F.col("restated_days"))
+    revealed_by = F.lag("version").over(same_ratio)
+    repeated = (revealed_by > F.col("compared_with")) & (revealed_by < F.col("version"))
     return (
-        latest.withColumn("ratio", F.col("level") / next_level)
-        .where("ratio <> 1")
-        .withColumn("revealed_by", revealed_by)
-        .where("(revealed_by > compared_with AND revealed_by < version) IS NOT TRUE")
+        _restatements(_close_versions(securities, prices, feed))
+        .withColumn("spurious", repeated | withdrawn | undoes(event, F.lag(event).over(in_turn)))
+        .where("spurious IS NOT TRUE")
         .select("isin", "last_old_day", "ratio", "restated_days", "version.response_id")
     )
 

@@ -54,7 +54,7 @@ def hot_transactions(spark):
     """A third of these share their household, payee, amount and day."""
     return spark.range(0, 150_000, 1, 8).selectExpr(
         "id",
-        "IF(id % 3 = 0, 1, id) AS owner_id",
+        "IF(id % 3 = 0, 1, id + 1) AS owner_id",
         "id % 7 AS account_id",
         "DATE '2024-01-10' AS date",
         "'RENT' AS clean_payee",

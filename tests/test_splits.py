@@ -24,6 +24,8 @@ HISTORIES = {
     "TWO_SPLITS": [[120] * 4 + [60] * 4 + [20] * 4, [20] * 12],
     "IN_TURN": [[120] * 4, [60] * 8, [30] * 12],
     "FEED_ONLY": [[], [90] * 5, [30] * 6],
+    "STALE": [[100] * 8, [50] * 8, [None] * 5 + [100] * 4, [None] * 5 + [50] * 5],
+    "WITHDRAWN": [[100] * 8, [50] * 8, [100] * 8],
 }
 
 
@@ -53,6 +55,7 @@ def test_planted_splits_are_found(found):
         ("IN_TURN", "2024-01-08", 2),
         ("REVERSE", "2024-01-04", 0.1),
         ("SEEN_TWICE", "2024-01-08", 2),
+        ("STALE", "2024-01-08", 2),
         ("TWO_SPLITS", "2024-01-04", 2),
         ("TWO_SPLITS", "2024-01-08", 3),
     ]
