@@ -20,7 +20,9 @@ from ledgerflow.sources.store import Store
 from ledgerflow.streaming.ingest import start_inbox_ingest
 
 Options = argparse.Namespace
-Command = Callable[[Store, Options], "DataFrame | None"]
+Command = Callable[[Store, Options], DataFrame | None]
+
+_BOOKS = {table.name: table for table in schemas.BOOKS}
 
 
 def _feed(store: Store, options: Options) -> DataFrame:
@@ -60,6 +62,18 @@ def _audit(store: Store, options: Options) -> DataFrame:
     return summary.orderBy("rule")
 
 
+def _edit(store: Store, options: Options) -> DataFrame:
+    """add or change rows by hand, from a CSV or JSON-lines file"""
+    if options.file.endswith(".csv"):
+        edits = store.spark.read.csv(options.file, header=True)
+    else:
+        named = store.spark.read.json(options.file).columns
+        declared = _BOOKS[options.table].columns
+        ddl = ", ".join(f"`{name}` {declared.get(name, 'string')}" for name in named)
+        edits = store.spark.read.json(options.file, ddl, mode="FAILFAST")
+    return maintenance.edit_rows(store, _BOOKS[options.table], edits)
+
+
 def _relabel(store: Store, options: Options) -> DataFrame:
     """relabel stored transactions after the payee rules have changed"""
     return maintenance.reapply_payee_rules(store).select("id", "old_clean_payee", "clean_payee")
@@ -92,7 +106,8 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--show", type=int, default=50, help="or else print this many rows")
         return sub
 
-    load, watch = add("refresh", _refresh, True), add("watch", _watch, True)
+    load = add("refresh", _refresh, creates_store=True)
+    watch = add("watch", _watch, creates_store=True)
     for sub in (load, watch):
         sub.add_argument("--inbox", required=sub is watch, help="the folder of dropped files")
         sub.add_argument("--owner", type=int, help="the household, if the inbox holds only one")
@@ -102,6 +117,9 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (load, add("restate", _restate)):
         sub.add_argument("--feed", help="Parquet answers of the quote provider")
     add("sql", _sql).add_argument("query")
+    edit = add("edit", _edit, creates_store=True)
+    edit.add_argument("table", choices=_BOOKS)
+    edit.add_argument("file")
     add("publish", _publish)
     add("audit", _audit)
     add("relabel", _relabel)
@@ -117,7 +135,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     open_store = Store if options.creates_store else Store.open
     try:
         result = options.command(open_store(build_session(), options.store), options)
-    except (FileNotFoundError, catalog.InvalidQuery) as error:
+    except (FileNotFoundError, ValueError) as error:
         print(f"ledgerflow: {error}", file=sys.stderr)
         return 1
     if result is not None and options.output:

@@ -22,7 +22,7 @@ DASHBOARD_VIEWS = {
     "categories": "SELECT id, name, parent_id FROM lookups WHERE kind = 'category'",
     "payment_methods": "SELECT id, name FROM lookups WHERE kind = 'payment_method'",
     "payment_methods_transaction_link": """
-        SELECT id AS payment_method_id, explode(memo_patterns) AS transaction_memo_pattern
+        SELECT id AS payment_method_id, posexplode(memo_patterns) AS (id, transaction_memo_pattern)
         FROM lookups WHERE kind = 'payment_method'""",
     "transactions": "SELECT * FROM bank_transactions",
     "categories_transaction_link": "SELECT * FROM category_rules",

@@ -13,6 +13,7 @@ from ledgerflow import schemas
 from ledgerflow.operators.audit import Rule, find_violations, summarize_violations
 from ledgerflow.operators.loading import redelivery_conflicts
 from ledgerflow.operators.payees import relabelled_transactions
+from ledgerflow.operators.relational import touched_by
 from ledgerflow.operators.spending import monthly_spending, with_previous_amounts
 from ledgerflow.operators.validation import check_statements, valid_files
 from ledgerflow.schemas import Table
@@ -56,6 +57,22 @@ def refresh_spending(store: Store, before: datetime | None = None) -> DataFrame:
     return store.read(MAINTAINED_SPENDING)
 
 
+def edit_rows(store: Store, table: Table, edits: DataFrame) -> DataFrame:
+    """Apply manual entry, such as tags, rules or tickers, and return the rows as now stored.
+
+    ``edits`` has the table's key and any of its other columns. Stored rows keep the columns that
+    it leaves out, and keys that are not stored yet become new rows.
+    """
+    given = set(edits.columns)
+    if not set(table.key) <= given <= set(table.columns):
+        raise ValueError(f"edits of {table.name} need {table.key} and may add {[*table.columns]}")
+    typed = edits.withColumns({name: edits[name].cast(table.columns[name]) for name in given})
+    if not typed.groupBy(*table.key).count().where("count > 1").isEmpty():
+        raise ValueError(f"edits of {table.name} repeat a key")
+    kept = touched_by(store.read(table), typed, table.key).drop(*given.difference(table.key))
+    return store.merge(table, typed.join(kept, table.key, "left"))
+
+
 def reapply_payee_rules(store: Store) -> DataFrame:
     """Relabel stored transactions under the present rules. Returns those that changed."""
     relabelled = materialize(

@@ -80,7 +80,7 @@ class Reports:
         return balances.balance_history(*map(self.read, tables), held)
 
     def net_worth(self, source: Callable[[Table], DataFrame] | None = None) -> DataFrame:
-        """Assets, debt and savings over 15 months; ``source`` may supply the reports it rests on."""
+        """Assets, debt and savings over 15 months; ``source`` may supply the other reports."""
         source = source or self.__getitem__
         savings = wealth.savings_rate(
             source(schemas.SPENDING_REPORT), self.read(schemas.ACCOUNTS), self.read(schemas.LOOKUPS)

@@ -114,7 +114,8 @@ class CategoryModel:
         if self.classifier is None:
             return by_payee
         scored = self.classifier.transform(_with_features(recalled.where("payee_tag IS NULL")))
-        named = scored.join(self.tables.read(_CLASSES).toDF("prediction", "tag"), "prediction", "left")
+        classes = self.tables.read(_CLASSES).toDF("prediction", "tag")
+        named = skew_join(scored, classes, ["prediction"], "left")
         by_words = answer(named, "tag", F.array_max(vector_to_array(F.col("probability"))))
         return by_payee.where("predicted_category_id IS NOT NULL").unionByName(by_words)
 

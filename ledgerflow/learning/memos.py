@@ -64,7 +64,8 @@ def _overlapping(candidates: DataFrame, memos: DataFrame) -> DataFrame:
     strongest = matches.groupBy("memo").agg(
         F.expr("min_by(pattern, struct(-transactions, pattern)) AS strongest")
     )
-    return matches.join(strongest, "memo").where("covered OR pattern <> strongest").select("pattern")
+    contested = matches.join(strongest, "memo").where("covered OR pattern <> strongest")
+    return contested.select("pattern")
 
 
 def suggest_patterns(

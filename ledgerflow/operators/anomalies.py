@@ -45,7 +45,7 @@ def internal_transfers(transactions: DataFrame) -> DataFrame:
                 AND IF(is_expense, other.date >= date, other.date <= date)),
             other -> struct(abs(datediff(other.date, date)) AS lag_days, other.id AS id)))
     """
-    preferences = (
+    choices = (
         contenders.withColumn(
             "nearby",
             F.collect_list(F.struct("id", "account_id", "date", "is_expense")).over(nearby),
@@ -55,7 +55,7 @@ def internal_transfers(transactions: DataFrame) -> DataFrame:
         .where("preferred IS NOT NULL")
     )
     return (
-        preferences.groupBy(
+        choices.groupBy(
             F.expr("IF(is_expense, id, preferred.id) AS expense_id"),
             F.expr("IF(is_expense, preferred.id, id) AS income_id"),
             "owner_id",

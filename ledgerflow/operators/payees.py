@@ -105,7 +105,8 @@ def _typo_links(labels: DataFrame) -> DataFrame:
     them. A label that is equal to a whole one is that one with a character inserted. The labels
     that share a remainder are bounded by the alphabet, not by the data.
     """
-    cuts = labels.selectExpr("*", "explode(sequence(0, length(clean_payee))) AS position").selectExpr(
+    positions = labels.selectExpr("*", "explode(sequence(0, length(clean_payee))) AS position")
+    cuts = positions.selectExpr(
         "owner_id",
         "node",
         "position",

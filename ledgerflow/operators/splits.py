@@ -42,7 +42,7 @@ def _simple_ratio(ratio: Column) -> Column:
 
 
 def _close_versions(securities: DataFrame, prices: DataFrame, feed: DataFrame) -> DataFrame:
-    """Every positive close of every security, with a ``version`` that sorts the stored one first."""
+    """Every positive close of every security, with a ``version``; the stored one sorts first."""
     tickers = listed_securities(securities).select("isin", "ticker")
     delivered = skew_join(delivered_bars(feed), tickers, ["ticker"]).selectExpr(
         "isin", "date", "close_price", "struct(fetched_at, response_id) AS version", "point"
@@ -63,7 +63,7 @@ def _close_versions(securities: DataFrame, prices: DataFrame, feed: DataFrame) -
 
 
 def _restatements(versions: DataFrame) -> DataFrame:
-    """The steps in the ratio between each answer and the latest earlier version that it overlaps."""
+    """The steps in the ratio of each answer to the latest earlier version that it overlaps."""
     same_day = Window.partitionBy("isin", "date").orderBy("version")
     answer = ["isin", "version"]
     stretches = (

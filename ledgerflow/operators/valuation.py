@@ -38,10 +38,14 @@ def _months_held(periods: DataFrame, securities: DataFrame) -> DataFrame:
     )
 
 
+def _with_value(priced: DataFrame) -> DataFrame:
+    value = F.expr("total_quantity * close_price").cast(VALUATION)
+    return priced.withColumn("capital_value", value)
+
+
 def _valued(quoted: DataFrame) -> DataFrame:
     """Keep the quotes within their period, and value them. Prices are never carried forward."""
-    value = F.expr("total_quantity * close_price").cast(VALUATION)
-    return quoted.where("date BETWEEN valid_from AND valid_to").withColumn("capital_value", value)
+    return _with_value(quoted.where("date BETWEEN valid_from AND valid_to"))
 
 
 def _quoted_months(
@@ -183,11 +187,11 @@ def asset_allocation(
 
 
 def value_at_latest_close(positions: DataFrame, tickers: DataFrame, bars: DataFrame) -> DataFrame:
-    """Add each position's newest ``quote_date`` with a close, that close and the resulting value."""
+    """Add each position's newest ``quote_date`` with a close, that close and its value at it."""
     closes = (
         bars.where("close_price IS NOT NULL")
         .groupBy("ticker")
         .agg(F.expr("max(date) AS quote_date"), F.expr("max_by(close_price, date) AS close_price"))
     )
     priced = skew_join(positions, skew_join(tickers, closes, ["ticker"]), ["isin"], "left")
-    return priced.withColumn("capital_value", F.expr("total_quantity * close_price").cast(VALUATION))
+    return _with_value(priced)

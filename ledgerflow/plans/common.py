@@ -28,7 +28,9 @@ def working_copy(spark: SparkSession, data_dir: str) -> Store:
     return Store.open(spark, data_dir).working_copy()
 
 
-def report_view(spark: SparkSession, data_dir: str, report: Table, as_of: date = AS_OF) -> DataFrame:
+def report_view(
+    spark: SparkSession, data_dir: str, report: Table, as_of: date = AS_OF
+) -> DataFrame:
     """One of the six reports, also made available to SQL under its name."""
     rows = Reports(Store.open(spark, data_dir), as_of)[report]
     rows.createOrReplaceTempView(report.name)

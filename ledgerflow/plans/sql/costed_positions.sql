@@ -12,6 +12,7 @@ costs AS (
         ON p.owner_id = d.owner_id AND p.isin = d.isin AND p.date <= d.date
     GROUP BY ALL
 )
-SELECT *, (sum(quantity_change) OVER (PARTITION BY owner_id, account_id, isin ORDER BY date))::BIGINT
+SELECT *,
+    (sum(quantity_change) OVER (PARTITION BY owner_id, account_id, isin ORDER BY date))::BIGINT
     AS total_quantity
 FROM costs

@@ -86,6 +86,6 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
 
     Returns their results in order. A failure is raised once all steps have ended.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

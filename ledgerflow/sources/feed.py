@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import fold
 from ledgerflow.operators.relational import first_per_key
-from ledgerflow.schemas import BAR_COLUMNS, PRICE
+from ledgerflow.schemas import BAR_COLUMNS, MARKET_FEED, PRICE
 
 # The provider's name for each column of a bar; a series is called "<name>_<ticker>".
 SERIES_NAMES = {
@@ -22,6 +24,35 @@ SERIES_NAMES = {
 BAR_RECENCY = ("fetched_at", "response_id", "point")
 
 
+def answers_from_columns(download: DataFrame, fetched_at: datetime, day: str = "Date") -> DataFrame:
+    """Turn a download with one column per series, such as ``Close_ABC``, into feed rows.
+
+    Each ticker becomes one answer, which has as many points as the download has days.
+    """
+    prefixes = tuple(f"{name}_" for name in SERIES_NAMES.values())
+    series = [name for name in download.columns if name.startswith(prefixes)]
+    if not series:
+        raise ValueError(f"no column is named like Close_<ticker>: {download.columns}")
+    cells = F.array(*(F.col(f"`{name}`").try_cast("double") for name in series))
+    return (
+        download.select(
+            F.col(day).try_cast("date").alias("date"),
+            F.inline(F.arrays_zip(F.lit(series), cells)).alias("name", "point"),
+        )
+        .groupBy("name")
+        .agg(F.expr("sort_array(collect_list(struct(date, point))) AS days"))
+        .groupBy(F.expr("substr(name, instr(name, '_') + 1) AS ticker"))
+        .agg(
+            F.expr("first(days.date) AS dates"),
+            F.expr("sort_array(collect_list(struct(name, days.point AS points))) AS series"),
+        )
+        .withColumn("fetched_at", F.lit(fetched_at))
+        .withColumn("response_id", F.xxhash64("ticker", "fetched_at"))
+        .withColumns(dict.fromkeys(["error", "quote_type", "exchange"], F.lit(None)))
+        .transform(MARKET_FEED.conform)
+    )
+
+
 def delivered_bars(feed: DataFrame) -> DataFrame:
     """Every bar of every answer that has all five series, typed; unusable points become null."""
     named = feed.where("error IS NULL").withColumns(

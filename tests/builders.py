@@ -18,17 +18,19 @@ day = date.fromisoformat
 
 # What a row holds where a test does not say; every other column is null.
 _COMMON = dict(owner_id=1, account_id=1, is_expense=True, currency_id=11, isin="XX1")
+_COMMON |= dict(received_at=NOON, fetched_at=NOON, imported_at=NOON)
 _DEFAULTS = {
-    schemas.INBOX_FILES: dict(folder="to_process", received_at=NOON),
-    schemas.MARKET_FEED: dict(fetched_at=NOON),
+    schemas.INBOX_FILES: dict(folder="to_process"),
     schemas.ACCOUNTS: dict(name="Undefined", account_type_id=21),
     schemas.TRANSACTIONS: dict(
-        date="2024-01-10", amount=10, memo="CARTE X", user_ignore_transaction=False, imported_at=NOON
+        date="2024-01-10", amount=10, memo="CARTE X", user_ignore_transaction=False
     ),
     schemas.PLANS: dict(due_day=5, frequency="monthly"),
     schemas.LOANS: dict(description="Loan", is_flat_rate=True, early_payments=[]),
     schemas.SECURITIES: dict(ticker="AAA", name="Fund", type="ETF"),
-    schemas.OPERATIONS: dict(operation_type="purchase", net_amount=0, gross_amount=0, net_unit_price=0),
+    schemas.OPERATIONS: dict(
+        operation_type="purchase", net_amount=0, gross_amount=0, net_unit_price=0
+    ),
 }
 
 WITHDRAWALS, UNCATEGORIZED, TRANSFERS, FOOD, GROCERIES, TRAVEL = range(101, 107)
@@ -104,7 +106,8 @@ def statement(*entries, account=111, bank=10001, kind="CHECKING", currency="EUR"
 
 
 def ofx(*statements, served="20240320120000"):
-    return f"OFXHEADER:100\n\n<OFX><SONRS>{tags(DTSERVER=served)}</SONRS>{''.join(statements)}</OFX>"
+    body = f"<SONRS>{tags(DTSERVER=served)}</SONRS>{''.join(statements)}"
+    return f"OFXHEADER:100\n\n<OFX>{body}</OFX>"
 
 
 def trade_line(isin="XX1", name="Fund", quantity=10, when="2024-01-02", label="ACHAT"):

@@ -14,7 +14,7 @@ ACCOUNTS = [111, 112, 113, 22222222222]
 PAYEES = [
     "CAFÉ DU PORT",
     "Cafe du port",
-    "CAFÉ DU PORT",
+    "CAFE\u0301 DU PORT",
     "CAFÉ DU PORT ",
     "CAFÉ DU PORT NORD",
     "CAFÉ DU FORT",
@@ -28,7 +28,7 @@ PAYEES = [
 WRITTEN_PAYEES = [
     *PAYEES,
     "x1234 epicerie  centrale 12/03 14h30",
-    "VIR INST DE M.OU MME  STRAßE",
+    "VIR INST DE M.OU MME\u00a0\u00a0STRAßE",
     " X1234 MR ZED",
     "MC ZED 01/02 ",
     "A &amp;amp; B &lt;3",
@@ -106,21 +106,22 @@ class _Draw(random.Random):
         for _ in range(self.randrange(7)):
             cells = {
                 "Date": self.mostly(["2025-03-01", "01/03/2025", "20/06/2025"], ["31/04/2025", ""]),
-                "Opération": self.mostly(["Achat", "VENTE", "Rachat après vente", "TTF"], ['""'], 60),
+                "Opération": self.mostly(LABELS, ['""'], 60),
                 "Valeur": self.mostly(["Fund", "Né", "NE", "N2", "N3", '"A;""B"""'], ["", '"x']),
-                "ISIN": self.mostly([*ISINS[:2], "YY1", "YY2", "YY3", "YY4", "YY5", ""], ["Y" * 13]),
+                "ISIN": self.mostly([*ISINS[:2], *NEW_ISINS, ""], ["Y" * 13]),
                 "Quantité": self.mostly(["3", "+8", "-8", "32"], ["0", "1,5", "3000000000"], 60),
-                "Montant Net": self.mostly(["-1 005,01 €", "0.00125", "12"], ["€", "1000000"]),
+                "Montant Net": self.mostly(["-1\u202f005,01 €", "0.00125", "12"], ["€", "1000000"]),
                 "Frais": self.choice(["", "0,125", "0.135 EUR", "20"]),
             }
-            lines.append(self.mostly([";".join(cells.get(name, "") for name in headers)], ["", ";"]))
+            line = ";".join(cells.get(name, "") for name in headers)
+            lines.append(self.mostly([line], ["", ";"]))
         text = builders.export(
             *lines,
             account=self.mostly(["22222222222", "n°1 3333333333344"], ["123"]),
             header=self.mostly([";".join(headers)], ["Date;ISIN"]),
             newline=self.choice(["\n", "\r\n"]),
         )
-        return self.mostly([text], ["﻿Relevé\n", None], 20)
+        return self.mostly([text], ["\ufeffRelevé\n", None], 20)
 
     def inbox_file(self):
         extension = self.choice([".ofx", ".OFX", ".csv", ".Csv"])
@@ -220,7 +221,7 @@ def odd_tables(seed):
             is_expense=either,
             imported_at=MOMENTS,
         )
-        + [dict(clean_payee="GYM", date=date(2024, month, 3), amount=month) for month in range(1, 7)],
+        + [dict(clean_payee="GYM", date=date(2024, it, 3), amount=it) for it in range(1, 7)],
         schemas.CATEGORY_RULES: draw.table(
             24, owner_id=[1, 2], payee=PAYEES, is_expense=either, category_id=CATEGORIES
         ),
@@ -238,7 +239,12 @@ def odd_tables(seed):
         ),
         schemas.LOANS: [draw.loan() for _ in range(60)],
         schemas.SECURITIES: [
-            dict(isin=isin, ticker=ticker, **draw.table(1, type=["ETF", "undefined"], market=[None, "PAR"])[0])
+            dict(
+                isin=isin,
+                ticker=ticker,
+                type=draw.choice(["ETF", "undefined"]),
+                market=draw.choice([None, "PAR"]),
+            )
             for isin, ticker in zip([*ISINS[:4], "XX6", "XX7"], ["AAA", *draw.sample(TICKERS, 5)])
         ],
         schemas.OPERATIONS: draw.table(

@@ -26,7 +26,7 @@ def test_load_watch_compact_and_query(tmp_path, capsys):
     assert cli.main(["compact", store]) == 0
     assert "bank_transactions/0000000001-append" in capsys.readouterr().out
 
-    sql = "SELECT count(*) AS n, (SELECT max(isin) FROM security_operations) AS isin FROM transactions"
+    sql = "SELECT count(*) AS n, (SELECT max(isin) FROM securities) AS isin FROM transactions"
     assert cli.main(["sql", store, sql, "--output", answer]) == 0
     assert pq.read_table(answer).to_pylist() == [{"n": 3, "isin": "XX1"}]
 
@@ -36,3 +36,14 @@ def test_mistakes_end_with_a_message(tmp_path, capsys):
     assert cli.main(["sql", str(tmp_path), "DROP TABLE accounts"]) == 1
     errors = capsys.readouterr().err
     assert "no such folder" in errors and "not a valid read-only query" in errors
+
+
+def test_rows_are_entered_from_csv_and_json(tmp_path, capsys):
+    store, loans, change = (tmp_path / name for name in ("store", "loans.json", "change.csv"))
+    payments = '[{"date": "2024-01-02", "amount": 1}]'
+    loans.write_text(f'{{"id": 1, "amount": 5, "early_payments": {payments}}}')
+    change.write_text("id,amount\n1,1200.50\n")
+    for edits in (loans, change):
+        assert cli.main(["edit", str(store), "loans", str(edits)]) == 0
+    last_row = capsys.readouterr().out.splitlines()[-3]
+    assert "1200.50" in last_row and "[{2024-01-02, 1.00}]" in last_row

@@ -18,8 +18,8 @@ def evaluate(spark):
 
 
 def test_fold_ignores_case_and_accents_but_not_spaces(evaluate):
-    texts = ["Non Catégorisé ", "CAFÉ", "ΑΘΉΝΑ", "Việt", "한글 🎂", "a b"]
-    folded = ["non categorise ", "cafe", "αθηνα", "viet", "한글 🎂", "a b"]
+    texts = ["Non Catégorisé ", "CAFE\u0301", "ΑΘΉΝΑ", "Việt", "한글 🎂", "a\u00a0b"]
+    folded = ["non categorise ", "cafe", "αθηνα", "viet", "한글 🎂", "a\u00a0b"]
     assert evaluate(text.fold, *texts) == folded
     assert [text.fold_literal(it) for it in texts] == folded
 
@@ -28,7 +28,7 @@ def test_scrubbing_a_payee(evaluate):
     cases = {
         "x1234 epicerie  centrale 12/03 14h30": "EPICERIE CENTRALE",
         "VIR INST DE MME DUPONT": "DUPONT",
-        "M.OU MME  ZED\t01/02": "ZED",
+        "M.OU MME\u00a0\u00a0ZED\t01/02": "ZED",
         "MC DONALDS": "DONALDS",
         " X1234 DE ZED": "X1234 DE ZED",
         "ZED 01/02 ": "ZED 01/02",

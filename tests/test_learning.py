@@ -30,11 +30,11 @@ def test_categories_beat_the_commonest_tag_on_later_transactions(spark, large_di
         scored AS (
             SELECT tag IS NULL AND clean_payee IS NOT NULL AS unseen, confidence,
                 (predicted_category_id = t.user_tag_category_id)::INT
-                - (coalesce(tag, (SELECT tag FROM training GROUP BY 1 ORDER BY sum(uses) DESC LIMIT 1))
+                - (coalesce(tag, (SELECT arg_max(tag, uses) FROM overall))
                     = t.user_tag_category_id)::INT AS gain
             FROM predictions JOIN bank_transactions t ON id = transaction_id
             LEFT JOIN commonest USING (clean_payee)
-            WHERE predicted_category_id IN (SELECT tag FROM training) AND confidence BETWEEN 0 AND 1)
+            WHERE predicted_category_id IN (SELECT tag FROM overall) AND confidence BETWEEN 0 AND 1)
         SELECT avg(gain), avg(gain) FILTER (unseen),
             count(*) + (SELECT sum(uses) FROM training) - (SELECT count(*) FROM bank_transactions)
         FROM scored""")
@@ -118,7 +118,8 @@ def test_segments_are_as_tight_as_repeated_k_means(spark, large_dir):
     spent = spent[spent.sum(axis=1) > 0]
     profiles = spent.div(spent.sum(axis=1), axis=0)
 
-    found = learning.household_segments(spark, large_dir).toPandas().set_index("owner_id").sort_index()
+    segmented = learning.household_segments(spark, large_dir)
+    found = segmented.toPandas().set_index("owner_id").sort_index()
     assert list(found.index) == list(profiles.index)
     assert list(found.segment.unique()) == [1, 2, 3, 4, 5]
     means = profiles.groupby(found.segment).mean().to_numpy()
@@ -179,7 +180,8 @@ def test_withheld_patterns_are_learned_again_and_cover_what_they_claim(spark, me
     assert (methods["cb achat"], methods["prelevement europeen %"]) == ("CARTE", "PRELEVEMENT")
 
     def totals(lists):
-        return pattern_coverage(transactions, no_rules, lists).groupBy().sum("dropped", "multiplied")
+        coverage = pattern_coverage(transactions, no_rules, lists)
+        return coverage.groupBy().sum("dropped", "multiplied")
 
     adopted = suggested.selectExpr(
         "payment_method_id AS id", "'payment_method' AS kind", "array(pattern) AS memo_patterns"

@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 
 from ledgerflow import Store, schemas
-from ledgerflow.jobs import catalog, maintenance, quotes, reports
+from ledgerflow.jobs import catalog, maintenance, migrate, quotes, reports
 from ledgerflow.operators.audit import integrity_rules
 from ledgerflow.plans import loans, warehouse
 from tests.builders import LOOKUPS, NOON, TODAY, answer
@@ -27,6 +27,38 @@ def test_an_increment_is_applied_exactly_once(make_store, frame):
         assert rows(report, "month_last_day", "amount") == [("2020-05-31", 300), ("2024-01-31", 21)]
 
 
+def test_an_edit_changes_only_the_columns_that_it_gives(make_store, spark):
+    store = make_store({schemas.TRANSACTIONS: [dict(user_tag_category_id=5)] * 3})
+    tags = spark.sql("VALUES ('1', '7'), ('2', NULL) AS edits (id, user_tag_category_id)")
+    maintenance.edit_rows(store, schemas.TRANSACTIONS, tags)
+    stored = rows(store.read(schemas.TRANSACTIONS), "id", "user_tag_category_id", "amount")
+    assert stored == [(1, 7, 10), (2, None, 10), (3, 5, 10)]
+    for wrong in (tags.union(tags), tags.drop("id"), tags.toDF("id", "tag")):
+        with pytest.raises(ValueError):
+            maintenance.edit_rows(store, schemas.TRANSACTIONS, wrong)
+
+
+def test_the_relational_layout_imports_back_into_the_same_books(spark, small_dir, make_store):
+    original, imported = Store.open(spark, small_dir), make_store()
+    catalog.register_views(original, TODAY)
+    for _ in range(2):
+        migrate.import_household(imported, lambda name: spark.table(name).drop("owner_id"), 9)
+    assert len(imported.paths(schemas.LOANS)) == 1 and not imported.superseded(schemas.LOANS)
+
+    def comparable(store, table):
+        lists = {
+            "early_payments": "sort_array(early_payments)",
+            "memo_patterns": "coalesce(memo_patterns, array())",
+        }
+        columns = store.read(table).drop("owner_id", "imported_at").columns
+        return rows(store.read(table).selectExpr(*(lists.get(name, name) for name in columns)))
+
+    for table in schemas.BOOKS:
+        assert comparable(imported, table) == comparable(original, table)
+    with pytest.raises(ValueError, match="another household"):
+        migrate.import_household(imported, spark.table, 10)
+
+
 def test_relabelling_changes_only_labels_and_only_once(make_store):
     stored = [
         dict(payee="cb shop 12", clean_payee="CB SHOP 12", user_tag_category_id=5),

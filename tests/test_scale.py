@@ -81,7 +81,8 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir, plan_of):
 def test_the_rule_join_splits_a_hot_payee(spark, frame, hot_transactions, plan_of):
     rules = frame(schemas.CATEGORY_RULES, *[dict(payee="rent", category_id=104)] * 1000)
     with configured(spark, NOTHING_IS_SMALL):
-        report = spending.monthly_spending(hot_transactions, rules, frame(schemas.LOOKUPS, *LOOKUPS))
+        lookups = frame(schemas.LOOKUPS, *LOOKUPS)
+        report = spending.monthly_spending(hot_transactions, rules, lookups)
         total = report.agg(F.sum("amount"))
         assert total.collect()[0][0] == 10 * (125_000 + 25_000 * 1000)
         assert "skew=true" in plan_of(total)
@@ -154,7 +155,8 @@ def test_first_come_matching_equals_deciding_one_claim_at_a_time(spark):
         if not any(name == it[1] or isin == it[2] for it in expected):
             expected.append((turn, name, isin))
     frame = spark.createDataFrame(claims, "turn int, name int, isin int")
-    assert rows(graph.first_come_matching(frame, "name", "isin", "turn"), *frame.columns) == expected
+    granted = graph.first_come_matching(frame, "name", "isin", "turn")
+    assert rows(granted, *frame.columns) == expected
 
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):

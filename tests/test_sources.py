@@ -60,7 +60,7 @@ def test_separator_and_encoding_are_options(spark, tmp_path, encoding):
 
 def test_statements_and_their_transactions(files):
     first = statement(
-        entry(1, "-50,005", name=" A &amp;lt; B &gt; "),
+        entry(1, "-50,005", name="\u00a0A &amp;lt; B &gt; "),
         entry("x", "1e3", "20230229", name="", closed=True),
     )
     second = statement(entry(3, "+7"), "<STMTTRN><FITID>4", account=222, balance="-1,5")
@@ -156,3 +156,17 @@ def test_the_newest_usable_bar_wins_whole(frame):
         ("2024-01-03", None, None, 2),
         ("2024-01-04", None, 10_000_000, 1),
     ]
+
+
+def test_a_download_with_a_column_per_series_becomes_answers(spark, tmp_path):
+    names = [f"{it}_{ticker}" for ticker in ("A_B.PA", "C") for it in feed.SERIES_NAMES.values()]
+    header = ",".join(["Date", *names, "Note"])
+    lines = [header, "2024-01-03,1,2,3,4,5,,,,,,x", "2024-01-02" + ",7" * 11]
+    (tmp_path / "quotes.csv").write_text("\n".join(lines))
+    answers = feed.answers_from_columns(spark.read.csv(str(tmp_path), header=True), builders.NOON)
+    assert rows(feed.daily_bars(answers).drop("response_id")) == [
+        ("A_B.PA", "2024-01-02", *[7] * 5),
+        ("A_B.PA", "2024-01-03", 1, 2, 3, 4, 5),
+        ("C", "2024-01-02", *[7] * 5),
+        ("C", "2024-01-03", *[None] * 5),
+    ]

@@ -72,7 +72,8 @@ def test_only_trades_before_a_split_are_restated(found, frame):
         dict(isin="REVERSE", date="2024-01-07", quantity=3, operation_type="sale"),
         dict(isin="DIVIDEND", date="2024-01-02", quantity=4, net_unit_price=100),
     )
-    assert rows(splits.adjust_holdings(operations, found, TODAY).drop("owner_id", "account_id")) == [
+    holdings = splits.adjust_holdings(operations, found, TODAY)
+    assert rows(holdings.drop("owner_id", "account_id")) == [
         ("DIVIDEND", 4, 100, 1, 4, 100),
         ("DOUBLE", -5, 100, 2, 5, 50),
         ("TWO_SPLITS", 2, 90, 6, 9, 20),

@@ -50,7 +50,8 @@ def test_a_later_file_of_the_same_name_adds_only_what_is_new(make_store, landing
     overlapping = ofx(statement(entry(1, "-9"), entry(2, "-2", posted="19990101")))
     inbox.deliver(dict(file_id=3, file_name="a.ofx", content=overlapping))
     ingest.start_statement_ingest(inbox.stream, store).awaitTermination()
-    assert rows(store.read(schemas.TRANSACTIONS), "id", "amount", "file_id") == [(1, 1, 1), (2, 2, 3)]
+    stored = rows(store.read(schemas.TRANSACTIONS), "id", "amount", "file_id")
+    assert stored == [(1, 1, 1), (2, 2, 3)]
     assert store.read(schemas.BALANCES).count() == store.read(schemas.ACCOUNTS).count() == 1
     assert column(store.read(schemas.QUARANTINED_FILES), "file_name") == ["bad.ofx"]
 

@@ -45,7 +45,8 @@ def test_category_precedence(frame):
         dict(payee="epicerie", category_id=GROCERIES),
         dict(payee="TRAIN", category_id=TRAVEL),
     )
-    detail = spending.categorize_transactions(transactions, rules, frame(LOOKUPS, *builders.LOOKUPS))
+    lookups = frame(LOOKUPS, *builders.LOOKUPS)
+    detail = spending.categorize_transactions(transactions, rules, lookups)
     assert rows(detail, "transaction_id", "category_id", "parent_category_id", "source") == [
         (1, builders.WITHDRAWALS, builders.WITHDRAWALS, "withdrawal"),
         (2, GROCERIES, FOOD, "rule"),
@@ -107,7 +108,8 @@ def test_a_holding_from_purchase_to_liquidation(frame):
         dict(date="2024-01-08", quantity=15, operation_type="sale"),
     )
     closes = {2: 100, 3: 110, 4: 121, 5: 132, 8: 143, 9: 150}
-    prices = frame(PRICES, *(dict(date=f"2024-01-0{n}", close_price=it) for n, it in closes.items()))
+    quoted = (dict(date=f"2024-01-0{n}", close_price=close) for n, close in closes.items())
+    prices = frame(PRICES, *quoted)
     valued = valuation.daily_valuation(operations, prices, frame(SECURITIES, {}), TODAY)
     shown = ("total_quantity", "unit_cost_price", "capital_value", "capital_gain_rate")
     assert rows(valued, "date", *shown, "global_gain_rate_since_yesterday") == [
@@ -139,7 +141,9 @@ def test_balances_are_worked_back_into_net_worth(frame):
         dict(date="2024-03-05", amount=50, clean_payee="SELF"),
     )
     no_securities = valuation.month_end_values(*map(frame, (OPERATIONS, PRICES, SECURITIES)), TODAY)
-    snapshots = frame(BALANCES, dict(date="2024-03-20", value=1000), dict(date="2024-02-01", value=7))
+    snapshots = frame(
+        BALANCES, dict(date="2024-03-20", value=1000), dict(date="2024-02-01", value=7)
+    )
     history = balances.balance_history(snapshots, transactions, no_securities)
     rules = frame(CATEGORY_RULES, dict(payee="SELF", category_id=TRANSFERS))
     report = spending.monthly_spending(transactions, rules, lookups)
