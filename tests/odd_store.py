@@ -39,6 +39,8 @@ MEMOS = ["CARTE X", "carté y", "Retrait dab", "CARTE RETRAIT", "CHQ 🎂2", "5%
 CATEGORIES = [101, 102, 103, 104, 105, 106, 107, 108, 109, 110, 41, 999]
 AMOUNTS = [0, 10, 10, 10, 10.01, 20, 20, 35.5, -10, 900]
 ISINS = ["XX1", "XX2", "XX3", "XX4", "xx1", "XX5"]
+NEW_ISINS = ["YY1", "YY2", "YY3", "YY4", "YY5"]
+LABELS = ["Achat", "VENTE", "Rachat après vente", "TTF"]
 TICKERS = ["AAA", "aaa", "B_B", "Undefined", "UNDÉFINED", "GONE"]
 DAYS = [
     date(year, month, 1) + timedelta(offset)

@@ -27,6 +27,7 @@ def test_categories_beat_the_commonest_tag_on_later_transactions(spark, large_di
             WHERE tag IS NOT NULL AND date < DATE '2025-01-01' GROUP BY ALL),
         commonest AS (
             SELECT clean_payee, first(tag ORDER BY uses DESC, tag) AS tag FROM training GROUP BY 1),
+        overall AS (SELECT tag, sum(uses) AS uses FROM training GROUP BY tag),
         scored AS (
             SELECT tag IS NULL AND clean_payee IS NOT NULL AS unseen, confidence,
                 (predicted_category_id = t.user_tag_category_id)::INT
