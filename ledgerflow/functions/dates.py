@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def months_apart(earlier: Column | str, later: Column | str) -> Column:
     """The number of calendar months from one date to another, whatever their days."""
-    return F.months_between(F.last_day(later), F.last_day(earlier)).cast("int")
+    return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
 
 
 def month_end_after(day: Column | str, months: Column | int) -> Column:
@@ -16,17 +16,13 @@ def month_end_after(day: Column | str, months: Column | int) -> Column:
     return F.last_day(F.add_months(day, months))
 
 
-def parse_iso_date(text: Column) -> Column:
-    """A date written exactly as yyyy-MM-dd; null for any other text and impossible days."""
-    return F.regexp_extract(text, r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z", 0).try_cast("date")
-
-
 def parse_compact_date(text: Column) -> Column:
     """The date in the first eight characters (yyyyMMdd); a time and zone after them are ignored."""
-    digits = F.regexp_extract(text, "^[0-9]{8}", 0)
-    return parse_iso_date(F.regexp_replace(digits, "(....)(..)(..)", "$1-$2-$3"))
+    iso = F.regexp_replace(text, r"(?s)^(?:((?!0000)[0-9]{4})([0-9]{2})([0-9]{2}))?.*", "$1-$2-$3")
+    return iso.try_cast("date")
 
 
 def parse_day(text: Column) -> Column:
-    """A date written as yyyy-MM-dd or as dd/MM/yyyy."""
-    return parse_iso_date(F.regexp_replace(text, r"^(..)/(..)/(....)\z", "$3-$2-$1"))
+    """A date written exactly as yyyy-MM-dd or dd/MM/yyyy; null if it is anything else."""
+    iso = F.regexp_replace(text, r"^(..)/(..)/(....)\z", "$3-$2-$1")
+    return F.regexp_extract(iso, r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z", 0).try_cast("date")

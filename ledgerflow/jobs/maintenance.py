@@ -51,9 +51,9 @@ def refresh_spending(store: Store, before: datetime | None = None) -> DataFrame:
     if applied is None:
         return store.replace(MAINTAINED_SPENDING, totals)
     summed = F.expr("amount + coalesce(previous_amount, 0)")
-    store.merge(
-        MAINTAINED_SPENDING, with_previous_amounts(totals, report).withColumn("amount", summed)
-    )
+    months = increment.selectExpr("account_id", "last_day(date) AS month_last_day")
+    changes = with_previous_amounts(totals, touched_by(report, months, months.columns))
+    store.merge(MAINTAINED_SPENDING, changes.withColumn("amount", summed))
     return store.read(MAINTAINED_SPENDING)
 
 

@@ -38,11 +38,12 @@ _READING_ORDER = {
 
 
 class Reports:
-    """The reports of one store as of one day, as lazy DataFrames."""
+    """The reports of a store as of one day, for all households or only for ``owner_id``."""
 
-    def __init__(self, store: Store, as_of: date) -> None:
-        self.read = store.read
+    def __init__(self, store: Store, as_of: date, owner_id: int | None = None) -> None:
+        self.store = store
         self.as_of = as_of
+        self.owner_id = owner_id
 
     def __getitem__(self, report: Table) -> DataFrame:
         builders = {
@@ -58,16 +59,16 @@ class Reports:
     def monthly_spending(self) -> DataFrame:
         """Income and spending per account, month, category and payment method."""
         tables = schemas.TRANSACTIONS, schemas.CATEGORY_RULES, schemas.LOOKUPS
-        return spending.monthly_spending(*map(self.read, tables))
+        return spending.monthly_spending(*map(self._read, tables))
 
     def payment_history(self) -> DataFrame:
         """Every occurrence of a recurring plan, against the payments made."""
         tables = schemas.PLANS, schemas.TRANSACTIONS
-        return recurring.payment_history(*map(self.read, tables), self.as_of)
+        return recurring.payment_history(*map(self._read, tables), self.as_of)
 
     def amortization(self) -> DataFrame:
         """The monthly schedule of every loan, with its terms."""
-        return loans.amortization(self.read(schemas.LOANS))
+        return loans.amortization(self._read(schemas.LOANS))
 
     def daily_valuation(self) -> DataFrame:
         """The value, cost, gain and weight of every holding on every quoted day."""
@@ -77,25 +78,31 @@ class Reports:
         """The month-end value of every account."""
         held = valuation.month_end_values(*self._portfolio(), self.as_of)
         tables = schemas.BALANCES, schemas.TRANSACTIONS
-        return balances.balance_history(*map(self.read, tables), held)
+        return balances.balance_history(*map(self._read, tables), held)
 
     def net_worth(self, source: Callable[[Table], DataFrame] | None = None) -> DataFrame:
         """Assets, debt and savings over 15 months; ``source`` may supply the other reports."""
         source = source or self.__getitem__
-        savings = wealth.savings_rate(
-            source(schemas.SPENDING_REPORT), self.read(schemas.ACCOUNTS), self.read(schemas.LOOKUPS)
-        )
+        accounts, lookups = map(self.store.read, (schemas.ACCOUNTS, schemas.LOOKUPS))
+        savings = wealth.savings_rate(source(schemas.SPENDING_REPORT), accounts, lookups)
         return wealth.net_worth(
             source(schemas.BALANCE_HISTORY), source(schemas.AMORTIZATION), savings, self.as_of
         )
 
     def of_household(self, report: Table, owner_id: int) -> DataFrame:
         """One household's rows of a report, in reading order."""
-        rows = self[report].where(F.col("owner_id") == owner_id)
+        rows = Reports(self.store, self.as_of, owner_id)[report]
         return rows.orderBy(*_READING_ORDER.get(report, report.key))
 
+    def _read(self, table: Table) -> DataFrame:
+        """Households never affect each other, so one can be picked out before anything else."""
+        rows = self.store.read(table)
+        if self.owner_id is None or "owner_id" not in table.columns:
+            return rows
+        return rows.where(F.col("owner_id") == self.owner_id)
+
     def _portfolio(self) -> list[DataFrame]:
-        return [*map(self.read, (schemas.OPERATIONS, schemas.PRICES, schemas.SECURITIES))]
+        return [*map(self._read, (schemas.OPERATIONS, schemas.PRICES, schemas.SECURITIES))]
 
 
 def _edition(store: Store, name: str) -> Store:
@@ -116,11 +123,12 @@ def _describe(edition: Store, report: Table) -> DataFrame:
 def publish(store: Store, as_of: date) -> DataFrame:
     """Write all reports from one state of the store, then switch readers to them at once.
 
-    An edition is named after the data and the day that it reports on. A run after a stop finds
-    the same edition and writes only the reports that it lacks. Returns a description of each.
+    An edition is named after the day, the data and the publication that it follows. A run after a
+    stop finds the same edition and writes only the reports that it lacks. Returns a description
+    of each report.
     """
     state = store.working_copy()
-    inputs = [str(as_of), *(path for table in schemas.BOOKS for path in state.paths(table))]
+    inputs = [path for table in (*schemas.BOOKS, PUBLICATION) for path in state.paths(table)]
     name = f"{as_of}-{hashlib.sha256(' '.join(inputs).encode()).hexdigest()[:16]}"
     edition, reports = _edition(store, name), Reports(state, as_of)
 

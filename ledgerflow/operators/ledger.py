@@ -20,15 +20,16 @@ def due_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
 
     An entry speaks for one arrival with one content, so a later file of its name starts afresh.
     """
+    identity = "struct(owner_id, file_name, digest)"
     entries = ledger.selectExpr(
-        "file_id", "digest AS _digest", "status AS _status", "attempt AS _attempt"
+        "file_id", f"{identity} AS _identity", "status AS _status", "attempt AS _attempt"
     )
-    same_file = "_status IS NOT NULL AND digest <=> _digest"
+    same_file = f"{identity} <=> _identity"
     return (
         files.join(entries, "file_id", "left")
         .where(f"NOT ({same_file} AND _status = '{ARCHIVED}')")
         .withColumn("attempt", F.expr(f"1 + IF({same_file}, _attempt, INT(retried))"))
-        .drop("_digest", "_status", "_attempt")
+        .drop("_identity", "_status", "_attempt")
     )
 
 

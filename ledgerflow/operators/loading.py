@@ -6,7 +6,7 @@ the earliest file counts. Loading the same files again therefore adds nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow import conventions
@@ -15,7 +15,13 @@ from ledgerflow.functions.text import fold
 from ledgerflow.operators.graph import first_come_matching
 from ledgerflow.operators.lookups import ACCOUNT_TYPE, BANK, CURRENCY, entries, id_of
 from ledgerflow.operators.payees import clean_payees
-from ledgerflow.operators.relational import assign_ids, first_per_key, skew_join, touched_by
+from ledgerflow.operators.relational import (
+    assign_ids,
+    first_per_key,
+    number_rows,
+    skew_join,
+    touched_by,
+)
 
 # Operations with equal values here are the same operation, whatever their type and amounts.
 OPERATION_LOAD_KEY = ["account_id", "date", "isin", "quantity"]
@@ -80,10 +86,9 @@ def new_lookups(mentions: DataFrame, lookups: DataFrame) -> DataFrame:
     )
     missing = first_spellings.join(_coded(lookups), ["kind", "code_key"], "anti")
     lowest = lookups.agg(F.expr("least(min(id), 0L)")).scalar()
-    turn = F.row_number().over(Window.partitionBy("kind").orderBy("code_key"))
-    generated = lowest - 2 * turn + F.expr(f"INT(kind = '{CURRENCY}')")
-    return missing.withColumn("generated_id", generated).selectExpr(
-        f"IF(kind = '{BANK}', BIGINT(code), generated_id) AS id",
+    numbered = number_rows(missing, ["kind", "code_key"], "number").withColumn("lowest", lowest)
+    return numbered.selectExpr(
+        f"IF(kind = '{BANK}', BIGINT(code), lowest - number) AS id",
         "kind",
         f"IF(kind = '{ACCOUNT_TYPE}', code, '{conventions.UNDEFINED}') AS name",
         "BIGINT(NULL) AS parent_id",
@@ -186,7 +191,7 @@ def redelivery_conflicts(scanned: DataFrame, transactions: DataFrame) -> DataFra
     )
     differing = ", ".join(f"IF({name} <=> kept.{name}, NULL, '{name}')" for name in DELIVERY_FIELDS)
     return (
-        skew_join(scanned, kept, ["transaction_id"])
+        skew_join(scanned, kept, ["transaction_id"], "left")
         .selectExpr(
             *_FILE_ORDER,
             "transaction_id",

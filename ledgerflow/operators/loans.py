@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import month_end_after, months_apart
 from ledgerflow.functions.numbers import find_root, rounded
-from ledgerflow.operators.relational import spread
+from ledgerflow.operators.relational import never_broadcast, spread
 from ledgerflow.schemas import MONEY_TOTAL
 
 DEFERRAL = "deferral"
@@ -230,7 +230,7 @@ def amortization(loans: DataFrame) -> DataFrame:
 
 def monthly_total(schedule: DataFrame, figure: str) -> DataFrame:
     """The exact ``total`` of a four-place figure per household and month, over its ``loans``."""
-    return (
+    return never_broadcast(
         schedule.where(f"{figure} IS NOT NULL")
         .groupBy("owner_id", "month_last_day")
         .agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.text import normalize_payee, scrub_payee
 from ledgerflow.operators.graph import connected_components
 from ledgerflow.operators.relational import (
-    MAX_BROADCAST_ROWS,
+    broadcast_if_few,
     containment_join,
     first_per_key,
     number_rows,
@@ -55,11 +55,9 @@ def match_known_payees(rows: DataFrame, rules: DataFrame, text: str) -> DataFram
     """
     dictionary = payee_dictionary(rules)
     crowded = rules.groupBy("owner_id").count().where(F.col("count") > MAX_LISTED_PAYEES)
-    crowded_households = crowded.count()
-    if not crowded_households:
+    if crowded.isEmpty():
         return _match_by_list(rows, dictionary, text)
-    if crowded_households <= MAX_BROADCAST_ROWS:
-        crowded = F.broadcast(crowded)
+    crowded = broadcast_if_few(crowded)
     few = (skew_join(part, crowded, ["owner_id"], "anti") for part in (rows, dictionary))
     many = (skew_join(part, crowded, ["owner_id"], "semi") for part in (rows, dictionary))
     return _match_by_list(*few, text).unionByName(_match_by_join(*many, text))

@@ -36,6 +36,19 @@ def partition_for_growth(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(partitions, *keys)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join shuffle rows that were exploded from far fewer.
+
+    Spark estimates their size as that of their source, and would broadcast them on that basis.
+    """
+    return rows.hint("merge")
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count narrow, cheap-to-read rows, and have the next join broadcast them only if few."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else never_broadcast(rows)
+
+
 def _salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     if right.count() <= MAX_BROADCAST_ROWS:
         return left.join(F.broadcast(right), list(keys), how)
@@ -56,7 +69,9 @@ def skew_join(
     """
     if left.isStreaming:
         return _salted_join(left, right, keys, how)
-    hashed = ["*", f"xxhash64({', '.join(keys)}) AS _key_hash"]
+    types = dict(left.dtypes)
+    typed_keys = ", ".join(f"try_cast({key} AS {types[key]})" for key in keys)
+    hashed = ["*", f"xxhash64({typed_keys}) AS _key_hash"]
     joined = left.selectExpr(*hashed).join(right.selectExpr(*hashed), ["_key_hash", *keys], how)
     return joined.drop("_key_hash")
 
@@ -139,5 +154,5 @@ def containment_join(
 
     pieces = F.array_distinct(F.flatten(F.transform("_lengths", pieces_of)))
     probes = texts.withColumn("_lengths", lengths).withColumn("_anchor", F.explode(pieces))
-    candidates = skew_join(probes.drop("_lengths"), anchored, [*keys, "_anchor"])
+    candidates = skew_join(probes.drop("_lengths"), broadcast_if_few(anchored), [*keys, "_anchor"])
     return candidates.where(F.contains(text, needle)).drop("_anchor")

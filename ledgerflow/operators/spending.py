@@ -131,12 +131,10 @@ def monthly_spending(transactions: DataFrame, rules: DataFrame, lookups: DataFra
         _categorized(transactions, _distinct_rules(rules), lookups)
         .withColumn("month_last_day", F.last_day("date"))
         .groupBy(*SPENDING_REPORT.key)
-        .agg(F.expr("sum(BIGINT(amount * 100) * coalesce(copies, 1)) AS cents"))
+        .agg(F.expr("sum(amount * coalesce(copies, 1)) AS amount"))
     )
     return SPENDING_REPORT.conform(
-        totals.selectExpr(
-            "*", "trunc(month_last_day, 'month') AS month_first_day", "cents * 0.01 AS amount"
-        )
+        totals.withColumn("month_first_day", F.trunc("month_last_day", "month"))
     )
 
 

@@ -19,7 +19,7 @@ from ledgerflow.operators.loans import monthly_total
 from ledgerflow.operators.lookups import ACCOUNT_TYPE, CATEGORY, entries
 from ledgerflow.operators.ranks import cumulative_counts
 from ledgerflow.operators.recurring import months_per_occurrence
-from ledgerflow.operators.relational import skew_join
+from ledgerflow.operators.relational import never_broadcast, skew_join
 from ledgerflow.schemas import NET_WORTH, VALUATION
 from ledgerflow.session import materialize
 
@@ -108,13 +108,15 @@ def cash_projection(
     balances: DataFrame, plans: DataFrame, repayments: DataFrame, as_of: date, months: int = 12
 ) -> DataFrame:
     """Each household's cash at the coming month-ends, if its plans and loans run as scheduled."""
-    ahead = F.transform(
-        F.expr(f"sequence(1, {months})"), lambda offset: month_end_after(F.lit(as_of), offset)
-    )
+
+    def for_each_month(rows: DataFrame) -> DataFrame:
+        repeated = rows.selectExpr("*", f"explode(sequence(1, {months})) AS ahead")
+        return repeated.withColumn("month_last_day", month_end_after(F.lit(as_of), F.col("ahead")))
+
     since_start = months_apart("start_date", "month_last_day")
     planned = (
         plans.withColumn("step", months_per_occurrence())
-        .withColumn("month_last_day", F.explode(ahead))
+        .transform(for_each_month)
         .where((since_start >= 0) & (since_start % F.col("step") == 0))
         .where("end_date IS NULL OR month_last_day <= last_day(end_date)")
         .groupBy(*_OWNER_MONTH)
@@ -125,8 +127,8 @@ def cash_projection(
         latest_balances(balances)
         .groupBy("owner_id")
         .agg(F.expr("sum(snapshot_value)::decimal(24,2) AS starting_cash"))
-        .withColumn("month_last_day", F.explode(ahead))
-        .join(planned, _OWNER_MONTH, "left")
+        .transform(for_each_month)
+        .join(never_broadcast(planned), _OWNER_MONTH, "left")
         .join(monthly_total(repayments, "due"), _OWNER_MONTH, "left")
         .fillna(0, ["planned", "total"])
         .withColumn("change", F.sum(F.expr("planned - total")).over(so_far))

@@ -2,6 +2,7 @@
 
 The SQL favours being obviously right over being fast, and the tests hold the Spark jobs to it.
 A file reads the tables of a store by name, and the other files listed in its ``-- uses:`` line.
+Dates are the named queries' defaults.
 """
 
 from __future__ import annotations

@@ -30,4 +30,11 @@ WITH verdicts (rule, broken) AS (
     FROM planned_transactions
     UNION ALL SELECT 'loan_rate', flat_rate_value IS NULL FROM loans
 )
-SELECT rule, count(*) AS checked, count(*) FILTER (broken) AS violations FROM verdicts GROUP BY rule
+SELECT rule, count(verdicts.rule) AS checked, count(*) FILTER (broken) AS violations
+FROM unnest([
+    'transaction_account', 'transaction_tag', 'transaction_length', 'transaction_future',
+    'balance_account', 'account_lookup', 'operation_security', 'operation_type',
+    'operation_repeated', 'price_missing', 'plan_dates', 'plan_frequency', 'loan_rate'
+]) AS rules (rule)
+LEFT JOIN verdicts USING (rule)
+GROUP BY rule

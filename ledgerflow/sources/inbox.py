@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.conventions import NEW_FOLDER, RETRY_FOLDER
 from ledgerflow.schemas import INBOX_FILES
-from ledgerflow.sources.filesystem import existing_folder
+from ledgerflow.sources.filesystem import existing_folder, glob
 
 STATEMENT = "ofx"
 BROKER_EXPORT = "csv"
@@ -21,15 +21,28 @@ _SAME_INSTANT_BITS = 21
 
 
 def _decode(content: Column, encoding: str) -> Column:
-    """Bytes as text: null if they are not UTF-8 as claimed, else UTF-16 or any one-byte code."""
+    """Bytes in UTF-8, UTF-16 or any one-byte code as text; null if they are something else."""
     name = codecs.lookup(encoding).name
-    if name == "utf-8":
+    if name.startswith("utf-8"):
         return F.try_validate_utf8(content.cast("string"))
-    if name.startswith("utf-"):
-        return F.decode(content, encoding)
+    if name == "utf-16":
+        return F.when(F.length(content) % 2 == 0, F.decode(content, "UTF-16"))
     upper_half = bytes(range(128, 256))
-    meanings = upper_half.decode(name, errors="replace")
-    return F.translate(F.decode(content, "ISO-8859-1"), upper_half.decode("latin-1"), meanings)
+    decoder = codecs.getincrementaldecoder(name)
+    meanings = [decoder("replace").decode(bytes([byte])) for byte in upper_half]
+    if not all(meanings):
+        raise ValueError(f"unsupported encoding: {encoding}")
+    as_latin = F.decode(content, "ISO-8859-1")
+    return F.translate(as_latin, upper_half.decode("latin-1"), "".join(meanings))
+
+
+def _inbox_root(spark: SparkSession, path: str, owner_id: int | None) -> str:
+    """The inbox's full path, once it is clear whose files lie in it."""
+    root = existing_folder(spark, path)
+    unowned = f"{root}/{{{NEW_FOLDER},{RETRY_FOLDER},*.{STATEMENT},*.{BROKER_EXPORT}}}"
+    if owner_id is None and glob(spark, unowned):
+        raise ValueError(f"{path} has files outside the households' folders; say whose they are")
+    return root
 
 
 def _describe(files: DataFrame, root: str, owner_id: int | None, encoding: str) -> DataFrame:
@@ -75,7 +88,7 @@ def read_inbox_folder(
     that of broker exports; statements are UTF-8. Like every Spark file source, this passes over
     files of no bytes and names that start with a dot or an underscore, such as partial uploads.
     """
-    root = existing_folder(spark, path)
+    root = _inbox_root(spark, path, owner_id)
     files = spark.read.load(root, "binaryFile", recursiveFileLookup="true")
     return number_arrivals(_describe(files, root, owner_id, encoding))
 
@@ -84,7 +97,7 @@ def watch_inbox_folder(
     spark: SparkSession, path: str, owner_id: int | None = None, encoding: str = "UTF-8"
 ) -> DataFrame:
     """:func:`read_inbox_folder` as a stream. Each batch still needs :func:`number_arrivals`."""
-    root = existing_folder(spark, path)
+    root = _inbox_root(spark, path, owner_id)
     files = spark.readStream.load(
         root, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup="true"
     )

@@ -19,12 +19,13 @@ _ENTITIES = {"&lt;": "<", "&gt;": ">", "&amp;": "&"}
 
 
 def _blocks(text: Column, tag: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(f"(?s)<{tag}>(.*?)</{tag}>"))
+    """The closed blocks of a tag. One that is never closed ends the search, keeping it linear."""
+    return F.array_remove(F.regexp_extract_all(text, F.lit(f"(?s)<{tag}>(?:(.*?</{tag}>)|.*)")), "")
 
 
-def _field(block: Column, tag: str) -> Column:
-    """The trimmed text from the first such tag to the next tag; empty if there is none."""
-    return F.regexp_extract(block, rf"(?U)<{tag}>\s*+([^<]*[^<\s])?", 1)
+def _field(block: Column, tag: str, form: str = r"[^<]*[^<\s]") -> Column:
+    """The trimmed text from the first such tag to the next tag; empty unless it has ``form``."""
+    return F.regexp_extract(block, rf"(?U)<{tag}>\s*+(?:({form})\s*+(?![^<]))?", 1)
 
 
 def _text(block: Column, tag: str) -> Column:
@@ -35,11 +36,11 @@ def _text(block: Column, tag: str) -> Column:
 
 
 def _number(block: Column, tag: str) -> Column:
-    return F.regexp_extract(_field(block, tag), r"^[0-9]+\z", 0).try_cast("bigint")
+    return _field(block, tag, "[0-9]+").try_cast("bigint")
 
 
 def _amount(block: Column, tag: str) -> Column:
-    written = F.regexp_extract(_field(block, tag), r"^[+-]?[0-9]+(?:[.,][0-9]+)?\z", 0)
+    written = _field(block, tag, "[+-]?[0-9]+(?:[.,][0-9]+)?")
     return F.replace(written, F.lit(","), F.lit(".")).try_cast(MONEY)
 
 

@@ -25,6 +25,9 @@ from ledgerflow.sources.filesystem import existing_folder, glob
 # Readers apply merges on the fly; beyond this many, the table is rewritten in one piece.
 MAX_PENDING_MERGES = 24
 
+# The columns by which readers most often filter, as far as a table has them.
+_CLUSTERING = ("owner_id", "isin", "date")
+
 _REPLACE, _APPEND, _MERGE = "replace", "append", "merge"
 
 _log = logging.getLogger(__name__)
@@ -120,8 +123,12 @@ class Store:
         return merged
 
     def compact(self, table: Table) -> None:
-        """Rewrite the table in one piece, which makes reading it cheaper after many writes."""
-        self.replace(table, self.read(table))
+        """Rewrite the table in one piece, sorted so that the usual filters can skip files.
+
+        The key comes last in the order, which lets a large household span many files.
+        """
+        leading = [name for name in _CLUSTERING if name in table.columns]
+        self.replace(table, self.read(table).orderBy(*leading, *table.key))
 
     def superseded(self, table: Table) -> list[str]:
         """The paths that new readers no longer need, for a retention policy to clear."""
@@ -151,5 +158,6 @@ class Store:
         return self._scan(table.ddl, [write])
 
     def _scan(self, ddl: str, writes: Sequence[Write]) -> DataFrame:
-        rows = self.spark.read.schema(ddl).parquet(*(write.path for write in writes))
-        return rows if writes else rows.limit(0)
+        if not writes:
+            return self.spark.sql(f"SELECT inline(array()::array<struct<{ddl}>>) LIMIT 0")
+        return self.spark.read.schema(ddl).parquet(*(write.path for write in writes))

@@ -127,6 +127,9 @@ def start_current_balances(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep each account's newest snapshot, brought forward by the transactions dated after it."""
+    if store.paths(_ACCOUNT_DAYS):
+        # Days may have passed since the last start, also for accounts that no batch will touch.
+        store.replace(BALANCES, current_balances(store.read(_ACCOUNT_DAYS), as_of))
 
     def update(days: DataFrame) -> None:
         changed = store.merge(_ACCOUNT_DAYS, days)
@@ -140,7 +143,10 @@ def start_current_balances(
 def start_plan_status(
     transactions: DataFrame, store: Store, as_of: date, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the number of settled occurrences of the plans stored at the start."""
+    """Keep the number of settled occurrences of the plans stored at the start.
+
+    Only payments to planned payees are kept, so a plan for a new payee counts later arrivals only.
+    """
     plans = with_payee_key(store.read(schemas.PLANS))
     store.replace(PLAN_STATUS, plan_status(plans, store.read(_PAYEE_DAYS), as_of))
 

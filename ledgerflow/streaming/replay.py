@@ -16,11 +16,15 @@ from ledgerflow.sources.store import Store
 
 DEFAULT_BATCHES = 3
 
+# A batch has at least this many files, so that batches come out about equal.
+_FILES_PER_BATCH = 4
+
 
 def replay(store: Store, table: Table, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """All rows of a table as a stream of about ``batches`` batches, in no particular order."""
     rows, landing = store.read(table), new_work_folder(store.spark)
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(landing)
+    rows_per_file = math.ceil(rows.count() / (batches * _FILES_PER_BATCH))
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(landing)
     files = len(glob(store.spark, f"{landing}/*.parquet"))
     reader = store.spark.readStream.schema(table.ddl)
     return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(landing)

@@ -11,7 +11,9 @@ from tests import builders
 from tests.odd_store import odd_tables
 
 # The tests run thousands of tiny plans, none for long enough to repay the optimizing compiler.
-SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+SHORT_RUN_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn768m"
+)
 
 
 @pytest.fixture(scope="session")

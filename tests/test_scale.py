@@ -67,7 +67,7 @@ def hot_transactions(spark):
 
 
 @pytest.mark.parametrize("report", [report.name for report in schemas.REPORTS])
-def test_reports_use_no_python_no_nested_loop_and_no_raw_payees(spark, small_dir, plan_of, report):
+def test_reports_need_no_python_nested_loop_or_unused_column(spark, small_dir, plan_of, report):
     plan = plan_of(QUERIES[report](spark, small_dir), "formatted")
     assert not any(word in plan for word in ("Python", "Cartesian", "NestedLoop", "imported_at"))
 
@@ -88,6 +88,11 @@ def test_the_rule_join_splits_a_hot_payee(spark, frame, hot_transactions, plan_o
         assert "skew=true" in plan_of(total)
 
 
+def test_keys_of_different_integer_types_still_join(spark):
+    narrow = spark.range(3).selectExpr("INT(id) AS id")
+    assert relational.skew_join(spark.range(5), narrow, ["id"]).count() == 3
+
+
 def test_a_top_row_is_picked_before_the_shuffle(hot_transactions, plan_of):
     plan = plan_of(relational.first_per_key(hot_transactions, ["owner_id"], ["id"]))
     assert "WindowGroupLimit" in plan.partition("Exchange")[2]

@@ -58,6 +58,14 @@ def test_separator_and_encoding_are_options(spark, tmp_path, encoding):
     assert rows(lines, "owner_id", "label", "name", "fees_text") == [(7, "ACHAT", "Été", "5,00 €")]
 
 
+def test_an_inbox_that_would_be_misread_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="shift_jis"):
+        inbox.read_inbox_folder(spark, str(tmp_path), encoding="shift_jis")
+    drop(tmp_path, "to_process/a.ofx", b"x")
+    with pytest.raises(ValueError, match="whose"):
+        inbox.read_inbox_folder(spark, str(tmp_path))
+
+
 def test_statements_and_their_transactions(files):
     first = statement(
         entry(1, "-50,005", name="\u00a0A &amp;lt; B &gt; "),
