@@ -82,12 +82,12 @@ class Reports:
 
     def net_worth(self, source: Callable[[Table], DataFrame] | None = None) -> DataFrame:
         """Assets, debt and savings over 15 months; ``source`` may supply the other reports."""
-        source = source or self.__getitem__
+        needed = schemas.SPENDING_REPORT, schemas.BALANCE_HISTORY, schemas.AMORTIZATION
+        builders = (partial(source or self.__getitem__, report) for report in needed)
+        report, history, schedule = concurrently(self.store.spark, *builders)
         accounts, lookups = map(self.store.read, (schemas.ACCOUNTS, schemas.LOOKUPS))
-        savings = wealth.savings_rate(source(schemas.SPENDING_REPORT), accounts, lookups)
-        return wealth.net_worth(
-            source(schemas.BALANCE_HISTORY), source(schemas.AMORTIZATION), savings, self.as_of
-        )
+        savings = wealth.savings_rate(report, accounts, lookups)
+        return wealth.net_worth(history, schedule, savings, self.as_of)
 
     def of_household(self, report: Table, owner_id: int) -> DataFrame:
         """One household's rows of a report, in reading order."""

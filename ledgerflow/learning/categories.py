@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import fold
@@ -75,9 +75,8 @@ class CategoryModel:
         tables = Store(transactions.sparkSession, path)
 
         def fit_classifier() -> NaiveBayesModel | None:
-            label = F.row_number().over(Window.orderBy("tag")) - 1
-            tags = tagged.selectExpr(f"{TAG} AS tag").distinct()
-            classes = tables.replace(_CLASSES, tags.withColumn("label", label))
+            tags = tagged.agg(F.expr(f"sort_array(collect_set({TAG})) AS tags"))
+            classes = tables.replace(_CLASSES, tags.selectExpr("posexplode(tags) AS (label, tag)"))
             if classes.isEmpty():
                 return None
             examples = _with_features(skew_join(tagged, classes.toDF("label", TAG), [TAG]))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import fold, like_literal
 from ledgerflow.operators.lookups import PAYMENT_METHOD, entries
-from ledgerflow.operators.relational import first_per_key, skew_join
+from ledgerflow.operators.relational import first_per_key, partition_for_growth, skew_join
 from ledgerflow.operators.spending import (
     PAYEE_KEY,
     like_join,
@@ -60,12 +60,10 @@ def _elect_methods(uncovered: DataFrame, covered: DataFrame) -> DataFrame:
 
 def _overlapping(candidates: DataFrame, memos: DataFrame) -> DataFrame:
     """The candidates that would count a memo twice: a covered one, or one of a larger candidate."""
-    matches = like_join(memos, candidates, "memo")
-    strongest = matches.groupBy("memo").agg(
-        F.expr("min_by(pattern, struct(-transactions, pattern)) AS strongest")
-    )
-    contested = matches.join(strongest, "memo").where("covered OR pattern <> strongest")
-    return contested.select("pattern")
+    matches = like_join(partition_for_growth(memos, "memo"), candidates, "memo")
+    by_size = Window.partitionBy("memo").orderBy(F.desc("transactions"), "pattern")
+    ranked = matches.withColumn("place", F.row_number().over(by_size))
+    return ranked.where("covered OR place > 1").select("pattern")
 
 
 def suggest_patterns(

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.relational import skew_join
@@ -60,7 +60,9 @@ def _with_means(clustered: DataFrame) -> DataFrame:
             vector_to_array(Summarizer.mean(F.col("features"))).alias("mean_profile"),
             F.min("owner_id").alias("first_owner"),
         )
-        .withColumn("segment", F.row_number().over(Window.orderBy("first_owner")))
+        .agg(F.expr("sort_array(collect_list(struct(first_owner, cluster, mean_profile))) AS few"))
+        .selectExpr("posexplode(few) AS (index, mean)")
+        .selectExpr("index + 1 AS segment", "mean.cluster", "mean.mean_profile")
     )
     return skew_join(clustered, means, ["cluster"]).withColumn("distance", F.expr(_DISTANCE))
 

@@ -231,12 +231,12 @@ def amortization(loans: DataFrame) -> DataFrame:
 def monthly_total(schedule: DataFrame, figure: str) -> DataFrame:
     """The exact ``total`` of a four-place figure per household and month, over its ``loans``."""
     return never_broadcast(
-        schedule.where(f"{figure} IS NOT NULL")
-        .groupBy("owner_id", "month_last_day")
+        schedule.groupBy("owner_id", "month_last_day")
         .agg(
-            F.expr("count(*) AS loans"),
+            F.expr(f"count({figure}) AS loans"),
             F.expr(f"sum(try_cast(rint({figure} * 10000) AS bigint)::decimal(19,0)) AS ticks"),
         )
+        .where("loans > 0")
         .selectExpr("owner_id", "month_last_day", "loans", "ticks * 0.0001 AS total")
     )
 

@@ -42,7 +42,7 @@ def _match_by_list(rows: DataFrame, dictionary: DataFrame, text: str) -> DataFra
 
 
 def _match_by_join(rows: DataFrame, dictionary: DataFrame, text: str) -> DataFrame:
-    texts = rows.select("owner_id", text).distinct()
+    texts = partition_for_growth(rows.select("owner_id", text).distinct(), text)
     matches = containment_join(texts, dictionary, text, "known_payee", ["owner_id"])
     best = first_per_key(matches, ["owner_id", text], ["precedence", "known_payee"])
     return skew_join(rows, best, ["owner_id", text], "left").drop("precedence")

@@ -134,17 +134,13 @@ def last_trading_days(prices: DataFrame) -> DataFrame:
 
 
 def market_calendar(prices: DataFrame) -> DataFrame:
-    """The days with any quote: their number, their neighbours and their month's last such day.
-
-    The window has no partition because it holds one row per calendar day at most.
-    """
-    days = prices.select("date").distinct()
-    return days.selectExpr(
+    """The days with any quote, each with its number and the market days before and after it."""
+    calendar = prices.agg(F.expr("sort_array(collect_set(date)) AS days"))
+    return calendar.selectExpr("days", "posexplode(days) AS (day_number, date)").selectExpr(
         "date",
-        "BIGINT(row_number() OVER (ORDER BY date)) AS day_number",
-        "lag(date) OVER (ORDER BY date) AS day_before",
-        "lead(date) OVER (ORDER BY date) AS day_after",
-        "max(date) OVER (PARTITION BY last_day(date)) AS month_close",
+        "day_number",
+        "get(days, day_number - 1) AS day_before",
+        "get(days, day_number + 1) AS day_after",
     )
 
 
@@ -154,26 +150,25 @@ def quote_gaps(prices: DataFrame) -> DataFrame:
     Gaps are read off consecutive stored rows, so the missing days are never generated. The
     broadcast calendar has a row per day at most, whatever the number of quotes.
     """
-    calendar = F.broadcast(market_calendar(prices))
     days = prices.groupBy(*_QUOTE_KEY).agg(F.expr("count(close_price) > 0 AS priced"))
     history = Window.partitionBy("isin").orderBy("date")
-    rows = days.join(calendar, "date").withColumns(
+    stretches = days.join(F.broadcast(market_calendar(prices)), "date").withColumns(
         {
             "closes_so_far": F.count_if("priced").over(history),
             "until": F.coalesce(F.lead("day_before").over(history), "date"),
+            "next_day": F.coalesce(F.lead("date").over(history), "day_after"),
             "span": F.coalesce(F.lead("day_number").over(history) - F.col("day_number"), F.lit(1)),
         }
     )
-    gaps = (
-        rows.where("span > 1 OR NOT priced")
+    return (
+        stretches.where("span > 1 OR NOT priced")
         .groupBy("isin", "closes_so_far")
         .agg(
             F.expr("min(IF(priced, day_after, date)) AS gap_start"),
             F.expr("max(until) AS gap_end"),
             F.expr("sum(span - INT(priced)) AS missing_days"),
+            F.expr("max_by(next_day, date) AS next_day"),
         )
-    )
-    closes = calendar.selectExpr("date AS gap_start", "month_close")
-    return gaps.join(closes, "gap_start").selectExpr(
-        "isin", "gap_start", "gap_end", "missing_days", "month_close <= gap_end AS hits_month_end"
+        .withColumn("hits_month_end", F.expr("NOT last_day(next_day) <=> last_day(gap_start)"))
+        .drop("closes_so_far", "next_day")
     )

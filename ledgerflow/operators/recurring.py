@@ -15,7 +15,7 @@ from ledgerflow.conventions import STATUS_PAID, STATUS_PAID_IN, STATUS_PENDING
 from ledgerflow.functions.dates import month_end_after, months_apart
 from ledgerflow.functions.text import is_any_of
 from ledgerflow.operators.ranks import MONEY_BAND, middle_values
-from ledgerflow.operators.relational import first_per_key, skew_join
+from ledgerflow.operators.relational import first_per_key, skew_join, touched_by
 from ledgerflow.operators.spending import PAYEE_KEY, with_payee_key
 from ledgerflow.schemas import MONEY_TOTAL, PAYMENT_HISTORY
 
@@ -51,16 +51,17 @@ def plan_occurrences(plans: DataFrame, as_of: date, *carried: str) -> DataFrame:
     )
 
 
-def payee_days(transactions: DataFrame) -> DataFrame:
-    """What each payee received or paid per day, and the day's first amount. Accepts a stream."""
-    return (
-        with_payee_key(transactions.where("clean_payee IS NOT NULL"), "clean_payee")
-        .groupBy(*_PAYEE_DAY)
-        .agg(
-            F.expr("count(*) AS payments"),
-            F.expr("sum(amount) AS day_amount"),
-            F.expr("min_by(amount, id) AS first_amount"),
-        )
+def to_planned_payees(transactions: DataFrame, plans: DataFrame) -> DataFrame:
+    """The transactions, keyed, whose household has a plan for their payee and direction."""
+    return touched_by(with_payee_key(transactions, "clean_payee"), with_payee_key(plans), PAYEE_KEY)
+
+
+def payee_days(payments: DataFrame) -> DataFrame:
+    """Keyed payments summed per payee and day, with the day's first amount. Accepts a stream."""
+    return payments.groupBy(*_PAYEE_DAY).agg(
+        F.expr("count(*) AS payments"),
+        F.expr("sum(amount) AS day_amount"),
+        F.expr("min_by(amount, id) AS first_amount"),
     )
 
 
@@ -83,17 +84,23 @@ def assign_plans(days: DataFrame, plans: DataFrame, as_of: date) -> DataFrame:
     return chosen.drop("start_date", "end_date")
 
 
-def plan_payment_days(plans: DataFrame, transactions: DataFrame, as_of: date) -> DataFrame:
-    """What each plan was paid per day, with the running ``total_paid_amount``."""
+def cumulative_paid(assigned: DataFrame) -> DataFrame:
+    """Add to each day on which a plan was paid its running ``total_paid_amount``."""
     so_far = F.sum("day_amount").over(Window.partitionBy("plan_id").orderBy("date"))
-    days = assign_plans(payee_days(transactions), plans, as_of)
-    return days.withColumn("total_paid_amount", so_far.cast(MONEY_TOTAL))
+    return assigned.withColumn("total_paid_amount", so_far.cast(MONEY_TOTAL))
+
+
+def plan_payment_days(plans: DataFrame, transactions: DataFrame, as_of: date) -> DataFrame:
+    """What each plan was paid per day, with the running total."""
+    days = payee_days(to_planned_payees(transactions, plans))
+    return cumulative_paid(assign_plans(days, plans, as_of))
 
 
 def match_plan_payments(plans: DataFrame, transactions: DataFrame, as_of: date) -> DataFrame:
     """Each transaction that pays a plan; payments of one day share one running total."""
-    days = plan_payment_days(plans, transactions, as_of)
-    return skew_join(with_payee_key(transactions, "clean_payee"), days, _PAYEE_DAY).selectExpr(
+    payments = to_planned_payees(transactions, plans)
+    days = cumulative_paid(assign_plans(payee_days(payments), plans, as_of))
+    return skew_join(payments, days, _PAYEE_DAY).selectExpr(
         "id AS transaction_id",
         "plan_id",
         "owner_id",
@@ -181,7 +188,7 @@ def plan_overruns(plans: DataFrame, transactions: DataFrame, as_of: date) -> Dat
     """The months in which a bill cost more than its maximum, and how many in a row did."""
     ceilings = plans.where("is_expense").selectExpr("id AS plan_id", "maximum_amount")
     overruns = (
-        assign_plans(payee_days(transactions.where("is_expense")), plans, as_of)
+        plan_payment_days(plans, transactions.where("is_expense"), as_of)
         .groupBy("plan_id", F.expr("last_day(date) AS month_last_day"), "owner_id")
         .agg(
             F.sum("payments").alias("payments"),

@@ -18,8 +18,8 @@ from ledgerflow.functions.numbers import signed_quantity
 from ledgerflow.operators.balances import ACCOUNT, account_days, current_balances
 from ledgerflow.operators.positions import HOLDING, trades_only
 from ledgerflow.operators.quotes import listed_securities
-from ledgerflow.operators.recurring import payee_days, plan_status
-from ledgerflow.operators.relational import skew_join, touched_by
+from ledgerflow.operators.recurring import payee_days, plan_status, to_planned_payees
+from ledgerflow.operators.relational import touched_by
 from ledgerflow.operators.spending import PAYEE_KEY, monthly_spending, with_payee_key
 from ledgerflow.operators.valuation import value_at_latest_close
 from ledgerflow.schemas import BAR_COLUMNS, MONEY, MONEY_TOTAL, PRICE, VALUATION, Table
@@ -156,9 +156,8 @@ def start_plan_status(
         their_days = touched_by(store.read(_PAYEE_DAYS), changed, PAYEE_KEY)
         store.merge(PLAN_STATUS, plan_status(paid_plans, their_days, as_of))
 
-    planned = plans.select(*PAYEE_KEY).distinct()
-    payments = skew_join(with_payee_key(transactions, "clean_payee"), planned, PAYEE_KEY, "semi")
-    return start_stream(payee_days(payments), store, PLAN_STATUS.name, update, interval)
+    days = payee_days(to_planned_payees(transactions, plans))
+    return start_stream(days, store, PLAN_STATUS.name, update, interval)
 
 
 def start_portfolio_value(

@@ -20,9 +20,11 @@ SHORT_RUN_JVM = (
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "1m",
         "spark.driver.extraJavaOptions": SHORT_RUN_JVM,
     }
     session = build_session("local[*]", settings)
