@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.relational import skew_join
-from ledgerflow.session import materialize
+from ledgerflow.session import write_out
 
 
 def first_come_matching(claims: DataFrame, left: str, right: str, order: str) -> DataFrame:
@@ -25,7 +25,7 @@ def first_come_matching(claims: DataFrame, left: str, right: str, order: str) ->
             earliest = claims.groupBy(end).agg(F.min(order).alias(f"_first_{end}"))
             contest = skew_join(contest, earliest, [end])
         wins = F.expr(f"{order} = _first_{left} AND {order} = _first_{right}")
-        decided = materialize(contest.select(*claims.columns, wins.alias("_wins")))
+        decided = write_out(contest.select(*claims.columns, wins.alias("_wins")))
         winners = decided.where("_wins").drop("_wins")
         granted.append(winners)
         claims = decided.where("NOT _wins").drop("_wins")
@@ -55,7 +55,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014), so that even a long chain takes few passes.
     """
-    edges = materialize(
+    edges = write_out(
         links.where("node <> neighbour")
         .selectExpr("greatest(node, neighbour) AS node", "least(node, neighbour) AS neighbour")
         .distinct()
@@ -70,5 +70,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         small_star = _attach_to_smallest(large_star).selectExpr(
             "IF(neighbour = smallest, node, neighbour) AS node", "smallest AS neighbour"
         )
-        edges = materialize(small_star.distinct())
+        edges = write_out(small_star.distinct())
     return edges.withColumnRenamed("neighbour", "component")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.conventions import WITHDRAWAL_METHOD
 from ledgerflow.functions.text import fold, is_any_of, like_pattern
-from ledgerflow.session import materialize
+from ledgerflow.session import write_out
 
 BANK = "bank"
 CURRENCY = "currency"
@@ -29,10 +29,9 @@ def id_of(lookups: DataFrame, kind: str, text: str, column: str = "name") -> Col
 def category_parents(lookups: DataFrame) -> DataFrame:
     """Every category's ``id`` and ``parent_id``; a parent that is no category counts as none."""
     categories = entries(lookups, CATEGORY)
-    parents = categories.selectExpr("id AS parent_id", "id AS known_parent_id")
-    return categories.join(parents, "parent_id", "left").selectExpr(
-        "id", "known_parent_id AS parent_id"
-    )
+    known = categories.agg(F.collect_set("id")).scalar()
+    parent = F.when(F.array_contains(known, F.col("parent_id")), F.col("parent_id"))
+    return categories.select("id", parent.alias("parent_id"))
 
 
 def category_ancestors(lookups: DataFrame) -> DataFrame:
@@ -40,7 +39,7 @@ def category_ancestors(lookups: DataFrame) -> DataFrame:
 
     The reach doubles with every pass, and a cycle simply stops adding pairs.
     """
-    pairs = materialize(
+    pairs = write_out(
         category_parents(lookups)
         .selectExpr("id AS category_id", "explode(array(id, parent_id)) AS ancestor_id")
         .dropna()
@@ -49,7 +48,7 @@ def category_ancestors(lookups: DataFrame) -> DataFrame:
     known = pairs.count()
     while True:
         two_steps = pairs.toDF("category_id", "via").join(pairs.toDF("via", "ancestor_id"), "via")
-        pairs = materialize(two_steps.drop("via").distinct())
+        pairs = write_out(two_steps.drop("via").distinct())
         previously, known = known, pairs.count()
         if known == previously:
             return pairs

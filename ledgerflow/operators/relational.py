@@ -85,7 +85,8 @@ def touched_by(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataF
     wanted = batch.select(*keys)
     if wanted.count() <= MAX_BROADCAST_ROWS:
         return table.join(F.broadcast(wanted), list(keys), "semi")
-    return skew_join(table, wanted.distinct(), keys, "semi")
+    # A semi join would be pushed below computed keys, and compute them in every sort comparison.
+    return skew_join(table, wanted.distinct(), keys)
 
 
 def top_per_key(

@@ -70,7 +70,7 @@ def attach_category_rules(rows: DataFrame, rules: DataFrame, lookups: DataFrame)
         known = categories.selectExpr(
             f"id AS {column}", f"id AS {source}_category", f"parent_id AS {source}_parent"
         )
-        rows = rows.join(known, column, "left")
+        rows = skew_join(rows, known, [column], "left")
     return rows
 
 
@@ -159,15 +159,18 @@ def spending_quantiles(
     )
 
 
+def _rule_counts(rules: DataFrame) -> DataFrame:
+    return with_payee_key(rules).groupBy(*PAYEE_KEY).agg(F.expr("count(*) AS rules"))
+
+
 def pattern_coverage(transactions: DataFrame, rules: DataFrame, lookups: DataFrame) -> DataFrame:
     """How much money the monthly report leaves out or counts several times."""
     counted = transactions.where("NOT user_ignore_transaction")
     matched_memos = match_payment_methods(counted.select("memo").distinct(), lookups)
     patterns = matched_memos.groupBy("memo").agg(F.expr("count(*) AS patterns"))
-    rule_counts = with_payee_key(rules).groupBy(*PAYEE_KEY).agg(F.expr("count(*) AS rules"))
     with_patterns = skew_join(with_payee_key(counted, "clean_payee"), patterns, ["memo"], "left")
     return (
-        skew_join(with_patterns, rule_counts, PAYEE_KEY, "left")
+        skew_join(with_patterns, _rule_counts(rules), PAYEE_KEY, "left")
         .withColumn("times", F.expr("coalesce(patterns, 0) * coalesce(rules, 1)"))
         .groupBy("owner_id", F.expr("last_day(date) AS month_last_day"), "is_expense")
         .agg(
@@ -214,10 +217,9 @@ def top_uncategorized_payees(
         F.expr("sum(amount)::decimal(24,2) AS amount"),
         F.expr("max(date) AS last_date"),
     )
-    ruled = with_payee_key(rules).select(*PAYEE_KEY).distinct()
-    unruled = with_payee_key(payees, "clean_payee").join(ruled, PAYEE_KEY, "anti")
+    ruled = with_payee_key(payees, "clean_payee").join(_rule_counts(rules), PAYEE_KEY, "left")
     order = [F.desc("amount"), F.desc("is_expense"), "clean_payee"]
-    return top_per_key(unruled, ["owner_id"], order, places).select(
+    return top_per_key(ruled.where("rules IS NULL"), ["owner_id"], order, places).select(
         "owner_id", "place", *payees.columns[1:]
     )
 

@@ -83,6 +83,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_out(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but through a table whose real size Spark then knows.
+
+    Loops need this. A checkpoint inherits the size estimate of its plan, and joins multiply
+    estimates, so after a dozen passes planning would be spent on astronomical numbers.
+    """
+    folder = new_work_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps side by side, so that one's short stages leave no cores idle.
 

@@ -123,6 +123,7 @@ def test_ids_are_unique_and_do_not_depend_on_partitioning(spark):
         (payees, "MAX_LISTED_PAYEES", 0, "clean_statement_payees"),
         (payees, "MAX_LISTED_PAYEES", 12, "reapply_payee_rules"),
         (relational, "MAX_BROADCAST_ROWS", 0, "redelivery_conflicts"),
+        (relational, "MAX_BROADCAST_ROWS", 0, "planned_payment_history"),
         (performance, "TILE_SIZE", 2, "holding_correlations"),
         (anomalies, "MONEY_BAND", 3, "unusual_expenses"),
     ],
@@ -164,6 +165,12 @@ def test_first_come_matching_equals_deciding_one_claim_at_a_time(spark):
     assert rows(granted, *frame.columns) == expected
 
 
+def test_a_long_chain_of_clashing_claims_is_resolved(spark):
+    chain = spark.range(36).selectExpr("id", "id DIV 2 AS name", "(id + 1) DIV 2 AS isin")
+    granted = graph.first_come_matching(chain, "name", "isin", "id")
+    assert column(granted, "id") == list(range(0, 36, 2))
+
+
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     chain = random.Random(0).sample(range(100), 100)
     links = [
