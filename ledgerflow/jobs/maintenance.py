@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
+from ledgerflow.jobs.totals import accumulate
 from ledgerflow.operators.audit import Rule, find_violations, summarize_violations
 from ledgerflow.operators.loading import redelivery_conflicts
 from ledgerflow.operators.payees import relabelled_transactions
 from ledgerflow.operators.relational import touched_by
-from ledgerflow.operators.spending import monthly_spending, with_previous_amounts
+from ledgerflow.operators.spending import monthly_spending
 from ledgerflow.operators.validation import check_statements, valid_files
 from ledgerflow.schemas import Table
 from ledgerflow.session import materialize
@@ -33,27 +34,21 @@ MAINTAINED_SPENDING = Table(
 def refresh_spending(store: Store, before: datetime | None = None) -> DataFrame:
     """Add the transactions imported since the last call to the maintained spending report.
 
-    Late transactions change old months. The mark of how far imports are applied is a column of
-    the merged rows, so it moves in the same write as the amounts and nothing counts twice.
-    ``before`` holds back the imports from that moment on. Returns the maintained table.
+    Late transactions change old months. The report's own ``imported_through`` column remembers how
+    far imports are applied. ``before`` holds back those from that moment on. Returns the report.
     """
-    report = store.read(MAINTAINED_SPENDING)
     imported_at = F.col("imported_at")
     increment = store.read(schemas.TRANSACTIONS)
     if before is not None:
         increment = increment.where(imported_at < before)
+    report = store.read(MAINTAINED_SPENDING)
     applied = report.agg(F.expr("unix_micros(max(imported_through))")).first()[0]
     if applied is not None:
         increment = increment.where(imported_at > F.timestamp_micros(F.lit(applied)))
     totals = monthly_spending(
         increment, store.read(schemas.CATEGORY_RULES), store.read(schemas.LOOKUPS)
     ).withColumn("imported_through", increment.agg(F.max(imported_at)).scalar())
-    if applied is None:
-        return store.replace(MAINTAINED_SPENDING, totals)
-    summed = F.expr("amount + coalesce(previous_amount, 0)")
-    months = increment.selectExpr("account_id", "last_day(date) AS month_last_day")
-    changes = with_previous_amounts(totals, touched_by(report, months, months.columns))
-    store.merge(MAINTAINED_SPENDING, changes.withColumn("amount", summed))
+    accumulate(store, MAINTAINED_SPENDING, totals, ["amount"], "imported_through")
     return store.read(MAINTAINED_SPENDING)
 
 

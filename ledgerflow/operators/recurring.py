@@ -57,7 +57,7 @@ def to_planned_payees(transactions: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def payee_days(payments: DataFrame) -> DataFrame:
-    """Keyed payments summed per payee and day, with the day's first amount. Accepts a stream."""
+    """Keyed payments summed per payee and day, with the day's first amount."""
     return payments.groupBy(*_PAYEE_DAY).agg(
         F.expr("count(*) AS payments"),
         F.expr("sum(amount) AS day_amount"),

@@ -7,12 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.sources.filesystem import count_files
+
 # The most narrow rows that are broadcast after counting them; more are joined by a shuffle.
 MAX_BROADCAST_ROWS = 500_000
 
-# In a stream, the rows of one key are shared among this many tasks.
-STREAM_SALTS = 32
-
 # Rows are numbered from this many interleaved sequences, so that as many tasks can share the work.
 _SEQUENCES = 4096
 
@@ -23,7 +22,7 @@ _ANCHOR_STEP = 4
 def spread(rows: DataFrame) -> DataFrame:
     """Use every core for costly row-by-row work on an input that has only a few files."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if count_files(rows) < cores else rows
 
 
 def partition_for_growth(rows: DataFrame, *keys: str) -> DataFrame:
@@ -49,14 +48,6 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else never_broadcast(rows)
 
 
-def _salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    if right.count() <= MAX_BROADCAST_ROWS:
-        return left.join(F.broadcast(right), list(keys), how)
-    left = left.withColumn("_salt", F.pmod(F.hash(*left.columns), F.lit(STREAM_SALTS)))
-    right = right.withColumn("_salt", F.expr(f"explode(sequence(0, {STREAM_SALTS - 1}))"))
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
-
-
 def skew_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -65,10 +56,8 @@ def skew_join(
     Adaptive execution splits oversized partitions, but not in a join that borrows its
     partitioning from an aggregation before it or lends it to one after it. Joining on a hash of
     the keys as well gives the join a partitioning of its own. A side that Spark measures to be
-    small is still broadcast. Streams run without adaptive execution, and are salted instead.
+    small is still broadcast.
     """
-    if left.isStreaming:
-        return _salted_join(left, right, keys, how)
     types = dict(left.dtypes)
     typed_keys = ", ".join(f"try_cast({key} AS {types[key]})" for key in keys)
     hashed = ["*", f"xxhash64({typed_keys}) AS _key_hash"]

@@ -38,7 +38,7 @@ def stream_monthly_spending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the monthly spending report as transactions arrive, however late."""
     store = working_copy(spark, data_dir)
     live.start_monthly_spending(replay(store, TRANSACTIONS), store).awaitTermination()
-    return store.read(live.SPENDING)
+    return store.read(live.SPENDING).drop("batch_id")
 
 
 def stream_current_balance(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

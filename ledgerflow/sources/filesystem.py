@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -22,3 +22,8 @@ def existing_folder(spark: SparkSession, path: str) -> str:
     if not file_system.exists(location):
         raise FileNotFoundError(f"no such folder: {path}")
     return file_system.makeQualified(location).toString()
+
+
+def count_files(rows: DataFrame) -> int:
+    """How many files ``rows`` are read from, without fetching their names into Python."""
+    return len(rows._jdf.inputFiles())

@@ -7,7 +7,7 @@ these jobs write lookups and accounts, so a store runs one of them at a time.
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -16,47 +16,46 @@ from ledgerflow.jobs.ingest import load_exports, load_statements
 from ledgerflow.operators.validation import check_exports, check_statements
 from ledgerflow.session import materialize
 from ledgerflow.sources.broker import DEFAULT_SEPARATOR
-from ledgerflow.sources.inbox import loadable_files, number_arrivals
+from ledgerflow.sources.inbox import BROKER_EXPORT, STATEMENT, loadable_files, number_arrivals
 from ledgerflow.sources.store import Store
 from ledgerflow.streaming.runner import start_stream
 
 
-def _arrived(batch: DataFrame) -> DataFrame:
-    """The loadable files of a batch of inbox rows, or of files from a watched folder."""
-    return loadable_files(batch if "file_id" in batch.columns else number_arrivals(batch))
-
-
-def _load_statements(store: Store, batch: DataFrame) -> None:
-    load_statements(store, materialize(check_statements(_arrived(batch))))
+def _start_loading(
+    inbox: DataFrame,
+    store: Store,
+    kinds: Sequence[str],
+    interval: str | None,
+    separator: str = DEFAULT_SEPARATOR,
+) -> StreamingQuery:
+    """Load the files of some ``kinds`` from a stream of inbox rows or from a watched folder."""
 
+    def load(batch: DataFrame, batch_id: int) -> None:
+        files = loadable_files(batch if "file_id" in batch.columns else number_arrivals(batch))
+        if STATEMENT in kinds:
+            load_statements(store, materialize(check_statements(files)))
+        if BROKER_EXPORT in kinds:
+            load_exports(store, materialize(check_exports(files, separator)), retry_rejected=True)
 
-def _load_exports(store: Store, separator: str, batch: DataFrame) -> None:
-    load_exports(store, materialize(check_exports(_arrived(batch), separator)), retry_rejected=True)
+    return start_stream(inbox, store, "_".join(["ingest", *kinds]), load, interval)
 
 
 def start_statement_ingest(
     inbox: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Load the bank statements of a stream of inbox files."""
-    load = partial(_load_statements, store)
-    return start_stream(inbox, store, "statement_ingest", load, interval)
+    return _start_loading(inbox, store, [STATEMENT], interval)
 
 
 def start_broker_ingest(
     inbox: DataFrame, store: Store, interval: str | None = None, separator: str = DEFAULT_SEPARATOR
 ) -> StreamingQuery:
     """Load the broker exports of a stream; operations wait until a file adds their security."""
-    load = partial(_load_exports, store, separator)
-    return start_stream(inbox, store, "broker_ingest", load, interval)
+    return _start_loading(inbox, store, [BROKER_EXPORT], interval, separator)
 
 
 def start_inbox_ingest(
     inbox: DataFrame, store: Store, interval: str | None = None, separator: str = DEFAULT_SEPARATOR
 ) -> StreamingQuery:
     """Load both kinds of file from one stream, in each batch the statements first."""
-
-    def load(batch: DataFrame) -> None:
-        _load_statements(store, batch)
-        _load_exports(store, separator, batch)
-
-    return start_stream(inbox, store, "inbox_ingest", load, interval)
+    return _start_loading(inbox, store, [STATEMENT, BROKER_EXPORT], interval, separator)

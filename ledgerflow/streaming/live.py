@@ -1,8 +1,9 @@
 """Tables that stay current while transactions, snapshots, trades and quotes stream in.
 
-Each job is a stateful aggregation whose result does not depend on the order of arrival. There is
-no watermark, because no month is ever closed. A batch carries the new totals of the keys that it
-touched; merging totals is idempotent, so a replayed batch counts nothing twice.
+No result depends on the order of arrival, and there is no watermark, because no month is ever
+closed. Jobs that only aggregate keep their totals in Spark's state and merge those that a batch
+touched, which is idempotent. Jobs that first join transactions to rules or plans work batch by
+batch instead, since only there can a hot payee be split among tasks, and add each batch once.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow import schemas
 from ledgerflow.functions.numbers import signed_quantity
+from ledgerflow.jobs.totals import accumulate
 from ledgerflow.operators.balances import ACCOUNT, account_days, current_balances
 from ledgerflow.operators.positions import HOLDING, trades_only
 from ledgerflow.operators.quotes import listed_securities
@@ -36,7 +38,12 @@ QUOTE_BARS = Table(
     **BAR_COLUMNS,
     response_id="bigint",
 )
-SPENDING = Table("live_spending", schemas.SPENDING_REPORT.key, **schemas.SPENDING_REPORT.columns)
+SPENDING = Table(
+    "live_spending",
+    schemas.SPENDING_REPORT.key,
+    **schemas.SPENDING_REPORT.columns,
+    batch_id="bigint",
+)
 BALANCES = Table(
     "live_balances",
     ACCOUNT,
@@ -91,6 +98,7 @@ _PAYEE_DAYS = Table(
     date="date",
     payments="bigint",
     day_amount=MONEY_TOTAL,
+    batch_id="bigint",
 )
 _POSITIONS = Table("live_positions", HOLDING, **_POSITION_COLUMNS)
 _CLOSES = Table("live_closes", ["ticker", "date"], ticker="string", date="date", close_price=PRICE)
@@ -98,25 +106,24 @@ _CLOSES = Table("live_closes", ["ticker", "date"], ticker="string", date="date",
 
 def start_quote_bars(feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep one bar per ticker and day; an older answer that arrives late replaces nothing."""
-    return start_stream(
-        daily_bars(feed),
-        store,
-        QUOTE_BARS.name,
-        lambda bars: store.merge(QUOTE_BARS, bars),
-        interval,
-    )
+
+    def update(bars: DataFrame, batch_id: int) -> None:
+        store.merge(QUOTE_BARS, bars)
+
+    return start_stream(daily_bars(feed), store, QUOTE_BARS.name, update, interval)
 
 
 def start_monthly_spending(
     transactions: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the monthly spending report, under the rules and lookups stored at the start."""
-    report = monthly_spending(
-        transactions, store.read(schemas.CATEGORY_RULES), store.read(schemas.LOOKUPS)
-    )
-    return start_stream(
-        report, store, SPENDING.name, lambda totals: store.merge(SPENDING, totals), interval
-    )
+    rules, lookups = store.read(schemas.CATEGORY_RULES), store.read(schemas.LOOKUPS)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spent = monthly_spending(batch, rules, lookups).withColumn("batch_id", F.lit(batch_id))
+        accumulate(store, SPENDING, spent, ["amount"], "batch_id")
+
+    return start_stream(transactions, store, SPENDING.name, update, interval)
 
 
 def start_current_balances(
@@ -131,7 +138,7 @@ def start_current_balances(
         # Days may have passed since the last start, also for accounts that no batch will touch.
         store.replace(BALANCES, current_balances(store.read(_ACCOUNT_DAYS), as_of))
 
-    def update(days: DataFrame) -> None:
+    def update(days: DataFrame, batch_id: int) -> None:
         changed = store.merge(_ACCOUNT_DAYS, days)
         accounts = touched_by(store.read(_ACCOUNT_DAYS), changed, ACCOUNT)
         store.merge(BALANCES, current_balances(accounts, as_of))
@@ -150,14 +157,14 @@ def start_plan_status(
     plans = with_payee_key(store.read(schemas.PLANS))
     store.replace(PLAN_STATUS, plan_status(plans, store.read(_PAYEE_DAYS), as_of))
 
-    def update(days: DataFrame) -> None:
-        changed = store.merge(_PAYEE_DAYS, days)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        days = payee_days(to_planned_payees(batch, plans)).withColumn("batch_id", F.lit(batch_id))
+        changed = accumulate(store, _PAYEE_DAYS, days, ["payments", "day_amount"], "batch_id")
         paid_plans = touched_by(plans, changed, PAYEE_KEY)
         their_days = touched_by(store.read(_PAYEE_DAYS), changed, PAYEE_KEY)
         store.merge(PLAN_STATUS, plan_status(paid_plans, their_days, as_of))
 
-    days = payee_days(to_planned_payees(transactions, plans))
-    return start_stream(days, store, PLAN_STATUS.name, update, interval)
+    return start_stream(transactions, store, PLAN_STATUS.name, update, interval)
 
 
 def start_portfolio_value(
@@ -178,7 +185,7 @@ def start_portfolio_value(
         )
     )
 
-    def update(batch: DataFrame) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
         changes = materialize(batch)
         traded, quoted = concurrently(
             store.spark,

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.schemas import Table
 from ledgerflow.session import new_work_folder
-from ledgerflow.sources.filesystem import glob
+from ledgerflow.sources.filesystem import count_files
 from ledgerflow.sources.store import Store
 
 DEFAULT_BATCHES = 3
@@ -25,7 +25,7 @@ def replay(store: Store, table: Table, batches: int = DEFAULT_BATCHES) -> DataFr
     rows, landing = store.read(table), new_work_folder(store.spark)
     rows_per_file = math.ceil(rows.count() / (batches * _FILES_PER_BATCH))
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(landing)
-    files = len(glob(store.spark, f"{landing}/*.parquet"))
+    files = count_files(store.spark.read.schema(table.ddl).parquet(landing))
     reader = store.spark.readStream.schema(table.ddl)
     return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(landing)
 

@@ -14,10 +14,10 @@ def start_stream(
     rows: DataFrame,
     store: Store,
     name: str,
-    write_batch: Callable[[DataFrame], object],
+    write_batch: Callable[[DataFrame, int], object],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Hand each batch of new or updated ``rows`` to ``write_batch``.
+    """Hand each batch of new or updated ``rows`` to ``write_batch``, with its number.
 
     Progress is kept in the store under ``name``, so the next start resumes where this one ended.
     The last batch may then be handed over again, which ``write_batch`` must make harmless.
@@ -27,7 +27,7 @@ def start_stream(
     return (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.path}/checkpoints/{name}")
-        .foreachBatch(lambda batch, batch_id: write_batch(batch))
+        .foreachBatch(write_batch)
         .trigger(**trigger)
         .start()
     )

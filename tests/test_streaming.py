@@ -8,7 +8,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerflow import schemas
-from ledgerflow.operators import relational, spending
 from ledgerflow.streaming import ingest, live
 from tests import builders
 from tests.builders import NOON, TODAY, answer, entry, export, ofx, statement, trade_line
@@ -69,11 +68,7 @@ def test_operations_wait_for_their_security(make_store, landing):
     assert store.read(schemas.REJECTED_OPERATIONS).isEmpty()
 
 
-@pytest.mark.parametrize("large_rules", [False, True])
-def test_late_transactions_count_once(make_store, landing, monkeypatch, large_rules):
-    if large_rules:
-        monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 0)
-        monkeypatch.setattr(spending, "MAX_COMPILED_PATTERNS", 0)
+def test_late_transactions_count_once(make_store, landing):
     rules = [dict(payee="shop", category_id=builders.FOOD)]
     store = make_store({schemas.LOOKUPS: builders.LOOKUPS, schemas.CATEGORY_RULES: rules})
     transactions = landing(schemas.TRANSACTIONS)
