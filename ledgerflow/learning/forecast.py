@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import month_end_after, months_apart
@@ -38,44 +38,33 @@ def _histories(transactions: DataFrame, first_month: date) -> DataFrame:
     )
 
 
-def _spent(month: int | str) -> str:
-    return f"coalesce(try_element_at(spending, {month}), 0)"
+def _spent(month: Column | int) -> Column:
+    return F.coalesce(F.try_element_at("spending", F.lit(month)), F.lit(0))
 
 
-def _level(origin: int, lookback: int) -> str:
+def _level(origin: int, lookback: int) -> Column:
     """The median of up to ``lookback`` active months before ``origin``; null without any."""
-    months = f"sequence(greatest({origin - lookback}, active_since), {origin - 1})"
-    ordered = f"array_sort(transform({months}, past -> DOUBLE({_spent('past')})))"
-    middle = "(it[INT((size(it) - 1) DIV 2)] + it[INT(size(it) DIV 2)]) / 2"
-    return f"IF(active_since < {origin}, transform(array({ordered}), it -> {middle})[0], NULL)"
+    first = F.greatest(F.lit(origin - lookback), "active_since")
+    ordered = F.sort_array(F.transform(F.sequence(first, F.lit(origin - 1)), _spent))
+    lower, upper = (ordered[F.floor((origin - first - skip) / 2)] for skip in (1, 0))
+    return F.when(first < origin, (lower + upper).cast("double") / 2)
 
 
 def _learn(histories: DataFrame) -> tuple[int, list[float]]:
     """The best lookback and a seasonal factor per month ahead, from months before month 0 only."""
-    errors = (
-        "sum("
-        + " + ".join(
-            f"abs({_spent(month)} - {_level(-HORIZON, lookback)})" for month in range(-HORIZON, 0)
-        )
-        + ")"
-        for lookback in LOOKBACKS
-    )
-    factors = (
-        f"percentile_approx(IF(year_ago > 0, {_spent(ahead - 12)} / year_ago, NULL), 0.5)"
-        for ahead in range(HORIZON)
-    )
-    learned = (
-        histories.selectExpr("*", f"{_level(-12, 12)} AS year_ago")
-        .selectExpr(
-            f"array({', '.join(errors)}) AS errors",
-            f"array({', '.join(factors)}) AS factors",
-            "count_if(year_ago > 0) AS households",
-        )
-        .first()
-    )
-    _, lookback = min((error or 0.0, months) for error, months in zip(learned.errors, LOOKBACKS))
-    seasonal = learned.households >= MIN_SEASONAL_HOUSEHOLDS
-    return lookback, learned.factors if seasonal else [1.0] * HORIZON
+    levels = {f"level_{months}": _level(-HORIZON, months) for months in LOOKBACKS}
+    errors = [
+        F.sum(sum(F.abs(_spent(month) - F.col(level)) for month in range(-HORIZON, 0)))
+        for level in levels
+    ]
+    year_ago = F.expr("IF(year_ago > 0, year_ago, NULL)")
+    factors = [F.percentile_approx(_spent(ahead - 12) / year_ago, 0.5) for ahead in range(HORIZON)]
+    backtest = histories.withColumns({**levels, "year_ago": _level(-12, 12)})
+    missed, seasonal, households = backtest.agg(
+        F.array(*errors), F.array(*factors), F.count(year_ago)
+    ).first()
+    _, lookback = min((error or 0.0, months) for error, months in zip(missed, LOOKBACKS))
+    return lookback, seasonal if households >= MIN_SEASONAL_HOUSEHOLDS else [1.0] * HORIZON
 
 
 def forecast_spending(transactions: DataFrame, first_month: date) -> DataFrame:
@@ -86,14 +75,14 @@ def forecast_spending(transactions: DataFrame, first_month: date) -> DataFrame:
     histories = materialize(_histories(transactions, first_month))
     lookback, factors = _learn(histories)
     return (
-        histories.withColumn("level", F.expr(_level(0, lookback)))
+        histories.withColumn("level", _level(0, lookback))
         .select("*", F.posexplode(F.lit(factors)).alias("ahead", "factor"))
         .select(
             "owner_id",
             month_end_after(F.lit(first_month), F.col("ahead")).alias("month_last_day"),
             F.expr("greatest(level * factor, 0D) AS forecast"),
-            F.expr(f"{_spent('ahead')} AS actual"),
-            F.expr(f"{_spent(-1)} AS baseline"),
+            _spent(F.col("ahead")).alias("actual"),
+            _spent(-1).alias("baseline"),
         )
     )
 

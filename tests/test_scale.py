@@ -125,6 +125,7 @@ def test_ids_are_unique_and_do_not_depend_on_partitioning(spark):
         (relational, "MAX_BROADCAST_ROWS", 0, "redelivery_conflicts"),
         (relational, "MAX_BROADCAST_ROWS", 0, "planned_payment_history"),
         (performance, "TILE_SIZE", 2, "holding_correlations"),
+        (performance, "MAX_BROADCAST_BYTES", 0, "holding_correlations"),
         (anomalies, "MONEY_BAND", 3, "unusual_expenses"),
     ],
 )
