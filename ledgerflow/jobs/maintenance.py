@@ -35,7 +35,8 @@ def refresh_spending(store: Store, before: datetime | None = None) -> DataFrame:
     """Add the transactions imported since the last call to the maintained spending report.
 
     Late transactions change old months. The report's own ``imported_through`` column remembers how
-    far imports are applied. ``before`` holds back those from that moment on. Returns the report.
+    far imports are applied. ``before`` holds back those from that moment on. Changes to rules or
+    tags do not reach the transactions that are already counted. Returns the report.
     """
     imported_at = F.col("imported_at")
     increment = store.read(schemas.TRANSACTIONS)

@@ -23,9 +23,11 @@ def missing_quote_windows(store: Store, as_of: date) -> DataFrame:
 
 def update_securities(store: Store, feed: DataFrame) -> DataFrame:
     """Fill in missing types and markets. Returns all securities, marking those ``changed``."""
-    enriched = quotes.enrich_securities(store.read(schemas.SECURITIES), latest_listings(feed))
-    store.replace(schemas.SECURITIES, enriched)
-    return enriched
+    before = store.read(schemas.SECURITIES)
+    enriched = quotes.enrich_securities(before, latest_listings(feed))
+    after = store.replace(schemas.SECURITIES, enriched)
+    compared = after.join(before.selectExpr("isin", "struct(type, market) AS was"), "isin")
+    return compared.selectExpr(*after.columns, "NOT struct(type, market) <=> was AS changed")
 
 
 def refresh_quotes(store: Store, feed: DataFrame, as_of: date) -> DataFrame:

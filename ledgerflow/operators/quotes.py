@@ -32,22 +32,15 @@ def tickers_to_enrich(securities: DataFrame) -> DataFrame:
 
 
 def enrich_securities(securities: DataFrame, listings: DataFrame) -> DataFrame:
-    """All securities, with type and market from ``listings`` where the ticker needed either.
-
-    ``changed`` marks those that now differ.
-    """
-    answers = listings.join(tickers_to_enrich(securities), "ticker_key", "semi")
+    """All securities, with type and market from ``listings`` where the ticker needed either."""
+    answers = listings.join(tickers_to_enrich(securities), "ticker_key")
     keyed = securities.withColumn("ticker_key", fold("ticker"))
     updates = {
-        "type": "coalesce(quote_type, type)",
-        "market": "IF(quote_type IS NULL, market, exchange)",
-        "changed": "quote_type IS NOT NULL AND NOT (type <=> quote_type AND market <=> exchange)",
+        "type": F.expr("coalesce(quote_type, type)"),
+        "market": F.expr("IF(quote_type IS NULL, market, exchange)"),
     }
-    return (
-        skew_join(keyed, answers, ["ticker_key"], "left")
-        .withColumns({name: F.expr(update) for name, update in updates.items()})
-        .drop("ticker_key", "quote_type", "exchange")
-    )
+    answered = skew_join(keyed, answers, ["ticker_key"], "left")
+    return answered.withColumns(updates).select(*securities.columns)
 
 
 def holding_spans(securities: DataFrame, operations: DataFrame, as_of: date) -> DataFrame:

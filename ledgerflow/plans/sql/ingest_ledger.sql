@@ -3,7 +3,7 @@ WITH broken AS (
     SELECT file_id, min(rule) AS rule
     FROM (FROM validate_ofx_files UNION ALL FROM validate_broker_files) GROUP BY file_id
 ),
-judged AS (
+explained AS (
     SELECT *, coalesce(rule, CASE WHEN file_id IN (
         SELECT file_id FROM price_trades
         ANTI JOIN securities USING (isin) ANTI JOIN load_securities USING (isin))
@@ -13,4 +13,4 @@ judged AS (
 SELECT file_id, owner_id, file_name, kind, digest,
     CASE WHEN reason IS NULL THEN 'archived' ELSE 'failed' END AS status, reason,
     CASE WHEN retried THEN 2 ELSE 1 END AS attempt
-FROM judged
+FROM explained

@@ -13,24 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Settings that a running session can still take. ICU case tables take seconds to load in every
-# JVM, and the JVM's own mappings give the same results on bank texts.
-_RUNTIME_DEFAULTS = {"spark.sql.icu.caseMappings.enabled": "false"}
+# ICU case tables take seconds to load in every JVM, and the JVM's own mappings give the same
+# results on bank texts.
+TEXT_SETTINGS = {"spark.sql.icu.caseMappings.enabled": "false"}
 
-_SESSION_DEFAULTS = {
-    **_RUNTIME_DEFAULTS,
+_SQL_SETTINGS = {
+    **TEXT_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Skew is judged by shuffled bytes, and the rows of one hot key compress unusually well.
+    # Skew is measured in shuffled bytes, and the rows of one hot key compress unusually well.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Where one side of a join is measured to fit in memory, the other need not be sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
+_START_SETTINGS = {
     # A run consists of many small plans, and every batch of a stream repeats them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -41,16 +44,18 @@ Result = TypeVar("Result")
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the library's defaults; without ``master``, ``spark-submit`` decides."""
+    """A session with the library's defaults. ``spark-submit`` may set the master and tune SQL."""
     builder = SparkSession.builder.appName("ledgerflow")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
+    set_defaults(spark, _SQL_SETTINGS)
+    return spark
 
 
-def apply_runtime_defaults(spark: SparkSession) -> None:
-    """Give a session built elsewhere those defaults that its owner has left unset."""
-    for name, value in _RUNTIME_DEFAULTS.items():
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of ``settings`` that the session's owner has left unset."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 

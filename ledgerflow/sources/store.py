@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.relational import first_per_key
 from ledgerflow.schemas import Table
-from ledgerflow.session import apply_runtime_defaults, new_work_folder
+from ledgerflow.session import TEXT_SETTINGS, new_work_folder, set_defaults
 from ledgerflow.sources.filesystem import existing_folder, glob
 
 # Readers apply merges on the fly; beyond this many, the table is rewritten in one piece.
@@ -59,7 +59,7 @@ class Store:
         self.spark = spark
         self.path = path.rstrip("/")
         self._inherited = tuple(inherited)
-        apply_runtime_defaults(spark)
+        set_defaults(spark, TEXT_SETTINGS)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Store:

@@ -43,9 +43,9 @@ def replay_in_order(
     """
     rows, landing = store.read(table), new_work_folder(store.spark)
     (key,) = table.key
-    shares = [batch / batches for batch in range(1, batches + 1)]
-    quantiles = rows.agg(F.percentile_approx(key, shares)).first()[0] or []
-    for limit in sorted(set(quantiles)):
-        rows.where(F.col(key) <= limit).write.parquet(landing, mode="append")
-        rows = rows.where(F.col(key) > limit)
+    shares = [batch / batches for batch in range(1, batches)]
+    cuts = sorted(set(rows.approxQuantile(key, shares, relativeError=0.001)))
+    delivery = sum(((F.col(key) > cut).cast("int") for cut in cuts), F.lit(0))
+    for number in range(len(cuts) + 1):
+        rows.where(delivery == number).write.parquet(landing, mode="append")
         start(store.spark.readStream.schema(table.ddl).parquet(landing)).awaitTermination()

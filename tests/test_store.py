@@ -70,6 +70,13 @@ def test_an_unwritten_table_is_empty_but_a_missing_store_is_an_error(make_store,
         Store.open(spark, str(tmp_path / "mistyped"))
 
 
+def test_defaults_leave_explicit_settings_alone(spark):
+    session.set_defaults(spark, {"spark.sql.shuffle.partitions": "999", "ledgerflow.unset": "1"})
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert spark.conf.get("ledgerflow.unset") == "1"
+    assert spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor") == "2"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

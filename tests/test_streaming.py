@@ -9,6 +9,8 @@ import pytest
 
 from ledgerflow import schemas
 from ledgerflow.streaming import ingest, live
+from ledgerflow.streaming.replay import replay, replay_in_order
+from ledgerflow.streaming.runner import start_stream
 from tests import builders
 from tests.builders import NOON, TODAY, answer, entry, export, ofx, statement, trade_line
 from tests.compare import column, rows
@@ -38,6 +40,27 @@ def forget_last_commit(store):
         path.unlink()
 
 
+@pytest.mark.parametrize("ordered", [False, True])
+@pytest.mark.parametrize("count", [0, 30])
+def test_a_backfill_delivers_every_row_once_in_several_batches(make_store, ordered, count):
+    ids = [2**62 + 1000 * number + 1 for number in range(count)]
+    store = make_store({schemas.INBOX_FILES: [dict(file_id=it) for it in reversed(ids)]})
+    batches = []
+
+    def start(stream):
+        return start_stream(
+            stream, store, "seen", lambda batch, _: batches.append(column(batch, "file_id"))
+        )
+
+    if ordered:
+        replay_in_order(store, schemas.INBOX_FILES, start)
+    else:
+        start(replay(store, schemas.INBOX_FILES)).awaitTermination()
+    delivered = [file_id for batch in batches for file_id in batch]
+    assert (delivered if ordered else sorted(delivered)) == ids
+    assert len(batches) == (3 if count else 1)
+
+
 def test_a_later_file_of_the_same_name_adds_only_what_is_new(make_store, landing):
     store, inbox = make_store(), landing(schemas.INBOX_FILES)
     inbox.deliver(
