@@ -27,7 +27,7 @@ class SuffixArray:
         """Sort by prefix doubling, each pass touching only the suffixes that are still tied."""
         size = len(symbols)
         slots = np.arange(size)
-        symbols = np.where(symbols == BARRIER, symbols.max() + 1 + slots, symbols)
+        symbols = np.where(symbols == BARRIER, BARRIER - 1 - slots, symbols)
         self.order = np.argsort(symbols)
         self.rank = np.empty(size, np.int64)
         self._first_symbols = keys = symbols[self.order]
