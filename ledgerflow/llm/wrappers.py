@@ -25,6 +25,8 @@ RUNNING_TEXT = HEADINGS | {TEXT, *"address blockquote dd dl dt figure li ol p pr
 # More siblings than this are taken for a list, which keeps alignment from growing quadratically.
 _MAX_SIBLINGS = 40
 _MAX_PERIOD = 3
+_OUTLINE_DEPTH = 4
+_GENERIC_TAGS = (GROUP, "div", "section", "table", "td", "tr")
 
 CountPages = Callable[[int, int], int]
 
@@ -196,16 +198,33 @@ def _regroup(terms: Sequence[Term], others: Sequence[Term]) -> Sequence[Term]:
     return terms
 
 
-def _traits(term: Term) -> set:
-    traits = {it.label for it in walk(term) if it.tag != GROUP}
-    return traits | {"links" if 2 * term.link_chars > term.chars else "prose"}
+class _Outline(NamedTuple):
+    """What a term is like: the share of pages with each path of labels in it, and its text size."""
 
+    paths: dict[tuple, float]
+    size: float
 
-def _likeness(left: Term, right: Term) -> tuple[float, float]:
+
+def _outline(term: Term) -> _Outline:
+    paths: dict[tuple, float] = {}
+
+    def follow(inner: Term, path: tuple) -> None:
+        if inner.children and len(path) < _OUTLINE_DEPTH:
+            for child in inner.children:
+                follow(child, path if child.tag == GROUP else (*path, child.label))
+        else:
+            path = (*path, 2 * inner.link_chars > inner.chars)
+            paths[path] = max(paths.get(path, 0), inner.pages / term.pages)
+
+    follow(term, ())
+    return _Outline(paths, term.chars / term.uses + 1)
+
+
+def _likeness(left: _Outline, right: _Outline) -> tuple[float, float]:
     """How alike two terms are, from 0 to 1, in their markup and in their amount of text."""
-    ours, theirs = _traits(left), _traits(right)
-    shorter, longer = sorted(it.chars / it.uses + 1 for it in (left, right))
-    return len(ours & theirs) / len(ours | theirs), shorter / longer
+    shared = sum(min(share, right.paths.get(path, 0)) for path, share in left.paths.items())
+    either = sum(left.paths.values()) + sum(right.paths.values()) - shared
+    return shared / either, min(left.size, right.size) / max(left.size, right.size)
 
 
 def _resemble(left: Term, right: Term) -> bool:
@@ -214,19 +233,23 @@ def _resemble(left: Term, right: Term) -> bool:
         return False
     if left.tag == GROUP:
         return True
-    markup, size = _likeness(left, right)
-    return markup >= 0.5 if left.names else markup >= 0.75 and size >= 0.25
+    markup, size = _likeness(_outline(left), _outline(right))
+    return markup >= 0.4 if left.names else markup >= 0.6 and size >= 0.25
 
 
 def _align(left: Sequence[Term], right: Sequence[Term]) -> list[tuple[Term | None, Term | None]]:
     """The order-preserving pairing of equal labels with the most likeness; the rest go alone."""
+    ours, theirs = list(map(_outline, left)), list(map(_outline, right))
     best = [[0.0] * (len(right) + 1) for _ in range(len(left) + 1)]
     for i in reversed(range(len(left))):
+        # A name or a telling tag is reason enough to pair two terms, whatever they hold.
+        is_telling = bool(left[i].names) or left[i].tag not in _GENERIC_TAGS
         for j in reversed(range(len(right))):
             best[i][j] = max(best[i + 1][j], best[i][j + 1])
             if left[i].label == right[j].label:
-                markup, size = _likeness(left[i], right[j])
-                best[i][j] = max(best[i][j], best[i + 1][j + 1] + markup * (markup + size))
+                markup, size = _likeness(ours[i], theirs[j])
+                paired = best[i + 1][j + 1] + 0.1 * is_telling + markup * (1 + size)
+                best[i][j] = max(best[i][j], paired)
     pairs, i, j = [], 0, 0
     while i < len(left) or j < len(right):
         if i < len(left) and best[i][j] == best[i + 1][j]:
