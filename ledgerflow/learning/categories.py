@@ -1,7 +1,7 @@
 """Suggesting categories from the tags that households set by hand.
 
 A payee that was tagged before gets its commonest tag. Any other transaction is classified by
-naive Bayes on the words of its payee and memo, its direction and the size of its amount.
+naive Bayes on the words of its raw and clean payee and its memo, its direction and its size.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def _words(text: Column | str, prefix: str) -> Column:
 
 def _with_features(transactions: DataFrame) -> DataFrame:
     size = F.expr("array(concat(is_expense, ':', floor(2 * log1p(abs(amount)))))")
-    payee = F.coalesce("clean_payee", "payee")
+    payee = F.concat_ws(" ", "clean_payee", "payee")
     terms = F.concat(_words(payee, "payee:"), _words("memo", "memo:"), size)
     hashing = HashingTF(
         inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True

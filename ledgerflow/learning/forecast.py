@@ -19,8 +19,8 @@ from ledgerflow.session import materialize
 HORIZON = 3
 LOOKBACKS = (3, 6, 12, 24)
 
-# With fewer households that have a year of history, no seasonal factor is applied.
-MIN_SEASONAL_HOUSEHOLDS = 30
+# Seasonal factors are drawn towards 1 as if this many more households had shown no season.
+SEASONAL_PRIOR = 30
 
 
 def _histories(transactions: DataFrame, first_month: date) -> DataFrame:
@@ -64,7 +64,8 @@ def _learn(histories: DataFrame) -> tuple[int, list[float]]:
         F.array(*errors), F.array(*factors), F.count(year_ago)
     ).first()
     _, lookback = min((error or 0.0, months) for error, months in zip(missed, LOOKBACKS))
-    return lookback, seasonal if households >= MIN_SEASONAL_HOUSEHOLDS else [1.0] * HORIZON
+    trust = households / (households + SEASONAL_PRIOR)
+    return lookback, [1 - trust + trust * (factor or 0.0) for factor in seasonal]
 
 
 def forecast_spending(transactions: DataFrame, first_month: date) -> DataFrame:

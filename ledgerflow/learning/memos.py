@@ -46,7 +46,7 @@ def _elect_methods(uncovered: DataFrame, covered: DataFrame) -> DataFrame:
     """Each pattern's most voted method, with its share of the votes as ``confidence``."""
     tally = (
         _votes(uncovered, covered, PAYEE_KEY)
-        .union(_votes(uncovered, covered, ["first_word"]))
+        .union(_votes(uncovered, covered.where("first_word <> ''"), ["first_word"]))
         .groupBy("pattern", "payment_method_id")
         .agg(F.expr("round(sum(votes), 6) AS votes"))
     )
@@ -63,39 +63,36 @@ def _overlapping(candidates: DataFrame, memos: DataFrame) -> DataFrame:
     matches = like_join(partition_for_growth(memos, "memo"), candidates, "memo")
     by_size = Window.partitionBy("memo").orderBy(F.desc("transactions"), "pattern")
     ranked = matches.withColumn("place", F.row_number().over(by_size))
-    return ranked.where("covered OR place > 1").select("pattern")
+    return ranked.where("covered OR place > 1").selectExpr("pattern", "true AS overlaps").distinct()
 
 
-def suggest_patterns(
-    transactions: DataFrame, lookups: DataFrame, min_transactions: int = 3
-) -> DataFrame:
-    """Patterns to add to payment methods, with what each would bring into the spending report.
+def suggest_patterns(transactions: DataFrame, lookups: DataFrame) -> DataFrame:
+    """A pattern for every memo that the spending report leaves out, with what it would bring in.
 
-    Adding all of them makes no transaction count twice.
+    The method is null where nothing votes. A memo without letters is its own pattern, as a wildcard
+    for it would match anything. ``overlaps`` marks the patterns that would make some transaction
+    count twice; all the others can be added together.
     """
     usage = materialize(_memo_usage(transactions))
     covered = match_payment_methods(usage, lookups)
     covered_memos = covered.selectExpr("memo", "true AS covered").distinct()
     flagged = materialize(skew_join(usage, covered_memos, ["memo"], "left"))
-    pattern = F.regexp_replace(like_literal("memo"), r"[0-9]+(?:[ ./-]+[0-9]+)*+", "%")
-    uncovered = flagged.where("covered IS NULL AND first_word <> ''").withColumn("pattern", pattern)
+    general = F.regexp_replace(like_literal("memo"), r"[0-9]+(?:[ ./-]+[0-9]+)*+", "%")
+    pattern = F.when(F.col("first_word") == "", like_literal("memo")).otherwise(general)
+    uncovered = flagged.where("covered IS NULL").withColumn("pattern", pattern)
     candidates = materialize(
-        uncovered.groupBy("pattern")
-        .agg(
+        uncovered.groupBy("pattern").agg(
             F.expr("sum(transactions) AS transactions"),
             F.expr("count(DISTINCT owner_id) AS households"),
             F.expr("sum(amount)::decimal(24,2) AS amount"),
             F.expr("min(memo) AS example_memo"),
         )
-        .where(F.col("transactions") >= min_transactions)
     )
     overlapping = _overlapping(candidates, flagged.select("memo", "covered").distinct())
     names = entries(lookups, PAYMENT_METHOD).selectExpr(
         "id AS payment_method_id", "name AS payment_method"
     )
-    return (
-        candidates.join(overlapping.distinct(), "pattern", "anti")
-        .join(_elect_methods(uncovered, covered), "pattern")
-        .join(names, "payment_method_id")
-        .select(*candidates.columns, "payment_method_id", "payment_method", "confidence")
-    )
+    methods = _elect_methods(uncovered, covered).join(names, "payment_method_id")
+    verdict = ["payment_method_id", "payment_method", "confidence", "overlaps"]
+    judged = candidates.join(overlapping, "pattern", "left").join(methods, "pattern", "left")
+    return judged.select(*candidates.columns, *verdict).fillna({"overlaps": False})

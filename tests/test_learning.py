@@ -102,6 +102,18 @@ def test_short_and_odd_histories_get_a_forecast(frame):
     assert forecasts == [(1, 40)] * 3 + [(2, 0)] * 3 + [(3, 0)] * 3
 
 
+def test_one_more_household_hardly_moves_a_forecast(frame):
+    months = [f"{year}-{month:02d}-15" for year in (2023, 2024) for month in range(1, 13)]
+    history = [dict(date=it, amount=200 if it == "2024-01-15" else 100) for it in months]
+
+    def january(households):
+        spent = [dict(row, owner_id=owner) for owner in range(households) for row in history]
+        forecasts = forecast_spending(frame(schemas.TRANSACTIONS, *spent), CUTOFF)
+        return max(column(forecasts, "forecast"))
+
+    assert 100 < january(29) < january(30) < 1.01 * january(29)
+
+
 def k_means_cost(points, seed):
     centres = np.random.default_rng(seed).choice(points, 5, replace=False)
     for _ in range(100):
@@ -153,7 +165,7 @@ def test_a_cluster_that_k_means_leaves_empty_is_refounded(spark, monkeypatch):
     assert set(column(segments.segment_households(profiles, 4), "segment")) == {1, 2, 3, 4}
 
 
-def test_memo_patterns_generalize_numbers_and_never_overlap(frame):
+def test_memo_patterns_generalize_numbers_and_leave_out_no_memo(frame):
     transactions = frame(
         schemas.TRANSACTIONS,
         dict(clean_payee="SHOP", memo="CARTE 1 X"),
@@ -163,11 +175,17 @@ def test_memo_patterns_generalize_numbers_and_never_overlap(frame):
         *(dict(clean_payee="BANK", memo="Espèces") for _ in range(3)),
         *(dict(clean_payee="SHOP", memo=f"CARTE{n}") for n in range(3)),
         *(dict(clean_payee="SHOP", memo=memo) for memo in ("1", "2", "3", "RARE", None)),
+        dict(clean_payee="STRANGER", memo="Don"),
     )
     suggested = suggest_patterns(transactions, frame(schemas.LOOKUPS, *LOOKUPS))
-    assert rows(suggested, "pattern", "payment_method_id", "confidence") == [
-        (r"achat\_web %", CARD, 1),
-        ("especes", CASH, 1),
+    assert rows(suggested, "pattern", "transactions", "payment_method_id", "overlaps") == [
+        *((memo, 1, CARD, False) for memo in "123"),
+        (r"achat\_web %", 3, CARD, False),
+        (r"achat\_web % bis", 3, CARD, True),
+        ("carte%", 3, CARD, True),
+        ("don", 1, None, False),
+        ("especes", 3, CASH, False),
+        ("rare", 1, CARD, False),
     ]
 
 
@@ -176,7 +194,7 @@ def test_withheld_patterns_are_learned_again_and_cover_what_they_claim(spark, me
     transactions, no_rules = store.read(schemas.TRANSACTIONS), store.read(schemas.PLANS).limit(0)
     withheld = F.expr("array_except(memo_patterns, array('CB %', 'Prélèvement%'))")
     lookups = store.read(schemas.LOOKUPS).withColumn("memo_patterns", withheld)
-    suggested = suggest_patterns(transactions, lookups).checkpoint()
+    suggested = suggest_patterns(transactions, lookups).where("NOT overlaps").checkpoint()
     methods = dict(rows(suggested, "pattern", "payment_method"))
     assert (methods["cb achat"], methods["prelevement europeen %"]) == ("CARTE", "PRELEVEMENT")
 
