@@ -1,12 +1,13 @@
 """Share splits, which no table records.
 
 After a split the provider divides the whole price history by the split's ratio. So a split shows
-where two versions of the same days' closes, stored or delivered, differ by a simple ratio.
-Dividends restate prices too, but only by a few percent.
+where an answer's closes differ by a customary ratio from an earlier version of the same days,
+stored or delivered. Dividends restate prices too, but only downwards and by a few percent.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,33 +17,54 @@ from ledgerflow.functions.numbers import rounded, signed_quantity
 from ledgerflow.operators.positions import HOLDING, trades_only
 from ledgerflow.operators.quotes import listed_securities
 from ledgerflow.operators.relational import first_per_key, skew_join
+from ledgerflow.session import materialize
 from ledgerflow.sources.feed import delivered_bars
 
-# Splits come in whole ratios or in one of these; a reverse split is the inverse of either.
-FRACTIONAL_RATIOS = (5 / 4, 4 / 3, 3 / 2, 5 / 2)
+# The customary numbers of new shares for one old share. A reverse split is the inverse of one.
+SPLIT_RATIOS = (1.25, 4 / 3, 1.5, 2, 2.5, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 25, 30, 40, 50, 100)
 
-# How far a dividend restated at the same time may move a day off the ratio.
-RATIO_TOLERANCE = 0.04
+# How far a restatement may lie below a ratio by rounding, and above it with a dividend.
+ROUNDING_TOLERANCE = 0.01
+DIVIDEND_TOLERANCE = 0.05
 
-# Fewer days at one ratio are taken for bad points.
+# Closes that leave their level for no more than this many days are wrong points.
+MAX_WRONG_DAYS = 3
+
+# Fewer days at one ratio prove nothing.
 MIN_RESTATED_DAYS = 3
 
+# The logarithm of the least change that may be a split.
+_LEAST_STEP = math.log(1.15)
+
+_ANSWER = ["isin", "version"]
+_OVERLAP = [*_ANSWER, "compared_with"]
+
+
+def _is_step(ratio: Column) -> Column:
+    return F.abs(F.log(ratio)) > _LEAST_STEP
+
+
+def _is_mostly(change: Column, ratio: Column) -> Column:
+    """Whether a change is nearer to ``ratio`` than to no change."""
+    return F.try_divide(F.log(change), F.log(ratio)) > 0.5
+
+
+def _median(values: Column) -> Column:
+    return F.get(F.sort_array(values), F.floor(F.size(values) / 2).cast("int"))
 
-def _simple_ratio(ratio: Column) -> Column:
-    """The split ratio, or 1, that ``ratio`` is close to; null if there is none."""
-    size = F.greatest(ratio, 1 / ratio)
-    candidates = F.array(F.rint(size), *map(F.lit, FRACTIONAL_RATIOS))
-    nearest = F.array_min(
-        F.transform(
-            candidates,
-            lambda simple: F.struct(F.abs(size / simple - 1).alias("miss"), simple.alias("size")),
-        )
-    )
-    return F.when(nearest["miss"] <= RATIO_TOLERANCE, F.pow(nearest["size"], F.signum(ratio - 1)))
+
+def _customary_ratio(change: Column) -> Column:
+    """The ratio of the split that, perhaps with a dividend, explains a change; or else null."""
+    ratios = F.lit([float(it**power) for it in SPLIT_RATIOS for power in (1, -1)])
+    allowed = (1 - ROUNDING_TOLERANCE, 1 + DIVIDEND_TOLERANCE)
+    return F.get(F.filter(ratios, lambda ratio: (change / ratio).between(*allowed)), 0)
 
 
 def _close_versions(securities: DataFrame, prices: DataFrame, feed: DataFrame) -> DataFrame:
-    """Every positive close of every security, with a ``version``; the stored one sorts first."""
+    """Each ``version`` of each security's positive closes, as ``days`` without the wrong points.
+
+    The stored version sorts first.
+    """
     tickers = listed_securities(securities).select("isin", "ticker")
     delivered = skew_join(delivered_bars(feed), tickers, ["ticker"]).selectExpr(
         "isin", "date", "close_price", "struct(fetched_at, response_id) AS version", "point"
@@ -54,84 +76,151 @@ def _close_versions(securities: DataFrame, prices: DataFrame, feed: DataFrame) -
         "struct(TIMESTAMP(NULL) AS fetched_at, BIGINT(NULL) AS response_id) AS version",
         "0 AS point",
     )
+
+    def is_sound(day: Column, at: Column) -> Column:
+        width = 2 * MAX_WRONG_DAYS + 1
+        first = F.greatest(F.least(at - MAX_WRONG_DAYS, F.size("days") - width), F.lit(0))
+        return ~_is_step(day["close"] / _median(F.slice("days", first + 1, width)["close"]))
+
     return (
         delivered.unionByName(stored)
         .where("close_price > 0")
-        .groupBy("isin", "date", "version")
+        .groupBy(*_ANSWER, "date")
         .agg(F.expr("DOUBLE(max_by(close_price, point)) AS close"))
+        .groupBy(*_ANSWER)
+        .agg(F.expr("sort_array(collect_list(struct(date, close))) AS days"))
+        .withColumn("days", F.filter("days", is_sound))
     )
 
 
-def _restatements(versions: DataFrame) -> DataFrame:
-    """The steps in the ratio of each answer to the latest earlier version that it overlaps."""
+def _stretches(versions: DataFrame) -> DataFrame:
+    """The runs of days over which an answer keeps one ratio to the version before it.
+
+    An answer quotes all its days in the same shares. If the ratio changes because the answer
+    jumps, and not the earlier version, the answer is broken and shows nothing.
+    """
     same_day = Window.partitionBy("isin", "date").orderBy("version")
-    answer = ["isin", "version"]
-    stretches = (
-        versions.withColumns(
-            {
-                "compared_with": F.lag("version").over(same_day),
-                "change": F.lag("close").over(same_day) / F.col("close"),
-            }
-        )
+    along = Window.partitionBy(*_OVERLAP).orderBy("date")
+    shift = F.lag("change").over(along) / F.col("change")
+    own_move = F.col("close") / F.lag("close").over(along)
+    return (
+        versions.selectExpr(*_ANSWER, "array_max(days.date) AS reach", "inline(days)")
+        .withColumn("compared_with", F.lag("version").over(same_day))
+        .withColumn("change", F.lag("close").over(same_day) / F.col("close"))
         .where("change IS NOT NULL")
-        .groupBy(*answer, "compared_with", _simple_ratio(F.col("change")).alias("level"))
-        .agg(F.expr("count(*) AS days"), F.expr("max(date) AS last_old_day"))
-        .where(f"level IS NOT NULL AND days >= {MIN_RESTATED_DAYS}")
-        .withColumn("restated_days", F.sum("days").over(Window.partitionBy(*answer, "level")))
+        .withColumns({"turns": _is_step(shift), "jumps": _is_mostly(own_move, shift)})
+        .withColumn("stretch", F.count_if("turns").over(along))
+        .groupBy(*_OVERLAP, "reach", "stretch")
+        .agg(
+            F.expr("sort_array(collect_list(struct(date, change))).change AS changes"),
+            F.expr("max(date) AS last_day"),
+            F.expr("max_by(close, date) AS new_close"),
+            F.expr("count_if(turns AND jumps) AS jumps"),
+        )
+        .withColumn("jumps", F.sum("jumps").over(Window.partitionBy(*_OVERLAP)))
+        .where(f"jumps = 0 AND size(changes) >= {MIN_RESTATED_DAYS}")
     )
-    latest = first_per_key(stretches, answer, [F.desc("compared_with")], with_ties=True)
-    through_history = Window.partitionBy(*answer).orderBy("last_old_day")
-    step = F.col("level") / F.lead("level", default=1.0).over(through_history)
-    return latest.withColumn("ratio", step).where("ratio <> 1")
-
 
-def detect_splits(securities: DataFrame, prices: DataFrame, feed: DataFrame) -> DataFrame:
-    """One row per split: its ``ratio`` of new shares to old, and the ``last_old_day`` before it.
 
-    A split that an answer in between has revealed already is not counted again. An answer that
-    goes straight back to the earlier prices is no reverse split: it withdraws the split if it
-    covers as many days, and is a stale copy otherwise.
-    """
-    delivery = ["version", "last_old_day"]
-    event = F.struct("version", "compared_with", "ratio", "restated_days")
+def _restatements(stretches: DataFrame) -> DataFrame:
+    """Each ``step`` in the ratio of an answer to the latest earlier version that it overlaps."""
+    days = F.size("changes")
+    ending = _median(F.slice("changes", -MIN_RESTATED_DAYS, MIN_RESTATED_DAYS))
+    beginning = _median(F.slice("changes", 1, MIN_RESTATED_DAYS))
+    restated = F.sum(F.when(_is_step(ending), days)).over(Window.partitionBy(*_ANSWER))
+    counted = stretches.withColumn("restated_days", restated)
+    latest = first_per_key(counted, _ANSWER, [F.desc("compared_with")], with_ties=True)
+    through_history = Window.partitionBy(*_ANSWER).orderBy("last_day")
+    stepped = latest.withColumn("step", ending / F.lead(beginning, 1, 1.0).over(through_history))
+    # A split restates all days before it, so none lies behind days on which the versions agree.
+    agreed = F.count_if(~_is_step(ending)).over(through_history)
+    return stepped.withColumn("agreed", agreed).where("agreed = 0").where(_is_step(F.col("step")))
+
+
+def _lasting(restatements: DataFrame) -> DataFrame:
+    """The restatements that are no repeat of an earlier one, no retraction and not retracted."""
+    delivery = ["version", "last_day"]
+    extent = F.struct("reach", "restated_days").alias("extent")
+    event = F.struct("version", "compared_with", "step", extent)
     in_turn = Window.partitionBy("isin").orderBy(*delivery)
     same_ratio = Window.partitionBy("isin", "ratio").orderBy(*delivery)
 
     def undoes(later: Column, earlier: Column) -> Column:
-        is_inverse = F.abs(later["ratio"] * earlier["ratio"] - 1) < RATIO_TOLERANCE
-        return is_inverse & (later["compared_with"] == earlier["version"])
+        is_inverse = ~_is_step(later["step"] * earlier["step"])
+        return (is_inverse & (later["compared_with"] == earlier["version"])).eqNullSafe(True)
 
-    following = F.lead(event).over(in_turn)
-    withdrawn = undoes(following, event) & (following["restated_days"] >= F.col("restated_days"))
+    before, after, after_next = (F.lead(event, turns).over(in_turn) for turns in (-1, 1, 2))
+    covers = after["extent"] >= event["extent"]
+    withdrawn = undoes(after, event) & covers & ~undoes(after_next, after)
     revealed_by = F.lag("version").over(same_ratio)
     repeated = (revealed_by > F.col("compared_with")) & (revealed_by < F.col("version"))
+    marked = restatements.withColumn("spurious", repeated | withdrawn | undoes(event, before))
+    return marked.where("spurious IS NOT TRUE AND ratio IS NOT NULL")
+
+
+def detect_splits(securities: DataFrame, prices: DataFrame, feed: DataFrame) -> DataFrame:
+    """One row per split, with its ``ratio`` of new shares to old.
+
+    It took effect after ``last_old_day``, the last that the earlier version quotes in old shares,
+    and no later than ``first_new_day``. ``new_close`` is a price of a new share at about that time.
+
+    A split that an answer in between has revealed already is not counted again. An answer that
+    goes straight back to the earlier prices is no reverse split. It withdraws the split if it
+    quotes newer days, or the same ones, and is not contradicted in turn; else it is a stale copy.
+    """
+    versions = materialize(_close_versions(securities, prices, feed))
+    steps = _restatements(_stretches(versions))
+    splits = _lasting(steps.withColumn("ratio", _customary_ratio(F.col("step"))))
+    earlier = versions.selectExpr("isin", "version AS compared_with", "days")
+
+    def is_first_new(day: Column, at: Column) -> Column:
+        fall = F.get("days", at - 1)["close"] / day["close"]
+        return (day["date"] > F.col("last_day")) & _is_mostly(fall, F.col("ratio"))
+
+    stepped_on = F.array_min(F.filter("days", is_first_new)["date"])
     return (
-        _restatements(_close_versions(securities, prices, feed))
-        .withColumn("spurious", repeated | withdrawn | undoes(event, F.lag(event).over(in_turn)))
-        .where("spurious IS NOT TRUE")
-        .select("isin", "last_old_day", "ratio", "restated_days", "version.response_id")
+        splits.join(earlier, ["isin", "compared_with"])
+        .withColumn("stepped_on", stepped_on)
+        .selectExpr(
+            "isin",
+            "array_max(filter(days.date, day -> (day >= stepped_on) IS NOT TRUE)) AS last_old_day",
+            "greatest(coalesce(stepped_on, DATE(version.fetched_at)), date_add(last_old_day, 1)) "
+            "AS first_new_day",
+            "ratio",
+            "new_close",
+            "restated_days",
+            "version.response_id",
+        )
     )
 
 
 def adjust_holdings(operations: DataFrame, splits: DataFrame, as_of: date) -> DataFrame:
     """Every open holding with its quantity and average cost, as recorded and in today's shares.
 
-    A trade's quantity is multiplied by the ratios of all splits after it. What was paid stays the
-    same, so the average cost moves the other way.
+    A trade's quantity is multiplied by the ratios of the splits after it that had begun by
+    ``as_of``. What was paid stays the same, so the average cost moves the other way. On the days
+    between a split's last old and first new day, a trade's own price tells its side.
     """
-    per_security = splits.groupBy("isin").agg(
-        F.expr("sort_array(collect_set(struct(last_old_day, ratio))) AS splits")
+    per_security = (
+        splits.where(F.col("last_old_day") < as_of)
+        .groupBy("isin")
+        .agg(F.expr("collect_set(struct(last_old_day, first_new_day, ratio, new_close)) AS splits"))
     )
+
+    def restate(factor: Column, split: Column) -> Column:
+        at_old_price = _is_mostly(F.col("net_unit_price") / split["new_close"], split["ratio"])
+        is_before = (F.col("date") <= split["last_old_day"]) | (
+            (F.col("date") < split["first_new_day"]) & at_old_price
+        )
+        return F.when(is_before, factor * split["ratio"]).otherwise(factor)
+
     trades = trades_only(operations).where(F.col("date") <= as_of)
-    factor = F.expr(
-        "coalesce(aggregate(splits, 1D, "
-        "(factor, split) -> factor * IF(date <= split.last_old_day, split.ratio, 1)), 1)"
-    )
+    factor = F.coalesce(F.aggregate(F.sort_array("splits"), F.lit(1.0), restate), F.lit(1.0))
     restated = skew_join(trades, per_security, ["isin"], "left").withColumn("factor", factor)
     holdings = restated.groupBy(*HOLDING).agg(
         F.sum(signed_quantity()).alias("total_quantity"),
         rounded(F.sum(signed_quantity() * F.col("factor")), 6).alias("adjusted_quantity"),
-        F.expr("min_by(factor, date) AS split_factor"),
+        F.expr("min_by(factor, struct(date, id)) AS split_factor"),
     )
     spent = F.expr("DOUBLE(sum(quantity * net_unit_price))")
     costs = (

@@ -1,15 +1,15 @@
 """Splits planted in made-up price histories are found, once each, and nothing else is."""
 
 from datetime import timedelta
+from statistics import median
 
 import pytest
 
 from ledgerflow.operators import splits
 from ledgerflow.plans import portfolio, quotes
-from ledgerflow.plans.sql import duckdb_sql
 from ledgerflow.schemas import MARKET_FEED, OPERATIONS, PRICES, SECURITIES
 from tests.builders import TODAY, answer, day
-from tests.compare import connect, rows
+from tests.compare import column, connect, rows
 
 DAYS = [day("2024-01-01") + timedelta(offset) for offset in range(12)]
 
@@ -26,6 +26,13 @@ HISTORIES = {
     "FEED_ONLY": [[], [90] * 5, [30] * 6],
     "STALE": [[100] * 8, [50] * 8, [None] * 5 + [100] * 4, [None] * 5 + [50] * 5],
     "WITHDRAWN": [[100] * 8, [50] * 8, [100] * 8],
+    "RESTORED": [[100] * 6, [19.7] * 8, [100] * 8, [19.7] * 10],
+    "ABSURD": [[100] * 12, [100] * 5 + [0.01] * 3 + [100] * 4],
+    "WRONG_START": [[100] * 12, [10] * 5 + [100] * 7],
+    "WRONG_END": [[100] * 8 + [1000] * 4, [100] * 12],
+    "LARGE": [[100] * 6, [4.85] * 6],
+    "EARLY_DAYS": [[100] * 12, [50] * 4],
+    "LATER_STEP": [[100] * 8 + [50] * 4, [50] * 4],
 }
 
 
@@ -50,9 +57,13 @@ def test_planted_splits_are_found(found):
     assert rows(found, "isin", "last_old_day", "ratio") == [
         ("BOTH", "2024-01-06", 1.5),
         ("DOUBLE", "2024-01-06", 2),
+        ("EARLY_DAYS", "2024-01-12", 2),
         ("FEED_ONLY", "2024-01-05", 3),
         ("IN_TURN", "2024-01-04", 2),
         ("IN_TURN", "2024-01-08", 2),
+        ("LARGE", "2024-01-06", 20),
+        ("LATER_STEP", "2024-01-08", 2),
+        ("RESTORED", "2024-01-06", 5),
         ("REVERSE", "2024-01-04", 0.1),
         ("SEEN_TWICE", "2024-01-08", 2),
         ("STALE", "2024-01-08", 2),
@@ -70,25 +81,66 @@ def test_only_trades_before_a_split_are_restated(found, frame):
         dict(isin="TWO_SPLITS", date="2024-01-05", quantity=1, net_unit_price=60),
         dict(isin="REVERSE", date="2024-01-02", quantity=30, net_unit_price=1),
         dict(isin="REVERSE", date="2024-01-07", quantity=3, operation_type="sale"),
+        dict(isin="EARLY_DAYS", date="2024-01-08", quantity=1, net_unit_price=100),
+        dict(isin="LARGE", date="2024-02-01", quantity=1, net_unit_price=100),
+        dict(isin="LARGE", date="2024-02-02", quantity=1, net_unit_price=5),
         dict(isin="DIVIDEND", date="2024-01-02", quantity=4, net_unit_price=100),
     )
     holdings = splits.adjust_holdings(operations, found, TODAY)
     assert rows(holdings.drop("owner_id", "account_id")) == [
         ("DIVIDEND", 4, 100, 1, 4, 100),
         ("DOUBLE", -5, 100, 2, 5, 50),
+        ("EARLY_DAYS", 1, 100, 2, 2, 50),
+        ("LARGE", 2, 52.5, 20, 21, 5),
         ("TWO_SPLITS", 2, 90, 6, 9, 20),
     ]
+    before_any_split = splits.adjust_holdings(operations, found, day("2024-01-04"))
+    assert set(column(before_any_split, "split_factor")) == {1}
 
 
-def test_generated_splits_are_those_whose_closes_were_halved(spark, large_dir):
-    halved = connect(large_dir).sql(f"""
-        SELECT isin, 2.0 FROM securities JOIN security_prices p USING (isin)
-        JOIN ({duckdb_sql("quote_normalize")}) b USING (ticker, date)
-        GROUP BY isin HAVING count(*) FILTER (p.close_price / b.close_price BETWEEN 1.9 AND 2.1) > 2
-        """)
+def total_restatements(data_dir, feed, stored):
+    """Per ISIN, how many of its newest answer's shares make one of the first, dividends aside."""
+    closes = connect(data_dir).sql(f"""
+        WITH answers AS (
+            SELECT DISTINCT isin, fetched_at, response_id, dates,
+                list_filter(series, lambda it: it.name = 'Close_' || ticker)[1].points AS closes
+            FROM {feed} JOIN securities USING (ticker)
+            WHERE error IS NULL AND list_has_all([it.name FOR it IN series],
+                [it || '_' || ticker FOR it IN ['Open', 'Close', 'High', 'Low', 'Volume']])
+            UNION ALL
+            SELECT isin, NULL, NULL, list(date), list(close_price::DOUBLE) FROM security_prices
+            WHERE {stored} GROUP BY isin)
+        SELECT isin, dates, closes FROM answers ORDER BY fetched_at NULLS FIRST, response_id""")
+    in_first_shares, totals = {}, {}
+    for isin, dates, points in closes.fetchall():
+        days = {(isin, date): close for date, close in zip(dates, points) if (close or 0) > 0}
+        ratios = [in_first_shares[it] / days[it] for it in days if it in in_first_shares]
+        if len(ratios) >= 3 and not 0.87 < median(ratios) / totals[isin] < 1.15:
+            totals[isin] = median(ratios)
+        scale = totals.setdefault(isin, 1)
+        in_first_shares |= {it: close * scale for it, close in days.items()}
+    return {isin: total for isin, total in totals.items() if not 0.87 < total < 1.15}
+
+
+def net_ratios(detected):
+    products = {}
+    for isin, ratio in detected:
+        products[isin] = products.get(isin, 1) * ratio
+    return {isin: ratio for isin, ratio in products.items() if ratio != pytest.approx(1)}
+
+
+def test_many_ratios_are_told_from_stale_answers_and_wrong_closes(spark, large_dir, frame):
+    feed = spark.read.parquet(f"{large_dir}/earlier_feed.parquet")
+    securities = spark.read.parquet(f"{large_dir}/securities.parquet")
+    detected = rows(splits.detect_splits(securities, frame(PRICES), feed), "isin", "ratio")
+    expected = total_restatements(large_dir, "earlier_feed", stored=False)
+    assert len(expected) > 50 and net_ratios(detected) == pytest.approx(expected, rel=0.08)
+
+
+def test_generated_splits_are_exactly_those_whose_closes_were_halved(spark, large_dir):
     detected = rows(quotes.share_splits(spark, large_dir), "isin", "ratio")
-    assert set(halved.fetchall()) <= set(detected)
-    assert len(detected) == len(set(detected)) and {ratio for _, ratio in detected} == {2}
+    expected = total_restatements(large_dir, "market_feed", stored=True)
+    assert detected == sorted((isin, round(total)) for isin, total in expected.items())
 
     holdings = portfolio.split_adjusted_holdings(spark, large_dir).collect()
     restated = [row for row in holdings if row.adjusted_quantity != row.total_quantity]
