@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.numbers import find_root, signed_quantity, ticks
-from ledgerflow.operators.relational import never_broadcast, partition_for_growth, skew_join
+from ledgerflow.operators.correlations import correlate_pairs
+from ledgerflow.operators.relational import partition_for_growth, skew_join
 from ledgerflow.schemas import VALUATION
-from ledgerflow.session import materialize
 
 TRADING_DAYS_PER_YEAR = 252
 MIN_COMMON_DAYS = 30
@@ -22,9 +22,6 @@ ANNUAL_FACTOR_RANGE = (0.01, 100.0)
 # A portfolio is paired up in tiles of about this many securities a side, one task to a tile.
 TILE_SIZE = 256
 
-# The most that the packed returns of all securities may weigh to be broadcast.
-MAX_BROADCAST_BYTES = 128 << 20
-
 
 def price_returns(prices: DataFrame) -> DataFrame:
     """Each positive ``close``, in ticks, with its ``daily_return`` and the ``peak`` so far."""
@@ -121,64 +118,9 @@ def securities_held_together(operations: DataFrame, as_of: date) -> DataFrame:
     return pairs.groupBy("isin_a", "isin_b").agg(F.expr("count(*) AS households"))
 
 
-def _return_series(prices: DataFrame) -> DataFrame:
-    """Each security's returns as one list with a slot per calendar day from ``first_day`` on.
-
-    The lists are measured, and marked for broadcasting only if they are small enough in all.
-    """
-    padded = """
-        flatten(transform(days, (day, index) ->
-            array_repeat(DOUBLE(NULL), datediff(day.date, days[greatest(index - 1, 0)].date) - 1)
-            || array(day.daily_return)))
-    """
-    series = materialize(
-        price_returns(prices)
-        .where("daily_return IS NOT NULL")
-        .groupBy("isin")
-        .agg(F.expr("sort_array(collect_list(struct(date, daily_return))) AS days"))
-        .selectExpr("isin", "days[0].date AS first_day", f"{padded} AS returns")
-    )
-    size = series.agg(F.expr("coalesce(sum(8L * size(returns) + 64), 0)")).first()[0]
-    return F.broadcast(series) if size <= MAX_BROADCAST_BYTES else never_broadcast(series)
-
-
 def holding_correlations(operations: DataFrame, prices: DataFrame, as_of: date) -> DataFrame:
-    """How closely the daily returns of securities that are held together move.
-
-    Each pair fetches two packed series and lines them up in place, so no row per pair and day is
-    ever shuffled.
-    """
-    pair = ["isin_a", "isin_b"]
-    # In the pairs' own key order Spark would skip this, and coalesce their partitions instead.
-    pairs = partition_for_growth(securities_held_together(operations, as_of), *reversed(pair))
-    series = _return_series(prices)
-    for side in "ab":
-        renamed = series.toDF(*(f"{name}_{side}" for name in series.columns))
-        pairs = skew_join(pairs, renamed, [f"isin_{side}"], "left")
-
-    def start(side: str) -> Column:
-        return F.datediff(F.greatest("first_day_a", "first_day_b"), f"first_day_{side}")
-
-    # A pair's first slot is kept even if empty, so that pairs without a common day stay.
-    overlap = F.slice("returns_a", start("a") + 1, F.size("returns_a"))
-    slots = F.posexplode_outer(overlap).alias("slot", "a")
-    moments = (
-        pairs.withColumn("start_b", start("b"))
-        .select(*pair, "households", "returns_b", "start_b", slots)
-        .selectExpr(*pair, "households", "slot", "a", "get(returns_b, start_b + slot) AS b")
-        .withColumn("common", F.expr("a IS NOT NULL AND b IS NOT NULL"))
-        .where("common OR coalesce(slot, 0) = 0")
-        .withColumns({side: F.expr(f"IF(common, {side}, NULL)") for side in "ab"})
-        .groupBy(*pair, "households")
-        .agg(
-            F.expr("count(a) AS common_days"),
-            F.expr("min(a) < max(a) AND min(b) < max(b) AS both_move"),
-            F.expr("try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b)) AS pearson"),
-        )
-    )
-    return moments.selectExpr(
-        *pair,
-        "households",
-        "common_days",
-        f"IF(common_days >= {MIN_COMMON_DAYS} AND both_move, pearson, NULL) AS correlation",
-    )
+    """How closely the daily returns of securities that are held together move."""
+    returns = price_returns(prices).where("daily_return IS NOT NULL")
+    correlated = correlate_pairs(securities_held_together(operations, as_of), returns)
+    is_telling = F.col("common_days") >= MIN_COMMON_DAYS
+    return correlated.withColumn("correlation", F.when(is_telling, F.col("correlation")))

@@ -15,7 +15,7 @@ from ledgerflow.conventions import STATUS_PAID, STATUS_PAID_IN, STATUS_PENDING
 from ledgerflow.functions.dates import month_end_after, months_apart
 from ledgerflow.functions.text import is_any_of
 from ledgerflow.operators.ranks import MONEY_BAND, middle_values
-from ledgerflow.operators.relational import first_per_key, skew_join, touched_by
+from ledgerflow.operators.relational import first_per_key, never_broadcast, skew_join, touched_by
 from ledgerflow.operators.spending import PAYEE_KEY, with_payee_key
 from ledgerflow.schemas import MONEY_TOTAL, PAYMENT_HISTORY
 
@@ -69,19 +69,31 @@ def assign_plans(days: DataFrame, plans: DataFrame, as_of: date) -> DataFrame:
     """Keep the payee days that pay a plan, with its ``plan_id``.
 
     A plan accepts payments until a month after its end. Of several plans a running one wins, then
-    the one that ends first; of plans with the same dates only the first can ever win.
+    the one that ends first. Plans meet days month by month, and of those that accept the same days
+    of a month only the winner does, so a day meets a bounded number however many there are.
     """
+    last_day = F.coalesce(F.add_months("end_date", 1), F.lit(as_of))
+    steps = F.sequence(F.lit(0), months_apart("start_date", last_day))
+    month = month_end_after("start_date", F.col("step"))
     periods = (
         with_payee_key(plans)
-        .groupBy(*PAYEE_KEY, "start_date", "end_date")
-        .agg(F.expr("min(id) AS plan_id"))
+        .where(F.col("start_date") <= last_day)
+        .withColumn("step", F.explode(steps))
+        .groupBy(
+            *PAYEE_KEY,
+            month.alias("_month"),
+            F.greatest("start_date", F.trunc(month, "month")).alias("_from"),
+            F.least(last_day, month).alias("_to"),
+        )
+        .agg(F.expr("min(struct(end_date, id)) AS _plan"))
     )
-    last_day = F.coalesce(F.add_months("end_date", 1), F.lit(as_of))
-    candidates = skew_join(days, periods, PAYEE_KEY).where(
-        F.col("date").between(F.col("start_date"), last_day)
+    candidates = skew_join(
+        days.withColumn("_month", F.last_day("date")),
+        never_broadcast(periods),
+        [*PAYEE_KEY, "_month"],
     )
-    chosen = first_per_key(candidates, _PAYEE_DAY, [F.asc_nulls_first("end_date"), "plan_id"])
-    return chosen.drop("start_date", "end_date")
+    chosen = first_per_key(candidates.where("date BETWEEN _from AND _to"), _PAYEE_DAY, ["_plan"])
+    return chosen.select(*days.columns, F.expr("_plan.id AS plan_id"))
 
 
 def cumulative_paid(assigned: DataFrame) -> DataFrame:
