@@ -56,10 +56,16 @@ class Reports:
         }
         return builders[report]()
 
-    def monthly_spending(self) -> DataFrame:
-        """Income and spending per account, month, category and payment method."""
-        tables = schemas.TRANSACTIONS, schemas.CATEGORY_RULES, schemas.LOOKUPS
-        return spending.monthly_spending(*map(self._read, tables))
+    def monthly_spending(self, months: int | None = None) -> DataFrame:
+        """Income and spending per account, month, category and payment method.
+
+        With ``months``, transactions from before the last so many months are not read.
+        """
+        transactions = self._read(schemas.TRANSACTIONS)
+        if months is not None:
+            transactions = wealth.trailing_months(transactions, self.as_of, months, day="date")
+        tables = schemas.CATEGORY_RULES, schemas.LOOKUPS
+        return spending.monthly_spending(transactions, *map(self._read, tables))
 
     def payment_history(self) -> DataFrame:
         """Every occurrence of a recurring plan, against the payments made."""
@@ -82,9 +88,14 @@ class Reports:
 
     def net_worth(self, source: Callable[[Table], DataFrame] | None = None) -> DataFrame:
         """Assets, debt and savings over 15 months; ``source`` may supply the other reports."""
-        needed = schemas.SPENDING_REPORT, schemas.BALANCE_HISTORY, schemas.AMORTIZATION
-        builders = (partial(source or self.__getitem__, report) for report in needed)
-        report, history, schedule = concurrently(self.store.spark, *builders)
+        builders = {
+            schemas.SPENDING_REPORT: partial(self.monthly_spending, wealth.NET_WORTH_MONTHS),
+            schemas.BALANCE_HISTORY: self.balance_history,
+            schemas.AMORTIZATION: self.amortization,
+        }
+        report, history, schedule = (
+            map(source, builders) if source else concurrently(self.store.spark, *builders.values())
+        )
         accounts, lookups = map(self.store.read, (schemas.ACCOUNTS, schemas.LOOKUPS))
         savings = wealth.savings_rate(report, accounts, lookups)
         return wealth.net_worth(history, schedule, savings, self.as_of)

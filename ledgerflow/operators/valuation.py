@@ -18,6 +18,7 @@ from ledgerflow.operators.positions import constant_periods, cost_of, with_cost_
 from ledgerflow.operators.quotes import last_trading_days
 from ledgerflow.operators.relational import partition_for_growth, skew_join
 from ledgerflow.schemas import DAILY_VALUATION, VALUATION
+from ledgerflow.session import concurrently, materialize
 
 RATE_PLACES = 8
 
@@ -48,17 +49,15 @@ def _valued(quoted: DataFrame) -> DataFrame:
     return _with_value(quoted.where("date BETWEEN valid_from AND valid_to"))
 
 
-def _quoted_months(
-    operations: DataFrame, prices: DataFrame, securities: DataFrame, as_of: date
-) -> DataFrame:
-    """Every month of every period, with the period's cost and the list of that month's ``quotes``.
+def _costed_periods(operations: DataFrame, as_of: date) -> DataFrame:
+    """The periods of constant quantity, each with its cost.
 
     Costs need wide decimals, so they are worked out once per period. Rates are derived from the
     ``_ticks`` columns, which are doubles.
     """
     quantity = F.col("total_quantity")
     cost = cost_of(quantity)
-    periods = with_cost_basis(constant_periods(operations, as_of), operations).withColumns(
+    return with_cost_basis(constant_periods(operations, as_of), operations).withColumns(
         {
             "unit_cost_price": cost_of(F.lit(1)).cast(VALUATION),
             "cost_price": cost.cast(VALUATION),
@@ -67,10 +66,17 @@ def _quoted_months(
             "cost_ticks": F.try_divide(quantity * ticks("spent"), F.col("bought")),
         }
     )
-    months = partition_for_growth(_months_held(periods, securities), *_ACCOUNT_MONTH)
-    quotes = prices.groupBy("isin", F.expr("last_day(date) AS month_last_day")).agg(
+
+
+def _monthly_quotes(prices: DataFrame) -> DataFrame:
+    return prices.groupBy("isin", F.expr("last_day(date) AS month_last_day")).agg(
         F.expr("collect_list(struct(date, open_price, close_price)) AS quotes")
     )
+
+
+def _quoted_months(periods: DataFrame, quotes: DataFrame, securities: DataFrame) -> DataFrame:
+    """Every month of every period, with the list of that month's ``quotes``."""
+    months = partition_for_growth(_months_held(periods, securities), *_ACCOUNT_MONTH)
     return skew_join(months, quotes, _SECURITY_MONTH)
 
 
@@ -105,7 +111,13 @@ def daily_valuation(
     operations: DataFrame, prices: DataFrame, securities: DataFrame, as_of: date
 ) -> DataFrame:
     """The daily value, cost, gain and weight of every holding, with its household's return."""
-    months = _quoted_months(operations, prices, securities, as_of)
+    # Both the totals and the rows need these two, which are far smaller than their join.
+    periods, quotes = concurrently(
+        operations.sparkSession,
+        lambda: materialize(_costed_periods(operations, as_of)),
+        lambda: materialize(_monthly_quotes(prices)),
+    )
+    months = _quoted_months(periods, quotes, securities)
     shown = F.struct("total_value_ticks", "global_gain_rate", "global_gain_rate_since_yesterday")
     totals = (
         _daily_totals(months)
@@ -132,7 +144,8 @@ def daily_returns(
 ) -> DataFrame:
     """Each household's portfolio curve: value, return, its change and its fall from the peak."""
     peak = F.max("global_gain_rate").over(Window.partitionBy("owner_id").orderBy("date"))
-    totals = _daily_totals(_quoted_months(operations, prices, securities, as_of))
+    periods, quotes = _costed_periods(operations, as_of), _monthly_quotes(prices)
+    totals = _daily_totals(_quoted_months(periods, quotes, securities))
     return totals.withColumn("fall", peak - F.col("global_gain_rate")).select(
         *_OWNER_DAY,
         "positions",

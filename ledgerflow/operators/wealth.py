@@ -23,6 +23,8 @@ from ledgerflow.operators.relational import never_broadcast, skew_join
 from ledgerflow.schemas import NET_WORTH, VALUATION
 from ledgerflow.session import materialize
 
+NET_WORTH_MONTHS = 15
+
 # Ratios have eight places, so a band of this width holds at most 100,000 of them.
 _RATIO_BAND = 0.001
 
@@ -61,13 +63,19 @@ def gross_assets(history: DataFrame) -> DataFrame:
     return history.groupBy(*_OWNER_MONTH).agg(total.alias("gross_asset_value"))
 
 
-def trailing_months(monthly: DataFrame, as_of: date, months: int) -> DataFrame:
-    """The rows of the last ``months`` months up to ``as_of``, and of any later month."""
-    return monthly.where(F.col("month_last_day") > month_end_after(F.lit(as_of), -months))
+def trailing_months(
+    rows: DataFrame, as_of: date, months: int = NET_WORTH_MONTHS, day: str = "month_last_day"
+) -> DataFrame:
+    """The rows whose ``day`` is in the last ``months`` months up to ``as_of``, or later."""
+    return rows.where(F.col(day) > month_end_after(F.lit(as_of), -months))
 
 
 def net_worth(
-    history: DataFrame, schedule: DataFrame, savings: DataFrame, as_of: date, months: int = 15
+    history: DataFrame,
+    schedule: DataFrame,
+    savings: DataFrame,
+    as_of: date,
+    months: int = NET_WORTH_MONTHS,
 ) -> DataFrame:
     """Assets, debt, net worth and savings for each recent month of the balance history."""
     debt = monthly_total(schedule, "closing")
