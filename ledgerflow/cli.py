@@ -11,13 +11,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from ledgerflow import schemas
-from ledgerflow.jobs import catalog, maintenance, quotes, refresh, reports
+from ledgerflow.jobs import catalog, edits, maintenance, migrate, quotes, refresh, reports, spending
 from ledgerflow.operators.audit import integrity_rules, report_rules
 from ledgerflow.session import build_session
 from ledgerflow.sources.broker import DEFAULT_SEPARATOR
-from ledgerflow.sources.inbox import read_inbox_folder, watch_inbox_folder
+from ledgerflow.sources.inbox import Inbox, InboxFolder
 from ledgerflow.sources.store import Store
-from ledgerflow.streaming.ingest import start_inbox_ingest
+from ledgerflow.streaming import live
+from ledgerflow.streaming.ingest import start_inbox_routing
 
 Options = argparse.Namespace
 Command = Callable[[Store, Options], DataFrame | None]
@@ -31,19 +32,42 @@ def _feed(store: Store, options: Options) -> DataFrame:
     return store.spark.read.schema(schemas.MARKET_FEED.ddl).parquet(options.feed)
 
 
+def _inbox(store: Store, options: Options) -> Inbox:
+    if options.inbox is None:
+        return store.read(schemas.INBOX_FILES)
+    return InboxFolder(options.inbox, options.owner, options.encoding)
+
+
 def _refresh(store: Store, options: Options) -> DataFrame:
     """load new statements, broker exports and quotes"""
-    if options.inbox is None:
-        inbox = store.read(schemas.INBOX_FILES)
-    else:
-        inbox = read_inbox_folder(store.spark, options.inbox, options.owner, options.encoding)
-    return refresh.refresh(store, inbox, _feed(store, options), options.as_of, options.separator)
+    inbox, feed = _inbox(store, options), _feed(store, options)
+    return refresh.refresh(store, inbox, feed, options.as_of, options.separator)
 
 
 def _watch(store: Store, options: Options) -> None:
     """load statements and broker exports as they arrive in a folder"""
-    inbox = watch_inbox_folder(store.spark, options.inbox, options.owner, options.encoding)
-    start_inbox_ingest(inbox, store, options.interval, options.separator).awaitTermination()
+    inbox = _inbox(store, options)
+    start_inbox_routing(inbox, store, options.interval, options.separator).awaitTermination()
+
+
+def _reconcile(store: Store, options: Options) -> DataFrame:
+    """check that the rows of all files in the archive folders are stored"""
+    return maintenance.reconcile_archives(store, _inbox(store, options), options.separator)
+
+
+def _spending(store: Store, options: Options) -> DataFrame:
+    """bring the maintained spending report up to date with imports and edits"""
+    return spending.refresh_spending(store)
+
+
+def _export(store: Store, options: Options) -> None:
+    """write the books as flat tables for dashboards"""
+    migrate.export_tables(store, options.folder)
+
+
+def _import(store: Store, options: Options) -> None:
+    """fill a new store from exported flat tables"""
+    migrate.import_tables(store, migrate.exported_source(Store.open(store.spark, options.folder)))
 
 
 def _publish(store: Store, options: Options) -> DataFrame:
@@ -58,20 +82,23 @@ def _sql(store: Store, options: Options) -> DataFrame:
 
 def _audit(store: Store, options: Options) -> DataFrame:
     """check the stored tables and record the offending rows"""
-    summary = maintenance.audit(store, [*report_rules(options.as_of), *integrity_rules()])
-    return summary.orderBy("rule")
+    rules = {rule.name: rule for rule in (*report_rules(options.as_of), *integrity_rules())}
+    return maintenance.audit(store, [*rules.values()]).orderBy("rule")
 
 
 def _edit(store: Store, options: Options) -> DataFrame:
-    """add or change rows by hand, from a CSV or JSON-lines file"""
+    """add, change or delete rows by hand, from a CSV or JSON-lines file"""
     if options.file.endswith(".csv"):
-        edits = store.spark.read.csv(options.file, header=True)
+        rows = store.spark.read.csv(options.file, header=True)
     else:
         named = store.spark.read.json(options.file).columns
         declared = _BOOKS[options.table].columns
         ddl = ", ".join(f"`{name}` {declared.get(name, 'string')}" for name in named)
-        edits = store.spark.read.json(options.file, ddl, mode="FAILFAST")
-    return maintenance.edit_rows(store, _BOOKS[options.table], edits)
+        rows = store.spark.read.json(options.file, ddl, mode="FAILFAST")
+    changed, refused = edits.edit_rows(store, _BOOKS[options.table], rows)
+    if example := refused.first():
+        raise ValueError(f"row {example.row_id} refused ({example.reason}); see refused_edits")
+    return changed
 
 
 def _relabel(store: Store, options: Options) -> DataFrame:
@@ -85,8 +112,8 @@ def _restate(store: Store, options: Options) -> DataFrame:
 
 
 def _compact(store: Store, options: Options) -> None:
-    """rewrite the loaded tables in one piece and list the folders no longer needed"""
-    for table in refresh.LOADED_TABLES:
+    """rewrite each table in one piece and list the folders no longer needed"""
+    for table in (*schemas.BOOKS, *schemas.RECORDS, *live.TABLES, spending.MAINTAINED_SPENDING):
         if len(store.paths(table)) > 1:
             store.compact(table)
         for path in store.superseded(table):
@@ -108,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = add("refresh", _refresh, creates_store=True)
     watch = add("watch", _watch, creates_store=True)
-    for sub in (load, watch):
+    for sub in (load, watch, add("reconcile", _reconcile)):
         sub.add_argument("--inbox", required=sub is watch, help="the folder of dropped files")
         sub.add_argument("--owner", type=int, help="the household, if the inbox holds only one")
         sub.add_argument("--separator", default=DEFAULT_SEPARATOR, help="of broker exports")
@@ -120,6 +147,9 @@ def _parser() -> argparse.ArgumentParser:
     edit = add("edit", _edit, creates_store=True)
     edit.add_argument("table", choices=_BOOKS)
     edit.add_argument("file")
+    add("export", _export).add_argument("folder")
+    add("import", _import, creates_store=True).add_argument("folder")
+    add("spending", _spending)
     add("publish", _publish)
     add("audit", _audit)
     add("relabel", _relabel)

@@ -26,3 +26,4 @@ STATUS_PENDING = "En attente"
 # The inbox folders that a run reads: new files, and files that failed before.
 NEW_FOLDER = "to_process"
 RETRY_FOLDER = "error"
+ARCHIVE_FOLDER = "archives"

@@ -11,23 +11,11 @@ from pyspark.sql import DataFrame
 
 from ledgerflow import schemas
 from ledgerflow.jobs.reports import Reports
+from ledgerflow.operators.flat_tables import FLAT_TABLES, flatten
 from ledgerflow.sources.store import Store
 
-# The normalized layout, under the table, view and column names that dashboards are built on.
+# The reports under the view and column names that dashboards are built on.
 DASHBOARD_VIEWS = {
-    "banks": "SELECT id, name, country FROM lookups WHERE kind = 'bank'",
-    "currency": "SELECT id, name, abbreviation, symbol FROM lookups WHERE kind = 'currency'",
-    "account_type": """
-        SELECT id, name, is_checking_account FROM lookups WHERE kind = 'account_type'""",
-    "categories": "SELECT id, name, parent_id FROM lookups WHERE kind = 'category'",
-    "payment_methods": "SELECT id, name FROM lookups WHERE kind = 'payment_method'",
-    "payment_methods_transaction_link": """
-        SELECT id AS payment_method_id, posexplode(memo_patterns) AS (id, transaction_memo_pattern)
-        FROM lookups WHERE kind = 'payment_method'""",
-    "transactions": "SELECT * FROM bank_transactions",
-    "categories_transaction_link": "SELECT * FROM category_rules",
-    "loan": "SELECT * EXCEPT (early_payments) FROM loans",
-    "loan_early_payments": "SELECT id AS loan_id, owner_id, inline(early_payments) FROM loans",
     "transactions_monthly_details": "SELECT * FROM monthly_spending_report",
     "planned_transactions_history": "SELECT * FROM planned_payment_history",
     "amortization_table": """
@@ -40,9 +28,10 @@ DASHBOARD_VIEWS = {
 }
 
 _STORED = {table.name: table for table in (*schemas.BOOKS, *schemas.RECORDS)}
+_FLAT = {table.name: table for table in FLAT_TABLES if table.name not in _STORED}
 _REPORTS = {table.name: table for table in schemas.REPORTS}
 
-VIEW_NAMES = (*_STORED, *_REPORTS, *DASHBOARD_VIEWS)
+VIEW_NAMES = (*_STORED, *_FLAT, *_REPORTS, *DASHBOARD_VIEWS)
 
 
 class InvalidQuery(ValueError):
@@ -60,6 +49,8 @@ def register_views(store: Store, as_of: date, names: Iterable[str] = VIEW_NAMES)
     wanted.update(*map(_words, dashboard_views.values()))
     for name in wanted & _STORED.keys():
         store.read(_STORED[name]).createOrReplaceTempView(name)
+    for name in wanted & _FLAT.keys():
+        flatten(_FLAT[name], store.read).createOrReplaceTempView(name)
     for name in wanted & _REPORTS.keys():
         Reports(store, as_of)[_REPORTS[name]].createOrReplaceTempView(name)
     for name, sql in dashboard_views.items():

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow import schemas
 from ledgerflow.operators import loading
+from ledgerflow.operators.relational import assign_ids
 from ledgerflow.operators.trades import trade_rows
 from ledgerflow.operators.validation import (
     check_exports,
@@ -20,7 +21,7 @@ from ledgerflow.operators.validation import (
 )
 from ledgerflow.session import concurrently, materialize
 from ledgerflow.sources.broker import DEFAULT_SEPARATOR
-from ledgerflow.sources.inbox import as_inbox, pending_files
+from ledgerflow.sources.inbox import Inbox, as_inbox, pending_files
 from ledgerflow.sources.ofx import statement_rows, transaction_rows
 from ledgerflow.sources.store import Store
 
@@ -47,7 +48,8 @@ def add_accounts(store: Store, mentions: DataFrame) -> DataFrame:
 def add_balances(store: Store, statements: DataFrame) -> DataFrame:
     """Append the closing balances that are new. Returns them."""
     balances = loading.new_balances(statements, store.read(schemas.BALANCES))
-    return store.append(schemas.BALANCES, balances)
+    numbered = assign_ids(balances, store.top(schemas.BALANCES), loading.SNAPSHOT_LOAD_KEY)
+    return store.append(schemas.BALANCES, numbered)
 
 
 def add_transactions(store: Store, scanned: DataFrame) -> DataFrame:
@@ -83,9 +85,9 @@ def add_operations(store: Store, trades: DataFrame) -> DataFrame:
     """
     marked = loading.mark_known_securities(trades, store.read(schemas.SECURITIES))
     known, unknown = marked.where("security_known"), marked.where("NOT security_known")
-    added = store.append(
-        schemas.OPERATIONS, loading.new_operations(known, store.read(schemas.OPERATIONS))
-    )
+    operations = loading.new_operations(known, store.read(schemas.OPERATIONS))
+    numbered = assign_ids(operations, store.top(schemas.OPERATIONS), ["file_id", "line"])
+    added = store.append(schemas.OPERATIONS, numbered)
     rejects = schemas.REJECTED_OPERATIONS
     changes = unknown.unionByName(known.join(store.read(rejects), rejects.key, "semi"))
     explained = changes.withColumn("reason", F.lit(loading.UNKNOWN_SECURITY))
@@ -138,15 +140,13 @@ def load_exports(store: Store, checked: DataFrame, retry_rejected: bool = False)
     return added
 
 
-def ingest_statements(store: Store, inbox: DataFrame | str) -> DataFrame:
+def ingest_statements(store: Store, inbox: Inbox) -> DataFrame:
     """Load the statements of an inbox, given as rows or as a folder. Returns the transactions."""
     files = pending_files(as_inbox(store.spark, inbox))
     return load_statements(store, materialize(check_statements(files)))
 
 
-def ingest_exports(
-    store: Store, inbox: DataFrame | str, separator: str = DEFAULT_SEPARATOR
-) -> DataFrame:
+def ingest_exports(store: Store, inbox: Inbox, separator: str = DEFAULT_SEPARATOR) -> DataFrame:
     """Load the broker exports of an inbox, given as rows or as a folder. Returns the operations."""
     files = pending_files(as_inbox(store.spark, inbox))
     return load_exports(store, materialize(check_exports(files, separator)))

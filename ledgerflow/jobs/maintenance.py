@@ -3,71 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 from functools import cache
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.jobs.totals import accumulate
+from ledgerflow.jobs.spending import mark_stale
+from ledgerflow.operators.archives import archive_status, delivered_keys
 from ledgerflow.operators.audit import Rule, find_violations, summarize_violations
 from ledgerflow.operators.loading import redelivery_conflicts
 from ledgerflow.operators.payees import relabelled_transactions
-from ledgerflow.operators.relational import touched_by
-from ledgerflow.operators.spending import monthly_spending
-from ledgerflow.operators.validation import check_statements, valid_files
-from ledgerflow.schemas import Table
-from ledgerflow.session import materialize
-from ledgerflow.sources.inbox import as_inbox, pending_files
+from ledgerflow.operators.validation import check_exports, check_statements, valid_files
+from ledgerflow.session import concurrently, materialize
+from ledgerflow.sources.broker import DEFAULT_SEPARATOR
+from ledgerflow.sources.inbox import Inbox, archived_files, as_inbox, pending_files
 from ledgerflow.sources.ofx import transaction_rows
 from ledgerflow.sources.store import Store
 
-MAINTAINED_SPENDING = Table(
-    "maintained_spending",
-    schemas.SPENDING_REPORT.key,
-    **schemas.SPENDING_REPORT.columns,
-    imported_through="timestamp",
-)
-
-
-def refresh_spending(store: Store, before: datetime | None = None) -> DataFrame:
-    """Add the transactions imported since the last call to the maintained spending report.
-
-    Late transactions change old months. The report's own ``imported_through`` column remembers how
-    far imports are applied. ``before`` holds back those from that moment on. Changes to rules or
-    tags do not reach the transactions that are already counted. Returns the report.
-    """
-    imported_at = F.col("imported_at")
-    increment = store.read(schemas.TRANSACTIONS)
-    if before is not None:
-        increment = increment.where(imported_at < before)
-    report = store.read(MAINTAINED_SPENDING)
-    applied = report.agg(F.expr("unix_micros(max(imported_through))")).first()[0]
-    if applied is not None:
-        increment = increment.where(imported_at > F.timestamp_micros(F.lit(applied)))
-    totals = monthly_spending(
-        increment, store.read(schemas.CATEGORY_RULES), store.read(schemas.LOOKUPS)
-    ).withColumn("imported_through", increment.agg(F.max(imported_at)).scalar())
-    accumulate(store, MAINTAINED_SPENDING, totals, ["amount"], "imported_through")
-    return store.read(MAINTAINED_SPENDING)
-
-
-def edit_rows(store: Store, table: Table, edits: DataFrame) -> DataFrame:
-    """Apply manual entry, such as tags, rules or tickers, and return the rows as now stored.
-
-    ``edits`` has the table's key and any of its other columns. Stored rows keep the columns that
-    it leaves out, and keys that are not stored yet become new rows.
-    """
-    given = set(edits.columns)
-    if not set(table.key) <= given <= set(table.columns):
-        raise ValueError(f"edits of {table.name} need {table.key} and may add {[*table.columns]}")
-    typed = edits.withColumns({name: edits[name].cast(table.columns[name]) for name in given})
-    if not typed.groupBy(*table.key).count().where("count > 1").isEmpty():
-        raise ValueError(f"edits of {table.name} repeat a key")
-    kept = touched_by(store.read(table), typed, table.key).drop(*given.difference(table.key))
-    return store.merge(table, typed.join(kept, table.key, "left"))
-
 
 def reapply_payee_rules(store: Store) -> DataFrame:
     """Relabel stored transactions under the present rules. Returns those that changed."""
@@ -76,11 +28,12 @@ def reapply_payee_rules(store: Store) -> DataFrame:
             store.read(schemas.TRANSACTIONS), store.read(schemas.CATEGORY_RULES)
         )
     )
+    mark_stale(store, schemas.TRANSACTIONS, relabelled)
     store.merge(schemas.TRANSACTIONS, relabelled)
     return relabelled
 
 
-def record_redelivery_conflicts(store: Store, inbox: DataFrame | str) -> DataFrame:
+def record_redelivery_conflicts(store: Store, inbox: Inbox) -> DataFrame:
     """Record and return the statement entries that contradict the transaction kept for their id."""
     checked = check_statements(pending_files(as_inbox(store.spark, inbox)))
     scanned = transaction_rows(valid_files(materialize(checked)))
@@ -88,6 +41,22 @@ def record_redelivery_conflicts(store: Store, inbox: DataFrame | str) -> DataFra
     return store.merge(schemas.REJECTED_TRANSACTIONS, conflicts)
 
 
+def reconcile_archives(store: Store, inbox: Inbox, separator: str = DEFAULT_SEPARATOR) -> DataFrame:
+    """Check every file in the archive folders against the books. Returns a row for each.
+
+    The keys that the books lack are written to ``missing_archived_keys``.
+    """
+    files = archived_files(as_inbox(store.spark, inbox))
+    statements, exports = concurrently(
+        store.spark,
+        lambda: materialize(check_statements(files)),
+        lambda: materialize(check_exports(files, separator)),
+    )
+    keys = materialize(delivered_keys(statements, exports, store.read))
+    store.replace(schemas.MISSING_KEYS, keys.where("missing"))
+    return archive_status(statements, exports, keys)
+
+
 def audit(store: Store, rules: Sequence[Rule]) -> DataFrame:
     """Write the rows that break ``rules`` to ``store_violations``. Returns the count per rule."""
     read = cache(store.read)

@@ -1,8 +1,4 @@
-"""Moving one household's books from a relational database into a new store.
-
-The database has the normalized layout that :mod:`ledgerflow.jobs.catalog` offers as views, so
-the household's SQL keeps working afterwards.
-"""
+"""Moving books between a store and the flat tables of dashboards or of a relational database."""
 
 from __future__ import annotations
 
@@ -13,73 +9,89 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.operators import lookups
+from ledgerflow.operators.flat_tables import FLAT_TABLES, assemble, flatten
 from ledgerflow.schemas import Table
 from ledgerflow.session import concurrently
 from ledgerflow.sources.store import Store
 
+# Gives a flat table by its name.
 Source = Callable[[str], DataFrame]
 
-# The database's name for each kind of lookup, and for the tables that it calls differently.
-_LISTS = {
-    lookups.BANK: "banks",
-    lookups.CURRENCY: "currency",
-    lookups.ACCOUNT_TYPE: "account_type",
-    lookups.CATEGORY: "categories",
-    lookups.PAYMENT_METHOD: "payment_methods",
-}
-_RENAMED = {
-    schemas.TRANSACTIONS: "transactions",
-    schemas.CATEGORY_RULES: "categories_transaction_link",
-}
-
-
-def jdbc_source(spark: SparkSession, url: str, options: Mapping[str, str] | None = None) -> Source:
-    """Read tables by name over JDBC; ``options`` are those of Spark's reader, such as ``user``."""
-    return lambda name: spark.read.jdbc(url, name, properties=dict(options or {}))
-
-
-def _lookups(source: Source) -> DataFrame:
-    patterns = (
-        source("payment_methods_transaction_link")
-        .groupBy(F.expr("payment_method_id AS id"))
-        .agg(F.expr("sort_array(collect_list(struct(id, transaction_memo_pattern))) AS links"))
-        .selectExpr("id", "links.transaction_memo_pattern AS memo_patterns")
-    )
-    lists = {kind: source(name).withColumn("kind", F.lit(kind)) for kind, name in _LISTS.items()}
-    lists[lookups.PAYMENT_METHOD] = lists[lookups.PAYMENT_METHOD].join(patterns, "id", "left")
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), lists.values())
+# The columns that a source may lack, with what stands in for them.
+_STAND_INS = {"imported_at": "now()", "file_id": "NULL", "line": "NULL", "image_url": "NULL"}
 
 
-def _loans(source: Source) -> DataFrame:
-    payments = (
-        source("loan_early_payments")
-        .groupBy(F.expr("loan_id AS id"))
-        .agg(F.expr("sort_array(collect_list(struct(date, amount))) AS payments"))
+def jdbc_source(
+    spark: SparkSession, url: str, options: Mapping[str, str] | None = None, connections: int = 8
+) -> Source:
+    """Read flat tables over JDBC; ``options`` are those of Spark's reader, such as ``user``.
+
+    A table with ids is read through several ``connections`` at once.
+    """
+    shares = [f"MOD(ABS(id), {connections}) = {share}" for share in range(connections)]
+    predicates = {table.name: shares for table in FLAT_TABLES if table.key == ["id"]}
+    properties = dict(options or {})
+    return lambda name: spark.read.jdbc(
+        url, name, predicates=predicates.get(name), properties=properties
     )
-    with_payments = source("loan").join(payments, "id", "left")
-    return with_payments.withColumn("early_payments", F.expr("coalesce(payments, array())"))
 
 
-def import_household(store: Store, source: Source, owner_id: int) -> None:
-    """Copy the database's tables into ``store`` under ``owner_id``.
+def exported_source(exported: Store) -> Source:
+    """Read the flat tables that :func:`export_tables` wrote."""
+    by_name = {table.name: table for table in FLAT_TABLES}
+    return lambda name: exported.read(by_name[name])
+
+
+def export_tables(store: Store, path: str) -> Store:
+    """Write the flat tables of one state of ``store`` under ``path``, and name them to SQL."""
+    state, exported = store.working_copy(), Store(store.spark, path)
+
+    def write(flat: Table) -> None:
+        exported.replace(flat, flatten(flat, state.read)).createOrReplaceTempView(flat.name)
+
+    concurrently(store.spark, *(partial(write, flat) for flat in FLAT_TABLES))
+    return exported
 
-    Ids are kept, so the store must not hold another household. Tables that were written before
-    are left alone, which lets a stopped import be finished by running it again.
+
+def import_tables(store: Store, source: Source, owner_id: int | None = None) -> None:
+    """Copy flat tables into a new ``store``, keeping every row and every id.
+
+    ``owner_id`` names the household of a source that has only one and no such column; the store
+    must then hold no other. Tables that were written before are left alone, so importing again
+    adds nothing and finishes an import that was stopped.
     """
-    others = store.read(schemas.ACCOUNTS).where(F.col("owner_id") != owner_id)
-    if not others.isEmpty():
-        raise ValueError(f"{store.path} already holds another household")
-    added = {"owner_id": F.lit(owner_id), "imported_at": F.now(), "file_id": F.lit(None)}
+    stand_ins = dict(_STAND_INS)
+    if owner_id is not None:
+        stand_ins["owner_id"] = str(owner_id)
+        if not store.read(schemas.ACCOUNTS).where(F.col("owner_id") != owner_id).isEmpty():
+            raise ValueError(f"{store.path} already holds another household")
+
+    def read(flat: Table) -> DataFrame:
+        rows = source(flat.name)
+        lacking = (f"{stand_ins[name]} AS {name}" for name in stand_ins if name not in rows.columns)
+        return flat.conform(rows.selectExpr("*", *lacking))
 
     def copy(table: Table) -> None:
-        if table is schemas.LOOKUPS:
-            rows = _lookups(source)
-        elif table is schemas.LOANS:
-            rows = _loans(source)
-        else:
-            rows = source(_RENAMED.get(table, table.name))
-        store.replace(table, rows.withColumns({**added, "line": F.lit(None)}))
+        store.replace(table, assemble(table, read))
 
     missing = [table for table in schemas.BOOKS if not store.paths(table)]
     concurrently(store.spark, *(partial(copy, table) for table in missing))
+
+
+def compare_exports(first: Store, second: Store) -> DataFrame:
+    """Per flat table: the rows, keys and images of ``second``, and the rows in only one export."""
+
+    def compare(flat: Table) -> DataFrame:
+        rows = second.read(flat)
+        both = first.read(flat).selectExpr("*", "-1 AS sign").union(rows.selectExpr("*", "1"))
+        surplus = both.groupBy(*flat.columns).agg(F.abs(F.sum("sign")).alias("surplus"))
+        changed = surplus.agg(F.expr("coalesce(sum(surplus), 0)")).scalar()
+        described = rows.selectExpr(
+            f"'{flat.name}' AS table_name",
+            "count(*) AS row_count",
+            f"count(DISTINCT {flat.key[0]}) AS distinct_keys",
+            f"count({'image_url' if 'image_url' in flat.columns else 'NULL'}) AS images",
+        )
+        return described.withColumn("rows_changed", changed)
+
+    return reduce(DataFrame.union, map(compare, FLAT_TABLES))

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from ledgerflow import schemas
 from ledgerflow.operators import quotes
+from ledgerflow.operators.relational import assign_ids
 from ledgerflow.session import concurrently, materialize
-from ledgerflow.sources.feed import daily_bars, latest_listings
+from ledgerflow.sources.feed import daily_bars, delivered_bars, latest_listings
 from ledgerflow.sources.store import Store
 
 
@@ -35,17 +36,20 @@ def refresh_quotes(store: Store, feed: DataFrame, as_of: date) -> DataFrame:
 
     Tickers that needed quotes and got none are listed in ``failed_tickers`` and stop nothing.
     """
-    windows, bars = concurrently(
-        store.spark,
-        lambda: materialize(missing_quote_windows(store, as_of)),
-        lambda: materialize(daily_bars(feed)),
-    )
-    prices = quotes.new_prices(quotes.bars_in_windows(windows, bars), store.read(schemas.PRICES))
-    *_, added = concurrently(
+    windows, delivered = materialize(missing_quote_windows(store, as_of)), delivered_bars(feed)
+    failed = quotes.failed_tickers(windows, feed, delivered)
+
+    def add_prices() -> DataFrame:
+        bars = materialize(quotes.bars_in_windows(windows, delivered))
+        prices = quotes.new_prices(bars, store.read(schemas.PRICES))
+        numbered = assign_ids(prices, store.top(schemas.PRICES), quotes.QUOTE_KEY)
+        return store.append(schemas.PRICES, numbered)
+
+    added, *_ = concurrently(
         store.spark,
+        add_prices,
         lambda: update_securities(store, feed),
-        lambda: store.replace(schemas.FAILED_TICKERS, quotes.failed_tickers(windows, feed, bars)),
-        lambda: store.append(schemas.PRICES, prices),
+        lambda: store.replace(schemas.FAILED_TICKERS, failed),
     )
     return added
 

@@ -11,13 +11,10 @@ from pyspark.sql import functions as F
 from ledgerflow import schemas
 from ledgerflow.jobs.ingest import load_exports, load_statements
 from ledgerflow.jobs.quotes import refresh_quotes
-from ledgerflow.operators.ledger import due_files, file_outcomes, run_counts
-from ledgerflow.operators.loading import mark_known_securities
-from ledgerflow.operators.trades import trade_rows
-from ledgerflow.operators.validation import check_exports, check_statements, valid_files
-from ledgerflow.session import concurrently, materialize
+from ledgerflow.jobs.routing import check_due_files, record_run, run_outcomes
+from ledgerflow.session import concurrently
 from ledgerflow.sources.broker import DEFAULT_SEPARATOR
-from ledgerflow.sources.inbox import as_inbox, pending_files
+from ledgerflow.sources.inbox import Inbox
 from ledgerflow.sources.store import Store
 
 LOADED_TABLES = (
@@ -31,32 +28,6 @@ LOADED_TABLES = (
 )
 
 
-def check_due_files(
-    store: Store, inbox: DataFrame | str, separator: str = DEFAULT_SEPARATOR
-) -> list[DataFrame]:
-    """The statements and the exports that the ledger has not archived, each parsed once."""
-    pending = pending_files(as_inbox(store.spark, inbox))
-    files = due_files(pending, store.read(schemas.INGEST_LEDGER))
-    return concurrently(
-        store.spark,
-        lambda: materialize(check_statements(files)),
-        lambda: materialize(check_exports(files, separator)),
-    )
-
-
-def record_run(store: Store, statements: DataFrame, exports: DataFrame) -> None:
-    """Log a run's counts and enter its files in the ledger, once their rows are stored.
-
-    The ledger is written last and numbers the runs, so a run that stops before that is repeated
-    under the same number and logged once.
-    """
-    trades = mark_known_securities(trade_rows(valid_files(exports)), store.read(schemas.SECURITIES))
-    run = store.read(schemas.INGEST_LEDGER).agg(F.expr("coalesce(max(run), 0) + 1")).scalar()
-    outcomes = file_outcomes(statements, exports, trades.where("NOT security_known"))
-    store.merge(schemas.RUN_LOG, run_counts(outcomes).withColumn("run", run))
-    store.merge(schemas.INGEST_LEDGER, outcomes.withColumn("run", run))
-
-
 def table_changes(before: Store, after: Store) -> DataFrame:
     """How each loaded table grew between two states of a store, and how many rows changed."""
 
@@ -88,7 +59,7 @@ def table_changes(before: Store, after: Store) -> DataFrame:
 
 def refresh(
     store: Store,
-    inbox: DataFrame | str,
+    inbox: Inbox,
     feed: DataFrame,
     as_of: date,
     separator: str = DEFAULT_SEPARATOR,
@@ -105,6 +76,6 @@ def refresh(
     concurrently(
         store.spark,
         lambda: refresh_quotes(store, feed, as_of),
-        lambda: record_run(store, statements, exports),
+        lambda: record_run(store, run_outcomes(store, statements, exports)),
     )
     return table_changes(before, store)

@@ -1,4 +1,4 @@
-"""Running totals that are kept in a table and added to exactly once."""
+"""Running totals and newest values, kept in tables that a repeated increment leaves unchanged."""
 
 from __future__ import annotations
 
@@ -36,3 +36,16 @@ def accumulate(
     joined = keyed.join(touched_by(stored, keyed, ["_key"]), "_key", "left")
     newest = F.greatest(mark, f"_stored.{mark}")
     return store.merge(table, joined.withColumns({**totals, mark: newest}))
+
+
+def keep_newest(store: Store, table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Merge those ``rows``, one per key, that are not behind the stored row in ``order``.
+
+    Rows that come a second time are merged again, which changes nothing. Returns the merged rows.
+    """
+    if not store.paths(table):
+        return store.replace(table, rows)
+    rows, recency = materialize(rows), F.struct(*order)
+    stored = touched_by(store.read(table), rows, table.key)
+    compared = rows.join(stored.select(*table.key, recency.alias("_stored")), table.key, "left")
+    return store.merge(table, compared.where(F.isnull("_stored") | (recency >= F.col("_stored"))))

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.functions.text import is_any_of
-from ledgerflow.operators.lookups import ACCOUNT_TYPE, BANK, CATEGORY, CURRENCY
+from ledgerflow.functions.text import fold, is_any_of
+from ledgerflow.operators.lookups import ACCOUNT_TYPE, BANK, CATEGORY, CURRENCY, PAYMENT_METHOD
 from ledgerflow.operators.relational import skew_join
 from ledgerflow.schemas import Table
 
@@ -61,6 +61,13 @@ def repeating(*key: str) -> Check:
     return check
 
 
+def of_kind(kind: str, check: Check) -> Check:
+    """A check of one list of ``lookups``, in which ``folded_name`` ignores case and accents."""
+    return lambda rows, read: check(
+        rows.where(F.col("kind") == kind).withColumn("folded_name", fold("name")), read
+    )
+
+
 def dangling(parent: Table, among: str = "true", **links: str) -> Check:
     """Rows whose non-null columns find no row of ``parent``; ``links`` maps them to its columns."""
 
@@ -87,22 +94,28 @@ def unlisted(**kinds: str) -> Check:
 
 _NO_ACCOUNT = dangling(schemas.ACCOUNTS, account_id="id", owner_id="owner_id")
 _NO_SECURITY = dangling(schemas.SECURITIES, isin="isin")
+_NO_LOOKUP = unlisted(account_type_id=ACCOUNT_TYPE, currency_id=CURRENCY, bank_id=BANK)
+_UNKNOWN_TYPE = matching("operation_type NOT IN ('purchase', 'sale', 'tax')")
+_TOO_LONG = longer_than(payee=256, memo=256, clean_payee=128)
+
+# Constraints whose breach also distorts the reports.
+_SHARED_RULES = [
+    Rule("transaction_tag", schemas.TRANSACTIONS, unlisted(user_tag_category_id=CATEGORY)),
+    Rule("transaction_length", schemas.TRANSACTIONS, _TOO_LONG),
+    Rule("account_lookup", schemas.ACCOUNTS, _NO_LOOKUP),
+    Rule("operation_security", schemas.OPERATIONS, _NO_SECURITY),
+    Rule("operation_type", schemas.OPERATIONS, _UNKNOWN_TYPE),
+]
 
 
 def report_rules(as_of: date) -> list[Rule]:
     """Broken links and values that silently distort the reports."""
     transactions, operations = schemas.TRANSACTIONS, schemas.OPERATIONS
-    account_lists = unlisted(account_type_id=ACCOUNT_TYPE, currency_id=CURRENCY, bank_id=BANK)
-    unknown_type = matching("operation_type NOT IN ('purchase', 'sale', 'tax')")
     return [
+        *_SHARED_RULES,
         Rule("transaction_account", transactions, _NO_ACCOUNT),
-        Rule("transaction_tag", transactions, unlisted(user_tag_category_id=CATEGORY)),
-        Rule("transaction_length", transactions, longer_than(payee=256, memo=256, clean_payee=128)),
         Rule("transaction_future", transactions, matching(f"date > DATE '{as_of}'")),
         Rule("balance_account", schemas.BALANCES, _NO_ACCOUNT),
-        Rule("account_lookup", schemas.ACCOUNTS, account_lists),
-        Rule("operation_security", operations, _NO_SECURITY),
-        Rule("operation_type", operations, unknown_type),
         Rule("operation_repeated", operations, repeating("account_id", "date", "isin", "quantity")),
         Rule("price_missing", schemas.PRICES, lacking("close_price")),
         Rule("plan_dates", schemas.PLANS, matching("end_date < start_date")),
@@ -132,12 +145,34 @@ TEXT_LIMITS = {
     schemas.PLANS: dict(frequency=32, payee=128),
     schemas.LOANS: dict(description=128),
     schemas.SECURITIES: dict(isin=12, ticker=32, name=128, type=32, market=64),
+    schemas.OPERATIONS: dict(isin=12),
+    schemas.PRICES: dict(isin=12),
+}
+
+# The same for each list of lookups.
+REQUIRED_IN_LIST = {
+    BANK: "country",
+    CURRENCY: "abbreviation symbol",
+    ACCOUNT_TYPE: "is_checking_account",
+}
+TEXT_LIMITS_IN_LIST = {
+    BANK: dict(name=128, country=64),
+    CURRENCY: dict(name=16, abbreviation=4, symbol=4),
+    ACCOUNT_TYPE: dict(name=45),
+    CATEGORY: dict(name=64),
+    PAYMENT_METHOD: dict(name=64),
 }
+MAX_PATTERN_LENGTH = 128
 
 
 def integrity_rules() -> list[Rule]:
-    """The keys, required columns, lengths and links that :func:`report_rules` leaves out."""
+    """Every key, required column, length, domain and link that a database would enforce."""
+    lookups, operations = schemas.LOOKUPS, schemas.OPERATIONS
+    no_account = dangling(schemas.ACCOUNTS, account_id="id")
+    bad_pattern = f"exists(memo_patterns, it -> it IS NULL OR length(it) > {MAX_PATTERN_LENGTH})"
+    bad_payment = "exists(early_payments, it -> it.date IS NULL OR it.amount IS NULL)"
     return [
+        *_SHARED_RULES,
         *(Rule(f"{table.name}_key", table, repeating(*table.key)) for table in schemas.BOOKS),
         *(
             Rule(f"{table.name}_required", table, lacking(columns))
@@ -147,6 +182,21 @@ def integrity_rules() -> list[Rule]:
             Rule(f"{table.name}_length", table, longer_than(**limits))
             for table, limits in TEXT_LIMITS.items()
         ),
+        *(
+            Rule(f"{kind}_required", lookups, of_kind(kind, lacking(columns)))
+            for kind, columns in REQUIRED_IN_LIST.items()
+        ),
+        *(
+            Rule(f"{kind}_length", lookups, of_kind(kind, longer_than(**limits)))
+            for kind, limits in TEXT_LIMITS_IN_LIST.items()
+        ),
+        *(
+            Rule(f"{table.name}_account", table, no_account)
+            for table in (schemas.BALANCES, schemas.TRANSACTIONS, operations)
+        ),
+        Rule("method_repeated", lookups, of_kind(PAYMENT_METHOD, repeating("folded_name"))),
+        Rule("method_pattern", lookups, of_kind(PAYMENT_METHOD, matching(bad_pattern))),
+        Rule("early_payment_required", schemas.LOANS, matching(bad_payment)),
         Rule("balance_repeated", schemas.BALANCES, repeating("account_id", "date")),
         Rule("price_repeated", schemas.PRICES, repeating("isin", "date")),
         Rule("price_security", schemas.PRICES, _NO_SECURITY),

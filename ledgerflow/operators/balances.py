@@ -15,6 +15,7 @@ from ledgerflow.functions.dates import month_end_after, months_apart
 from ledgerflow.functions.numbers import signed_amount
 from ledgerflow.operators.relational import first_per_key, skew_join
 from ledgerflow.schemas import BALANCE_HISTORY, MONEY_TOTAL
+from ledgerflow.session import materialize
 
 ACCOUNT = ["owner_id", "account_id"]
 
@@ -47,11 +48,6 @@ def monthly_cash_flow(transactions: DataFrame) -> DataFrame:
     )
 
 
-def history_starts(transactions: DataFrame) -> DataFrame:
-    """The ``first_date`` of each household's transactions."""
-    return transactions.groupBy("owner_id").agg(F.expr("min(date) AS first_date"))
-
-
 def month_spine(latest: DataFrame, starts: DataFrame) -> DataFrame:
     """Each account's month-ends, from its snapshot back to the last one not after the start."""
     earliest = F.expr("date_sub(trunc(date_add(first_date, 1), 'month'), 1)")
@@ -86,9 +82,13 @@ def balance_history(
     balances: DataFrame, transactions: DataFrame, portfolio_values: DataFrame
 ) -> DataFrame:
     """Each account's month-end value in cash and in securities; equal values make one row."""
-    starts = history_starts(transactions)
-    spine = month_spine(latest_balances(balances), starts)
-    cash = backcast_balances(spine, monthly_cash_flow(transactions))
+    months = materialize(
+        transactions.groupBy(*ACCOUNT, F.expr("last_day(date) AS month_last_day")).agg(
+            F.sum(signed_amount()).alias("cash_flow"), F.expr("min(date) AS first_date")
+        )
+    )
+    starts = months.groupBy("owner_id").agg(F.expr("min(first_date) AS first_date"))
+    cash = backcast_balances(month_spine(latest_balances(balances), starts), months)
     held = skew_join(portfolio_values, starts, ["owner_id"]).where("month_last_day > first_date")
     values = cash.unionByName(held.select(*cash.columns)).distinct()
     return BALANCE_HISTORY.conform(
@@ -97,10 +97,7 @@ def balance_history(
 
 
 def account_days(balances: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Per account and day: its ``snapshot_value`` if any, its ``transactions`` and their ``flow``.
-
-    Both inputs may be streams.
-    """
+    """Per account and day: any ``snapshot_value``, its ``transactions`` and their ``flow``."""
     snapshots = balances.selectExpr(*ACCOUNT, "date", "id AS snapshot_id", "value")
     movements = transactions.select(*ACCOUNT, "date", signed_amount().alias("signed"))
     return (
@@ -114,19 +111,16 @@ def account_days(balances: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
-def current_balances(days: DataFrame, as_of: date) -> DataFrame:
-    """Each account's newest snapshot in ``days``, brought forward to ``as_of``."""
-    account = Window.partitionBy(*ACCOUNT)
-    snapshot_date = F.max(F.expr("IF(snapshot_value IS NULL, NULL, date)")).over(account)
+def current_balances(balances: DataFrame, flows: DataFrame, as_of: date) -> DataFrame:
+    """Each account's newest snapshot, brought forward to ``as_of`` by its daily ``flows``."""
     return (
-        days.withColumn("snapshot_date", snapshot_date)
-        .where("date >= snapshot_date")
-        .withColumn("counts", F.expr("date > snapshot_date") & (F.col("date") <= as_of))
-        .groupBy(*ACCOUNT, "snapshot_date")
+        latest_balances(balances)
+        .join(flows.where(F.col("date") <= as_of), ACCOUNT, "left")
+        .withColumn("counts", F.expr("date > snapshot_date"))
+        .groupBy(*ACCOUNT, "snapshot_date", "snapshot_value")
         .agg(
-            F.expr("max(snapshot_value) AS snapshot_value"),
             F.expr("sum(IF(counts, transactions, 0)) AS later_transactions"),
-            F.expr("(max(snapshot_value) + sum(IF(counts, flow, 0)))::decimal(24,2) AS balance"),
+            F.expr("(snapshot_value + sum(IF(counts, flow, 0)))::decimal(24,2) AS balance"),
         )
     )
 

@@ -1,7 +1,7 @@
 """Which inbox files a run must try, and what became of them.
 
-Files are never moved. The ledger stands in for the archive and error folders: it holds one entry
-per household and file name.
+Files are never moved. Every delivery has a row of its own, and the ledger sums them up in one
+entry per household and file name, standing in for the archive and error folders.
 """
 
 from __future__ import annotations
@@ -10,31 +10,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.loading import UNKNOWN_SECURITY
+from ledgerflow.operators.relational import without_sorting
 
 ARCHIVED = "archived"
 FAILED = "failed"
 
 
-def due_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
+def due_files(files: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The files that are not archived yet, with the number of this ``attempt``.
 
-    An entry speaks for one arrival with one content, so a later file of its name starts afresh.
+    A delivery is known by its id and name, so no content is needed to skip it.
     """
-    identity = "struct(owner_id, file_name, digest)"
-    entries = ledger.selectExpr(
-        "file_id", f"{identity} AS _identity", "status AS _status", "attempt AS _attempt"
-    )
-    same_file = f"{identity} <=> _identity"
+    identity = ["file_id", "owner_id", "file_name"]
+    tried = without_sorting(deliveries.select(*identity, "status", "attempt"))
     return (
-        files.join(entries, "file_id", "left")
-        .where(f"NOT ({same_file} AND _status = '{ARCHIVED}')")
-        .withColumn("attempt", F.expr(f"1 + IF({same_file}, _attempt, INT(retried))"))
-        .drop("_identity", "_status", "_attempt")
+        files.join(tried, identity, "left")
+        .where(f"status IS DISTINCT FROM '{ARCHIVED}'")
+        .withColumn("attempt", F.expr("1 + coalesce(attempt, INT(retried))"))
+        .drop("status")
     )
 
 
 def file_outcomes(statements: DataFrame, exports: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The ledger entry of every checked file.
+    """What became of every checked file.
 
     A file fails for the first rule that it breaks, or for having ``rejected`` operations.
     """
@@ -51,9 +49,28 @@ def file_outcomes(statements: DataFrame, exports: DataFrame, rejected: DataFrame
     )
 
 
+def ledger_entries(deliveries: DataFrame) -> DataFrame:
+    """Per household and file name, the latest of the tried deliveries and totals over them all.
+
+    A name is ``corrected`` once it is archived after a delivery that broke a rule.
+    """
+    latest = F.struct("file_id", "kind", "digest", "status", "reason", "attempt", "run")
+    return (
+        deliveries.where("status IS NOT NULL")
+        .groupBy("owner_id", "file_name")
+        .agg(
+            F.max_by(latest, "file_id").alias("latest"),
+            F.expr("count(*) AS deliveries"),
+            F.expr(f"count_if(reason <> '{UNKNOWN_SECURITY}') AS broken"),
+            F.expr("sum(attempt) AS attempts"),
+        )
+        .selectExpr("*", "latest.*", f"latest.status = '{ARCHIVED}' AND broken > 0 AS corrected")
+    )
+
+
 def run_counts(outcomes: DataFrame) -> DataFrame:
     """How many files a run tried, retried, loaded and failed, per household and kind."""
-    return outcomes.groupBy("owner_id", "kind").agg(
+    return outcomes.groupBy("run", "owner_id", "kind").agg(
         F.expr("count(*) AS files"),
         F.expr("count_if(attempt > 1) AS retried"),
         F.expr(f"count_if(status = '{ARCHIVED}') AS succeeded"),

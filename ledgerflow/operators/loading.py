@@ -16,7 +16,6 @@ from ledgerflow.operators.graph import first_come_matching
 from ledgerflow.operators.lookups import ACCOUNT_TYPE, BANK, CURRENCY, entries, id_of
 from ledgerflow.operators.payees import clean_payees
 from ledgerflow.operators.relational import (
-    assign_ids,
     first_per_key,
     number_rows,
     skew_join,
@@ -26,6 +25,8 @@ from ledgerflow.operators.relational import (
 # Operations with equal values here are the same operation, whatever their type and amounts.
 OPERATION_LOAD_KEY = ["account_id", "date", "isin", "quantity"]
 
+SNAPSHOT_LOAD_KEY = ["account_id", "date"]
+
 # The fields on which two deliveries of one transaction must agree.
 DELIVERY_FIELDS = ("account_id", "date", "amount", "payee", "memo")
 
@@ -97,6 +98,8 @@ def new_lookups(mentions: DataFrame, lookups: DataFrame) -> DataFrame:
         f"IF(kind = '{CURRENCY}', code, NULL) AS abbreviation",
         f"IF(kind = '{CURRENCY}', '{conventions.DEFAULT_SYMBOL}', NULL) AS symbol",
         f"IF(kind = '{BANK}', '{conventions.DEFAULT_COUNTRY}', NULL) AS country",
+        "STRING(NULL) AS image_url",
+        "CAST(NULL AS array<bigint>) AS memo_pattern_ids",
     )
 
 
@@ -135,11 +138,10 @@ def closing_balances(statements: DataFrame) -> DataFrame:
 
 
 def new_balances(statements: DataFrame, balances: DataFrame) -> DataFrame:
-    """The closing balances of days for which the account has no snapshot, with new ids."""
-    key = ["account_id", "date"]
+    """The closing balances of days for which the account has no snapshot."""
+    key = SNAPSHOT_LOAD_KEY
     earliest = first_per_key(closing_balances(statements), key, ["file_id"])
-    missing = earliest.join(touched_by(balances, statements, key), key, "anti")
-    return assign_ids(missing, balances, key)
+    return earliest.join(touched_by(balances, statements, key), key, "anti")
 
 
 def normalize_transactions(scanned: DataFrame) -> DataFrame:
@@ -250,11 +252,11 @@ def mark_known_securities(trades: DataFrame, securities: DataFrame) -> DataFrame
 
 
 def new_operations(trades: DataFrame, operations: DataFrame) -> DataFrame:
-    """For each load key that is not stored, all its lines in the earliest file, with new ids.
+    """For each load key that is not stored, all its lines in the earliest file.
 
     Equal lines within a file are separate fills; the same lines in a later file are an overlap.
     """
     key = OPERATION_LOAD_KEY
     earliest = first_per_key(trades, key, ["file_id"], with_ties=True)
     stored_keys = touched_by(operations, trades, key).select(*key).distinct()
-    return assign_ids(earliest.join(stored_keys, key, "anti"), operations, ["file_id", "line"])
+    return earliest.join(stored_keys, key, "anti")

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from ledgerflow.conventions import UNDEFINED
 from ledgerflow.functions.numbers import signed_quantity
 from ledgerflow.functions.text import fold, is_any_of
-from ledgerflow.operators.relational import assign_ids, skew_join, touched_by
+from ledgerflow.operators.relational import assign_ids, broadcast_if_few, skew_join, touched_by
 from ledgerflow.schemas import BAR_COLUMNS
+from ledgerflow.sources.feed import newest_bars
 
 # Stands for the last quoted day of a security without quotes.
 NEVER_QUOTED = date(1900, 1, 1)
 
-_QUOTE_KEY = ["isin", "date"]
+QUOTE_KEY = ["isin", "date"]
 
 
 def listed_securities(securities: DataFrame) -> DataFrame:
@@ -71,19 +72,17 @@ def import_windows(spans: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def bars_in_windows(windows: DataFrame, bars: DataFrame) -> DataFrame:
-    """Each security's bars within its import window."""
-    return (
-        skew_join(bars, windows, ["ticker"])
-        .where("date >= start_import_date AND date < end_import_date")
-        .select(*_QUOTE_KEY, *BAR_COLUMNS)
+def bars_in_windows(windows: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Each security's newest bars within its import window; no other bar is shuffled."""
+    wanted = skew_join(delivered, broadcast_if_few(windows), ["ticker"]).where(
+        "date >= start_import_date AND date < end_import_date"
     )
+    return newest_bars(wanted, per="isin").select(*QUOTE_KEY, *BAR_COLUMNS)
 
 
 def new_prices(quotes: DataFrame, prices: DataFrame) -> DataFrame:
-    """The quotes of days for which the security has none stored, with new ids."""
-    missing = quotes.join(touched_by(prices, quotes, _QUOTE_KEY), _QUOTE_KEY, "anti")
-    return assign_ids(missing, prices, _QUOTE_KEY)
+    """The quotes of days for which the security has none stored."""
+    return quotes.join(touched_by(prices, quotes, QUOTE_KEY), QUOTE_KEY, "anti")
 
 
 def failed_tickers(windows: DataFrame, feed: DataFrame, bars: DataFrame) -> DataFrame:
@@ -109,11 +108,11 @@ def restated_prices(securities: DataFrame, prices: DataFrame, bars: DataFrame) -
         "date BETWEEN first_quoted AND last_quoted"
     )
     bar = F.struct(*BAR_COLUMNS)
-    stored = prices.select(*_QUOTE_KEY, F.expr("id AS stored_id"), bar.alias("stored"))
-    changed = offered.join(stored, _QUOTE_KEY, "left").where(~bar.eqNullSafe(F.col("stored")))
-    return assign_ids(changed, prices, _QUOTE_KEY).selectExpr(
+    stored = prices.select(*QUOTE_KEY, F.expr("id AS stored_id"), bar.alias("stored"))
+    changed = offered.join(stored, QUOTE_KEY, "left").where(~bar.eqNullSafe(F.col("stored")))
+    return assign_ids(changed, prices, QUOTE_KEY).selectExpr(
         "coalesce(stored_id, id) AS id",
-        *_QUOTE_KEY,
+        *QUOTE_KEY,
         *BAR_COLUMNS,
         "IF(stored_id IS NULL, 'insert', 'update') AS action",
         "stored.close_price AS old_close_price",
@@ -143,7 +142,7 @@ def quote_gaps(prices: DataFrame) -> DataFrame:
     Gaps are read off consecutive stored rows, so the missing days are never generated. The
     broadcast calendar has a row per day at most, whatever the number of quotes.
     """
-    days = prices.groupBy(*_QUOTE_KEY).agg(F.expr("count(close_price) > 0 AS priced"))
+    days = prices.groupBy(*QUOTE_KEY).agg(F.expr("count(close_price) > 0 AS priced"))
     history = Window.partitionBy("isin").orderBy("date")
     stretches = days.join(F.broadcast(market_calendar(prices)), "date").withColumns(
         {

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.session import write_out
 from ledgerflow.sources.filesystem import count_files
 
 # The most narrow rows that are broadcast after counting them; more are joined by a shuffle.
@@ -15,6 +19,18 @@ MAX_BROADCAST_ROWS = 500_000
 # Rows are numbered from this many interleaved sequences, so that as many tasks can share the work.
 _SEQUENCES = 4096
 
+# A batch's keys reach the scan of a table as this many ranges at most.
+_PUSHED_RANGES = 8
+
+# Keys are summed up per month, or per twentieth of a natural logarithm, which bounds the bands.
+_BANDS = {
+    "date": "trunc({0}, 'month')",
+    "bigint": "INT(signum({0}) * 20 * log1p(abs(DOUBLE({0}))))",
+}
+
+# monotonically_increasing_id counts the rows of a partition in this many low bits.
+_ROW_BITS = 33
+
 # A needle is looked up by its first characters, cut down to a multiple of this.
 _ANCHOR_STEP = 4
 
@@ -48,6 +64,16 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else never_broadcast(rows)
 
 
+def without_sorting(rows: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Like :func:`broadcast_if_few`, for a join whose other side is too wide to sort.
+
+    A known bound ``at_most`` on the number of rows can spare counting them.
+    """
+    is_bounded = at_most is not None and at_most <= MAX_BROADCAST_ROWS
+    is_few = is_bounded or rows.count() <= MAX_BROADCAST_ROWS
+    return F.broadcast(rows) if is_few else rows.hint("shuffle_hash")
+
+
 def skew_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -68,14 +94,34 @@ def skew_join(
 def touched_by(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large table that share their ``keys`` with a row of a cheap-to-read batch.
 
-    The batch is counted first. If it is small, the table is filtered where it is read; left to
-    itself, Spark would learn the size only after it had begun to shuffle the table.
+    The ranges of the batch's dates or ids are pushed to the table's scan, which skips the files
+    outside them. The batch is counted too. If it is small, the table is filtered where it is read;
+    left to itself, Spark would learn the size only after it had begun to shuffle the table.
     """
     wanted = batch.select(*keys)
-    if wanted.count() <= MAX_BROADCAST_ROWS:
-        return table.join(F.broadcast(wanted), list(keys), "semi")
+    count, in_ranges = _count_and_ranges(wanted)
+    if count <= MAX_BROADCAST_ROWS:
+        return table.where(in_ranges).join(F.broadcast(wanted), list(keys), "semi")
     # A semi join would be pushed below computed keys, and compute them in every sort comparison.
-    return skew_join(table, wanted.distinct(), keys)
+    return skew_join(table.where(in_ranges), wanted.distinct(), keys)
+
+
+def _count_and_ranges(keys: DataFrame) -> tuple[int, Column]:
+    """The number of rows, and a condition on their date, or else an id, that all of them meet."""
+    ranged = [(name, kind) for kind in _BANDS for name, own in keys.dtypes if own == kind]
+    if not ranged:
+        return keys.count(), F.lit(True)
+    name, kind = ranged[0]
+    banded = keys.groupBy(F.expr(_BANDS[kind].format(name)))
+    bands = banded.agg(F.min(name), F.max(name), F.count("*")).collect()
+    spans = sorted((low, high) for _, low, high, _ in bands if low is not None)
+    if not spans:
+        return 0, F.lit(False)
+    gaps = [(high, low) for (_, high), (low, _) in zip(spans, spans[1:])]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _PUSHED_RANGES - 1]
+    ends = sorted([spans[0][0], spans[-1][1], *(end for gap in widest for end in gap)])
+    ranges = (F.col(name).between(low, high) for low, high in zip(ends[::2], ends[1::2]))
+    return sum(count for *_, count in bands), reduce(or_, ranges)
 
 
 def top_per_key(
@@ -118,6 +164,15 @@ def number_rows(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     )
 
 
+def rank_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
+    """Number all rows from 0 in ``order``, in the column ``name``, without a single sorted task."""
+    numbered = write_out(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    partition = F.shiftright(name, _ROW_BITS)
+    sizes = dict(numbered.groupBy(partition).count().collect())
+    starts = [0, *accumulate(sizes.get(earlier, 0) for earlier in range(max(sizes, default=0)))]
+    return numbered.withColumn(name, F.lit(starts)[partition] + F.col(name) % (1 << _ROW_BITS))
+
+
 def assign_ids(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each row, identified by ``keys``, a unique ``id`` above all those of ``stored``."""
     highest = stored.agg(F.expr("greatest(max(id), 0L)")).scalar()

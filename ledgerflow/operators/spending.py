@@ -229,3 +229,13 @@ def with_previous_amounts(report: DataFrame, previous: DataFrame) -> DataFrame:
     key = F.struct(*SPENDING_REPORT.key)
     earlier = previous.select(key.alias("_key"), F.expr("amount AS previous_amount"))
     return report.withColumn("_key", key).join(earlier, "_key", "left").drop("_key")
+
+
+def amount_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """The keys of a spending report whose amount changed, appeared or vanished; absent is null."""
+    sides = previous.select(*SPENDING_REPORT.key, F.expr("amount AS previous_amount")).unionByName(
+        current.select(*SPENDING_REPORT.key, "amount"), allowMissingColumns=True
+    )
+    amounts = (F.max(name).alias(name) for name in ("previous_amount", "amount"))
+    paired = sides.groupBy(*SPENDING_REPORT.key).agg(*amounts)
+    return paired.where("previous_amount IS DISTINCT FROM amount")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow import schemas
-from ledgerflow.jobs import ingest, maintenance, refresh
+from ledgerflow.jobs import ingest, maintenance, refresh, routing
 from ledgerflow.operators import loading, payees, trades, validation
 from ledgerflow.operators.lookups import CURRENCY, entries
 from ledgerflow.plans.common import AS_OF, read_tables, working_copy
@@ -42,9 +42,9 @@ def _account_mentions(store: Store) -> DataFrame:
 def _routed(spark: SparkSession, data_dir: str) -> Store:
     """A working copy with the ledger of one run. Of all loads, only the securities affect it."""
     store = working_copy(spark, data_dir)
-    statements, exports = refresh.check_due_files(store, store.read(schemas.INBOX_FILES))
+    statements, exports = routing.check_due_files(store, store.read(schemas.INBOX_FILES))
     ingest.add_securities(store, trades.trade_rows(validation.valid_files(exports)))
-    refresh.record_run(store, statements, exports)
+    routing.record_run(store, routing.run_outcomes(store, statements, exports))
     return store
 
 
@@ -99,7 +99,8 @@ def validate_broker_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger that one run leaves: each file archived or failed, and why."""
-    return _routed(spark, data_dir).read(schemas.INGEST_LEDGER).drop("run")
+    ledger = _routed(spark, data_dir).read(schemas.INGEST_LEDGER)
+    return ledger.select(*schemas.DELIVERIES.columns).drop("run")
 
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,6 +163,12 @@ def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.record_redelivery_conflicts(store, store.read(schemas.INBOX_FILES))
 
 
+def archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the store holds the rows of every archived file; one row per such file."""
+    store = working_copy(spark, data_dir)
+    return maintenance.reconcile_archives(store, store.read(schemas.INBOX_FILES))
+
+
 def full_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Load statements, broker exports and quotes in one run; one row per table, with its growth."""
     store = working_copy(spark, data_dir)

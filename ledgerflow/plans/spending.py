@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.jobs import maintenance
+from ledgerflow.jobs.spending import refresh_spending
 from ledgerflow.operators import anomalies, payees, popularity, spending, trends
 from ledgerflow.plans.common import INCREMENT_FROM, read_tables, report_view, working_copy
 from ledgerflow.schemas import CATEGORY_RULES, LOOKUPS, SPENDING_REPORT, TRANSACTIONS
@@ -29,8 +30,8 @@ def incremental_spending_refresh(
 ) -> DataFrame:
     """Store the monthly report as of ``increment_from``, then merge the later imports into it."""
     store = working_copy(spark, data_dir)
-    first = maintenance.refresh_spending(store, before=increment_from)
-    current = maintenance.refresh_spending(store)
+    first = refresh_spending(store, before=increment_from)
+    current = refresh_spending(store)
     return spending.with_previous_amounts(current, first).drop("imported_through")
 
 

@@ -4,3 +4,4 @@ SELECT file_id, unnest(CASE WHEN latest THEN ['batch', 'stream'] ELSE ['stream']
 FROM arrived_files
 ANTI JOIN statement_violations USING (file_id)
 ANTI JOIN export_violations USING (file_id)
+WHERE NOT archived

@@ -1,2 +1,2 @@
 -- uses: arrived_files
-SELECT * EXCLUDE (content, latest) FROM arrived_files WHERE latest
+SELECT * EXCLUDE (content, archived, latest) FROM arrived_files WHERE latest

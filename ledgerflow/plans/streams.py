@@ -8,7 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.plans.common import AS_OF, working_copy
-from ledgerflow.schemas import BALANCES, INBOX_FILES, MARKET_FEED, OPERATIONS, TRANSACTIONS
+from ledgerflow.schemas import (
+    BALANCES,
+    INBOX_FILES,
+    INGEST_LEDGER,
+    MARKET_FEED,
+    OPERATIONS,
+    TRANSACTIONS,
+)
 from ledgerflow.streaming import ingest, live
 from ledgerflow.streaming.replay import replay, replay_in_order
 
@@ -27,11 +34,20 @@ def stream_broker_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.appended(OPERATIONS).drop("id")
 
 
+def stream_inbox_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all files in their order of arrival, retrying failures; the ledger that this leaves."""
+    store = working_copy(spark, data_dir)
+    replay_in_order(store, INBOX_FILES, partial(ingest.start_inbox_routing, store=store))
+    latest = ["file_id", "kind", "digest", "status", "reason"]
+    totals = ["deliveries", "corrected", "attempts"]
+    return store.read(INGEST_LEDGER).select(*INGEST_LEDGER.key, *latest, *totals)
+
+
 def stream_quote_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the daily bars from the provider's answers, newer ones replacing older ones."""
     store = working_copy(spark, data_dir)
     live.start_quote_bars(replay(store, MARKET_FEED), store).awaitTermination()
-    return store.read(live.QUOTE_BARS)
+    return store.read(live.QUOTE_BARS).drop("fetched_at")
 
 
 def stream_monthly_spending(spark: SparkSession, data_dir: str) -> DataFrame:

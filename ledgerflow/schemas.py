@@ -75,6 +75,7 @@ MARKET_FEED = Table(
 )
 
 # The books. ``file_id`` and ``line`` trace a row to its file; they are null in rows typed by hand.
+# The ``_ids`` lists hold the ids that the entries of a list had in the flat tables they came from.
 
 LOOKUPS = Table(
     "lookups",
@@ -88,6 +89,8 @@ LOOKUPS = Table(
     abbreviation="string",
     symbol="string",
     country="string",
+    image_url="string",
+    memo_pattern_ids="array<bigint>",
 )
 ACCOUNTS = Table(
     "accounts",
@@ -165,6 +168,7 @@ LOANS = Table(
     total_month_duration="int",
     bank_loan_id="bigint",
     early_payments=f"array<struct<date:date,amount:{MONEY}>>",
+    early_payment_ids="array<bigint>",
 )
 SECURITIES = Table(
     "securities",
@@ -195,9 +199,17 @@ BOOKS = (
 
 # What the loads record about themselves
 
-INGEST_LEDGER = Table(
-    "ingest_ledger",
-    ["owner_id", "file_name"],
+FOUND_FILES = Table(
+    "found_files",
+    ["path", "received_at", "length"],
+    file_id="bigint",
+    path="string",
+    received_at="timestamp",
+    length="bigint",
+)
+DELIVERIES = Table(
+    "deliveries",
+    ["file_id"],
     file_id="bigint",
     owner_id="bigint",
     file_name="string",
@@ -208,6 +220,15 @@ INGEST_LEDGER = Table(
     attempt="int",
     run="bigint",
 )
+INGEST_LEDGER = Table(
+    "ingest_ledger",
+    ["owner_id", "file_name"],
+    **DELIVERIES.columns,
+    deliveries="bigint",
+    corrected="boolean",
+    attempts="bigint",
+)
+FAILED_FILES = Table("failed_files", INBOX_FILES.key, **INBOX_FILES.columns)
 RUN_LOG = Table(
     "run_log",
     ["run", "owner_id", "kind"],
@@ -250,9 +271,26 @@ FAILED_TICKERS = Table("failed_tickers", ["ticker"], ticker="string", reason="st
 VIOLATIONS = Table(
     "store_violations", ["rule", "row_id"], rule="string", table_name="string", row_id="string"
 )
+REFUSED_EDITS = Table(
+    "refused_edits", ["table_name", "row_id"], table_name="string", row_id="string", reason="string"
+)
+MISSING_KEYS = Table(
+    "missing_archived_keys",
+    ["file_id", "table_name", "transaction_id", "account_id", "date", "isin", "quantity"],
+    file_id="bigint",
+    table_name="string",
+    transaction_id="bigint",
+    account_id="bigint",
+    date="date",
+    isin="string",
+    quantity="int",
+)
 
 RECORDS = (
+    FOUND_FILES,
+    DELIVERIES,
     INGEST_LEDGER,
+    FAILED_FILES,
     RUN_LOG,
     QUARANTINED_FILES,
     REFUSED_SECURITIES,
@@ -260,6 +298,8 @@ RECORDS = (
     REJECTED_TRANSACTIONS,
     FAILED_TICKERS,
     VIOLATIONS,
+    REFUSED_EDITS,
+    MISSING_KEYS,
 )
 
 # The six reports

@@ -13,12 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# ICU case tables take seconds to load in every JVM, and the JVM's own mappings give the same
-# results on bank texts.
-TEXT_SETTINGS = {"spark.sql.icu.caseMappings.enabled": "false"}
-
 _SQL_SETTINGS = {
-    **TEXT_SETTINGS,
+    # ICU case tables take seconds to load in every JVM, and the JVM's own mappings give the same
+    # results on bank texts.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -84,11 +84,15 @@ def delivered_bars(feed: DataFrame) -> DataFrame:
     )
 
 
+def newest_bars(delivered: DataFrame, per: str = "ticker") -> DataFrame:
+    """Of delivered bars, the most recent for each day and value of ``per``, whole."""
+    newest = F.max_by(F.struct(*BAR_COLUMNS, "response_id", "fetched_at"), F.struct(*BAR_RECENCY))
+    return delivered.groupBy(per, "date").agg(newest.alias("bar")).select(per, "date", "bar.*")
+
+
 def daily_bars(feed: DataFrame) -> DataFrame:
-    """One bar per ticker and day: the most recently delivered, whole. ``feed`` may be a stream."""
-    newest = F.max_by(F.struct(*BAR_COLUMNS, "response_id"), F.struct(*BAR_RECENCY))
-    bars = delivered_bars(feed).groupBy("ticker", "date").agg(newest.alias("bar"))
-    return bars.select("ticker", "date", "bar.*")
+    """One bar per ticker and day: the most recently delivered, whole."""
+    return newest_bars(delivered_bars(feed)).drop("fetched_at")
 
 
 def latest_listings(feed: DataFrame) -> DataFrame:

@@ -1,19 +1,36 @@
-"""Listing folders on any file system that Spark can read."""
+"""Listing and inspecting folders on any file system that Spark can read."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _java(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
 
 
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _matches(spark: SparkSession, pattern: str):
+    file_system, location = _locate(spark, pattern)
+    return file_system.globStatus(location) or ()
+
+
+def literal(path: str) -> str:
+    """The glob that matches ``path`` alone."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a Hadoop glob, sorted."""
-    file_system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+    return sorted(status.getPath().toString() for status in _matches(spark, pattern))
 
 
 def existing_folder(spark: SparkSession, path: str) -> str:
@@ -27,3 +44,64 @@ def existing_folder(spark: SparkSession, path: str) -> str:
 def count_files(rows: DataFrame) -> int:
     """How many files ``rows`` are read from, without fetching their names into Python."""
     return len(rows._jdf.inputFiles())
+
+
+def list_files(spark: SparkSession, root: str, depth: int) -> DataFrame:
+    """The ``path``, ``modified`` time and ``length`` of the files under ``root``; none is opened.
+
+    Spark's own listing is completed with what its readers pass over: files of no bytes and, down
+    to ``depth`` levels, files whose names start with a dot or an underscore.
+    """
+    scan = spark.read.load(literal(root), "binaryFile", recursiveFileLookup="true")
+    listed = scan.select("path", F.unix_millis("modificationTime").alias("millis"), "length")
+    hidden = (f"{literal(root)}/{'*/' * level}[._]*" for level in range(depth))
+    statuses = [status for pattern in hidden for status in _matches(spark, pattern)]
+    overlooked = [
+        (status.getPath().toString(), status.getModificationTime(), status.getLen())
+        for status in (*statuses, *_empty_files(scan))
+        if status.isFile()
+    ]
+    if overlooked:
+        listed = listed.union(spark.createDataFrame(overlooked, listed.schema))
+    return listed.select("path", F.timestamp_millis("millis").alias("modified"), "length")
+
+
+def _empty_files(scan: DataFrame) -> Iterator:
+    """The statuses of the files that a scan has listed but yields no row for."""
+    spark = scan.sparkSession
+    if scan.count() == count_files(scan):
+        return
+    uris = _java(spark, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    strings = _java(spark, "org.apache.spark.sql.Encoders").STRING()
+    indexed = DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark)
+    for (uri,) in indexed.subtract(scan.select(F.input_file_name())).toLocalIterator():
+        file_system, location = _locate(spark, _java(spark, "java.net.URI")(uri))
+        status = file_system.getFileStatus(location)
+        if not status.getLen():
+            yield status
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file, leaving the source as it is."""
+    ends = (*_locate(spark, source), *_locate(spark, target))
+    configuration = spark._jsc.hadoopConfiguration()
+    _java(spark, "org.apache.hadoop.fs.FileUtil").copy(*ends, False, configuration)
+
+
+def has_rows(spark: SparkSession, folder: str) -> bool:
+    """Whether the footer of any Parquet file in a folder counts a row."""
+    inputs = _java(spark, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    for status in _matches(spark, f"{literal(folder)}/*.parquet"):
+        file = inputs.fromStatus(status, spark._jsc.hadoopConfiguration())
+        reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(file)
+        count = reader.getRecordCount()
+        reader.close()
+        if count:
+            return True
+    return False
+
+
+def create_empty_file(spark: SparkSession, path: str) -> None:
+    """Create a file of no bytes, such as a marker."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location).close()

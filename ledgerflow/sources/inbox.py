@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import codecs
+from dataclasses import dataclass
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.conventions import NEW_FOLDER, RETRY_FOLDER
+from ledgerflow.conventions import ARCHIVE_FOLDER, NEW_FOLDER, RETRY_FOLDER
+from ledgerflow.operators.relational import rank_rows, skew_join, without_sorting
 from ledgerflow.schemas import INBOX_FILES
-from ledgerflow.sources.filesystem import existing_folder, glob
+from ledgerflow.session import new_work_folder, write_out
+from ledgerflow.sources.filesystem import copy_file, existing_folder, list_files, literal
 
 STATEMENT = "ofx"
 BROKER_EXPORT = "csv"
+KINDS = (STATEMENT, BROKER_EXPORT)
+LOADED_FOLDERS = (NEW_FOLDER, RETRY_FOLDER)
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-# A file id is its time in milliseconds, then this many bits that number the files of that instant.
-_SAME_INSTANT_BITS = 21
+# File ids start from a file's time in milliseconds, shifted by this many bits.
+_TIME_SHIFT = 21
 
 
 def _decode(content: Column, encoding: str) -> Column:
@@ -36,87 +40,131 @@ def _decode(content: Column, encoding: str) -> Column:
     return F.translate(as_latin, upper_half.decode("latin-1"), "".join(meanings))
 
 
-def _inbox_root(spark: SparkSession, path: str, owner_id: int | None) -> str:
-    """The inbox's full path, once it is clear whose files lie in it."""
-    root = existing_folder(spark, path)
-    unowned = f"{root}/{{{NEW_FOLDER},{RETRY_FOLDER},*.{STATEMENT},*.{BROKER_EXPORT}}}"
-    if owner_id is None and glob(spark, unowned):
-        raise ValueError(f"{path} has files outside the households' folders; say whose they are")
-    return root
-
-
-def _describe(files: DataFrame, root: str, owner_id: int | None, encoding: str) -> DataFrame:
-    """Turn whole files found under ``root`` into inbox rows, still without ``file_id``."""
-    place = F.substring("path", len(root) + 2, F.length("path"))
-    if owner_id is not None:
-        place = F.concat(F.lit(f"{owner_id}/"), place)
-    owner, folder, name = (
-        F.regexp_extract(place, r"(?s)^([^/]+)/(?:(.+)/)?([^/]+)\z", group) for group in (1, 2, 3)
-    )
-    content = F.col("content")
-    text = F.when(F.lower(name).endswith(f".{BROKER_EXPORT}"), _decode(content, encoding))
-    return files.select(
-        owner.try_cast("bigint").alias("owner_id"),
-        F.when(folder == "", NEW_FOLDER).otherwise(folder).alias("folder"),
-        name.alias("file_name"),
-        F.col("modificationTime").alias("received_at"),
-        text.otherwise(_decode(content, "UTF-8")).alias("content"),
-    ).where("owner_id IS NOT NULL")
-
-
-def number_arrivals(files: DataFrame) -> DataFrame:
-    """Give files a ``file_id`` that rises with their arrival and is the same in every scan."""
-    instant = F.unix_millis("received_at")
-    same_instant = Window.partitionBy(instant).orderBy("owner_id", "folder", "file_name")
-    identity = ["owner_id", "folder", "file_name"]
-    ids = files.select(
-        *identity,
-        (F.shiftleft(instant, _SAME_INSTANT_BITS) + F.row_number().over(same_instant)).alias(
-            "file_id"
-        ),
-    )
-    return INBOX_FILES.conform(files.join(ids, identity))
+def file_kind() -> Column:
+    """The lower-cased extension of a ``file_name`` if it is that of a kind, or else empty."""
+    return F.lower(F.regexp_extract("file_name", rf"(?i)\.({'|'.join(KINDS)})\z", 1))
 
 
-def read_inbox_folder(
-    spark: SparkSession, path: str, owner_id: int | None = None, encoding: str = "UTF-8"
-) -> DataFrame:
-    """Read real inbox folders as ``inbox_files`` rows, each file whole.
+@dataclass(frozen=True)
+class InboxFolder:
+    """Real inbox folders, with files at ``<path>/<owner id>/<folder>/<name>``.
 
-    Files lie at ``<path>/<owner id>/<folder>/<name>``, or at ``<path>/<folder>/<name>`` when
-    ``owner_id`` names the only household. Files outside any folder count as new. ``encoding`` is
-    that of broker exports; statements are UTF-8. Like every Spark file source, this passes over
-    files of no bytes and names that start with a dot or an underscore, such as partial uploads.
+    With ``owner_id``, they hold one household's files at ``<path>/<folder>/<name>``. Files outside
+    any folder count as new. ``encoding`` is that of broker exports; statements are UTF-8. No file
+    is passed over for its age, its size or the first character of its name.
     """
-    root = _inbox_root(spark, path, owner_id)
-    files = spark.read.load(root, "binaryFile", recursiveFileLookup="true")
-    return number_arrivals(_describe(files, root, owner_id, encoding))
-
-
-def watch_inbox_folder(
-    spark: SparkSession, path: str, owner_id: int | None = None, encoding: str = "UTF-8"
-) -> DataFrame:
-    """:func:`read_inbox_folder` as a stream. Each batch still needs :func:`number_arrivals`."""
-    root = _inbox_root(spark, path, owner_id)
-    files = spark.readStream.load(
-        root, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup="true"
-    )
-    return _describe(files, root, owner_id, encoding)
-
-
-def as_inbox(spark: SparkSession, inbox: DataFrame | str) -> DataFrame:
-    """``inbox_files`` rows, whether given as such or as the path of the households' folders."""
-    return read_inbox_folder(spark, inbox) if isinstance(inbox, str) else inbox
-
 
-def loadable_files(inbox: DataFrame) -> DataFrame:
-    """Every statement and export in the two folders that are read, with its kind and digest."""
-    extension = F.regexp_extract("file_name", rf"(?i)\.({STATEMENT}|{BROKER_EXPORT})\z", 1)
-    return inbox.where(F.col("folder").isin(NEW_FOLDER, RETRY_FOLDER) & (extension != "")).select(
+    path: str
+    owner_id: int | None = None
+    encoding: str = "UTF-8"
+
+    def listing(self, spark: SparkSession) -> DataFrame:
+        """The statements and exports that are there, by ``path``, time and ``length``, unread.
+
+        Raises if one of them lies in no household's folder, since it could not be loaded.
+        """
+        root = existing_folder(spark, self.path)
+        place = F.substring("path", len(root) + 2, F.length("path"))
+        if self.owner_id is not None:
+            place = F.concat(F.lit(f"{self.owner_id}/"), place)
+        parts = r"(?s)^(?:([^/]+)/)?(?:(.+)/)?([^/]+)\z"
+        owner, folder, name = (F.regexp_extract(place, parts, group) for group in (1, 2, 3))
+        described = list_files(spark, root, depth=3).select(
+            owner.try_cast("bigint").alias("owner_id"),
+            F.when(folder == "", NEW_FOLDER).otherwise(folder).alias("folder"),
+            name.alias("file_name"),
+            F.col("modified").alias("received_at"),
+            "path",
+            "length",
+        )
+        files = write_out(described.where(file_kind() != ""))
+        unowned = files.where("owner_id IS NULL").first()
+        if unowned:
+            raise ValueError(f"{unowned.path} lies in no household's folder; say whose it is")
+        return files
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All files as ``inbox_files`` rows."""
+        return self.open(number_arrivals(self.listing(spark)))
+
+    def open(self, files: DataFrame, files_per_scan: int = 20_000) -> DataFrame:
+        """Some numbered rows of the listing as ``inbox_files`` rows; no other file is opened.
+
+        Contents are copied once to the shared folder, so a file that changes during a run is seen
+        in one version. Spark's readers need paths, and get ``files_per_scan`` at a time.
+        """
+        spark, content = files.sparkSession, F.coalesce("content", F.lit(b""))
+        is_export = file_kind() == BROKER_EXPORT
+        text = F.when(is_export, _decode(content, self.encoding)).otherwise(
+            _decode(content, "UTF-8")
+        )
+        contents = spark.sql("SELECT '' AS path, X'' AS content LIMIT 0")
+        landing = new_work_folder(spark)
+        paths = (row.path for row in files.where("length > 0").select("path").toLocalIterator())
+        while some := list(islice(paths, files_per_scan)):
+            _read_whole(spark, some).write.parquet(landing, mode="append")
+            contents = spark.read.schema(contents.schema).parquet(landing)
+        filled = contents.join(without_sorting(files), "path")
+        empty = files.where("length = 0")
+        whole = filled.unionByName(empty, allowMissingColumns=True)
+        return INBOX_FILES.conform(whole.withColumn("content", text))
+
+
+Inbox = DataFrame | InboxFolder | str
+
+
+def _read_whole(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Spark reads no file whose name starts with a dot or an underscore, so it gets copies."""
+    staging, readable, originals = new_work_folder(spark), [], []
+    for path in paths:
+        if path.rpartition("/")[2].startswith((".", "_")):
+            copy_file(spark, path, f"{staging}/{len(originals)}")
+            readable.append(f"{staging}/{len(originals)}")
+            originals.append(path)
+        else:
+            readable.append(literal(path))
+    copy_number = F.substring_index("path", "/", -1).try_cast("int")
+    path = F.coalesce(F.get(F.lit(originals), copy_number), "path")
+    return spark.read.load(readable, "binaryFile").select(path.alias("path"), "content")
+
+
+def number_arrivals(listing: DataFrame, after: int = 0) -> DataFrame:
+    """Give listed files a ``file_id`` above ``after`` that rises with their time, then path."""
+    start = F.greatest(F.shiftleft(F.unix_millis("received_at"), _TIME_SHIFT), F.lit(after))
+    ranked = rank_rows(listing, ["received_at", "path"], "file_id")
+    return ranked.withColumn("file_id", start + F.col("file_id") + 1)
+
+
+def as_source(inbox: Inbox) -> DataFrame | InboxFolder:
+    """An inbox as rows or as folders; a bare path stands for the folders of all households."""
+    return InboxFolder(inbox) if isinstance(inbox, str) else inbox
+
+
+def as_inbox(spark: SparkSession, inbox: Inbox) -> DataFrame:
+    """All files of an inbox as ``inbox_files`` rows."""
+    source = as_source(inbox)
+    return source.read(spark) if isinstance(source, InboxFolder) else source
+
+
+def in_folders(inbox: DataFrame, *folders: str) -> DataFrame:
+    """The statements and exports that lie directly in one of ``folders``."""
+    return inbox.where(F.col("folder").isin(*folders) & (file_kind() != ""))
+
+
+def superseded_ids(files: DataFrame) -> DataFrame:
+    """The ``file_id`` of each file whose household has a later one of the same name."""
+    name = ["owner_id", "file_name"]
+    repeated = files.groupBy(*name).agg(F.max("file_id").alias("latest"), F.count("*").alias("n"))
+    others = skew_join(files.select(*name, "file_id"), repeated.where("n > 1"), name)
+    return others.where("file_id < latest").select("file_id")
+
+
+def _described(files: DataFrame) -> DataFrame:
+    return files.select(
         "file_id",
         "owner_id",
         "file_name",
-        F.lower(extension).alias("kind"),
+        file_kind().alias("kind"),
         (F.col("folder") == RETRY_FOLDER).alias("retried"),
         F.expr("BIGINT(octet_length(content)) AS size_bytes"),
         F.expr("sha2(content, 256) AS digest"),
@@ -124,16 +172,26 @@ def loadable_files(inbox: DataFrame) -> DataFrame:
     )
 
 
+def loadable_files(inbox: DataFrame) -> DataFrame:
+    """Every statement and export in the two folders that are read, with its kind and digest."""
+    return _described(in_folders(inbox, *LOADED_FOLDERS))
+
+
+def archived_files(inbox: DataFrame) -> DataFrame:
+    """Like :func:`loadable_files`, for the folder of files that were put away as loaded."""
+    return _described(in_folders(inbox, ARCHIVE_FOLDER))
+
+
 def pending_files(inbox: DataFrame) -> DataFrame:
     """The loadable files, where a household's latest file of each name supersedes the others.
 
     The choice is made on names alone, so contents are never sorted or grouped.
     """
-    files = loadable_files(inbox)
-    latest = files.groupBy("owner_id", "file_name").agg(F.max("file_id").alias("file_id"))
-    return files.join(latest.select("file_id"), "file_id", "semi")
+    files = in_folders(inbox, *LOADED_FOLDERS)
+    superseded = without_sorting(superseded_ids(files), at_most=files.count())
+    return _described(files.join(superseded, "file_id", "anti"))
 
 
-def of_kind(files: DataFrame, kind: str) -> DataFrame:
+def of_kind(files: DataFrame, *kinds: str) -> DataFrame:
     """Only the statements or only the broker exports among ``files``."""
-    return files.where(F.col("kind") == kind)
+    return files.where(F.col("kind").isin(*kinds))

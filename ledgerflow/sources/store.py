@@ -1,7 +1,7 @@
 """Parquet tables that jobs can change safely without a transactional table format.
 
 Every write goes to a new folder, ``<store>/<table>/<number>-<mode>-<tag>``, and counts only once
-Spark has left its ``_SUCCESS`` marker there. A stopped job therefore leaves the old table or the
+it is complete and has its ``_SUCCESS`` marker. A stopped job therefore leaves the old table or the
 new one, and a DataFrame that was read before a write keeps showing the earlier state. A file or
 folder ``<store>/<table>.parquet`` is the table's initial content. Nothing is ever overwritten or
 removed. Each table must have one writer at a time.
@@ -18,17 +18,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.relational import first_per_key
-from ledgerflow.schemas import Table
-from ledgerflow.session import TEXT_SETTINGS, new_work_folder, set_defaults
-from ledgerflow.sources.filesystem import existing_folder, glob
+from ledgerflow.schemas import TRANSACTIONS, Table
+from ledgerflow.session import new_work_folder
+from ledgerflow.sources.filesystem import create_empty_file, existing_folder, glob, has_rows
 
-# Readers apply merges on the fly; beyond this many, the table is rewritten in one piece.
+# Readers apply merges on the fly; beyond this many, they are folded into one.
 MAX_PENDING_MERGES = 24
 
-# The columns by which readers most often filter, as far as a table has them.
-_CLUSTERING = ("owner_id", "isin", "date")
+# What compacted files are sorted by, as far as a table has the columns. Loads look rows up by their
+# dates, but transactions by id alone.
+_CLUSTERING = {"date": "trunc(date, 'month')", "owner_id": "owner_id", "isin": "isin"}
 
-_REPLACE, _APPEND, _MERGE = "replace", "append", "merge"
+_REPLACE, _APPEND, _MERGE, _FOLD = "replace", "append", "merge", "fold"
+_CHANGES = (_MERGE, _FOLD)
 
 _log = logging.getLogger(__name__)
 
@@ -59,7 +61,6 @@ class Store:
         self.spark = spark
         self.path = path.rstrip("/")
         self._inherited = tuple(inherited)
-        set_defaults(spark, TEXT_SETTINGS)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Store:
@@ -80,17 +81,36 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; empty if it was never written."""
         writes = self._current(table)
-        rows = self._scan(table.ddl, [write for write in writes if write.mode != _MERGE])
-        merges = [write for write in writes if write.mode == _MERGE]
+        rows = self._scan(table.ddl, [write for write in writes if write.mode not in _CHANGES])
+        merges = [write for write in writes if write.mode in _CHANGES]
         if not merges:
             return rows
-        changes = self._scan(f"{table.ddl}, _number bigint, _removed boolean", merges)
+        changes = self._scan_changes(table, merges)
         same_key = [rows[name].eqNullSafe(changes[name]) for name in table.key]
         untouched = rows.join(changes, same_key, "anti")
         if len(merges) > 1:
             changes = first_per_key(changes, table.key, [F.desc("_number")])
         return untouched.unionByName(changes.where("NOT _removed").drop("_number", "_removed"))
 
+    def top(self, table: Table, column: str = "id") -> DataFrame:
+        """A part of the table that holds its highest ``column``.
+
+        Where values rise from write to write, as dealt ids do, only the last write is read. Its
+        highest value is pushed to the scan, and Parquet statistics rule out all older files.
+        """
+        writes, rows = self._current(table), self.read(table)
+        if len(writes) < 2:
+            return rows
+        last = self._scan_changes(table, writes[-1:]).where("_removed IS NOT TRUE")
+        floor = last.agg(F.max(column)).first()[0]
+        return rows if floor is None else rows.where(F.col(column) >= floor)
+
+    def highest(self, table: Table, column: str) -> int:
+        """The highest number in a column, or 0."""
+        if not self.paths(table):
+            return 0
+        return self.top(table, column).agg(F.max(column)).first()[0] or 0
+
     def appended(self, table: Table) -> DataFrame:
         """All rows appended in this store's own folder, as they were when they were appended."""
         writes = self._own(table.name)
@@ -118,16 +138,21 @@ class Store:
             "_removed": F.lit(False) if remove is None else remove.eqNullSafe(True),
         }
         merged = self._save(table, table.conform(rows.withColumns(marks), *marks), write)
-        if sum(write.mode == _MERGE for write in self._current(table)) > MAX_PENDING_MERGES:
-            self.compact(table)
+        pending = [write for write in self._current(table) if write.mode in _CHANGES]
+        if len(pending) > MAX_PENDING_MERGES:
+            changes = self._scan_changes(table, pending)
+            latest = first_per_key(changes, table.key, [F.desc("_number")])
+            self._save(table, latest, self._next(table, _FOLD))
         return merged
 
     def compact(self, table: Table) -> None:
         """Rewrite the table in one piece, sorted so that the usual filters can skip files.
 
-        The key comes last in the order, which lets a large household span many files.
+        No load or stream does this by itself. The key comes last in the order, which lets a large
+        household span many files.
         """
-        leading = [name for name in _CLUSTERING if name in table.columns]
+        clustering = {} if table is TRANSACTIONS else _CLUSTERING
+        leading = [F.expr(sql) for name, sql in clustering.items() if name in table.columns]
         self.replace(table, self.read(table).orderBy(*leading, *table.key))
 
     def superseded(self, table: Table) -> list[str]:
@@ -140,11 +165,13 @@ class Store:
         return sorted(map(Write.found_at, glob(self.spark, pattern)))
 
     def _current(self, table: Table) -> list[Write]:
-        """The writes that make up the table: its last replacement and all that followed."""
+        """The table's writes: those from its last replacement on, less folded ones."""
         inherited = [write for write in self._inherited if write.table == table.name]
         writes = inherited + self._own(table.name)
         replacements = [index for index, write in enumerate(writes) if write.mode == _REPLACE]
-        return writes[max(replacements, default=0) :]
+        folded = max((write.number for write in writes if write.mode == _FOLD), default=0)
+        live = writes[max(replacements, default=0) :]
+        return [write for write in live if write.mode not in _CHANGES or write.number >= folded]
 
     def _next(self, table: Table, mode: str) -> Write:
         number = 1 + max((write.number for write in self._current(table)), default=0)
@@ -152,11 +179,18 @@ class Store:
         return Write(table.name, number, mode, f"{self.path}/{table.name}/{folder}")
 
     def _save(self, table: Table, rows: DataFrame, write: Write) -> DataFrame:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        """Write rows and mark them complete, unless they are none and would only slow readers."""
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         writer.parquet(write.path)
+        if write.mode != _REPLACE and not has_rows(self.spark, write.path):
+            return self._scan(table.ddl, [])
+        create_empty_file(self.spark, f"{write.path}/_SUCCESS")
         _log.info("%s: %s written to %s", table.name, write.mode, write.path)
         return self._scan(table.ddl, [write])
 
+    def _scan_changes(self, table: Table, writes: Sequence[Write]) -> DataFrame:
+        return self._scan(f"{table.ddl}, _number bigint, _removed boolean", writes)
+
     def _scan(self, ddl: str, writes: Sequence[Write]) -> DataFrame:
         if not writes:
             return self.spark.sql(f"SELECT inline(array()::array<struct<{ddl}>>) LIMIT 0")

@@ -1,4 +1,4 @@
-"""Loading inbox files as they arrive.
+"""Loading inbox files as they arrive, from a stream of inbox rows or from watched folders.
 
 Each batch goes through the batch loads, which check keys against the stored tables. So there is
 no state and no watermark: a statement may be years late, and a replayed batch adds nothing. All
@@ -13,49 +13,111 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.jobs.ingest import load_exports, load_statements
+from ledgerflow.jobs.routing import check_files, record_run, run_outcomes, unarchived_files
+from ledgerflow.operators.ledger import FAILED
+from ledgerflow.operators.relational import touched_by, without_sorting
 from ledgerflow.operators.validation import check_exports, check_statements
+from ledgerflow.schemas import DELIVERIES, FAILED_FILES, INGEST_LEDGER
 from ledgerflow.session import materialize
 from ledgerflow.sources.broker import DEFAULT_SEPARATOR
-from ledgerflow.sources.inbox import BROKER_EXPORT, STATEMENT, loadable_files, number_arrivals
+from ledgerflow.sources.inbox import (
+    BROKER_EXPORT,
+    KINDS,
+    LOADED_FOLDERS,
+    STATEMENT,
+    Inbox,
+    InboxFolder,
+    as_source,
+    file_kind,
+    in_folders,
+    loadable_files,
+)
 from ledgerflow.sources.store import Store
-from ledgerflow.streaming.runner import start_stream
+from ledgerflow.streaming.runner import start_polling, start_stream
 
 
-def _start_loading(
-    inbox: DataFrame,
-    store: Store,
-    kinds: Sequence[str],
-    interval: str | None,
-    separator: str = DEFAULT_SEPARATOR,
+def start_statement_ingest(
+    inbox: Inbox, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Load the files of some ``kinds`` from a stream of inbox rows or from a watched folder."""
+    """Load the bank statements of an inbox as they arrive."""
+    source = as_source(inbox)
+    if isinstance(source, InboxFolder):
+        return _watch(source, store, [STATEMENT], interval, DEFAULT_SEPARATOR)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        files = loadable_files(batch if "file_id" in batch.columns else number_arrivals(batch))
-        if STATEMENT in kinds:
-            load_statements(store, materialize(check_statements(files)))
-        if BROKER_EXPORT in kinds:
-            load_exports(store, materialize(check_exports(files, separator)), retry_rejected=True)
+        load_statements(store, materialize(check_statements(loadable_files(batch))))
 
-    return start_stream(inbox, store, "_".join(["ingest", *kinds]), load, interval)
+    return start_stream(source, store, f"ingest_{STATEMENT}", load, interval)
 
 
-def start_statement_ingest(
-    inbox: DataFrame, store: Store, interval: str | None = None
+def start_broker_ingest(
+    inbox: Inbox, store: Store, interval: str | None = None, separator: str = DEFAULT_SEPARATOR
 ) -> StreamingQuery:
-    """Load the bank statements of a stream of inbox files."""
-    return _start_loading(inbox, store, [STATEMENT], interval)
+    """Load broker exports as they arrive; operations wait until a file adds their security."""
+    source = as_source(inbox)
+    if isinstance(source, InboxFolder):
+        return _watch(source, store, [BROKER_EXPORT], interval, separator)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        exports = materialize(check_exports(loadable_files(batch), separator))
+        load_exports(store, exports, retry_rejected=True)
 
+    return start_stream(source, store, f"ingest_{BROKER_EXPORT}", load, interval)
 
-def start_broker_ingest(
-    inbox: DataFrame, store: Store, interval: str | None = None, separator: str = DEFAULT_SEPARATOR
+
+def start_inbox_routing(
+    inbox: Inbox, store: Store, interval: str | None = None, separator: str = DEFAULT_SEPARATOR
 ) -> StreamingQuery:
-    """Load the broker exports of a stream; operations wait until a file adds their security."""
-    return _start_loading(inbox, store, [BROKER_EXPORT], interval, separator)
+    """Load both kinds of file as they arrive, and keep the ledger and the run log.
+
+    Every batch with new files is one run. It also tries again each failed file that no later one
+    of its name has replaced; rows from a stream are kept in ``failed_files`` for that.
+    """
+    source = as_source(inbox)
+    if isinstance(source, InboxFolder):
+        return _watch(source, store, KINDS, interval, separator)
 
+    def route(batch: DataFrame, batch_id: int) -> None:
+        arrivals = in_folders(FAILED_FILES.conform(batch), *LOADED_FOLDERS)
+        recorded = touched_by(store.read(DELIVERIES), arrivals, DELIVERIES.key).select("file_id")
+        new = materialize(arrivals.join(without_sorting(recorded), "file_id", "anti"))
+        if new.isEmpty():
+            return
+        failed = store.read(INGEST_LEDGER).where(f"status = '{FAILED}'")
+        waiting = failed.join(new, INGEST_LEDGER.key, "anti").select("file_id")
+        retries = store.read(FAILED_FILES).join(without_sorting(waiting), "file_id", "semi")
+        outcomes = _load(store, new.unionByName(retries), separator)
+        refused = without_sorting(outcomes.where(f"status = '{FAILED}'").select("file_id"))
+        store.merge(FAILED_FILES, new.join(refused, "file_id", "semi"))
+        record_run(store, outcomes)
 
-def start_inbox_ingest(
-    inbox: DataFrame, store: Store, interval: str | None = None, separator: str = DEFAULT_SEPARATOR
+    return start_stream(source, store, "inbox_routing", route, interval)
+
+
+def _watch(
+    folder: InboxFolder, store: Store, kinds: Sequence[str], interval: str | None, separator: str
 ) -> StreamingQuery:
-    """Load both kinds of file from one stream, in each batch the statements first."""
-    return _start_loading(inbox, store, [STATEMENT, BROKER_EXPORT], interval, separator)
+    """Compare the folders with the store's records on every trigger.
+
+    Spark's own file source would not do: it ignores files dated more than a week back, and never
+    reads a path twice.
+    """
+
+    def poll(number: int) -> None:
+        files = unarchived_files(store, folder).where(file_kind().isin(*kinds))
+        due = files.where("status IS NULL OR NOT superseded")
+        # Failed files alone are worth a run only at the start, when settings may have changed.
+        if not (due.where("status IS NULL") if number else due).isEmpty():
+            record_run(store, _load(store, folder.open(due), separator))
+
+    return start_polling(store.spark, poll, interval)
+
+
+def _load(store: Store, inbox: DataFrame, separator: str) -> DataFrame:
+    """Load all due files among some inbox rows, statements first. Returns their outcomes."""
+    statements, exports = check_files(store, loadable_files(inbox), separator)
+    if not statements.isEmpty():
+        load_statements(store, statements)
+    if not exports.isEmpty():
+        load_exports(store, exports, retry_rejected=True)
+    return run_outcomes(store, statements, exports)

@@ -1,9 +1,8 @@
 """Tables that stay current while transactions, snapshots, trades and quotes stream in.
 
 No result depends on the order of arrival, and there is no watermark, because no month is ever
-closed. Jobs that only aggregate keep their totals in Spark's state and merge those that a batch
-touched, which is idempotent. Jobs that first join transactions to rules or plans work batch by
-batch instead, since only there can a hot payee be split among tasks, and add each batch once.
+closed. For the same reason Spark keeps no state, which would grow with all history: each batch is
+summed up by itself and merged into stored tables, which recognize a batch that comes again.
 """
 
 from __future__ import annotations
@@ -16,27 +15,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow import schemas
 from ledgerflow.functions.numbers import signed_quantity
-from ledgerflow.jobs.totals import accumulate
-from ledgerflow.operators.balances import ACCOUNT, account_days, current_balances
+from ledgerflow.jobs.totals import accumulate, keep_newest
+from ledgerflow.operators.balances import ACCOUNT, current_balances, daily_flows
 from ledgerflow.operators.positions import HOLDING, trades_only
 from ledgerflow.operators.quotes import listed_securities
 from ledgerflow.operators.recurring import payee_days, plan_status, to_planned_payees
-from ledgerflow.operators.relational import touched_by
+from ledgerflow.operators.relational import first_per_key, touched_by
 from ledgerflow.operators.spending import PAYEE_KEY, monthly_spending, with_payee_key
 from ledgerflow.operators.valuation import value_at_latest_close
 from ledgerflow.schemas import BAR_COLUMNS, MONEY, MONEY_TOTAL, PRICE, VALUATION, Table
 from ledgerflow.session import concurrently, materialize
-from ledgerflow.sources.feed import BAR_RECENCY, daily_bars, delivered_bars
+from ledgerflow.sources.feed import delivered_bars, newest_bars
 from ledgerflow.sources.store import Store
 from ledgerflow.streaming.runner import start_stream
 
+_ANSWER_ORDER = dict(fetched_at="timestamp", response_id="bigint")
+
 QUOTE_BARS = Table(
     "live_quote_bars",
     ["ticker", "date"],
     ticker="string",
     date="date",
     **BAR_COLUMNS,
-    response_id="bigint",
+    **_ANSWER_ORDER,
 )
 SPENDING = Table(
     "live_spending",
@@ -85,10 +86,11 @@ _ACCOUNT_DAYS = Table(
     owner_id="bigint",
     account_id="bigint",
     date="date",
-    snapshot_value=MONEY,
     transactions="bigint",
     flow=MONEY_TOTAL,
+    batch_id="bigint",
 )
+_SNAPSHOTS = Table("live_snapshots", ACCOUNT, **schemas.BALANCES.columns)
 _PAYEE_DAYS = Table(
     "live_payee_days",
     [*PAYEE_KEY, "date"],
@@ -100,17 +102,35 @@ _PAYEE_DAYS = Table(
     day_amount=MONEY_TOTAL,
     batch_id="bigint",
 )
-_POSITIONS = Table("live_positions", HOLDING, **_POSITION_COLUMNS)
-_CLOSES = Table("live_closes", ["ticker", "date"], ticker="string", date="date", close_price=PRICE)
+_POSITIONS = Table("live_positions", HOLDING, **_POSITION_COLUMNS, batch_id="bigint")
+_CLOSES = Table(
+    "live_closes", QUOTE_BARS.key, ticker="string", date="date", close_price=PRICE, **_ANSWER_ORDER
+)
+
+TABLES = (
+    *(QUOTE_BARS, SPENDING, BALANCES, PLAN_STATUS, HOLDINGS),
+    *(_ACCOUNT_DAYS, _SNAPSHOTS, _PAYEE_DAYS, _POSITIONS, _CLOSES),
+)
+
+
+def _side_by_side(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Two streams as one, so that a single writer sees both kinds of change."""
+    return first.select(F.struct("*").alias("first")).unionByName(
+        second.select(F.struct("*").alias("second")), allowMissingColumns=True
+    )
+
+
+def _sides(batch: DataFrame) -> list[DataFrame]:
+    return [batch.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in ("first", "second")]
 
 
 def start_quote_bars(feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep one bar per ticker and day; an older answer that arrives late replaces nothing."""
 
-    def update(bars: DataFrame, batch_id: int) -> None:
-        store.merge(QUOTE_BARS, bars)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        keep_newest(store, QUOTE_BARS, newest_bars(delivered_bars(batch)), [*_ANSWER_ORDER])
 
-    return start_stream(daily_bars(feed), store, QUOTE_BARS.name, update, interval)
+    return start_stream(feed, store, QUOTE_BARS.name, update, interval)
 
 
 def start_monthly_spending(
@@ -134,17 +154,27 @@ def start_current_balances(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep each account's newest snapshot, brought forward by the transactions dated after it."""
-    if store.paths(_ACCOUNT_DAYS):
+    if store.paths(_SNAPSHOTS):
         # Days may have passed since the last start, also for accounts that no batch will touch.
-        store.replace(BALANCES, current_balances(store.read(_ACCOUNT_DAYS), as_of))
+        stored = map(store.read, (_SNAPSHOTS, _ACCOUNT_DAYS))
+        store.replace(BALANCES, current_balances(*stored, as_of))
 
-    def update(days: DataFrame, batch_id: int) -> None:
-        changed = store.merge(_ACCOUNT_DAYS, days)
-        accounts = touched_by(store.read(_ACCOUNT_DAYS), changed, ACCOUNT)
-        store.merge(BALANCES, current_balances(accounts, as_of))
+    def update(batch: DataFrame, batch_id: int) -> None:
+        arrived, moved = _sides(batch)
+        latest = first_per_key(arrived, ACCOUNT, [F.desc("date"), F.desc("id")])
+        days = daily_flows(moved).withColumn("batch_id", F.lit(batch_id))
+        changes = concurrently(
+            store.spark,
+            lambda: keep_newest(store, _SNAPSHOTS, latest, ["date", "id"]),
+            lambda: accumulate(store, _ACCOUNT_DAYS, days, ["transactions", "flow"], "batch_id"),
+        )
+        accounts = materialize(DataFrame.union(*(it.select(*ACCOUNT) for it in changes)).distinct())
+        kept = map(store.read, (_SNAPSHOTS, _ACCOUNT_DAYS))
+        touched = (touched_by(rows, accounts, ACCOUNT) for rows in kept)
+        store.merge(BALANCES, current_balances(*touched, as_of))
 
-    days = account_days(snapshots, transactions)
-    return start_stream(days, store, BALANCES.name, update, interval)
+    both = _side_by_side(snapshots, transactions)
+    return start_stream(both, store, BALANCES.name, update, interval)
 
 
 def start_plan_status(
@@ -170,31 +200,28 @@ def start_plan_status(
 def start_portfolio_value(
     operations: DataFrame, feed: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep every open holding valued at its newest close, and drop holdings that close.
-
-    Trades and bars share one aggregation, so that a single writer sees both kinds of change.
-    """
+    """Keep every open holding valued at its newest close, and drop holdings that close."""
     tickers = listed_securities(store.read(schemas.SECURITIES)).select("isin", "ticker")
-    trades = trades_only(operations).select(*HOLDING, signed_quantity().alias("change"))
-    totals = (
-        trades.unionByName(delivered_bars(feed), allowMissingColumns=True)
-        .groupBy(*HOLDING, "ticker", "date")
-        .agg(
-            F.sum("change").alias("total_quantity"),
-            F.max_by("close_price", F.struct(*BAR_RECENCY)).alias("close_price"),
-        )
-    )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        changes = materialize(batch)
+        trades, answers = _sides(batch)
+        bars = newest_bars(delivered_bars(answers))
+        changes = (
+            trades_only(trades)
+            .groupBy(*HOLDING)
+            .agg(F.sum(signed_quantity()).alias("total_quantity"))
+            .withColumn("batch_id", F.lit(batch_id))
+        )
         traded, quoted = concurrently(
             store.spark,
-            lambda: store.merge(_POSITIONS, changes.where("ticker IS NULL")),
-            lambda: store.merge(_CLOSES, changes.where("ticker IS NOT NULL")),
+            lambda: accumulate(store, _POSITIONS, changes, ["total_quantity"], "batch_id"),
+            lambda: keep_newest(store, _CLOSES, bars, [*_ANSWER_ORDER]),
         )
-        moved = traded.select("isin").union(touched_by(tickers, quoted, ["ticker"]).select("isin"))
+        repriced = tickers.join(quoted.select("ticker").distinct(), "ticker")
+        moved = materialize(traded.select("isin").union(repriced.select("isin")).distinct())
         positions = touched_by(store.read(_POSITIONS), moved, ["isin"])
-        valued = value_at_latest_close(positions, tickers, store.read(_CLOSES))
+        closes = touched_by(store.read(_CLOSES), tickers.join(moved, "isin"), ["ticker"])
+        valued = value_at_latest_close(positions, tickers, closes)
         store.merge(HOLDINGS, valued, remove=F.col("total_quantity") <= 0)
 
-    return start_stream(totals, store, HOLDINGS.name, update, interval)
+    return start_stream(_side_by_side(operations, feed), store, HOLDINGS.name, update, interval)

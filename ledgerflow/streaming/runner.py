@@ -4,30 +4,41 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerflow.session import new_work_folder
 from ledgerflow.sources.store import Store
 
+BatchWriter = Callable[[DataFrame, int], object]
+
 
 def start_stream(
-    rows: DataFrame,
-    store: Store,
-    name: str,
-    write_batch: Callable[[DataFrame, int], object],
-    interval: str | None = None,
+    rows: DataFrame, store: Store, name: str, write_batch: BatchWriter, interval: str | None = None
 ) -> StreamingQuery:
-    """Hand each batch of new or updated ``rows`` to ``write_batch``, with its number.
+    """Hand each batch of new ``rows`` to ``write_batch``, with its number.
 
     Progress is kept in the store under ``name``, so the next start resumes where this one ended.
     The last batch may then be handed over again, which ``write_batch`` must make harmless.
     Without an ``interval`` such as "5 minutes", the stream ends once it has caught up.
     """
+    return _start(rows, f"{store.path}/checkpoints/{name}", write_batch, interval)
+
+
+def start_polling(
+    spark: SparkSession, poll: Callable[[int], object], interval: str | None = None
+) -> StreamingQuery:
+    """Call ``poll`` with 0, 1, 2 and so on at every ``interval``, or once without one.
+
+    This is for jobs that keep their own progress; the stream only supplies the trigger.
+    """
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return _start(ticks, new_work_folder(spark), lambda _, number: poll(number), interval)
+
+
+def _start(
+    rows: DataFrame, checkpoint: str, write_batch: BatchWriter, interval: str | None
+) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.path}/checkpoints/{name}")
-        .foreachBatch(write_batch)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = rows.writeStream.option("checkpointLocation", checkpoint)
+    return writer.foreachBatch(write_batch).trigger(**trigger).start()

@@ -1,5 +1,6 @@
 """Small inputs for tests. All names, numbers and files built here are made up."""
 
+import os
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
@@ -36,7 +37,7 @@ _DEFAULTS = {
 WITHDRAWALS, UNCATEGORIZED, TRANSFERS, FOOD, GROCERIES, TRAVEL = range(101, 107)
 CARD, CASH = 41, 42
 LOOKUPS = [
-    dict(id=11, kind="currency", name="Euro", abbreviation="EUR"),
+    dict(id=11, kind="currency", name="Euro", abbreviation="EUR", symbol="€"),
     dict(id=21, kind="account_type", name="CHECKING", is_checking_account=True),
     dict(id=22, kind="account_type", name="SAVINGS", is_checking_account=False),
     dict(id=CARD, kind="payment_method", name="CARTE", memo_patterns=["CARTE %"]),
@@ -84,6 +85,14 @@ def write_tables(folder, tables):
     return str(folder)
 
 
+def drop(root, name, content, arrival=0):
+    """Put a file into an inbox folder, dated ``arrival`` seconds after a moment in 2023."""
+    path = root / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content.encode() if isinstance(content, str) else content)
+    os.utime(path, (1_700_000_000 + arrival,) * 2)
+
+
 def tags(closed=False, **fields):
     return "".join(
         f"<{tag}>{value}" + (f"</{tag}>" if closed else "\n")

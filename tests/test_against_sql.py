@@ -25,6 +25,7 @@ STATED = [
 STATED_ELSEWHERE = {
     "stream_quote_bars": ("quote_normalize", []),
     "stream_monthly_spending": ("monthly_spending_report", []),
+    "stream_inbox_routing": ("routed_names", ["attempts"]),
     "load_lookups": ("added_lookups", ["id"]),
     "load_accounts": ("added_accounts", ["account_type_id", "currency_id"]),
     "load_balances": ("added_balances", ["id"]),

@@ -1,5 +1,7 @@
 """One household's way through the command line, from an empty folder to an answer."""
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -40,10 +42,16 @@ def test_mistakes_end_with_a_message(tmp_path, capsys):
 
 def test_rows_are_entered_from_csv_and_json(tmp_path, capsys):
     store, loans, change = (tmp_path / name for name in ("store", "loans.json", "change.csv"))
-    payments = '[{"date": "2024-01-02", "amount": 1}]'
-    loans.write_text(f'{{"id": 1, "amount": 5, "early_payments": {payments}}}')
+    payments = [{"date": "2024-01-02", "amount": 1}]
+    terms = dict(description="Car", currency_id=1, is_flat_rate=True, total_month_duration=12)
+    terms |= dict.fromkeys(["subscription_date", "first_installment_date"], "2024-01-01")
+    loans.write_text(json.dumps(dict(terms, id=1, amount=5, early_payments=payments)))
     change.write_text("id,amount\n1,1200.50\n")
     for edits in (loans, change):
         assert cli.main(["edit", str(store), "loans", str(edits)]) == 0
     last_row = capsys.readouterr().out.splitlines()[-3]
     assert "1200.50" in last_row and "[{2024-01-02, 1.00}]" in last_row
+
+    change.write_text("id,amount\n1,\n")
+    assert cli.main(["edit", str(store), "loans", str(change)]) == 1
+    assert "required: amount" in capsys.readouterr().err

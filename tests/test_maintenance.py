@@ -1,62 +1,86 @@
 """Jobs that update a store in place, publish its reports or answer SQL over it."""
 
-from datetime import timedelta
-
 import pytest
 
 from ledgerflow import Store, schemas
 from ledgerflow.jobs import catalog, maintenance, migrate, quotes, reports
 from ledgerflow.operators.audit import integrity_rules
+from ledgerflow.operators.flat_tables import FLAT_TABLES
 from ledgerflow.plans import loans, warehouse
-from tests.builders import LOOKUPS, NOON, TODAY, answer
+from tests.builders import LOOKUPS, TODAY, answer, entry, export, ofx, statement, trade_line
 from tests.compare import assert_same_table, column, rows, stated
 
 
-def test_an_increment_is_applied_exactly_once(make_store, frame):
-    store = make_store({schemas.LOOKUPS: LOOKUPS, schemas.TRANSACTIONS: [dict(amount=1)]})
-    maintenance.refresh_spending(store)
-    later = NOON + timedelta(microseconds=1)
-    late = frame(
-        schemas.TRANSACTIONS,
-        dict(id=2, amount=20, imported_at=later),
-        dict(id=3, amount=300, imported_at=later, date="2020-05-05"),
-    )
-    store.append(schemas.TRANSACTIONS, late)
-    for _ in range(2):
-        report = maintenance.refresh_spending(store)
-        assert rows(report, "month_last_day", "amount") == [("2020-05-31", 300), ("2024-01-31", 21)]
-
-
-def test_an_edit_changes_only_the_columns_that_it_gives(make_store, spark):
-    store = make_store({schemas.TRANSACTIONS: [dict(user_tag_category_id=5)] * 3})
-    tags = spark.sql("VALUES ('1', '7'), ('2', NULL) AS edits (id, user_tag_category_id)")
-    maintenance.edit_rows(store, schemas.TRANSACTIONS, tags)
-    stored = rows(store.read(schemas.TRANSACTIONS), "id", "user_tag_category_id", "amount")
-    assert stored == [(1, 7, 10), (2, None, 10), (3, 5, 10)]
-    for wrong in (tags.union(tags), tags.drop("id"), tags.toDF("id", "tag")):
-        with pytest.raises(ValueError):
-            maintenance.edit_rows(store, schemas.TRANSACTIONS, wrong)
-
-
-def test_the_relational_layout_imports_back_into_the_same_books(spark, small_dir, make_store):
+def test_the_flat_views_import_back_into_the_same_books(spark, small_dir, make_store):
     original, imported = Store.open(spark, small_dir), make_store()
-    catalog.register_views(original, TODAY)
+    catalog.register_views(original, TODAY, [table.name for table in FLAT_TABLES])
     for _ in range(2):
-        migrate.import_household(imported, lambda name: spark.table(name).drop("owner_id"), 9)
+        migrate.import_tables(imported, lambda name: spark.table(name).drop("owner_id"), 9)
     assert len(imported.paths(schemas.LOANS)) == 1 and not imported.superseded(schemas.LOANS)
 
     def comparable(store, table):
         lists = {
             "early_payments": "sort_array(early_payments)",
-            "memo_patterns": "coalesce(memo_patterns, array())",
+            "memo_patterns": "sort_array(coalesce(memo_patterns, array()))",
         }
-        columns = store.read(table).drop("owner_id", "imported_at").columns
+        columns = [it for it in table.columns if it != "owner_id" and not it.endswith("_ids")]
         return rows(store.read(table).selectExpr(*(lists.get(name, name) for name in columns)))
 
     for table in schemas.BOOKS:
         assert comparable(imported, table) == comparable(original, table)
     with pytest.raises(ValueError, match="another household"):
-        migrate.import_household(imported, spark.table, 10)
+        migrate.import_tables(imported, spark.table, 10)
+
+
+def test_list_entries_get_unique_ids_that_survive_an_import(spark, make_store, tmp_path):
+    payment = dict(date="2024-01-02", amount=5)
+    store = make_store(
+        {
+            schemas.LOOKUPS: [
+                dict(kind="payment_method", memo_patterns=["A%", None, "A%"]),
+                dict(kind="payment_method", memo_patterns=["B%", "C%"], memo_pattern_ids=[70]),
+                dict(kind="category", image_url="icons/3.png"),
+            ],
+            schemas.LOANS: [dict(early_payments=[payment, payment, None], owner_id=4), {}],
+        }
+    )
+    first, imported = migrate.export_tables(store, f"{tmp_path}/first"), make_store()
+    migrate.import_tables(imported, migrate.exported_source(first))
+    second = migrate.export_tables(imported, f"{tmp_path}/second")
+    compared = rows(migrate.compare_exports(first, second))
+    assert len(compared) == 16 and [row for row in compared if any(row[1:])] == [
+        ("categories", 1, 1, 1, 0),
+        ("loan", 2, 2, 0, 0),
+        ("loan_early_payments", 3, 3, 0, 0),
+        ("payment_methods", 2, 2, 0, 0),
+        ("payment_methods_transaction_link", 5, 5, 0, 0),
+    ]
+    assert rows(spark.table("payment_methods_transaction_link"))[0] == (70, 2, "B%")
+
+
+def test_archived_files_are_checked_against_the_books(make_store, frame):
+    store = make_store(
+        {
+            schemas.TRANSACTIONS: [dict(id=1, owner_id=9)],
+            schemas.BALANCES: [dict(account_id=111, date="2024-03-20")],
+        }
+    )
+    contents = {
+        "whole.OFX": ofx(statement(entry(1), entry(1))),
+        "half.ofx": ofx(statement(entry(1), entry(2))),
+        "lost.csv": export(trade_line(), trade_line()),
+        "cut.ofx": "<OFX>",
+    }
+    files = [dict(folder="archives", file_name=name, content=it) for name, it in contents.items()]
+    inbox = frame(schemas.INBOX_FILES, *files, dict(file_name="new.ofx"))
+    assert rows(maintenance.reconcile_archives(store, inbox).drop("owner_id")) == [
+        (1, "ofx", "complete", 1, 1, 0, 0, 0, 0),
+        (2, "ofx", "incomplete", 2, 1, 0, 1, 0, 0),
+        (3, "csv", "incomplete", 0, 0, 1, 0, 0, 1),
+        (4, "ofx", "invalid", *[None] * 6),
+    ]
+    missing = rows(store.read(schemas.MISSING_KEYS), "file_id", "transaction_id", "isin")
+    assert missing == [(2, 2, None), (3, None, "XX1")]
 
 
 def test_relabelling_changes_only_labels_and_only_once(make_store):
@@ -86,26 +110,52 @@ def test_restating_keeps_ids_fills_holes_and_stays_within_the_history(make_store
 
 
 def test_the_audit_records_each_row_that_breaks_a_constraint(make_store):
+    odd_lookups = [
+        dict(id=1, kind="bank", name="B" * 129),
+        dict(id=2, kind="currency", name="Krona", abbreviation="KRONA"),
+        dict(id=3, kind="account_type", name="T" * 46),
+        dict(id=4, kind="payment_method", name="Carté", memo_patterns=[None]),
+        dict(id=5, kind="payment_method", name="M" * 65, memo_patterns=["%" * 129]),
+        dict(id=7, kind="category", name="L" * 65, parent_id=11),
+    ]
+    dates = dict.fromkeys(["subscription_date", "first_installment_date"], "2024-01-02")
+    loan = dict(dates, amount=1, total_month_duration=1, early_payments=[dict(amount=1)])
     store = make_store(
         {
-            schemas.LOOKUPS: [*LOOKUPS, dict(id=7, kind="category", name="Lost", parent_id=11)],
+            schemas.LOOKUPS: [*LOOKUPS, *odd_lookups],
+            schemas.LOANS: [loan],
+            schemas.OPERATIONS: [dict(date="2024-01-02", quantity=1)],
             schemas.SECURITIES: [dict(ticker="T" * 33), dict(isin="XX2", currency_id=21)],
             schemas.PRICES: [dict(id=1, date="2024-01-02")] * 2 + [dict(id=3, isin="XX9")],
         }
     )
     summary = maintenance.audit(store, integrity_rules())
     assert rows(store.read(schemas.VIOLATIONS), "rule", "row_id") == [
+        ("account_type_length", "3"),
+        ("account_type_required", "3"),
+        ("bank_length", "1"),
+        ("bank_required", "1"),
+        ("category_length", "7"),
         ("category_parent", "7"),
+        ("currency_length", "2"),
+        ("currency_required", "2"),
+        ("early_payment_required", "1"),
+        ("method_pattern", "4"),
+        ("method_pattern", "5"),
+        ("method_repeated", "4"),
+        ("method_repeated", "41"),
+        ("payment_method_length", "5"),
         *[("price_repeated", "1")] * 2,
         ("price_security", "3"),
         ("securities_length", "XX1"),
         ("security_currency", "XX2"),
+        ("security_operations_account", "1"),
         *[("security_prices_key", "1")] * 2,
         ("security_prices_required", "3"),
     ]
     counts = rows(summary)
     assert len(counts) == len(integrity_rules())
-    assert {("loans_key", 0, 0), ("price_repeated", 3, 2)} < set(counts)
+    assert {("accounts_key", 0, 0), ("price_repeated", 3, 2)} < set(counts)
 
 
 def test_a_sound_store_breaks_no_constraint(spark, small_dir):

@@ -9,8 +9,9 @@ from ledgerflow.jobs import ingest, quotes
 from ledgerflow.jobs.refresh import LOADED_TABLES, refresh
 from ledgerflow.operators.audit import find_violations, integrity_rules
 from ledgerflow.plans import wealth
+from ledgerflow.sources import inbox as inbox_module
 from tests import builders
-from tests.builders import TODAY, answer, entry, export, ofx, statement, trade_line
+from tests.builders import TODAY, answer, drop, entry, export, ofx, statement, trade_line
 from tests.compare import assert_same_table, column, connect, rows, stated
 
 INBOX = [
@@ -30,7 +31,7 @@ STORED = {
     schemas.SECURITIES: [dict(isin="XX1", type="Undefined")],
     schemas.LOOKUPS: [
         dict(id=5, kind="category", name="Food"),
-        dict(id=11, kind="currency", name="Franc", abbreviation="CHF"),
+        dict(id=11, kind="currency", name="Franc", abbreviation="CHF", symbol="Fr"),
     ],
 }
 
@@ -133,12 +134,12 @@ class FailingStore(Store):
 
 
 def test_a_run_that_is_stopped_and_restarted_ends_with_the_same_tables(loaded, make_store):
-    stops = (schemas.ACCOUNTS, schemas.TRANSACTIONS, schemas.OPERATIONS, schemas.INGEST_LEDGER)
+    stops = (schemas.ACCOUNTS, schemas.TRANSACTIONS, schemas.OPERATIONS, schemas.DELIVERIES)
     store = FailingStore(make_store(STORED), *stops)
     for table in stops:
         with pytest.raises(Stopped, match=table.name):
             run(store)
-        assert not store.paths(schemas.INGEST_LEDGER)
+        assert not store.paths(schemas.DELIVERIES)
     run(store)
     assert contents(store) == contents(loaded)
 
@@ -153,6 +154,22 @@ def test_a_folder_of_files_loads_into_an_empty_store(make_store, tmp_path):
     assert rows(store.read(schemas.ACCOUNTS), "id", "bank_id") == [(111, 10001), (22222222222, 0)]
 
 
+def test_a_file_in_two_places_loads_once_and_is_never_opened_again(
+    make_store, frame, tmp_path, monkeypatch
+):
+    drop(tmp_path, "1/x.csv", export(trade_line()))
+    drop(tmp_path, "1/to_process/x.csv", export(trade_line()))
+    drop(tmp_path, "1/empty.ofx", "")
+    store = make_store()
+    refresh(store, str(tmp_path), frame(schemas.MARKET_FEED), TODAY)
+    assert store.read(schemas.OPERATIONS).count() == 1
+
+    monkeypatch.setattr(inbox_module, "_read_whole", lambda _, paths: pytest.fail(f"read {paths}"))
+    refresh(store, str(tmp_path), frame(schemas.MARKET_FEED), TODAY)
+    ledger = rows(store.read(schemas.INGEST_LEDGER), "file_name", "status", "reason", "attempt")
+    assert ledger == [("empty.ofx", "failed", "unreadable", 2), ("x.csv", "archived", None, 1)]
+
+
 def test_failed_tickers_are_reported_and_stop_nothing(make_store, frame):
     tickers = ["AAA", "BAD", "MUTE"]
     store = make_store(

@@ -1,6 +1,7 @@
 """What keeps the jobs parallel on large, skewed data, and the paths taken only by large inputs."""
 
 import random
+import re
 from contextlib import contextmanager
 
 import pytest
@@ -9,14 +10,18 @@ from pyspark.sql import functions as F
 from ledgerflow import schemas
 from ledgerflow.operators import (
     anomalies,
+    correlations,
     graph,
+    loading,
     payees,
     performance,
+    quotes,
     ranks,
     recurring,
     relational,
     spending,
 )
+from ledgerflow.sources.inbox import pending_files
 from tests.builders import LOOKUPS, TODAY
 from tests.compare import assert_same_table, column, rows, stated
 from tests.test_against_sql import QUERIES
@@ -78,6 +83,59 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir, plan_of):
     assert "IsNotNull(clean_payee)" in plan
 
 
+def test_reports_read_a_large_table_once_for_each_use(spark, small_dir, plan_of):
+    """Monthly flows, costed periods and packed quotes are computed once, before these plans."""
+    net_worth = plan_of(QUERIES["net_worth_15_months"](spark, small_dir), "formatted")
+    assert net_worth.count("bank_transactions.parquet") == 1
+    assert "GreaterThan(date,2024-03-31)" in net_worth
+    valuation = plan_of(QUERIES["portfolio_daily_valuation"](spark, small_dir), "formatted")
+    assert not re.search(r"security_(prices|operations)\.parquet", valuation)
+
+
+def test_loads_push_the_ranges_of_their_keys_to_the_stored_tables(spark, make_store, plan_of):
+    loaded = (schemas.TRANSACTIONS, schemas.BALANCES, schemas.OPERATIONS, schemas.PRICES)
+    store = make_store({table: [{}] for table in loaded})
+    transactions, balances, operations, prices = map(store.read, loaded)
+    batch = spark.sql("""
+        SELECT *, 1L file_id, 1 position, 1L owner_id, 1L account_id, 'XX1' isin, 1 quantity,
+            '' payee, '' memo, 1 amount, 1 balance
+        FROM VALUES (7L, DATE '2001-02-03'), (9000L, DATE '2024-05-06') t (transaction_id, date)""")
+    no_rules = store.read(schemas.CATEGORY_RULES)
+    plan = plan_of(loading.new_transactions(batch, transactions, no_rules), "formatted")
+    assert "LessThanOrEqual(id,7)" in plan and "GreaterThanOrEqual(id,9000)" in plan
+    for new in (
+        loading.new_balances(batch, balances),
+        loading.new_operations(batch, operations),
+        quotes.new_prices(batch, prices),
+    ):
+        plan = plan_of(new, "formatted")
+        assert "LessThanOrEqual(date,2001-02-03)" in plan
+        assert "GreaterThanOrEqual(date,2024-05-06)" in plan
+    store.append(schemas.PRICES, prices.withColumn("id", F.lit(50)))
+    assert "GreaterThanOrEqual(id,50)" in plan_of(store.top(schemas.PRICES), "formatted")
+
+
+def test_pushed_ranges_leave_out_no_key(spark):
+    table = spark.range(-60, 61).selectExpr("BIGINT(signum(id) * pow(2, abs(id))) AS id")
+    batch = table.where("id % 3 <> 1").union(spark.sql("SELECT BIGINT(NULL)"))
+    assert rows(relational.touched_by(table, batch, ["id"])) == rows(batch.dropna())
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_file_contents_are_never_sorted(spark, frame, plan_of, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", broadcast_rows)
+    with configured(spark, NOTHING_IS_SMALL):
+        pending = pending_files(frame(schemas.INBOX_FILES, *[dict(file_name="a.ofx")] * 2))
+        assert not re.search(r"Sort\nInput.*content", plan_of(pending, "formatted"))
+        assert column(pending, "file_id") == [2]
+
+
+def test_rows_are_ranked_across_partitions(spark):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ranked = relational.rank_rows(spark.range(20_000), [F.desc("id")], "rank")
+    assert len(ranked.inputFiles()) > 1 and ranked.where("rank <> 19999 - id").isEmpty()
+
+
 def test_the_rule_join_splits_a_hot_payee(spark, frame, hot_transactions, plan_of):
     rules = frame(schemas.CATEGORY_RULES, *[dict(payee="rent", category_id=104)] * 1000)
     with configured(spark, NOTHING_IS_SMALL):
@@ -125,7 +183,7 @@ def test_ids_are_unique_and_do_not_depend_on_partitioning(spark):
         (relational, "MAX_BROADCAST_ROWS", 0, "redelivery_conflicts"),
         (relational, "MAX_BROADCAST_ROWS", 0, "planned_payment_history"),
         (performance, "TILE_SIZE", 2, "holding_correlations"),
-        (performance, "MAX_BROADCAST_BYTES", 0, "holding_correlations"),
+        (correlations, "BLOCK_SIZE", 2, "holding_correlations"),
         (anomalies, "MONEY_BAND", 3, "unusual_expenses"),
     ],
 )

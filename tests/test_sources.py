@@ -4,7 +4,6 @@ The files are made up, and the malformed ones are corrupted on purpose.
 """
 
 import hashlib
-import os
 
 import pytest
 
@@ -12,7 +11,7 @@ from ledgerflow.operators import trades, validation
 from ledgerflow.schemas import INBOX_FILES, MARKET_FEED
 from ledgerflow.sources import broker, feed, inbox, ofx
 from tests import builders
-from tests.builders import answer, entry, export, statement, trade_line
+from tests.builders import answer, drop, entry, export, statement, trade_line
 from tests.compare import column, rows
 
 
@@ -25,18 +24,11 @@ def files(frame):
     return make
 
 
-def drop(root, name, content, arrival=0):
-    path = root / name
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(content)
-    os.utime(path, (1_700_000_000 + arrival,) * 2)
-
-
 def test_real_folders_are_scanned_like_inbox_rows(spark, tmp_path):
     drop(tmp_path, "1/error/relevé 1.ofx", b"old", arrival=1)
     drop(tmp_path, "1/to_process/relevé 1.ofx", "né".encode(), arrival=2)
     drop(tmp_path, "2/error/relevé 1.CSV", b"\xff\xfe", arrival=2)
-    for unread in ("1/archives/a.ofx", "1/to_process/old/a.ofx", "1/to_process/a.txt", "x/a.ofx"):
+    for unread in ("1/archives/a.ofx", "1/to_process/old/a.ofx", "1/to_process/a.txt", "a.txt"):
         drop(tmp_path, unread, b"x")
     scanned = inbox.pending_files(inbox.as_inbox(spark, str(tmp_path)))
     assert rows(scanned.drop("file_id", "content")) == [
@@ -53,17 +45,31 @@ def test_real_folders_are_scanned_like_inbox_rows(spark, tmp_path):
 @pytest.mark.parametrize("encoding", ["cp1252", "UTF-16"])
 def test_separator_and_encoding_are_options(spark, tmp_path, encoding):
     drop(tmp_path, "a.csv", export(trade_line(name="Été")).replace(";", "|").encode(encoding))
-    found = inbox.read_inbox_folder(spark, str(tmp_path), owner_id=7, encoding=encoding)
+    found = inbox.InboxFolder(str(tmp_path), owner_id=7, encoding=encoding).read(spark)
     lines = broker.line_rows(broker.parse_exports(inbox.pending_files(found), separator="|"))
     assert rows(lines, "owner_id", "label", "name", "fees_text") == [(7, "ACHAT", "Été", "5,00 €")]
 
 
-def test_an_inbox_that_would_be_misread_is_refused(spark, tmp_path):
+def test_no_file_is_passed_over_for_its_name_or_size(spark, tmp_path):
+    contents = {"_a.ofx": "a", ".b.ofx": "b", "c [1]*{x} 5%.CSV": "c", "é 0.ofx": "", "_.ofx": ""}
+    for name, content in contents.items():
+        drop(tmp_path, f"1/to_process/{name}", content)
+    folder = inbox.InboxFolder(str(tmp_path))
+    found = folder.open(inbox.number_arrivals(folder.listing(spark)), files_per_scan=2)
+    assert rows(found, "file_name", "content") == sorted(contents.items())
+    assert len(set(column(found, "file_id"))) == len(contents)
+
+
+@pytest.mark.parametrize("stray", ["to_process/a.ofx", "ROOT.OFX", "h7/to_process/x.ofx"])
+def test_an_inbox_with_a_file_of_no_household_is_refused(spark, tmp_path, stray):
+    drop(tmp_path, stray, "x")
+    with pytest.raises(ValueError, match=f"{stray}.*whose"):
+        inbox.as_inbox(spark, str(tmp_path))
+
+
+def test_an_encoding_that_would_be_misread_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="shift_jis"):
-        inbox.read_inbox_folder(spark, str(tmp_path), encoding="shift_jis")
-    drop(tmp_path, "to_process/a.ofx", b"x")
-    with pytest.raises(ValueError, match="whose"):
-        inbox.read_inbox_folder(spark, str(tmp_path))
+        inbox.InboxFolder(str(tmp_path), encoding="shift_jis").read(spark)
 
 
 def test_statements_and_their_transactions(files):

@@ -56,12 +56,29 @@ def test_a_working_copy_is_independent_of_its_source(store, frame):
     assert copy.path.startswith(store.spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_many_merges_are_compacted(store, frame, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PENDING_MERGES", 1)
-    for text in ("a", "b"):
-        store.merge(NOTES, frame(NOTES, dict(id=1, text=text)))
+def test_many_merges_are_folded_without_rewriting_the_table(store, frame, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PENDING_MERGES", 2)
+    (initial,) = store.paths(NOTES)
+    for change in (dict(id=1, text="a"), dict(id=2), dict(id=1, text="b"), dict(id=3, text="c")):
+        store.merge(NOTES, frame(NOTES, change), remove=F.isnull("text"))
+    assert store.paths(NOTES)[0] == initial and len(store.paths(NOTES)) == 3
+    assert rows(store.read(NOTES)) == [(1, "b"), (3, "c")]
+    store.compact(NOTES)
+    assert len(store.paths(NOTES)) == 1 and rows(store.read(NOTES)) == [(1, "b"), (3, "c")]
+
+
+def test_empty_changes_give_readers_nothing_more_to_open(store, frame):
+    assert store.append(NOTES, frame(NOTES)).isEmpty()
+    assert store.merge(NOTES, frame(NOTES)).isEmpty()
     assert len(store.paths(NOTES)) == 1
-    assert rows(store.read(NOTES)) == [(1, "b"), (2, "two")]
+
+
+def test_the_highest_id_is_found_wherever_it_lies(store, frame):
+    store.append(NOTES, frame(NOTES, dict(id=9)))
+    store.append(NOTES, frame(NOTES, dict(id=5)))
+    assert store.highest(NOTES, "id") == 9
+    store.merge(NOTES, frame(NOTES, dict(id=9)), remove=F.lit(True))
+    assert store.highest(NOTES, "id") == 5
 
 
 def test_an_unwritten_table_is_empty_but_a_missing_store_is_an_error(make_store, spark, tmp_path):

@@ -12,7 +12,7 @@ from ledgerflow.streaming import ingest, live
 from ledgerflow.streaming.replay import replay, replay_in_order
 from ledgerflow.streaming.runner import start_stream
 from tests import builders
-from tests.builders import NOON, TODAY, answer, entry, export, ofx, statement, trade_line
+from tests.builders import NOON, TODAY, answer, drop, entry, export, ofx, statement, trade_line
 from tests.compare import column, rows
 
 
@@ -40,6 +40,13 @@ def forget_last_commit(store):
         path.unlink()
 
 
+def finish_without_state(query, store):
+    """Let a stream catch up, see that Spark kept no state, and have its last batch replayed."""
+    query.awaitTermination()
+    assert not query.lastProgress.stateOperators
+    forget_last_commit(store)
+
+
 @pytest.mark.parametrize("ordered", [False, True])
 @pytest.mark.parametrize("count", [0, 30])
 def test_a_backfill_delivers_every_row_once_in_several_batches(make_store, ordered, count):
@@ -91,6 +98,57 @@ def test_operations_wait_for_their_security(make_store, landing):
     assert store.read(schemas.REJECTED_OPERATIONS).isEmpty()
 
 
+def test_routing_retries_failures_and_logs_a_replayed_batch_once(make_store, landing):
+    store, inbox = make_store({schemas.SECURITIES: [{}]}), landing(schemas.INBOX_FILES)
+    inbox.deliver(dict(file_name="a.csv", content=export(trade_line("YY1", "FUND"))))
+    finish_without_state(ingest.start_inbox_routing(inbox.stream, store), store)
+    inbox.deliver(dict(file_id=2, file_name="b.csv", content=export(trade_line("YY1", "Free"))))
+    ingest.start_inbox_routing(inbox.stream, store).awaitTermination()
+    shown = ("file_name", "status", "deliveries", "corrected", "attempts")
+    assert rows(store.read(schemas.INGEST_LEDGER), *shown) == [
+        ("a.csv", "archived", 1, False, 2),
+        ("b.csv", "archived", 1, False, 1),
+    ]
+    log = rows(store.read(schemas.RUN_LOG), "run", "retried", "succeeded", "failed")
+    assert log == [(1, 0, 0, 1), (2, 1, 2, 0)]
+    assert column(store.read(schemas.OPERATIONS), "file_id") == [1]
+
+
+def test_a_watched_folder_loads_old_overwritten_and_corrected_files(make_store, tmp_path):
+    store = make_store()
+    drop(tmp_path, "1/a.ofx", ofx(statement(entry(1))))
+    drop(tmp_path, "1/cut.ofx", ofx(statement(entry(2)))[:-9])
+    ingest.start_inbox_routing(str(tmp_path), store).awaitTermination()
+    assert column(store.read(schemas.INGEST_LEDGER), "reason") == ["unreadable", None]
+
+    month = 30 * 24 * 3600
+    drop(tmp_path, "1/cut.ofx", ofx(statement(entry(2))), arrival=-month)
+    drop(tmp_path, "1/a.ofx", ofx(statement(entry(3))), arrival=1)
+    drop(tmp_path, "1/_old.ofx", ofx(statement(entry(4))), arrival=-month)
+    ingest.start_inbox_routing(str(tmp_path), store).awaitTermination()
+    assert column(store.read(schemas.TRANSACTIONS), "id") == [1, 2, 3, 4]
+    shown = ("file_name", "status", "deliveries", "corrected")
+    assert rows(store.read(schemas.INGEST_LEDGER), *shown) == [
+        ("_old.ofx", "archived", 1, False),
+        ("a.ofx", "archived", 2, False),
+        ("cut.ofx", "archived", 2, True),
+    ]
+    assert rows(store.read(schemas.RUN_LOG), "run", "succeeded", "failed") == [(1, 1, 1), (2, 3, 0)]
+
+
+def test_an_older_answer_adds_days_but_replaces_none(make_store, landing):
+    store, feed = make_store(), landing(schemas.MARKET_FEED)
+    feed.deliver(answer("AAA", {"2024-01-02": 10.0, "2024-01-03": 11.0}, response_id=5))
+    finish_without_state(live.start_quote_bars(feed.stream, store), store)
+    feed.deliver(
+        answer("AAA", {"2024-01-01": 1.0, "2024-01-02": 2.0}, response_id=4),
+        answer("AAA", {"2024-01-03": 12.0}, response_id=6),
+    )
+    finish_without_state(live.start_quote_bars(feed.stream, store), store)
+    bars = rows(store.read(live.QUOTE_BARS), "close_price", "response_id")
+    assert bars == [(1, 4), (10, 5), (12, 6)]
+
+
 def test_late_transactions_count_once(make_store, landing):
     rules = [dict(payee="shop", category_id=builders.FOOD)]
     store = make_store({schemas.LOOKUPS: builders.LOOKUPS, schemas.CATEGORY_RULES: rules})
@@ -112,7 +170,7 @@ def test_the_latest_snapshot_counts_not_the_last_to_arrive(make_store, landing):
 
     def balances():
         query = live.start_current_balances(snapshots.stream, transactions.stream, store, TODAY)
-        query.awaitTermination()
+        finish_without_state(query, store)
         return rows(store.read(live.BALANCES), "snapshot_date", "later_transactions", "balance")
 
     transactions.deliver(dict(date="2024-02-01"), dict(date="2024-02-02"), dict(date="2030-01-01"))
@@ -140,7 +198,7 @@ def test_holdings_follow_trades_and_withdrawn_closes(make_store, landing):
     trades, feed = landing(schemas.OPERATIONS), landing(schemas.MARKET_FEED)
 
     def holdings():
-        live.start_portfolio_value(trades.stream, feed.stream, store).awaitTermination()
+        finish_without_state(live.start_portfolio_value(trades.stream, feed.stream, store), store)
         return rows(store.read(live.HOLDINGS), "account_id", "quote_date", "capital_value")
 
     trades.deliver(dict(quantity=2), dict(quantity=1, account_id=2))
