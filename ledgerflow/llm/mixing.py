@@ -17,16 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.sampling import uniform
-from ledgerflow.operators.relational import broadcast_if_few, never_broadcast, skew_join
+from ledgerflow.operators.relational import broadcast_if_few, never_broadcast, rank_rows, skew_join
 from ledgerflow.session import write_out
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
-# monotonically_increasing_id counts the rows of a partition in this many low bits.
-_ROW_BITS = 33
-
 
 def plan_mix(
     docs: DataFrame,
@@ -105,18 +102,9 @@ def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
             "origin struct<source: string>, weight double",
         )
         return sources.join(F.broadcast(named), "origin", "left").fillna(0.0, ["weight"])
-
-    # Sources may be as many as web domains, so they are ranked without a single sorted task.
-    ordered = sources.orderBy(F.col("origin.source").asc_nulls_last())
-    numbered = write_out(ordered.withColumn("number", F.monotonically_increasing_id()))
-    partition = F.shiftright("number", _ROW_BITS)
-    rows_in = dict(numbered.groupBy(partition).count().collect())
-    rows_before = [0]
-    for earlier in range(max(rows_in, default=0)):
-        rows_before.append(rows_before[-1] + rows_in.get(earlier, 0))
-    rank = F.lit(rows_before)[partition] + F.col("number") % (1 << _ROW_BITS)
+    ranked = rank_rows(sources, [F.col("origin.source").asc_nulls_last()], "rank")
     cycle = F.lit([float(weight) for weight in weights])
-    return numbered.withColumn("weight", cycle[rank % len(weights)]).drop("number")
+    return ranked.withColumn("weight", cycle[F.col("rank") % len(weights)]).drop("rank")
 
 
 def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
