@@ -3,21 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import ceil
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from ledgerflow.llm.arrays import runs
+from ledgerflow.llm.arrays import offsets_of, runs
+from ledgerflow.session import set_defaults
 
 # Vectorized work on words needs some forty times the memory of their text.
 CHUNK_BYTES = 2 << 20
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand text to Python 4 MB at a time, unless the session's owner chose a size.
+
+    Each batch is held several times over outside the JVM's heap, so Spark's own 64 MB can exhaust
+    a small executor. No result depends on the setting.
+    """
+    set_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
+
+
 def whole_text(text: Column | str) -> Column:
     """A text as tasks expect it: null is empty, and malformed UTF-8 is replaced."""
     column = F.col(text) if isinstance(text, str) else text
@@ -25,9 +35,10 @@ def whole_text(text: Column | str) -> Column:
 
 
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Slices of about ``chunk_bytes`` each. A text is never cut, however long it is."""
-    sizes = pc.binary_length(texts).to_numpy() + 1
-    for start, count in zip(*runs(np.cumsum(sizes) // chunk_bytes)):
+    """Even slices of up to about ``chunk_bytes``. A text is never cut, however long it is."""
+    offsets = offsets_of(pc.binary_length(texts).to_numpy() + 1)
+    total = max(offsets[-1], 1)
+    for start, count in zip(*runs(offsets[:-1] * ceil(total / chunk_bytes) // total)):
         yield slice(start, start + count)
 
 

@@ -11,6 +11,7 @@ import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,9 @@ _HASHED_FEATURES = 1 << 16
 _LONGEST_NGRAM = 3
 _LONGEST_AFFIX = 4
 
+# A task sums the word counts of this many chunks before it hands them on.
+_CHUNKS_PER_SUM = 16
+
 _PASSAGE_CHARACTERS = 400
 _TRAINING_BATCHES = 16
 _WORDS_PER_RUN = 12
@@ -188,18 +192,21 @@ def _chain(words: Words, spelling: tuple[np.ndarray, np.ndarray], lexicon: Lexic
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counted = _chunk_counts(batches)
+    while tables := list(islice(counted, _CHUNKS_PER_SUM)):
+        grouped = pa.concat_tables(tables).group_by(["lang", "word"], use_threads=False)
+        yield from grouped.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).to_batches()
+
+
+def _chunk_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     for batch in batches:
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            counted = []
             for part in chunks(texts):
                 words, _ = _read(texts[part])
                 uses = np.bincount(words.ids, minlength=len(words.vocabulary))
-                counted.append(pa.table({"word": words.vocabulary, "n": uses}).filter(uses > 0))
-            grouped = pa.concat_tables(counted).group_by("word", use_threads=False)
-            for sums in grouped.aggregate([("n", "sum")]).to_batches():
-                word, lang = sums["word"].cast(language.type), pa.repeat(language, len(sums))
-                yield pa.record_batch({"lang": lang, "word": word, "n": sums["n_sum"]})
+                lang, word = pa.repeat(language, len(uses)), words.vocabulary.cast(language.type)
+                yield pa.table({"lang": lang, "word": word, "n": uses}).filter(uses > 0)
 
 
 def _learn_lexicon(labelled: DataFrame, size: int) -> tuple[list[str], Lexicon]:

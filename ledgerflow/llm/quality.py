@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.arrays import sigmoid
 from ledgerflow.llm.text_statistics import document_statistics
 from ledgerflow.operators.relational import skew_join
+from ledgerflow.session import write_out
 
 ACCEPT_FROM = 0.3
 
@@ -81,7 +82,8 @@ def fit_quality(
     """
     known = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1)).distinct()
     examples = skew_join(described.select("doc_id", "statistics"), known, ["doc_id"])
-    bad, good = moments = _class_moments(examples)
+    # Written first: two Python steps in one task would double an executor's Python processes.
+    bad, good = moments = _class_moments(write_out(examples))
     n_bad, n_good = (it[0, 0] if it.size else 0.0 for it in moments)
     prior_log_odds = float(np.log((n_good + 1) / (n_bad + 1)))
     if not (n_bad and n_good):

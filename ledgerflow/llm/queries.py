@@ -19,6 +19,7 @@ from ledgerflow.llm import (
     quality,
     secret_scan,
 )
+from ledgerflow.llm.batches import use_small_batches
 from ledgerflow.llm.pii_candidates import KINDS
 from ledgerflow.llm.shingles import Similarity
 from ledgerflow.operators.relational import spread
@@ -29,7 +30,8 @@ QUERY_EVERY = 50
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` of a data folder."""
+    """The table ``name`` of a data folder, in a session that is ready for long texts."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
