@@ -21,7 +21,7 @@ from ledgerflow.operators.relational import touched_by
 from ledgerflow.operators.trades import trade_rows
 from ledgerflow.operators.validation import check_exports, check_statements, valid_files
 from ledgerflow.schemas import DELIVERIES, FOUND_FILES, INGEST_LEDGER, RUN_LOG, SECURITIES
-from ledgerflow.session import concurrently, materialize, write_out
+from ledgerflow.session import concurrently, materialize
 from ledgerflow.sources.broker import DEFAULT_SEPARATOR
 from ledgerflow.sources.inbox import (
     LOADED_FOLDERS,
@@ -46,10 +46,11 @@ def unarchived_files(store: Store, folder: InboxFolder) -> DataFrame:
     """
     listing = in_folders(folder.listing(store.spark), *LOADED_FOLDERS)
     unseen = listing.join(store.read(FOUND_FILES), FOUND_FILES.key, "anti")
-    last_id = max(store.highest(table, "file_id") for table in (FOUND_FILES, DELIVERIES))
-    store.append(FOUND_FILES, number_arrivals(unseen, after=last_id))
+    if not unseen.isEmpty():
+        last_id = max(store.highest(table, "file_id") for table in (FOUND_FILES, DELIVERIES))
+        store.append(FOUND_FILES, number_arrivals(unseen, after=last_id))
     files = listing.join(store.read(FOUND_FILES), FOUND_FILES.key)
-    return write_out(
+    return materialize(
         files.join(store.read(DELIVERIES).select("file_id", "status"), "file_id", "left")
         .where(f"status IS DISTINCT FROM '{ARCHIVED}'")
         .join(superseded_ids(files).withColumn("superseded", F.lit(True)), "file_id", "left")

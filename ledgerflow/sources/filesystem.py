@@ -62,7 +62,7 @@ def list_files(spark: SparkSession, root: str, depth: int) -> DataFrame:
         if status.isFile()
     ]
     if overlooked:
-        listed = listed.union(spark.createDataFrame(overlooked, listed.schema))
+        listed = listed.union(spark.createDataFrame(overlooked, listed.schema)).distinct()
     return listed.select("path", F.timestamp_millis("millis").alias("modified"), "length")
 
 
@@ -105,3 +105,9 @@ def create_empty_file(spark: SparkSession, path: str) -> None:
     """Create a file of no bytes, such as a marker."""
     file_system, location = _locate(spark, path)
     file_system.create(location).close()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has just made."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerflow.conventions import ARCHIVE_FOLDER, NEW_FOLDER, RETRY_FOLDER
 from ledgerflow.operators.relational import rank_rows, skew_join, without_sorting
 from ledgerflow.schemas import INBOX_FILES
-from ledgerflow.session import new_work_folder, write_out
+from ledgerflow.session import materialize, new_work_folder
 from ledgerflow.sources.filesystem import copy_file, existing_folder, list_files, literal
 
 STATEMENT = "ofx"
@@ -77,7 +77,7 @@ class InboxFolder:
             "path",
             "length",
         )
-        files = write_out(described.where(file_kind() != ""))
+        files = materialize(described.where(file_kind() != ""))
         unowned = files.where("owner_id IS NULL").first()
         if unowned:
             raise ValueError(f"{unowned.path} lies in no household's folder; say whose it is")

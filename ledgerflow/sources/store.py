@@ -3,8 +3,8 @@
 Every write goes to a new folder, ``<store>/<table>/<number>-<mode>-<tag>``, and counts only once
 it is complete and has its ``_SUCCESS`` marker. A stopped job therefore leaves the old table or the
 new one, and a DataFrame that was read before a write keeps showing the earlier state. A file or
-folder ``<store>/<table>.parquet`` is the table's initial content. Nothing is ever overwritten or
-removed. Each table must have one writer at a time.
+folder ``<store>/<table>.parquet`` is the table's initial content. No finished write is ever
+overwritten or removed. Each table must have one writer at a time.
 """
 
 from __future__ import annotations
@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.relational import first_per_key
 from ledgerflow.schemas import TRANSACTIONS, Table
 from ledgerflow.session import new_work_folder
-from ledgerflow.sources.filesystem import create_empty_file, existing_folder, glob, has_rows
+from ledgerflow.sources.filesystem import (
+    create_empty_file,
+    existing_folder,
+    glob,
+    has_rows,
+    remove_folder,
+)
 
 # Readers apply merges on the fly; beyond this many, they are folded into one.
 MAX_PENDING_MERGES = 24
@@ -81,16 +87,17 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; empty if it was never written."""
         writes = self._current(table)
-        rows = self._scan(table.ddl, [write for write in writes if write.mode not in _CHANGES])
         merges = [write for write in writes if write.mode in _CHANGES]
         if not merges:
-            return rows
-        changes = self._scan_changes(table, merges)
+            return self._scan(table.ddl, writes)
+        rows = self._scan_marked(table, [write for write in writes if write.mode not in _CHANGES])
+        changes = self._scan_marked(table, merges)
         same_key = [rows[name].eqNullSafe(changes[name]) for name in table.key]
-        untouched = rows.join(changes, same_key, "anti")
+        is_later = changes["_number"] > F.coalesce(rows["_number"], F.lit(0))
+        untouched = rows.join(changes, [*same_key, is_later], "anti")
         if len(merges) > 1:
             changes = first_per_key(changes, table.key, [F.desc("_number")])
-        return untouched.unionByName(changes.where("NOT _removed").drop("_number", "_removed"))
+        return untouched.unionByName(changes.where("NOT _removed")).drop("_number", "_removed")
 
     def top(self, table: Table, column: str = "id") -> DataFrame:
         """A part of the table that holds its highest ``column``.
@@ -101,7 +108,7 @@ class Store:
         writes, rows = self._current(table), self.read(table)
         if len(writes) < 2:
             return rows
-        last = self._scan_changes(table, writes[-1:]).where("_removed IS NOT TRUE")
+        last = self._scan_marked(table, writes[-1:]).where("_removed IS NOT TRUE")
         floor = last.agg(F.max(column)).first()[0]
         return rows if floor is None else rows.where(F.col(column) >= floor)
 
@@ -117,9 +124,9 @@ class Store:
         return self._scan(table.ddl, [write for write in writes if write.mode == _APPEND])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows whose keys the table has never held. Returns them as written."""
+        """Add rows whose keys the table does not hold. Returns them as written."""
         write = self._next(table, _APPEND)
-        return self._save(table, table.conform(rows), write)
+        return self._save(table, table.conform(rows, f"{write.number}L AS _number"), write)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table. Returns them as written."""
@@ -140,7 +147,7 @@ class Store:
         merged = self._save(table, table.conform(rows.withColumns(marks), *marks), write)
         pending = [write for write in self._current(table) if write.mode in _CHANGES]
         if len(pending) > MAX_PENDING_MERGES:
-            changes = self._scan_changes(table, pending)
+            changes = self._scan_marked(table, pending)
             latest = first_per_key(changes, table.key, [F.desc("_number")])
             self._save(table, latest, self._next(table, _FOLD))
         return merged
@@ -179,16 +186,17 @@ class Store:
         return Write(table.name, number, mode, f"{self.path}/{table.name}/{folder}")
 
     def _save(self, table: Table, rows: DataFrame, write: Write) -> DataFrame:
-        """Write rows and mark them complete, unless they are none and would only slow readers."""
+        """Write rows to a new folder and mark it complete. An empty change leaves no folder."""
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         writer.parquet(write.path)
         if write.mode != _REPLACE and not has_rows(self.spark, write.path):
+            remove_folder(self.spark, write.path)
             return self._scan(table.ddl, [])
         create_empty_file(self.spark, f"{write.path}/_SUCCESS")
         _log.info("%s: %s written to %s", table.name, write.mode, write.path)
         return self._scan(table.ddl, [write])
 
-    def _scan_changes(self, table: Table, writes: Sequence[Write]) -> DataFrame:
+    def _scan_marked(self, table: Table, writes: Sequence[Write]) -> DataFrame:
         return self._scan(f"{table.ddl}, _number bigint, _removed boolean", writes)
 
     def _scan(self, ddl: str, writes: Sequence[Write]) -> DataFrame:

@@ -108,8 +108,16 @@ _CLOSES = Table(
 )
 
 TABLES = (
-    *(QUOTE_BARS, SPENDING, BALANCES, PLAN_STATUS, HOLDINGS),
-    *(_ACCOUNT_DAYS, _SNAPSHOTS, _PAYEE_DAYS, _POSITIONS, _CLOSES),
+    QUOTE_BARS,
+    SPENDING,
+    BALANCES,
+    PLAN_STATUS,
+    HOLDINGS,
+    _ACCOUNT_DAYS,
+    _SNAPSHOTS,
+    _PAYEE_DAYS,
+    _POSITIONS,
+    _CLOSES,
 )
 
 

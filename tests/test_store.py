@@ -32,6 +32,12 @@ def test_append_merge_and_replace(store, frame):
     assert len(store.superseded(NOTES)) == 4
 
 
+def test_a_removed_key_can_be_appended_again(store, frame):
+    store.merge(NOTES, frame(NOTES, dict(id=2)), remove=F.lit(True))
+    store.append(NOTES, frame(NOTES, dict(id=2, text="again")))
+    assert rows(store.read(NOTES)) == [(1, "one"), (2, "again")]
+
+
 def test_a_reader_keeps_the_state_that_it_started_from(store, frame):
     earlier = store.read(NOTES)
     store.replace(NOTES, frame(NOTES))
@@ -67,10 +73,10 @@ def test_many_merges_are_folded_without_rewriting_the_table(store, frame, monkey
     assert len(store.paths(NOTES)) == 1 and rows(store.read(NOTES)) == [(1, "b"), (3, "c")]
 
 
-def test_empty_changes_give_readers_nothing_more_to_open(store, frame):
+def test_empty_changes_leave_no_folder(store, frame):
     assert store.append(NOTES, frame(NOTES)).isEmpty()
     assert store.merge(NOTES, frame(NOTES)).isEmpty()
-    assert len(store.paths(NOTES)) == 1
+    assert len(store.paths(NOTES)) == 1 and not list(Path(store.path).glob("notes/*"))
 
 
 def test_the_highest_id_is_found_wherever_it_lies(store, frame):
