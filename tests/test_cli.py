@@ -45,7 +45,7 @@ def test_rows_are_entered_from_csv_and_json(tmp_path, capsys):
     payments = [{"date": "2024-01-02", "amount": 1}]
     terms = dict(description="Car", currency_id=1, is_flat_rate=True, total_month_duration=12)
     terms |= dict.fromkeys(["subscription_date", "first_installment_date"], "2024-01-01")
-    loans.write_text(json.dumps(dict(terms, id=1, amount=5, early_payments=payments)))
+    loans.write_text(json.dumps(dict(terms, id=1, owner_id=1, amount=5, early_payments=payments)))
     change.write_text("id,amount\n1,1200.50\n")
     for edits in (loans, change):
         assert cli.main(["edit", str(store), "loans", str(edits)]) == 0
