@@ -77,8 +77,8 @@ def scan_secrets(
 
     Each rule gives its leftmost non-overlapping matches, which nothing suppresses. Besides, every
     long run of the classes' characters is a candidate. Unless it is on the allow list or inside a
-    rule's match, it is reported as ``entropy_<class>`` for the first class of which it holds a
-    random-looking window; ``bits`` is then the highest entropy of such a window.
+    rule's match, it is reported if it holds a random-looking window of some class. The window of
+    most ``bits`` names its kind, ``entropy_<class>``, and the earlier class wins a tie.
 
     Positions count code points from 0, with the end excluded. Spans are ordered by start, and on a
     tie as the rules are. A null or empty text has none. Every row is kept, repeated or not, with
@@ -101,39 +101,44 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
     characters. A step changes two counts, so that sum is updated and never recomputed. The result
     is null for a string shorter than the window.
     """
-    window = characters.window
+    window, alphabet = characters.window, characters.alphabet
     terms = [count * log2(count) if count else 0.0 for count in range(window + 1)]
     rise_from = F.lit([after - before for before, after in zip(terms, terms[1:])])
+    # The window starts out full of a filler, whose place is after those of the alphabet.
+    filler = len(alphabet) + 1
+
+    # Counts are the code points of a string, which unlike an array can be changed in one place.
+    def count_at(counts: Column, place: Column) -> Column:
+        return F.ascii(F.substring(counts, place, 1))
 
     def slide(state: Column, step: Column) -> Column:
         counts, enters, leaves = state["counts"], step["enters"], step["leaves"]
-        fall = F.when(leaves >= 0, rise_from[counts[leaves] - 1]).otherwise(0.0)
-        total = state["total"] - fall + rise_from[counts[enters] - (enters == leaves).cast("int")]
+        left = count_at(counts, leaves) - 1
+        joined = count_at(counts, enters) - (enters == leaves).cast("int")
+        total = state["total"] - rise_from[left] + rise_from[joined]
         return _struct(
-            counts=F.transform(
-                counts, lambda n, at: n + (at == enters).cast("int") - (at == leaves).cast("int")
-            ),
+            counts=F.overlay(F.overlay(counts, F.char(left), leaves), F.char(joined + 1), enters),
             total=total,
             lowest=F.when(step["is_full"], F.least(state["lowest"], total)),
         )
 
-    def steps(symbols: Column) -> Column:
+    def steps(places: Column) -> Column:
         return F.transform(
-            symbols,
-            lambda symbol, at: _struct(
-                enters=symbol,
-                leaves=F.coalesce(F.get(symbols, at - window), F.lit(-1)),
+            places,
+            lambda place, at: _struct(
+                enters=place,
+                leaves=F.coalesce(F.get(places, at - window), F.lit(filler)),
                 is_full=at >= window - 1,
             ),
         )
 
-    symbols = F.transform(F.split(run, ""), lambda it: F.instr(F.lit(characters.alphabet), it) - 1)
-    empty = _struct(
-        counts=F.array_repeat(F.lit(0), len(characters.alphabet)),
-        total=F.lit(0.0),
+    places = F.transform(F.split(run, ""), lambda character: F.instr(F.lit(alphabet), character))
+    start = _struct(
+        counts=F.lit("\0" * len(alphabet) + chr(window)),
+        total=F.lit(terms[window]),
         lowest=F.lit(None).cast("double"),
     )
-    return log2(window) - F.aggregate(_let(symbols, steps), empty, slide)["lowest"] / window
+    return log2(window) - F.aggregate(_let(places, steps), start, slide)["lowest"] / window
 
 
 def _rule_spans(text: Column, rule: Rule, place: int) -> Column:
@@ -156,21 +161,23 @@ def _entropy_spans(
     def finding_of(candidate: Column, characters: CharacterClass) -> Column:
         pattern = F.lit(runs_of(characters.alphabet, characters.window))
         runs = F.regexp_extract_all(candidate, pattern, 0)
-        kind = F.lit(f"entropy_{characters.name}")
+        precedence, kind = F.lit(-classes.index(characters)), F.lit(f"entropy_{characters.name}")
         return _let(
             F.array_max(F.transform(runs, lambda run: peak_entropy(run, characters))),
-            lambda bits: F.when(bits >= characters.bits, _struct(kind=kind, bits=bits)),
+            lambda bits: F.when(
+                bits >= characters.bits, _struct(bits=bits, precedence=precedence, kind=kind)
+            ),
         )
 
-    def judge(match: Column) -> Column:
-        finding = F.coalesce(*(finding_of(match["value"], it) for it in classes))
+    def examine(match: Column) -> Column:
+        finding = F.array_max(F.array(*(finding_of(match["value"], it) for it in classes)))
         return _let(finding, lambda found: F.when(found.isNotNull(), _span(match, place, found)))
 
     alphabet = "".join(it.alphabet for it in classes)
     candidates = _matches(text, runs_of(alphabet, min(it.window for it in classes)))
     allowed = "^(?:" + "|".join(f"(?:{pattern})" for pattern in allow_list) + ")$"
     suspects = F.filter(candidates, lambda match: ~match["value"].rlike(allowed))
-    return F.array_compact(F.transform(suspects, judge))
+    return F.array_compact(F.transform(suspects, examine))
 
 
 def _character_set(alphabet: str) -> str:
