@@ -44,6 +44,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
+# A character number far beyond Unicode, which Python may refuse even to convert.
+_ABSURD_NUMBER = re.compile(r"&#[0-9]{100,};?")
+
 
 def parse(html: str, number_blocks: bool = True) -> tuple[Term, list[str]]:
     """A page as a term, and its blocks of text, decoded and with white space made single."""
@@ -86,7 +89,7 @@ class _Page:
         self.too_deep = 0
 
     def add_text(self, text: str) -> None:
-        self.pieces.append(unescape(text))
+        self.pieces.append(unescape(_ABSURD_NUMBER.sub("\ufffd", text)))
         if self.in_link:
             self.link_chars += len(text.strip())
 

@@ -96,13 +96,11 @@ def _identity() -> list[Column]:
 
 
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
+    source = F.col("origin.source")
     if isinstance(weights, Mapping):
-        named = sources.sparkSession.createDataFrame(
-            [((name,), float(weight)) for name, weight in weights.items()],
-            "origin struct<source: string>, weight double",
-        )
-        return sources.join(F.broadcast(named), "origin", "left").fillna(0.0, ["weight"])
-    ranked = rank_rows(sources, [F.col("origin.source").asc_nulls_last()], "rank")
+        listed = (F.when(source.eqNullSafe(name), float(weights[name])) for name in weights)
+        return sources.withColumn("weight", F.coalesce(*listed, F.lit(0.0)))
+    ranked = rank_rows(sources, [source.asc_nulls_last()], "rank")
     cycle = F.lit([float(weight) for weight in weights])
     return ranked.withColumn("weight", cycle[F.col("rank") % len(weights)]).drop("rank")
 

@@ -126,7 +126,8 @@ def gazetteer_given_name(candidate: Candidate) -> int:
 
 def gazetteer_surname(candidate: Candidate) -> int:
     """For a name that ends in a known surname."""
-    return int(candidate.kind.name == "name" and words_of(candidate.value)[-1] in SURNAMES)
+    is_name = candidate.kind.name == "name"
+    return int(is_name and not SURNAMES.isdisjoint(words_of(candidate.value)[-1:]))
 
 
 def gazetteer_impersonal(candidate: Candidate) -> int:

@@ -116,6 +116,7 @@ def test_copies_of_one_page_keep_their_article():
         ("1 < 2 &amp;&nbsp;&#x1F382; &unknown;", "1 < 2 & 🎂 &unknown;"),
         ("<P>one<BR>two</div></b><p hidden>no<p>three<a href='", "one\ntwo\nthree"),
         ("<p>one<script>cut off <p>two", "one"),
+        pytest.param(f"&#{'9' * 5000};", "\ufffd", id="number"),
         pytest.param("<div>" * 5000 + "deep" + "</div>" * 5000, "deep", id="deep"),
         pytest.param("<p>x" * 50_000, "\n".join("x" * 50_000), id="long"),
         pytest.param("<p>x" + "<a " * 100_000, "x", id="unclosed"),
