@@ -196,7 +196,7 @@ def _group_pairs(groups: DataFrame, similarity: Similarity) -> DataFrame:
     matrix = groups.select("group_id", F.explode("content.tokens").alias("token"))
     shared = write_out(matrix.groupBy("token").count().where("count > 1"))
     columns = (
-        skew_join(matrix, broadcast_if_few(shared), ["token"])
+        matrix.join(never_broadcast(shared), "token")
         .groupBy("group_id")
         .agg(F.collect_list(F.struct("token", "count")).alias("shared"))
     )
