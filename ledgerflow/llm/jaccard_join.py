@@ -236,15 +236,15 @@ def _open_groups(groups: DataFrame, pairs: DataFrame, similarity: Similarity) ->
         np.fill_diagonal(links, False)
         return summarise_links(group.members, links)
 
-    def between(*contents: pa.StructScalar) -> list:
+    def between(contents: pa.ListScalar) -> list:
         left, right = map(Group.unpack, contents)
         across = links_between(left, right, similarity)
         links = np.pad(across, ((0, len(right.members)), (len(left.members), 0)))
         return summarise_links(np.concatenate([left.members, right.members]), links | links.T)
 
-    for side in ("left", "right"):
-        named = groups.selectExpr(f"group_id AS {side}_id", f"content AS {side}_group")
-        pairs = skew_join(pairs, never_broadcast(named), [f"{side}_id"])
+    # Pairs are dealt out by both their ids, so that a group's many partners share the work evenly.
+    ends = pairs.withColumn("group_id", F.explode(F.array(*pairs.columns)))
+    fetched = partition_for_growth(ends.join(never_broadcast(groups), "group_id"), *pairs.columns)
+    paired = fetched.groupBy(*pairs.columns).agg(F.collect_list("content").alias("contents"))
     inner = groups.select(F.inline(map_scalars(within, _LINKS, "content")))
-    outer = pairs.select(F.inline(map_scalars(between, _LINKS, "left_group", "right_group")))
-    return inner.unionByName(outer)
+    return inner.unionByName(paired.select(F.inline(map_scalars(between, _LINKS, "contents"))))

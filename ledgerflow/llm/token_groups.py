@@ -37,8 +37,7 @@ class Group:
     holds: np.ndarray
 
     @classmethod
-    def of(cls, members: list[Member]) -> Group:
-        union = np.unique(np.concatenate([member.tokens for member in members]))
+    def of(cls, members: list[Member], union: np.ndarray) -> Group:
         holds = np.zeros((len(members), len(union)), bool)
         for row, member in zip(holds, members):
             row[np.searchsorted(union, member.tokens)] = True
@@ -62,24 +61,19 @@ class Group:
 
 
 def form_groups(ordered: Iterable[Member], max_members: int) -> Iterator[Group]:
-    """Cut sets into groups of neighbours that each share half their tokens with the first."""
-    members, union_bound = [], 0
+    """Cut sets into groups of neighbours; a set joins if the union has half of its tokens."""
+    members, union = [], np.empty(0, np.int64)
     for member in ordered:
-        fresh = size = len(member.tokens)
-        if members:
-            leader = members[0].tokens
-            shared = len(np.intersect1d(leader, member.tokens, assume_unique=True))
-            cells = (len(members) + 1) * (union_bound + size - shared)
-            has_room = len(members) < max_members and cells <= _MAX_CELLS
-            if has_room and 2 * shared >= max(size, len(leader)):
-                fresh -= shared
-            else:
-                yield Group.of(members)
-                members, union_bound = [], 0
+        fresh = np.setdiff1d(member.tokens, union, assume_unique=True)
+        cells = (len(members) + 1) * (len(union) + len(fresh))
+        is_full = len(members) == max_members or cells > _MAX_CELLS
+        if members and (is_full or 2 * len(fresh) > len(member.tokens)):
+            yield Group.of(members, np.sort(union))
+            members, union, fresh = [], union[:0], member.tokens
         members.append(member)
-        union_bound += fresh
+        union = np.concatenate([union, fresh])
     if members:
-        yield Group.of(members)
+        yield Group.of(members, np.sort(union))
 
 
 def probes(
