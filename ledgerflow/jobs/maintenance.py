@@ -8,6 +8,7 @@ from functools import cache
 from pyspark.sql import DataFrame
 
 from ledgerflow import schemas
+from ledgerflow.conventions import ARCHIVE_FOLDER
 from ledgerflow.jobs.spending import mark_stale
 from ledgerflow.operators.archives import archive_status, delivered_keys
 from ledgerflow.operators.audit import Rule, find_violations, summarize_violations
@@ -46,7 +47,7 @@ def reconcile_archives(store: Store, inbox: Inbox, separator: str = DEFAULT_SEPA
 
     The keys that the books lack are written to ``missing_archived_keys``.
     """
-    files = archived_files(as_inbox(store.spark, inbox))
+    files = archived_files(as_inbox(store.spark, inbox, [ARCHIVE_FOLDER]))
     statements, exports = concurrently(
         store.spark,
         lambda: materialize(check_statements(files)),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import codecs
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import islice
 
@@ -83,9 +84,9 @@ class InboxFolder:
             raise ValueError(f"{unowned.path} lies in no household's folder; say whose it is")
         return files
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All files as ``inbox_files`` rows."""
-        return self.open(number_arrivals(self.listing(spark)))
+    def read(self, spark: SparkSession, folders: Sequence[str] = LOADED_FOLDERS) -> DataFrame:
+        """All statements and exports of some folders as ``inbox_files`` rows."""
+        return self.open(number_arrivals(in_folders(self.listing(spark), *folders)))
 
     def open(self, files: DataFrame, files_per_scan: int = 20_000) -> DataFrame:
         """Some numbered rows of the listing as ``inbox_files`` rows; no other file is opened.
@@ -140,10 +141,12 @@ def as_source(inbox: Inbox) -> DataFrame | InboxFolder:
     return InboxFolder(inbox) if isinstance(inbox, str) else inbox
 
 
-def as_inbox(spark: SparkSession, inbox: Inbox) -> DataFrame:
-    """All files of an inbox as ``inbox_files`` rows."""
+def as_inbox(
+    spark: SparkSession, inbox: Inbox, folders: Sequence[str] = LOADED_FOLDERS
+) -> DataFrame:
+    """An inbox as ``inbox_files`` rows. Of real files, only those in ``folders`` are opened."""
     source = as_source(inbox)
-    return source.read(spark) if isinstance(source, InboxFolder) else source
+    return source.read(spark, folders) if isinstance(source, InboxFolder) else source
 
 
 def in_folders(inbox: DataFrame, *folders: str) -> DataFrame:
@@ -192,6 +195,6 @@ def pending_files(inbox: DataFrame) -> DataFrame:
     return _described(files.join(superseded, "file_id", "anti"))
 
 
-def of_kind(files: DataFrame, *kinds: str) -> DataFrame:
+def of_kind(files: DataFrame, kind: str) -> DataFrame:
     """Only the statements or only the broker exports among ``files``."""
-    return files.where(F.col("kind").isin(*kinds))
+    return files.where(F.col("kind") == kind)

@@ -5,8 +5,8 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerflow import cli
-from tests.builders import entry, export, ofx, statement, trade_line
+from ledgerflow import cli, schemas
+from tests.builders import LOOKUPS, drop, entry, export, ofx, statement, trade_line
 
 
 @pytest.fixture(autouse=True)
@@ -33,6 +33,17 @@ def test_load_watch_compact_and_query(tmp_path, capsys):
     assert pq.read_table(answer).to_pylist() == [{"n": 3, "isin": "XX1"}]
 
 
+def test_archives_are_reconciled_and_books_exported_and_imported(tmp_path, capsys, make_store):
+    store = make_store({schemas.LOOKUPS: LOOKUPS, schemas.TRANSACTIONS: [dict(amount=12.5)]}).path
+    inbox, flat, copy = (str(tmp_path / name) for name in ("inbox", "flat", "copy"))
+    drop(tmp_path, "inbox/1/archives/a.ofx", ofx(statement(entry(2))))
+    assert cli.main(["reconcile", store, "--inbox", inbox]) == 0
+    assert "incomplete" in capsys.readouterr().out
+    assert cli.main(["export", store, flat]) == cli.main(["import", copy, flat]) == 0
+    assert cli.main(["spending", copy]) == 0
+    assert "12.50" in capsys.readouterr().out
+
+
 def test_mistakes_end_with_a_message(tmp_path, capsys):
     assert cli.main(["publish", str(tmp_path / "mistyped")]) == 1
     assert cli.main(["sql", str(tmp_path), "DROP TABLE accounts"]) == 1

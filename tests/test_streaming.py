@@ -1,5 +1,6 @@
 """Streams give the same tables whatever the order of arrival, the restarts and the replays."""
 
+import queue
 import uuid
 from datetime import timedelta
 from pathlib import Path
@@ -10,7 +11,7 @@ import pytest
 from ledgerflow import schemas
 from ledgerflow.streaming import ingest, live
 from ledgerflow.streaming.replay import replay, replay_in_order
-from ledgerflow.streaming.runner import start_stream
+from ledgerflow.streaming.runner import start_polling, start_stream
 from tests import builders
 from tests.builders import NOON, TODAY, answer, drop, entry, export, ofx, statement, trade_line
 from tests.compare import column, rows
@@ -68,6 +69,15 @@ def test_a_backfill_delivers_every_row_once_in_several_batches(make_store, order
     assert len(batches) == (3 if count else 1)
 
 
+def test_polling_goes_on_at_every_interval(spark):
+    polls = queue.Queue()
+    query = start_polling(spark, polls.put, "50 milliseconds")
+    try:
+        assert [polls.get(timeout=60) for _ in range(3)] == [0, 1, 2]
+    finally:
+        query.stop()
+
+
 def test_a_later_file_of_the_same_name_adds_only_what_is_new(make_store, landing):
     store, inbox = make_store(), landing(schemas.INBOX_FILES)
     inbox.deliver(
