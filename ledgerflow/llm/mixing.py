@@ -6,6 +6,9 @@ expected words and one of them, chosen at random, ends up with all of its own or
 and the source's total are both preserved (Deville and Tillé, "Unequal probability sampling without
 replacement through a splitting method", 1998). Only the one undecided document of each small group
 moves up a tree, so a source of any size is shared among all tasks.
+
+The document that is left at the top tends to be a very long one, since short ones cannot fill or
+drain it. When it is rounded, a few of the decided documents change sides to make up the difference.
 """
 
 from __future__ import annotations
@@ -24,6 +27,12 @@ Weights = Mapping[str | None, float] | Sequence[float]
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
+# The documents decided in this many nodes of each level may make up for a source's last one.
+_SPARE_NODES = 4
+
+# The last document is rounded as drawn if all but this share of its words can be made up for.
+_LANDING_SLACK = 0.01
+
 
 def plan_mix(
     docs: DataFrame,
@@ -39,7 +48,8 @@ def plan_mix(
     sources by ``weights``: a mapping by name (others weigh nothing), or a sequence that is dealt
     over and over to the sources in code point order. No target exceeds ``max_copies`` times its
     source; the excess goes to the other sources by weight. A source's taken words miss its target
-    by at most half a document. The same rows and ``seed`` give the same plan in any order.
+    by about one of its short documents, and never by more than half its longest. The same rows and
+    ``seed`` give the same plan in any order.
 
     Returns one row per input row: ``doc_id``, ``source``, ``fingerprint``, ``size``,
     ``source_size``, ``target``, ``copies`` and ``taken`` (copies times size). Other input columns
@@ -127,18 +137,74 @@ def _round_up_tree(undecided: DataFrame, nodes: int, fan_in: int, seed: int) ->
         F.lit(0.0).alias("mass"),
     )
     start = F.struct(nobody.alias("undecided"), F.array().cast("array<long>").alias("full"))
+    document = F.struct("size", "fingerprint", "mass")
     # Large documents meet first, which tends to leave a small one undecided.
-    entrants = F.sort_array(F.collect_list(F.struct("size", "fingerprint", "mass")), asc=False)
+    entrants = _largest_first(document)
     outcome = F.aggregate(entrants, start, lambda state, entrant: _pivot(state, entrant, seed))
+    spares = F.when(F.col("node") < _SPARE_NODES, entrants)
 
-    rounded_up = []
+    levels = []
     while nodes:
-        level = write_out(undecided.groupBy("origin", "node").agg(outcome.alias("outcome")))
-        rounded_up.append(level.select("origin", F.explode("outcome.full").alias("fingerprint")))
+        by_node = undecided.groupBy("origin", "node")
+        level = write_out(by_node.agg(outcome.alias("outcome"), spares.alias("spares")))
+        levels.append(level)
         undecided = level.selectExpr("origin", f"node DIV {fan_in} AS node", "outcome.undecided.*")
         nodes = -(-nodes // fan_in) if nodes > 1 else 0
-    rounded_up.append(undecided.where("2 * mass >= size").select("origin", "fingerprint"))
-    return reduce(DataFrame.unionByName, rounded_up)
+    decided = reduce(DataFrame.unionByName, levels).select("origin", "outcome.*", "spares")
+    landed = _land(undecided.select("origin", document.alias("last")), decided, seed)
+    full = decided.where("spares IS NULL").select("origin", "full").unionByName(landed)
+    return full.select("origin", F.explode("full").alias("fingerprint"))
+
+
+def _largest_first(document: Column) -> Column:
+    return F.sort_array(F.collect_list(document), asc=False)
+
+
+def _land(lasts: DataFrame, decided: DataFrame, seed: int) -> DataFrame:
+    """Round each source's ``last`` document; ``full`` lists who ends rounded up, spares included.
+
+    The last one is rounded by lot, unless the spares can only make up for the other outcome.
+    """
+    spare, last = F.col("spare"), F.col("last")
+    is_full = F.array_contains("full", spare["fingerprint"])
+    gathered = (
+        decided.select("origin", "full", "undecided", F.explode("spares").alias("spare"))
+        .where("spare.fingerprint <> undecided.fingerprint")
+        .unionByName(lasts, allowMissingColumns=True)
+        .groupBy("origin")
+        .agg(
+            F.max("last").alias("last"),
+            _largest_first(F.when(is_full, spare)).alias("ups"),
+            _largest_first(F.when(~is_full, spare)).alias("downs"),
+        )
+    )
+    weighed = gathered.withColumns(
+        {
+            "dropped": _make_up(last["size"] - last["mass"], F.col("ups")),
+            "added": _make_up(last["mass"], F.col("downs")),
+        }
+    )
+    miss_up, miss_down = F.col("dropped.gap"), F.col("added.gap")
+    slack = _LANDING_SLACK * last["size"]
+    goes_up = F.when(
+        uniform(last["fingerprint"], F.lit(seed)) * last["size"] < last["mass"],
+        miss_up <= F.greatest(miss_down, slack),
+    ).otherwise(miss_down > F.greatest(miss_up, slack))
+    if_up = F.array_append(F.array_except("ups.fingerprint", "dropped.chosen"), last["fingerprint"])
+    if_down = F.concat("ups.fingerprint", "added.chosen")
+    return weighed.select("origin", F.when(goes_up, if_up).otherwise(if_down).alias("full"))
+
+
+def _make_up(words: Column, spares: Column) -> Column:
+    """The spares ``chosen``, largest first, to fit into so many words, and the ``gap`` left."""
+
+    def consider(state: Column, spare: Column) -> Column:
+        chosen = F.array_append(state["chosen"], spare["fingerprint"])
+        taken = F.struct((state["gap"] - spare["size"]).alias("gap"), chosen.alias("chosen"))
+        return F.when(spare["size"] <= F.round(state["gap"]), taken).otherwise(state)
+
+    start = F.struct(words.alias("gap"), F.array().cast("array<long>").alias("chosen"))
+    return F.aggregate(spares, start, consider)
 
 
 def _pivot(state: Column, entrant: Column, seed: int) -> Column:

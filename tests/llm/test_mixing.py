@@ -43,6 +43,23 @@ def test_a_deep_tree_meets_its_target_without_bias_in_any_row_order(table):
     assert sorted(again) == sorted(plan)
 
 
+@pytest.mark.parametrize("fan_in", [16, 64])
+def test_short_documents_make_up_for_a_very_long_one_that_keeps_its_chance(table, fan_in):
+    sizes = [300, *range(1, 60)]
+    made = [
+        (100 * source + number, str(source), "w " * size)
+        for source in range(200)
+        for number, size in enumerate(sizes)
+    ]
+    plan = plan_mix(table(DOCS, made), [1], share=1.3, fan_in=fan_in).collect()
+    taken = Counter()
+    for row in plan:
+        taken[row.source] += row.taken
+    assert list(taken.values()) == pytest.approx([1.3 * sum(sizes)] * 200, abs=5)
+    assert {row.copies for row in plan} == {1, 2}
+    assert np.mean([row.copies for row in plan if row.size == 300]) == pytest.approx(1.3, abs=0.08)
+
+
 def test_odd_rows_all_get_a_decision_that_takes_effect(table):
     made = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", "z z"), (2, "a", None), (3, "a", " ")]
     made += [(4, None, "w " * 200_000), (5, "unweighted", "w")]
