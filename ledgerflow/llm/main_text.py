@@ -6,26 +6,17 @@ and long comments is read like the others. Tag and class names help where a site
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
+from ledgerflow.llm.furniture import FURNITURE_TAGS, names_article, names_furniture, words_of
 from ledgerflow.llm.wrappers import GROUP, HEADINGS, RUNNING_TEXT, TEXT, Term, walk
 
-# Tags, and words in class names, ids and roles, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select".split())
-_FURNITURE_WORDS = frozenset(
-    """[hidden] ad ads adsense advert advertisement advertising adverts alert aside banner
-    breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
-    copyright disclaimer discussion disqus foot footer gdpr login masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo recommended related replies reply
-    respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
-)
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
-
 # A text is part of the template once this many pages have had it unchanged.
 _TEMPLATE_PAGES = 3
 _MENU_LINK_SHARE = 0.6
+
+# Tags, roles and item properties by which a page points to its article, and what that counts for.
+_LANDMARKS = frozenset(["article", "articleBody", "main"])
 _LANDMARK_BONUS = 3.0
 
 
@@ -33,17 +24,14 @@ def article_blocks(page: Term) -> list[int]:
     """The numbers of the article's blocks, given a page generalised with its host's wrapper."""
     content = _without_furniture(page, page.chars)
     region, headline = _article_region(content)
+    if region is content:
+        region = _without_outer_boxes(region)
     if not any(it.tag == "h1" for it in walk(region)) and headline:
         region = region._replace(children=[headline, *region.children])
     has_slots = not _is_fixed(region)
     return sorted(_kept_blocks(region, has_slots, _body_end(region)))
 
 
-def _words(term: Term) -> set[str]:
-    words = re.findall(r"\[hidden]|[A-Z]?[a-z]+|[A-Z]+", term.names) if term.names else ()
-    return {word.lower() for word in words}
-
-
 def _members(term: Term) -> list[Term]:
     """The children of a term, with each repeated group opened."""
     opened = (child.children if child.tag == GROUP else [child] for child in term.children)
@@ -54,20 +42,37 @@ def _without_furniture(term: Term, page_chars: int, in_article: bool = False) ->
     """The terms that the page has, less those that their tags or names give away."""
     kept = []
     for child in term.children:
-        if not child.blocks or child.tag in _FURNITURE_TAGS:
+        if not child.blocks or child.tag in FURNITURE_TAGS:
             continue
-        words = _words(child) | {child.tag}
+        words = words_of(child.tag, child.names)
         if "header" in words and child.tag not in HEADINGS and not _is_frame(child, page_chars):
             # An article's own header holds its headline.
             kept += [it for it in walk(child) if in_article and it.tag in HEADINGS and it.blocks]
-        elif words.isdisjoint(_FURNITURE_WORDS | {"form"}) or _is_frame(child, page_chars):
-            inside = in_article or not words.isdisjoint(_ARTICLE_WORDS)
+        elif not names_furniture(words) or _is_frame(child, page_chars):
+            inside = in_article or names_article(words) or _has_paragraphs(child)
             kept.append(_without_furniture(child, page_chars, inside))
     return term._replace(children=kept)
 
 
+def _has_paragraphs(term: Term) -> bool:
+    return any(member.tag == "p" for member in _members(term))
+
+
+def _without_outer_boxes(page: Term) -> Term:
+    """Where an article lies loose in the page, leave out the boxes before and after it."""
+    loose = [at for at, it in enumerate(page.children) if it.tag == GROUP and _has_paragraphs(it)]
+    if 2 * sum(_weight(page.children[at]) for at in loose) <= sum(map(_weight, page.children)):
+        return page
+
+    def belongs(at: int, child: Term) -> bool:
+        is_box = child.tag == "div" and not any(it.tag == "h1" for it in walk(child))
+        return loose[0] <= at <= loose[-1] or not is_box
+
+    return page._replace(children=[it for at, it in enumerate(page.children) if belongs(at, it)])
+
+
 def _is_frame(term: Term, page_chars: int) -> bool:
-    """Whether a term wraps the page, as a whole-page form or a "with-sidebar" layout does."""
+    """Whether a term wraps the page, as a whole-page form or a "sidebar-layout" does."""
     return 2 * term.chars > page_chars and any(it.tag in ("h1", "main") for it in walk(term))
 
 
@@ -90,7 +95,8 @@ def _weight(term: Term) -> float:
     weight = sum(map(_weight, term.children))
     if _is_record(term):
         return weight * term.pages / term.uses
-    is_landmark = term.tag in ("article", "main") or any(it.tag == "h1" for it in _members(term))
+    tags = {member.tag for member in _members(term)}
+    is_landmark = tags > {"h1"} or not _LANDMARKS.isdisjoint([term.tag, *term.names.split()])
     return weight * _LANDMARK_BONUS if is_landmark else weight
 
 
@@ -119,7 +125,7 @@ def _continues(container: Term, sibling: Term) -> bool:
     if _is_fixed(sibling) or any(it.tag == "h1" for it in _members(container)):
         return False
     is_twin = sibling.label == container.label and bool(sibling.names or sibling.tag == "section")
-    return sibling.tag == "p" or (is_twin and any(it.tag == "p" for it in _members(container)))
+    return sibling.tag == "p" or (is_twin and _has_paragraphs(container))
 
 
 def _body_end(region: Term) -> float:

@@ -6,16 +6,25 @@ import re
 import zlib
 from html import unescape
 
-from ledgerflow.llm.wrappers import HEADINGS, TEXT, Term, element
+from ledgerflow.llm.furniture import HIDDEN, is_descriptive, is_inline_furniture
+from ledgerflow.llm.wrappers import HEADINGS, RUNNING_TEXT, TEXT, Term, element
 
-# Elements that end a block of text. All others, such as b and span, leave no trace.
+# Elements that end a block of text. All others, such as b and span, become no term.
 _BLOCK_TAGS = HEADINGS | frozenset(
     """address article aside blockquote button caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form header hgroup li main menu nav ol p pre section select summary
-    table td th tr ul""".split()
+    figcaption figure footer form header hgroup li main menu nav ol p pre search section select
+    summary table td th tr ul""".split()
 )
 _BREAKS = ("br", "hr")
 
+# Elements that hold either nothing or everything, so that their names say nothing about a text.
+_NEUTRAL_TAGS = frozenset(
+    "area base body col embed head html img input link meta param source track wbr".split()
+)
+
+# Inline furniture that holds one of these was never closed, or wraps the whole page.
+_ARTICLE_TAGS = ("article", "h1", "main")
+
 # Elements whose end tag may be left out: the tags that end them, and the parents that shield them.
 _IMPLIED_ENDS = {
     "li": (("li",), ("ul", "ol", "menu")),
@@ -68,11 +77,14 @@ def _names(attributes: str) -> str:
     for name, *quoted in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(quoted)
         if name in ("class", "role", "itemprop"):
-            names.update(re.sub(r"(?<=[-_])\d{3,}", "", value).split())
+            classes = re.sub(r"(?<=[-_])\d{3,}", "", value).split()
+            names.update(it for it in classes if not is_descriptive(it))
         elif name == "id":
             names.update(re.sub(r"\d+", "", value).split())
         elif name == "hidden" or (name == "style" and re.search(r"display:\s*none", value)):
-            names.add("[hidden]")
+            names.add(HIDDEN)
+        elif name == "aria-hidden" and value == "true":
+            names.add(HIDDEN)
     return " ".join(sorted(names))
 
 
@@ -87,8 +99,13 @@ class _Page:
         self.link_chars = 0
         self.in_link = False
         self.too_deep = 0
+        # The inline furniture being skipped: its tag once per nesting, and the depth of its parent.
+        self.skipped: list[str] = []
+        self.skipped_under = 0
 
     def add_text(self, text: str) -> None:
+        if self.skipped or not (self.pieces or text.strip()):
+            return
         self.pieces.append(unescape(_ABSURD_NUMBER.sub("\ufffd", text)))
         if self.in_link:
             self.link_chars += len(text.strip())
@@ -96,7 +113,7 @@ class _Page:
     def add_tag(self, tag: str, attributes: str, is_end: bool) -> None:
         if tag == "a":
             self.in_link = not is_end and "href" in attributes.lower()
-        elif tag in _BREAKS:
+        if tag in _BREAKS:
             self._end_block()
         elif tag in _BLOCK_TAGS:
             self._end_block()
@@ -106,12 +123,26 @@ class _Page:
                 self.too_deep -= 1
             else:
                 self._close(HEADINGS if tag in HEADINGS else (tag,))
+        elif tag not in _NEUTRAL_TAGS and not attributes.endswith("/"):
+            self._pass_inline(tag, attributes, is_end)
 
     def finish(self) -> Term:
         self._end_block()
         self._close_from(1)
         return element(*self.open[0])
 
+    def _pass_inline(self, tag: str, attributes: str, is_end: bool) -> None:
+        """Skip the text of inline furniture, up to its end tag or else to that of its parent."""
+        if self.skipped:
+            if tag == self.skipped[0] and is_end:
+                self.skipped.pop()
+            elif tag == self.skipped[0]:
+                self.skipped.append(tag)
+        elif not is_end:
+            in_sentence = self.open[-1][0] in RUNNING_TEXT or bool(self.pieces)
+            if is_inline_furniture(tag, _names(attributes), in_sentence):
+                self.skipped, self.skipped_under = [tag], len(self.open)
+
     def _end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
@@ -127,6 +158,8 @@ class _Page:
         self.pieces, self.link_chars = [], 0
 
     def _open(self, tag: str, attributes: str) -> None:
+        if tag in _ARTICLE_TAGS:
+            self.skipped = []
         if self.open[-1][0] == "p":
             self._close_from(len(self.open) - 1)
         if tag in _IMPLIED_ENDS:
@@ -146,6 +179,8 @@ class _Page:
                 return
 
     def _close_from(self, depth: int) -> None:
+        if depth < self.skipped_under:
+            self.skipped = []
         while len(self.open) > depth:
             tag, names, children = self.open.pop()
             if children:

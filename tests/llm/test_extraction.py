@@ -37,6 +37,22 @@ LAYOUTS = {
         <div class="sidebar">SAY</div></div></form>""",
     "inline": """<div class="c1">LINKS</div><div class="c2"><h1>TITLE</h1>BODY
         [[<div class="c3"><div class="c4">SAY</div><div class="c5">SAY</div></div>]]</div>""",
+    "embedded": """<article><h1>TITLE</h1><ins class="adsbygoogle"><div>SAY</div></ins>BODY
+        <span hidden>SAY</span><video>SAY</video><span class="share">SAY</span></article>""",
+    "custom": """<site-header>SAY</site-header><div><h1>TITLE</h1>BODY<amp-ad>SAY</amp-ad></div>
+        <cookie-banner>SAY</cookie-banner>""",
+    "loose": """<div>LINKS</div>((<div>SAY</div>))<h1>TITLE</h1>BODY<div>Imprint. SAY</div>""",
+    "blog": """<div class="has-sidebar"><article class="category-social tag-cookies comments-open">
+        <h2>TITLE</h2>BODY</article><div class="sidebar">SAY</div></div>""",
+    "headed": """<header><h2>SAY</h2></header><div class="c3ad7f">
+        <div class="page-header"><h1>TITLE</h1></div>BODY</div><footer>SAY</footer>""",
+    "apart": """<div class="c1">LINKS</div><div class="c2"><h1>TITLE</h1></div>
+        <div class="c3">SAY</div><div class="c4">BODY</div><div class="c5">SAY</div>""",
+    "accessible": """<div role="main"><h2>TITLE</h2><div role="dialog">SAY</div>BODY
+        <div aria-hidden="true">SAY</div><div role="search">SAY</div></div>
+        <div class="c1">[[<p>SAY SAY SAY</p>]]</div>""",
+    "glued": """<div id="content"><h1>TITLE</h1>BODY<div class="commentlist">[[<p>SAY</p>]]</div>
+        <div class="adbox">SAY</div><div id="pagefooter">SAY</div></div>""",
 }
 
 
@@ -116,6 +132,10 @@ def test_copies_of_one_page_keep_their_article():
         ("1 < 2 &amp;&nbsp;&#x1F382; &unknown;", "1 < 2 & 🎂 &unknown;"),
         ("<P>one<BR>two</div></b><p hidden>no<p>three<a href='", "one\ntwo\nthree"),
         ("<p>one<script>cut off <p>two", "one"),
+        ("<p>one <span class=ad>no <span>no</span> no</span> two", "one two"),
+        ("<p>one <span class=ad>no<p>two <img class=ad> three", "one\ntwo three"),
+        ("<span class=ad>no<article><p>one</article>", "one"),
+        ("<pre><span class=comment># one</span> two</pre>", "# one two"),
         pytest.param(f"&#{'9' * 5000};", "\ufffd", id="number"),
         pytest.param("<div>" * 5000 + "deep" + "</div>" * 5000, "deep", id="deep"),
         pytest.param("<p>x" * 50_000, "\n".join("x" * 50_000), id="long"),
