@@ -2,14 +2,13 @@
 
 The corpus is cut into shards where it is read, and each shard gets a suffix array of its words.
 Every suffix of every benchmark item is looked up there by binary search. Words are compared, not
-their hashes, and no text is shuffled.
+their hashes. No text is shuffled for a benchmark that fits one block, and each only once otherwise.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from math import ceil
 
 import numpy as np
@@ -28,8 +27,10 @@ from ledgerflow.llm.arrays import (
     structs,
 )
 from ledgerflow.llm.batches import map_texts, whole_text
+from ledgerflow.llm.shingles import text_key
 from ledgerflow.llm.suffix_array import BARRIER, SuffixArray
 from ledgerflow.llm.words import ASCII_NON_ALPHANUMERICS, Words, split_words
+from ledgerflow.operators.relational import skew_join
 from ledgerflow.session import write_out
 
 _FINDINGS = {
@@ -96,17 +97,50 @@ def _is_contaminated(search: Search) -> Column:
 
 
 def _search_blocks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
-    """Each document as ``row``, with what all blocks of the benchmark have ``found`` in it."""
-    rows = docs.select(F.struct("*").alias("row"), F.lit(None).cast(_FINDINGS_TYPE).alias("found"))
-    for number, items in enumerate(_benchmark_blocks(benchmark, search)):
-        if number:
-            rows = write_out(rows)
-        in_shard = partial(_search_shard, items)
-        found = map_texts(
-            in_shard, _FINDINGS_TYPE, "row.text", "found", chunk_bytes=search.shard_bytes
-        )
-        rows = rows.withColumn("found", found)
-    return rows
+    """Each document as ``row``, with what all blocks of the benchmark have ``found`` in it.
+
+    Every pass but the last stores only its hits, so more blocks make no more copies of the corpus.
+    """
+    items = benchmark.select(F.col("item_id").cast("string"), whole_text("text").alias("text"))
+    row_bytes = F.octet_length(F.concat_ws(" ", "item_id", "text"))
+    blocks = ceil((items.agg(F.sum(row_bytes)).first()[0] or 1) / search.block_bytes)
+    block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    nothing = F.lit(None).cast(_FINDINGS_TYPE)
+
+    def found(block: int, earlier: Column = nothing) -> Column:
+        loaded = _load_items(items.where(block_of == block), search.window)
+        in_shard = partial(_search_shard, loaded)
+        return map_texts(
+            in_shard, _FINDINGS_TYPE, "row.text", earlier, chunk_bytes=search.shard_bytes
+        ).alias("found")
+
+    rows = docs.select(F.struct("*").alias("row"), text_key("text").alias("text_key"))
+    if blocks == 1:
+        return rows.select("row", found(0))
+
+    def hits(block: int) -> DataFrame:
+        # A generator, because Spark would run the search once for a filter and again for its rows.
+        hit = F.inline(F.filter(F.array("found"), lambda it: it["n_hit"] > 0))
+        return write_out(rows.select("text_key", found(block)).select("text_key", hit).distinct())
+
+    pooled = _pooled(reduce(DataFrame.unionByName, map(hits, range(1, blocks))))
+    informed = skew_join(rows, pooled.hint("shuffle_hash"), ["text_key"], "left")
+    return informed.select("row", found(0, F.col("earlier")))
+
+
+def _pooled(hits: DataFrame) -> DataFrame:
+    """The findings of several blocks as one ``earlier`` per text, whose passages may overlap."""
+    longest_and_first = F.struct("longest_match", -F.col("longest_match_at"))
+    pooled = {
+        "n_words": F.max("n_words"),
+        "n_hit": F.max("n_hit"),
+        "item_ids": F.flatten(F.collect_list("item_ids")),
+        "passages": F.flatten(F.collect_list("passages")),
+        "longest_match": F.max("longest_match"),
+        "longest_match_at": F.max_by("longest_match_at", longest_and_first),
+    }
+    earlier = F.struct(*(pooled[name].alias(name) for name in _FINDINGS))
+    return hits.groupBy("text_key").agg(earlier.alias("earlier"))
 
 
 @dataclass(frozen=True)
@@ -129,19 +163,14 @@ class _Items:
         return np.append(translation, BARRIER)[self.symbols]
 
 
-def _benchmark_blocks(benchmark: DataFrame, search: Search) -> Iterator[_Items]:
-    items = benchmark.select(F.col("item_id").cast("string"), whole_text("text").alias("text"))
-    row_bytes = F.octet_length(F.concat_ws(" ", "item_id", "text"))
-    blocks = ceil((items.agg(F.sum(row_bytes)).first()[0] or 1) / search.block_bytes)
-    block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    for block in range(blocks):
-        table = items.where(block_of == block).distinct().toArrow()
-        words = split_words(table["text"].combine_chunks(), ASCII_NON_ALPHANUMERICS)
-        symbols, owners, origins = _with_barriers(words)
-        size = np.minimum(words.counts, search.window)[owners]
-        fits = np.arange(len(symbols)) - origins[owners] + size <= words.counts[owners]
-        columns = (it.astype(np.int32) for it in (symbols, owners, size * fits))
-        yield _Items(table["item_id"].combine_chunks(), words.vocabulary, *columns, search.window)
+def _load_items(block: DataFrame, window: int) -> _Items:
+    table = block.distinct().toArrow()
+    words = split_words(table["text"].combine_chunks(), ASCII_NON_ALPHANUMERICS)
+    symbols, owners, origins = _with_barriers(words)
+    size = np.minimum(words.counts, window)[owners]
+    fits = np.arange(len(symbols)) - origins[owners] + size <= words.counts[owners]
+    columns = (it.astype(np.int32) for it in (symbols, owners, size * fits))
+    return _Items(table["item_id"].combine_chunks(), words.vocabulary, *columns, window)
 
 
 def _with_barriers(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
