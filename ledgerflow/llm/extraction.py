@@ -2,7 +2,7 @@
 
 Each task aligns the pages that it reads into one partial wrapper per host, and the partial wrappers
 are aligned with each other up a tree. So a host with a third of all pages is shared by all tasks,
-and inference shuffles no HTML.
+and inference shuffles only the HTML of pages that have copies.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from ledgerflow.llm.batches import chunks, map_rows, map_texts, whole_text
 from ledgerflow.llm.main_text import article_blocks
 from ledgerflow.llm.markup import parse
 from ledgerflow.llm.wrappers import Term, from_json, generalise, to_json, without_rarest
-from ledgerflow.operators.relational import never_broadcast, skew_join
+from ledgerflow.operators.relational import broadcast_if_few, never_broadcast, skew_join
 from ledgerflow.session import write_out
 
 # Wrappers are measured, and joined by a shuffle if together they are larger than this.
@@ -27,18 +27,18 @@ MAX_BROADCAST_BYTES = 32 << 20
 # A task hands its partial wrappers on after reading this much HTML, which bounds their size.
 _BYTES_PER_PARTIAL = 16 << 20
 
+_PAGE_KEY = ["host", "digest"]
+
 
 def infer_wrappers(pages: DataFrame, max_terms: int = 2000, fan_in: int = 32) -> DataFrame:
     """The ``host`` and ``wrapper`` (see ``wrappers.from_json``) of pages with ``url``, ``html``.
 
     Every page is aligned. A wrapper that outgrows ``max_terms`` forgets its rarest markup; that
     loses no text, since extraction aligns each page anew. Pages without a recognisable host have
-    no wrapper, and a null ``html`` is an empty page.
+    no wrapper, and a null ``html`` is an empty page. Copies of a page on one host count once.
     """
-    known = pages.select(_host("url").alias("host"), whole_text("html").alias("html"))
-    partials = known.where("host <> ''").mapInArrow(
-        partial(_align_pages, max_terms), "host string, wrapper string"
-    )
+    known = _without_copies(_keyed(pages)).select("host", "html")
+    partials = known.mapInArrow(partial(_align_pages, max_terms), "host string, wrapper string")
     level = write_out(partials.withColumn("node", F.spark_partition_id()))
     last_node = level.agg(F.max("node")).first()[0] or 0
 
@@ -78,6 +78,26 @@ def _host(url: str) -> Column:
     return F.lower(F.regexp_extract(whole_text(url), pattern, 1))
 
 
+def _digest(html: str) -> Column:
+    return F.unhex(F.sha2(whole_text(html), 256))
+
+
+def _keyed(pages: DataFrame) -> DataFrame:
+    """The ``host``, ``digest`` and ``html`` of the pages that have a host."""
+    keys = _host("url").alias("host"), _digest("html").alias("digest")
+    return pages.select(*keys, whole_text("html").alias("html")).where("host <> ''")
+
+
+def _without_copies(keyed: DataFrame) -> DataFrame:
+    """One row of each page. Those without a copy stay in the task that reads them."""
+    copied = write_out(keyed.groupBy(_PAGE_KEY).count().where("count > 1").select(_PAGE_KEY))
+    if copied.isEmpty():
+        return keyed
+    copied = broadcast_if_few(copied)
+    once = skew_join(keyed, copied, _PAGE_KEY, "left_semi").dropDuplicates(_PAGE_KEY)
+    return skew_join(keyed, copied, _PAGE_KEY, "left_anti").unionByName(once)
+
+
 def _align_pages(max_terms: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in chunks(batch["html"], _BYTES_PER_PARTIAL):

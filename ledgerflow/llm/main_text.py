@@ -11,7 +11,9 @@ from collections.abc import Iterator
 from ledgerflow.llm.furniture import FURNITURE_TAGS, names_article, names_furniture, words_of
 from ledgerflow.llm.wrappers import GROUP, HEADINGS, RUNNING_TEXT, TEXT, Term, walk
 
-# A text is part of the template once this many pages have had it unchanged.
+# A text is part of the template if it is unchanged on this share of the distinct pages that have
+# the article's region, and on no fewer than this many.
+_TEMPLATE_SHARE = 0.5
 _TEMPLATE_PAGES = 3
 _MENU_LINK_SHARE = 0.6
 
@@ -24,6 +26,11 @@ def article_blocks(page: Term) -> list[int]:
     """The numbers of the article's blocks, given a page generalised with its host's wrapper."""
     content = _without_furniture(page, page.chars)
     region, headline = _article_region(content)
+    # Only the region tells how many pages are like this one, and so which unchanged texts are rare.
+    revised = _rare_texts_as_slots(content, _TEMPLATE_SHARE * _known_pages(region))
+    if revised != content:
+        content = revised
+        region, headline = _article_region(content)
     if region is content:
         region = _without_outer_boxes(region)
     if not any(it.tag == "h1" for it in walk(region)) and headline:
@@ -76,9 +83,21 @@ def _is_frame(term: Term, page_chars: int) -> bool:
     return 2 * term.chars > page_chars and any(it.tag in ("h1", "main") for it in walk(term))
 
 
+def _known_pages(term: Term) -> int:
+    """The pages of the wrapper that have a term, without the count that reading a page adds."""
+    return term.pages - bool(term.blocks)
+
+
+def _rare_texts_as_slots(term: Term, min_pages: float) -> Term:
+    """A term in which the texts that fewer than ``min_pages`` have count as varying."""
+    if term.tag == TEXT:
+        return term if _known_pages(term) >= min_pages else term._replace(literal=None)
+    return term._replace(children=[_rare_texts_as_slots(it, min_pages) for it in term.children])
+
+
 def _is_fixed(term: Term) -> bool:
     texts = (it for it in walk(term) if it.tag == TEXT)
-    return all(it.literal is not None and it.pages >= _TEMPLATE_PAGES for it in texts)
+    return all(it.literal is not None and _known_pages(it) >= _TEMPLATE_PAGES for it in texts)
 
 
 def _is_record(term: Term) -> bool:

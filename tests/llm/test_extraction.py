@@ -92,6 +92,21 @@ def read(page, wrapper=None):
     return "\n".join(blocks[number] for number in article_blocks(aligned))
 
 
+def extracted(table, htmls, **settings):
+    """The articles of the pages of one host, in the order given."""
+    pages = table(PAGES, [(n, f"https://a.example/{n}", page) for n, page in enumerate(htmls)])
+    articles = extract_articles(pages, infer_wrappers(pages, **settings))
+    return [text for _, text in rows(articles, "page_id", "text")]
+
+
+def guide(number, has_own_blocks=False):
+    """A page with a fixed notice inside its article, and that article."""
+    own = '<blockquote>Be brief.</blockquote><h2 id="install">Install</h2><pre>make</pre>'
+    page = f"""<article><h1>Guide {number}</h1><p>Step {number}</p>{own * has_own_blocks}
+        <div class="c1">Tell a friend about this page.</div></article>"""
+    return page, f"Guide {number}\nStep {number}" + "\nBe brief.\nInstall\nmake" * has_own_blocks
+
+
 def test_mismatches_become_slots_optionals_and_repeated_groups():
     row = "<div class=k>{0}</div><div class=v>{0}</div>".format
     pages = [
@@ -124,6 +139,19 @@ def test_copies_of_one_page_keep_their_article():
     assert read(page, wrapper_of([page] * 9)) == article
 
 
+@pytest.mark.parametrize("copies", [2, 200])
+def test_a_copied_article_keeps_its_own_blocks(table, copies):
+    pages, articles = zip(*map(guide, range(50)), *[guide(50, has_own_blocks=True)] * copies)
+    assert extracted(table, pages) == list(articles)
+
+
+@pytest.mark.parametrize(("sharing", "total"), [(2, 3), (2, 50), (10, 50)])
+def test_blocks_that_few_articles_share_are_no_template(sharing, total):
+    pages, articles = zip(*(guide(n, has_own_blocks=n < sharing) for n in range(total)))
+    wrapper = wrapper_of(pages)
+    assert [read(page, wrapper) for page in pages] == list(articles)
+
+
 @pytest.mark.parametrize(
     ("page", "article"),
     [
@@ -159,7 +187,7 @@ def test_hosts_are_aligned_across_tasks(table, monkeypatch, broadcast_bytes):
     pages = pages.repartition(5).withColumns(dict.fromkeys(["host", "text"], F.lit("extra")))
     wrappers = infer_wrappers(pages, fan_in=2)
     aligned = {host: from_json(wrapper).pages for host, wrapper in wrappers.collect()}
-    assert aligned == {f"{name}.example": 20 for name in LAYOUTS} | {"semantic.example": 22}
+    assert aligned == {f"{name}.example": 20 for name in LAYOUTS} | {"semantic.example": 21}
     found = rows(extract_articles(pages, wrappers), "page_id", "text", "host")
     assert found == [(number, article, "extra") for number, (*_, article) in enumerate(made)]
 
