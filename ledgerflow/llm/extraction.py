@@ -8,7 +8,7 @@ and inference shuffles only the HTML of pages that have copies.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,13 +17,17 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.batches import chunks, map_rows, map_texts, whole_text
 from ledgerflow.llm.main_text import article_blocks
 from ledgerflow.llm.markup import parse
-from ledgerflow.llm.wrappers import Term, from_json, generalise, to_json, without_rarest
+from ledgerflow.llm.wrapper_parts import assemble, path_uses, split, without_paths
+from ledgerflow.llm.wrappers import from_json, generalise, generalise_all, to_json
 from ledgerflow.operators.relational import broadcast_if_few, never_broadcast, skew_join
 from ledgerflow.session import write_out
 
 # Wrappers are measured, and joined by a shuffle if together they are larger than this.
 MAX_BROADCAST_BYTES = 32 << 20
 
+# Of a wrapper larger than this, each page is sent only the parts that it can match.
+MAX_WRAPPER_BYTES = 128 << 10
+
 # A task hands its partial wrappers on after reading this much HTML, which bounds their size.
 _BYTES_PER_PARTIAL = 16 << 20
 
@@ -33,17 +37,23 @@ _PAGE_KEY = ["host", "digest"]
 def infer_wrappers(pages: DataFrame, max_terms: int = 2000, fan_in: int = 32) -> DataFrame:
     """The ``host`` and ``wrapper`` (see ``wrappers.from_json``) of pages with ``url``, ``html``.
 
-    Every page is aligned. A wrapper that outgrows ``max_terms`` forgets its rarest markup; that
-    loses no text, since extraction aligns each page anew. Pages without a recognisable host have
-    no wrapper, and a null ``html`` is an empty page. Copies of a page on one host count once.
+    Every page is aligned, and markup that recurs on a host keeps its counts however rare it is.
+    ``max_terms`` limits work only: the size of a wrapper that further pages are added to one by
+    one, and how many elements that occur just once a host's wrapper carries along. Pages without a
+    recognisable host have no wrapper, and a null ``html`` is an empty page. Copies of a page on one
+    host count once.
     """
     known = _without_copies(_keyed(pages)).select("host", "html")
-    partials = known.mapInArrow(partial(_align_pages, max_terms), "host string, wrapper string")
-    level = write_out(partials.withColumn("node", F.spark_partition_id()))
+    partials = known.mapInArrow(
+        partial(_align_pages, max_terms), "host string, wrapper string, n_lone long"
+    )
+    places = {"node": F.spark_partition_id(), "id": F.monotonically_increasing_id()}
+    level = write_out(partials.withColumns(places))
     last_node = level.agg(F.max("node")).first()[0] or 0
+    level = _without_lone_markup(level, max_terms)
 
     def align(wrappers: list[str]) -> str:
-        return to_json(without_rarest(reduce(generalise, map(from_json, wrappers)), max_terms))
+        return to_json(generalise_all(map(from_json, wrappers), max_terms))
 
     while True:
         siblings = level.groupBy("host", F.expr(f"node DIV {fan_in}").alias("node"))
@@ -65,11 +75,19 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     null ``html``, gets an empty text. Every row is kept, repeated or not, with its other columns;
     one that is already called ``text`` is replaced.
     """
-    size = wrappers.agg(F.sum(F.octet_length("host") + F.octet_length("wrapper"))).first()[0] or 0
-    side = F.broadcast(wrappers) if size <= MAX_BROADCAST_BYTES else never_broadcast(wrappers)
+    is_large = F.octet_length("wrapper") > MAX_WRAPPER_BYTES
+    small_bytes = F.when(~is_large, F.octet_length("host") + F.octet_length("wrapper"))
+    size, has_large = wrappers.agg(F.sum(small_bytes), F.bool_or(is_large)).first()
+    small = wrappers.where(~is_large)
+    side = F.broadcast(small) if (size or 0) <= MAX_BROADCAST_BYTES else never_broadcast(small)
     rows = pages.select(F.struct("*").alias("row"), _host("url").alias("host"))
+    wrapper = F.col("wrapper")
+    if has_large:
+        fitted = never_broadcast(_fitted_wrappers(pages, wrappers.where(is_large)))
+        rows = skew_join(rows.withColumn("digest", _digest("row.html")), fitted, _PAGE_KEY, "left")
+        wrapper = F.coalesce("fitted", "wrapper")
     kept = [F.col("row")[name].alias(name) for name in pages.columns if name.lower() != "text"]
-    text = map_texts(_extract, "string", "row.html", "wrapper")
+    text = map_texts(_extract, "string", "row.html", wrapper)
     return skew_join(rows, side, ["host"], "left").select(*kept, text.alias("text"))
 
 
@@ -98,24 +116,77 @@ def _without_copies(keyed: DataFrame) -> DataFrame:
     return skew_join(keyed, copied, _PAGE_KEY, "left_anti").unionByName(once)
 
 
+def _without_lone_markup(partials: DataFrame, max_terms: int) -> DataFrame:
+    """Partial wrappers less the named elements that occur once, on hosts that have many of them.
+
+    Anchors and generated names make a wrapper grow with every page. Such an element tells nothing
+    about other pages, and its own page brings it along when it is read.
+    """
+    hosts = partials.groupBy("host").agg(F.sum("n_lone").alias("n_lone"))
+    crowded = hosts.where(F.col("n_lone") > max_terms).select("host")
+    if crowded.isEmpty():
+        return partials
+
+    def uses_in(wrapper: str) -> list[tuple[str, int]]:
+        return list(path_uses(from_json(wrapper)).items())
+
+    def thin(wrapper: str, lone: list[str] | None) -> str:
+        return to_json(without_paths(from_json(wrapper), set(lone))) if lone else wrapper
+
+    uses = F.inline(map_rows(uses_in, "array<struct<path string, uses long>>", "wrapper"))
+    paths = skew_join(partials, crowded, ["host"], "left_semi").select("host", "id", uses)
+    totals = paths.groupBy("host", "path").agg(F.sum("uses").alias("uses"), F.min("id").alias("id"))
+    lone = totals.where("uses = 1").groupBy("id").agg(F.collect_list("path").alias("lone"))
+    joined = partials.join(never_broadcast(lone), "id", "left")
+    return joined.withColumn("wrapper", map_rows(thin, "string", "wrapper", "lone"))
+
+
+def _fitted_wrappers(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """For each distinct page of the wrappers' hosts, the parts that it can match as ``fitted``."""
+
+    def parts_of(wrapper: str) -> list[tuple[str, str]]:
+        return list(split(from_json(wrapper)).items())
+
+    def paths_of(html: str) -> list[str]:
+        return list(path_uses(parse(html, number_blocks=False)[0]))
+
+    pieces = F.inline(map_rows(parts_of, "array<struct<path string, part string>>", "wrapper"))
+    parts = write_out(wrappers.select("host", pieces))
+    hosts = broadcast_if_few(wrappers.select("host"))
+    own = skew_join(_keyed(pages), hosts, ["host"], "left_semi")
+    paths = F.explode(map_rows(paths_of, "array<string>", "html")).alias("path")
+    wanted = write_out(own.select(*_PAGE_KEY, paths).distinct())
+    found = skew_join(wanted, never_broadcast(parts), ["host", "path"])
+    gathered = found.groupBy(_PAGE_KEY).agg(F.collect_list("part").alias("parts"))
+    fitted = map_rows(lambda texts: to_json(assemble(texts)), "string", "parts")
+    return gathered.select(*_PAGE_KEY, fitted.alias("fitted"))
+
+
 def _align_pages(max_terms: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in chunks(batch["html"], _BYTES_PER_PARTIAL):
-            wrappers: dict[str, Term] = {}
+            by_host: dict[str, list[pa.Scalar]] = {}
             for host, html in zip(batch["host"][part].to_pylist(), batch["html"][part]):
-                page, _ = parse(html.as_py(), number_blocks=False)
-                wrappers[host] = generalise(wrappers[host], page) if host in wrappers else page
-            written = [to_json(without_rarest(it, max_terms)) for it in wrappers.values()]
-            yield pa.record_batch({"host": list(wrappers), "wrapper": written})
+                by_host.setdefault(host, []).append(html)
+            written, n_lone = [], []
+            for htmls in by_host.values():
+                terms = (parse(html.as_py(), number_blocks=False)[0] for html in htmls)
+                wrapper = generalise_all(terms, max_terms)
+                written.append(to_json(wrapper))
+                n_lone.append(sum(uses == 1 for path, uses in path_uses(wrapper).items() if path))
+            yield pa.record_batch({"host": list(by_host), "wrapper": written, "n_lone": n_lone})
 
 
 def _extract(htmls: pa.Array, wrappers: pa.Array) -> list[str]:
     coded = wrappers.dictionary_encode()
-    distinct = [from_json(it) for it in coded.dictionary.to_pylist()]
-    articles = []
-    for html, wrapper in zip(htmls.to_pylist(), coded.indices.to_pylist()):
-        page, blocks = parse(html)
-        if wrapper is not None:
-            page = generalise(distinct[wrapper], page)
-        articles.append("\n".join(blocks[number] for number in article_blocks(page)))
+    by_wrapper: dict[int | None, list[int]] = {}
+    for at, code in enumerate(coded.indices.to_pylist()):
+        by_wrapper.setdefault(code, []).append(at)
+    articles = [""] * len(htmls)
+    for code, places in by_wrapper.items():
+        wrapper = None if code is None else from_json(coded.dictionary[code].as_py())
+        for at in places:
+            page, blocks = parse(htmls[at].as_py())
+            aligned = generalise(wrapper, page) if wrapper else page
+            articles[at] = "\n".join(blocks[number] for number in article_blocks(aligned))
     return articles

@@ -24,7 +24,7 @@ _LANDMARK_BONUS = 3.0
 
 def article_blocks(page: Term) -> list[int]:
     """The numbers of the article's blocks, given a page generalised with its host's wrapper."""
-    content = _without_furniture(page, page.chars)
+    content = _without_furniture(page, _expected_chars(page))
     region, headline = _article_region(content)
     # Only the region tells how many pages are like this one, and so which unchanged texts are rare.
     revised = _rare_texts_as_slots(content, _TEMPLATE_SHARE * _known_pages(region))
@@ -45,7 +45,7 @@ def _members(term: Term) -> list[Term]:
     return [member for members in opened for member in members]
 
 
-def _without_furniture(term: Term, page_chars: int, in_article: bool = False) -> Term:
+def _without_furniture(term: Term, page_chars: float, in_article: bool = False) -> Term:
     """The terms that the page has, less those that their tags or names give away."""
     kept = []
     for child in term.children:
@@ -78,9 +78,17 @@ def _without_outer_boxes(page: Term) -> Term:
     return page._replace(children=[it for at, it in enumerate(page.children) if belongs(at, it)])
 
 
-def _is_frame(term: Term, page_chars: int) -> bool:
+def _expected_chars(term: Term) -> float:
+    """The mean size of the texts that the page has in a term, however rare its layout is."""
+    if term.tag == TEXT:
+        return term.chars / term.pages
+    return sum(_expected_chars(child) for child in term.children if child.blocks)
+
+
+def _is_frame(term: Term, page_chars: float) -> bool:
     """Whether a term wraps the page, as a whole-page form or a "sidebar-layout" does."""
-    return 2 * term.chars > page_chars and any(it.tag in ("h1", "main") for it in walk(term))
+    is_most = 2 * _expected_chars(term) > page_chars
+    return is_most and any(it.tag in ("h1", "main") for it in walk(term))
 
 
 def _known_pages(term: Term) -> int:

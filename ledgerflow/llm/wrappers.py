@@ -9,6 +9,7 @@ Mecca and Merialdo, "RoadRunner: Towards Automatic Data Extraction from Large We
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import add
@@ -84,17 +85,19 @@ def walk(term: Term) -> Iterator[Term]:
         yield from walk(child)
 
 
-def without_rarest(wrapper: Term, max_terms: int) -> Term:
-    """A wrapper of at most ``max_terms``, having forgotten the markup that fewest pages have."""
-    support = sorted((term.pages for term in walk(wrapper)), reverse=True)
-    if len(support) <= max_terms:
-        return wrapper
+def generalise_all(terms: Iterable[Term], max_terms: int) -> Term:
+    """The wrapper of one or more terms that cover different pages.
 
-    def prune(term: Term) -> Term:
-        kept = [prune(child) for child in term.children if child.pages > support[max_terms]]
-        return term._replace(children=kept)
-
-    return prune(wrapper)
+    A step costs as much as its wrapper is large, so one that outgrows ``max_terms`` is set aside
+    and a new one begun. In the end these are generalised half against half.
+    """
+    wrappers: list[Term] = []
+    for term in terms:
+        if wrappers and sum(1 for _ in walk(wrappers[-1])) <= max_terms:
+            wrappers[-1] = generalise(wrappers[-1], term)
+        else:
+            wrappers.append(term)
+    return _fold(wrappers, add)
 
 
 def to_json(wrapper: Term) -> str:
@@ -138,7 +141,7 @@ def _group(terms: Iterable[Term]) -> Term:
     """A repeated group that matches a run of sibling terms, with one member for each label."""
     by_label: dict[tuple[str, str], list[Term]] = {}
     for term in terms:
-        for member in term.children if term.tag == GROUP else [term]:
+        for member in _opened(term):
             by_label.setdefault(member.label, []).append(member)
     members = [_fold(same) for same in by_label.values()]
     if len(members) > 1:
@@ -146,10 +149,13 @@ def _group(terms: Iterable[Term]) -> Term:
     return _container(GROUP, "", members)
 
 
-def _fold(terms: Sequence[Term]) -> Term:
-    """Generalise the occurrences of a term within the same pages, half against half."""
+def _fold(terms: Sequence[Term], count_pages: CountPages = max) -> Term:
+    """Generalise occurrences of a term, by default within the same pages, half against half."""
     half = len(terms) // 2
-    return generalise(_fold(terms[:half]), _fold(terms[half:]), max) if half else terms[0]
+    if not half:
+        return terms[0]
+    left, right = _fold(terms[:half], count_pages), _fold(terms[half:], count_pages)
+    return generalise(left, right, count_pages)
 
 
 def _gather_runs(terms: Sequence[Term], belongs: Callable[[Term], bool]) -> Sequence[Term]:
@@ -178,10 +184,55 @@ def _generalise_children(left: Term, right: Term, count_pages: CountPages) -> Se
     ]
     if left.tag == GROUP:
         return merged
+    if count_pages is add:
+        merged = _reunite(merged, _sole_labels(ours) & _sole_labels(theirs))
     merged = _fold_squares(merged)
     return merged if len(merged) <= _MAX_SIBLINGS else [_group(merged)]
 
 
+def _opened(term: Term) -> Sequence[Term]:
+    return term.children if term.tag == GROUP else [term]
+
+
+def _is_telling(term: Term) -> bool:
+    return bool(term.names) or term.tag not in _GENERIC_TAGS
+
+
+def _sole_labels(terms: Sequence[Term]) -> set[tuple[str, str]]:
+    """The telling labels that just one of the boxes among some siblings has."""
+    boxes = (it for term in terms for it in _opened(term) if it.tag not in RUNNING_TEXT)
+    counts = Counter(box.label for box in boxes if _is_telling(box))
+    return {label for label, count in counts.items() if count == 1}
+
+
+def _reunite(terms: list[Term], labels: set[tuple[str, str]]) -> list[Term]:
+    """Generalise the two terms of each of ``labels`` where alignment has left them apart.
+
+    Wrappers list a host's layouts in the order in which they met them. Keeping both orders would
+    scatter the counts of a layout over several terms.
+    """
+    members = [{it.label: it for it in _opened(term)} for term in terms]
+    seen, moves = {}, []
+    for at, held in enumerate(members):
+        for label in held:
+            if label in labels and seen.setdefault(label, at) != at:
+                moves.append((label, seen[label], at))
+    if not moves:
+        return terms
+    for label, *places in moves:
+        # The page being read keeps its own order; otherwise the larger group takes the term.
+        ranks = {at: (bool(members[at][label].blocks), len(members[at])) for at in places}
+        source, target = sorted(ranks, key=ranks.get)
+        members[target][label] = generalise(members[target][label], members[source].pop(label))
+    reunited = []
+    for term, held in zip(terms, members):
+        if term.tag == GROUP and held:
+            reunited.append(_group(held.values())._replace(optional=term.optional))
+        else:
+            reunited += held.values()
+    return reunited
+
+
 def _regroup(terms: Sequence[Term], others: Sequence[Term]) -> Sequence[Term]:
     """Gather the runs of ``terms`` that one of the repeated groups among ``others`` matches."""
     for group in (other for other in others if other.tag == GROUP):
@@ -243,7 +294,7 @@ def _align(left: Sequence[Term], right: Sequence[Term]) -> list[tuple[Term | Non
     best = [[0.0] * (len(right) + 1) for _ in range(len(left) + 1)]
     for i in reversed(range(len(left))):
         # A name or a telling tag is reason enough to pair two terms, whatever they hold.
-        is_telling = bool(left[i].names) or left[i].tag not in _GENERIC_TAGS
+        is_telling = _is_telling(left[i])
         for j in reversed(range(len(right))):
             best[i][j] = max(best[i + 1][j], best[i][j + 1])
             if left[i].label == right[j].label:

@@ -12,7 +12,8 @@ from ledgerflow.llm import extraction, queries
 from ledgerflow.llm.extraction import extract_articles, infer_wrappers
 from ledgerflow.llm.main_text import article_blocks
 from ledgerflow.llm.markup import parse
-from ledgerflow.llm.wrappers import expression, from_json, generalise, walk, without_rarest
+from ledgerflow.llm.wrapper_parts import assemble, path_uses, split
+from ledgerflow.llm.wrappers import expression, from_json, generalise, to_json, walk
 from tests.compare import rows
 
 PAGES = "page_id long, url string, html string"
@@ -92,9 +93,13 @@ def read(page, wrapper=None):
     return "\n".join(blocks[number] for number in article_blocks(aligned))
 
 
+def one_host(table, htmls):
+    return table(PAGES, [(n, f"https://a.example/{n}", page) for n, page in enumerate(htmls)])
+
+
 def extracted(table, htmls, **settings):
     """The articles of the pages of one host, in the order given."""
-    pages = table(PAGES, [(n, f"https://a.example/{n}", page) for n, page in enumerate(htmls)])
+    pages = one_host(table, htmls)
     articles = extract_articles(pages, infer_wrappers(pages, **settings))
     return [text for _, text in rows(articles, "page_id", "text")]
 
@@ -127,13 +132,43 @@ def test_articles_make_the_round_trip(layout):
     assert [read(page, wrapper) for page in pages] == list(articles)
 
 
-def test_a_wrapper_that_forgot_rare_markup_loses_no_text():
+def test_a_wrapper_that_forgot_rare_markup_loses_no_text(table):
     pages = [f"<article><p>{n} a</p><div class=k{n}>{n} b</div></article>" for n in range(30)]
-    wrapper = without_rarest(wrapper_of(pages), max_terms=10)
+    wrapper = from_json(infer_wrappers(one_host(table, pages), max_terms=10).first().wrapper)
     assert len(list(walk(wrapper))) <= 10
     assert read(pages[7], wrapper) == "7 a\n7 b"
 
 
+def test_tiny_limits_give_the_same_articles_as_none(table, monkeypatch):
+    made = [
+        made_up_page(f'<div class="t{kind}">{LAYOUTS["framed"]}</div>', 100 * kind + seed)
+        for kind, size in enumerate([30, 8, 8, 3])
+        for seed in range(size)
+    ]
+    random.Random(0).shuffle(made)
+    pages = [page.replace("<p>", f"<p class=k{n}>", 1) for n, (page, _) in enumerate(made)]
+    unlimited = extracted(table, pages, max_terms=10**9)
+    monkeypatch.setattr(extraction, "MAX_WRAPPER_BYTES", 0)
+    assert extracted(table, pages, max_terms=5) == unlimited == [article for _, article in made]
+
+
+def test_every_layout_of_a_large_host_loses_its_notice(table):
+    made = [guide(n) for n in range(1800)]
+    kinds = random.Random(0).sample(range(600), counts=[3] * 600, k=1800)
+    pages = [f"<div class=t{kind}>{page}</div>" for kind, (page, _) in zip(kinds, made)]
+    assert extracted(table, pages + pages[:2]) == [article for _, article in made + made[:2]]
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_page_needs_only_the_parts_at_its_paths(layout):
+    pages, articles = zip(*(made_up_page(LAYOUTS[layout], seed) for seed in range(40)))
+    wrapper = wrapper_of(pages)
+    parts = split(wrapper)
+    assert to_json(assemble(parts.values())) == to_json(wrapper)
+    fitted = (assemble(parts[path] for path in path_uses(parse(page)[0])) for page in pages)
+    assert list(map(read, pages, fitted)) == list(articles)
+
+
 def test_copies_of_one_page_keep_their_article():
     page, article = made_up_page(LAYOUTS["obscure"], seed=1)
     assert read(page, wrapper_of([page] * 9)) == article
