@@ -55,11 +55,24 @@ CHARACTER_CLASSES = (
     CharacterClass("upper", ascii_uppercase + digits, bits=3.5),
     CharacterClass("lower", ascii_lowercase + digits, bits=3.5),
     CharacterClass("base64", ascii_letters + digits + "+/_-", bits=3.75),
+    CharacterClass("hex", hexdigits, bits=2.7, window=16),
+    CharacterClass("upper", ascii_uppercase + digits, bits=3.2, window=16),
+    CharacterClass("lower", ascii_lowercase + digits, bits=3.2, window=16),
+)
+
+# A long run of lower-case letters and digits that is spelt as words are not.
+_CONSONANT = "[b-df-hj-np-tv-xz]"
+_UNLIKE_WORDS = (
+    "(?<![a-z0-9])(?=[a-z0-9]{16})(?=[a-z]*+[0-9])[a-z0-9]*?"
+    f"(?:{_CONSONANT}{{5}}|(?:{_CONSONANT}[0-9]*+){{6}}"  # too few vowels
+    f"|[jqv]{_CONSONANT}|{_CONSONANT}x|q[aeio]"  # pairs that words avoid
+    "|[0-9][a-z]{1,2}[0-9])"  # stray letters among digits
 )
 
 # Strings that may look random but are no secrets. Each pattern must match a whole candidate.
 ALLOW_LIST = (
     r"[A-Z]?[a-z+/_-]++|[A-Z+/_-]++",  # words, slugs and constants
+    f"(?!.*{_UNLIKE_WORDS})"
     r"(?:[A-Z]?[a-z]{3,}+[0-9]{0,4}+|[A-Za-z0-9]{0,4}[/_-])++[A-Za-z0-9]{0,4}",  # names and paths
     r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}",  # UUIDs
     r"sha(?:1|256|384|512)-.*",  # integrity digests

@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 from math import log2
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +81,34 @@ def test_entropy_adds_random_strings_unless_allowed_or_explained(scan):
     assert [[span[:3] for span in spans] for spans in scan(cases)] == list(cases.values())
 
 
+def test_keys_shaped_like_names_are_told_from_names(scan):
+    cases = {
+        "kqzv7mxwp42hdtr9bnfy3": [("entropy_lower", 0, 21)],
+        "sk_kqzv7mxwp42hdtr9bnfy3": [("entropy_lower", 0, 24)],
+        "9F3A7C1E5B8D2046": [("entropy_hex", 0, 16)],
+        "JBSWY3DPEHQ7M2ZT": [("entropy_upper", 0, 16)],
+        "python3quickstart2024guide html5boilerplate docs/windows10upgradehelp": [],
+        "parseHtml5DocumentFragment uncopyrightables MAX_BROADCAST_ROWS": [],
+    }
+    assert [[span[:3] for span in spans] for spans in scan(cases)] == list(cases.values())
+
+
+@pytest.mark.parametrize(
+    ("alphabet", "lengths"),
+    [
+        pytest.param(digits + "ABCDEF", [16, 19, 20, 32], id="hex"),
+        pytest.param(ascii_uppercase + digits, [16, 19, 20, 32], id="upper"),
+        pytest.param(ascii_lowercase + digits, [16, 19, 20, 32], id="lower"),
+        pytest.param(ascii_letters + digits + "+/", [20, 32], id="base64"),
+    ],
+)
+def test_random_keys_of_each_class_are_found(scan, alphabet, lengths):
+    draw = random.Random(0)
+    keys = ["".join(draw.choices(alphabet, k=size)) for size in lengths for _ in range(1000)]
+    found = Counter(len(key) for key, spans in zip(keys, scan(keys)) if spans)
+    assert all(found[length] >= 950 for length in lengths), found
+
+
 def test_very_long_texts_with_many_matches(scan):
     many, unbroken = scan(["é deadbeefdeadbeef" * 20_000, "Ab" * 20_000 + " AKIA" + "Z" * 14])
     assert len(many) == 20_000 and many[-1][:3] == ("hex", 359_984, 360_000)
