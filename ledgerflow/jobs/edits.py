@@ -71,7 +71,7 @@ def _typed(table: Table, edits: DataFrame) -> DataFrame:
 
 def _before_and_after(store: Store, table: Table, edits: DataFrame) -> DataFrame:
     """Each edited row as it would be, with what is ``stored`` under its key."""
-    stored = touched_by(store.read(table), edits, table.key)
+    stored = touched_by(store.read(table), edits, table.key, exact=False)
     keyed = stored.select(*table.key, F.struct(*table.columns).alias("stored"))
     rows = edits.join(keyed, table.key, "left").withColumns(
         {

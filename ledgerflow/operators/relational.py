@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate
@@ -16,6 +17,11 @@ from ledgerflow.sources.filesystem import count_files
 # The most narrow rows that are broadcast after counting them; more are joined by a shuffle.
 MAX_BROADCAST_ROWS = 500_000
 
+# A Bloom filter is a table of blocks, each of so many 64-bit words for so many keys. It stops
+# growing at 32 MB, and then lets more rows through.
+MAX_FILTER_BLOCKS = 1 << 18
+_BLOCK_WORDS, _BLOCK_KEYS = 16, 80
+
 # Rows are numbered from this many interleaved sequences, so that as many tasks can share the work.
 _SEQUENCES = 4096
 
@@ -84,26 +90,61 @@ def skew_join(
     the keys as well gives the join a partitioning of its own. A side that Spark measures to be
     small is still broadcast.
     """
-    types = dict(left.dtypes)
-    typed_keys = ", ".join(f"try_cast({key} AS {types[key]})" for key in keys)
-    hashed = ["*", f"xxhash64({typed_keys}) AS _key_hash"]
+    hashed = ["*", f"{_key_hash(left, keys)} AS _key_hash"]
     joined = left.selectExpr(*hashed).join(right.selectExpr(*hashed), ["_key_hash", *keys], how)
     return joined.drop("_key_hash")
 
 
-def touched_by(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for a hash of ``keys``, taken in the types that they have in ``rows``."""
+    types = dict(rows.dtypes)
+    typed_keys = ", ".join(f"try_cast({key} AS {types[key]})" for key in keys)
+    return f"xxhash64({typed_keys})"
+
+
+def sift(
+    table: DataFrame, batch: DataFrame, keys: Sequence[str], count: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of a table that may share their ``keys`` with a batch, and those that cannot.
+
+    The table is not shuffled: it meets a Bloom filter sized for the batch's ``count`` of rows.
+    A few of the first rows match nothing, so an exact join must follow. Null keys count as equal.
+    """
+    blocks = min(max(math.ceil(count / _BLOCK_KEYS), 1), MAX_FILTER_BLOCKS)
+    hashed = f"{_key_hash(table, keys)} AS _hash"
+    block = F.expr(f"pmod(shiftright(_hash, 32), {blocks})")
+    word = f"INT(pmod(shiftright(_hash, 24), {_BLOCK_WORDS}))"
+    bits = " | ".join(f"shiftleft(1L, INT(shiftright(_hash, {at}) & 63))" for at in (0, 6, 12, 18))
+    words = (F.expr(f"bit_or(IF({word} = {at}, {bits}, 0))") for at in range(_BLOCK_WORDS))
+    # Shuffled first, or every task would fill and send a whole filter of its own.
+    hashes = batch.selectExpr(hashed).withColumn("_block", block).repartition("_block")
+    bloom = hashes.groupBy("_block").agg(F.array(*words).alias("_words"))
+    probes = table.selectExpr("*", hashed).withColumn("_block", block)
+    probed = probes.join(F.broadcast(bloom), "_block", "left")
+    passes = F.expr(f"(({bits}) & ~coalesce(_words[{word}], 0)) = 0")
+    return probed.where(passes).select(table.columns), probed.where(~passes).select(table.columns)
+
+
+def touched_by(
+    table: DataFrame, batch: DataFrame, keys: Sequence[str], exact: bool = True
+) -> DataFrame:
     """The rows of a large table that share their ``keys`` with a row of a cheap-to-read batch.
 
     The ranges of the batch's dates or ids are pushed to the table's scan, which skips the files
     outside them. The batch is counted too. If it is small, the table is filtered where it is read;
-    left to itself, Spark would learn the size only after it had begun to shuffle the table.
+    left to itself, Spark would learn the size only after it had begun to shuffle the table. If it
+    is large, only the rows that may match it are shuffled. A caller that joins the rows to the
+    batch anyway can spare that shuffle: without ``exact``, a few other rows may come too.
     """
     wanted = batch.select(*keys)
     count, in_ranges = _count_and_ranges(wanted)
     if count <= MAX_BROADCAST_ROWS:
         return table.where(in_ranges).join(F.broadcast(wanted), list(keys), "semi")
+    candidates, _ = sift(table.where(in_ranges), wanted, keys, count)
+    if not exact:
+        return candidates
     # A semi join would be pushed below computed keys, and compute them in every sort comparison.
-    return skew_join(table.where(in_ranges), wanted.distinct(), keys)
+    return skew_join(candidates, wanted.distinct(), keys)
 
 
 def _count_and_ranges(keys: DataFrame) -> tuple[int, Column]:

@@ -233,9 +233,13 @@ def with_previous_amounts(report: DataFrame, previous: DataFrame) -> DataFrame:
 
 def amount_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
     """The keys of a spending report whose amount changed, appeared or vanished; absent is null."""
-    sides = previous.select(*SPENDING_REPORT.key, F.expr("amount AS previous_amount")).unionByName(
-        current.select(*SPENDING_REPORT.key, "amount"), allowMissingColumns=True
+    key = SPENDING_REPORT.key
+    # A key occurs once on each side, so grouping before the shuffle would only fill memory. A side
+    # that has just been summed by the key is not shuffled again.
+    before, after = (it.select(*key, "amount").repartition(*key) for it in (previous, current))
+    sides = before.withColumnRenamed("amount", "previous_amount").unionByName(
+        after, allowMissingColumns=True
     )
     amounts = (F.max(name).alias(name) for name in ("previous_amount", "amount"))
-    paired = sides.groupBy(*SPENDING_REPORT.key).agg(*amounts)
+    paired = sides.groupBy(*key).agg(*amounts)
     return paired.where("previous_amount IS DISTINCT FROM amount")

@@ -88,6 +88,12 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     _java(spark, "org.apache.hadoop.fs.FileUtil").copy(*ends, False, configuration)
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def has_rows(spark: SparkSession, folder: str) -> bool:
     """Whether the footer of any Parquet file in a folder counts a row."""
     inputs = _java(spark, "org.apache.parquet.hadoop.util.HadoopInputFile")

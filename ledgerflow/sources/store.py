@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.relational import first_per_key
+from ledgerflow.operators.relational import first_per_key, sift
 from ledgerflow.schemas import TRANSACTIONS, Table
 from ledgerflow.session import new_work_folder
 from ledgerflow.sources.filesystem import (
@@ -26,11 +26,16 @@ from ledgerflow.sources.filesystem import (
     glob,
     has_rows,
     remove_folder,
+    size_of,
 )
 
 # Readers apply merges on the fly; beyond this many, they are folded into one.
 MAX_PENDING_MERGES = 24
 
+# Spark broadcasts the keys of small merges. Beyond this many bytes it might shuffle the whole table
+# instead, so the rows that the merges cannot touch are set aside first.
+MAX_SMALL_MERGE_BYTES = 10 << 20
+
 # What compacted files are sorted by, as far as a table has the columns. Loads look rows up by their
 # dates, but transactions by id alone.
 _CLUSTERING = {"date": "trunc(date, 'month')", "owner_id": "owner_id", "isin": "isin"}
@@ -60,6 +65,13 @@ class Write(NamedTuple):
         return cls(table, int(number), mode, folder)
 
 
+def _untouched(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows for whose ``key`` there is no later change."""
+    changed = changes.selectExpr(*(f"{name} AS _changed_{name}" for name in key), "_number AS _at")
+    same_key = [F.col(name).eqNullSafe(F.col(f"_changed_{name}")) for name in key]
+    return rows.join(changed, [*same_key, F.expr("_at > coalesce(_number, 0)")], "anti")
+
+
 class Store:
     """A folder of tables, each read and written with its declared schema."""
 
@@ -92,12 +104,17 @@ class Store:
             return self._scan(table.ddl, writes)
         rows = self._scan_marked(table, [write for write in writes if write.mode not in _CHANGES])
         changes = self._scan_marked(table, merges)
-        same_key = [rows[name].eqNullSafe(changes[name]) for name in table.key]
-        is_later = changes["_number"] > F.coalesce(rows["_number"], F.lit(0))
-        untouched = rows.join(changes, [*same_key, is_later], "anti")
-        if len(merges) > 1:
-            changes = first_per_key(changes, table.key, [F.desc("_number")])
-        return untouched.unionByName(changes.where("NOT _removed")).drop("_number", "_removed")
+        if sum(size_of(self.spark, write.path) for write in merges) <= MAX_SMALL_MERGE_BYTES:
+            untouched, latest = _untouched(rows, changes, table.key), self._latest(table, merges)
+        else:
+            doubtful, safe = sift(rows, changes, table.key, changes.count())
+            untouched = safe.unionByName(_untouched(doubtful, changes, table.key))
+            # Nothing overrides the last merge, so its rows need not be ranked.
+            latest = self._latest(table, merges[-1:])
+            if len(merges) > 1:
+                earlier = _untouched(self._latest(table, merges[:-1]), latest, table.key)
+                latest = latest.unionByName(earlier)
+        return untouched.unionByName(latest.where("NOT _removed")).drop("_number", "_removed")
 
     def top(self, table: Table, column: str = "id") -> DataFrame:
         """A part of the table that holds its highest ``column``.
@@ -147,9 +164,7 @@ class Store:
         merged = self._save(table, table.conform(rows.withColumns(marks), *marks), write)
         pending = [write for write in self._current(table) if write.mode in _CHANGES]
         if len(pending) > MAX_PENDING_MERGES:
-            changes = self._scan_marked(table, pending)
-            latest = first_per_key(changes, table.key, [F.desc("_number")])
-            self._save(table, latest, self._next(table, _FOLD))
+            self._save(table, self._latest(table, pending), self._next(table, _FOLD))
         return merged
 
     def compact(self, table: Table) -> None:
@@ -188,7 +203,7 @@ class Store:
     def _save(self, table: Table, rows: DataFrame, write: Write) -> DataFrame:
         """Write rows to a new folder and mark it complete. An empty change leaves no folder."""
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.parquet(write.path)
+        writer.parquet(write.path, compression="zstd")
         if write.mode != _REPLACE and not has_rows(self.spark, write.path):
             remove_folder(self.spark, write.path)
             return self._scan(table.ddl, [])
@@ -196,6 +211,13 @@ class Store:
         _log.info("%s: %s written to %s", table.name, write.mode, write.path)
         return self._scan(table.ddl, [write])
 
+    def _latest(self, table: Table, merges: Sequence[Write]) -> DataFrame:
+        """The last change that ``merges`` make to each key."""
+        changes = self._scan_marked(table, merges)
+        if len(merges) == 1:
+            return changes
+        return first_per_key(changes, table.key, [F.desc("_number")])
+
     def _scan_marked(self, table: Table, writes: Sequence[Write]) -> DataFrame:
         return self._scan(f"{table.ddl}, _number bigint, _removed boolean", writes)
 

@@ -21,6 +21,7 @@ from ledgerflow.operators import (
     relational,
     spending,
 )
+from ledgerflow.sources import store as stores
 from ledgerflow.sources.inbox import pending_files
 from tests.builders import LOOKUPS, TODAY
 from tests.compare import assert_same_table, column, rows, stated
@@ -54,6 +55,28 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def shuffled_by(spark):
+    """Runs a result, and gives the number of rows in each of its shuffles, largest first."""
+
+    def exchanges(node):
+        name = node.nodeName()
+        if name.endswith("QueryStage"):
+            yield from exchanges(node.plan())
+        if name == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for index in range(node.children().size()):
+            yield from exchanges(node.children().apply(index))
+
+    def run(result):
+        with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            result.collect()
+        plan = result._jdf.queryExecution().executedPlan().executedPlan()
+        return sorted(exchanges(plan), reverse=True)
+
+    return run
+
+
 @pytest.fixture
 def hot_transactions(spark):
     """A third of these share their household, payee, amount and day."""
@@ -121,6 +144,36 @@ def test_pushed_ranges_leave_out_no_key(spark):
     assert rows(relational.touched_by(table, batch, ["id"])) == rows(batch.dropna())
 
 
+def test_a_large_batch_does_not_shuffle_the_table(spark, shuffled_by, monkeypatch):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 0)
+    touched = relational.touched_by(spark.range(20_000), spark.range(0, 20_000, 20), ["id"])
+    assert shuffled_by(touched)[0] < 2000
+    assert column(touched, "id") == list(range(0, 20_000, 20))
+
+
+@pytest.mark.parametrize("blocks", [1, 1000])
+def test_large_merges_do_not_shuffle_the_table(spark, make_store, shuffled_by, monkeypatch, blocks):
+    monkeypatch.setattr(stores, "MAX_SMALL_MERGE_BYTES", 0)
+    monkeypatch.setattr(relational, "MAX_FILTER_BLOCKS", blocks)
+    table, store = schemas.Table("notes", ["id"], id="bigint", note="string"), make_store()
+
+    def notes(step, note):
+        return spark.range(0, 9000, step).selectExpr("nullif(id, 0) AS id", f"'{note}' AS note")
+
+    store.replace(table, notes(1, "first"))
+    store.merge(table, notes(100, "second"))
+    store.merge(table, notes(150, "third"), remove=F.expr("id % 900 = 0"))
+    store.append(table, notes(900, "back").where("id = 900"))
+    expected = dict.fromkeys(range(9000), "first")
+    for step, note in ((100, "second"), (150, "third"), (900, None)):
+        expected |= dict.fromkeys(range(0, 9000, step), note)
+    expected |= {0: "third", 900: "back"}
+
+    stored = store.read(table).fillna(0)
+    assert shuffled_by(stored)[0] < 1000
+    assert rows(stored, "id", "note") == [entry for entry in expected.items() if entry[1]]
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 1000])
 def test_file_contents_are_never_sorted(spark, frame, plan_of, monkeypatch, broadcast_rows):
     monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", broadcast_rows)
