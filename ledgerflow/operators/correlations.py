@@ -1,4 +1,4 @@
-"""Correlations of chosen pairs of daily series, worked out tile by tile as matrix products."""
+"""Correlations of chosen pairs of daily series, worked out tile by tile."""
 
 from __future__ import annotations
 
@@ -18,8 +18,17 @@ from ledgerflow.session import concurrently, materialize
 # Task code travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Securities are dealt into blocks of about this many, and a task correlates two blocks.
+# Securities are dealt into blocks, and a task correlates two blocks. A series travels once for each
+# block in which it has a partner, so blocks outgrow this size once there are enough to share out.
 BLOCK_SIZE = 512
+_ENOUGH_BLOCKS = 8
+
+# What bounds a task's memory: the securities of a block times the market days, and a tile's pairs.
+MAX_BLOCK_CELLS = 10_000_000
+MAX_TILE_PAIRS = 250_000
+
+# Pairs are worked out in batches of this many pairs times days, which fit a processor's cache.
+_BATCH_CELLS = 50_000
 
 _TILE = ["block_a", "block_b"]
 
@@ -31,14 +40,15 @@ def correlate_pairs(pairs: DataFrame, returns: DataFrame) -> DataFrame:
     tile that needs it, however many pairs it is in. The correlation is null if either side is
     constant over the common days.
     """
-    packed = returns.groupBy("isin").agg(F.expr("collect_list(struct(date, daily_return)) AS days"))
+    listed = returns.groupBy("isin").agg(F.expr("collect_list(struct(date, daily_return)) AS days"))
+    packed = listed.selectExpr("isin", "days.date AS dates", "days.daily_return AS returns")
     pairs, series = concurrently(
         pairs.sparkSession, lambda: materialize(pairs), lambda: materialize(packed)
     )
-    blocks = max(math.ceil(series.count() / BLOCK_SIZE), 1)
-    tiled = pairs.withColumns(
-        {f"block_{side}": F.pmod(F.xxhash64(f"isin_{side}"), F.lit(blocks)) for side in "ab"}
-    )
+    market_days = series.select(F.explode("dates")).distinct()
+    sizes = concurrently(pairs.sparkSession, series.count, market_days.count, pairs.count)
+    blocks = [F.pmod(F.xxhash64(f"isin_{side}"), F.lit(_block_count(*sizes))) for side in "ab"]
+    tiled = pairs.withColumns({"block_a": F.least(*blocks), "block_b": F.greatest(*blocks)})
     needed = tiled.select(*_TILE, F.explode(F.array("isin_a", "isin_b"))).toDF(*_TILE, "isin")
     sides = (tiled, skew_join(needed.distinct(), series, ["isin"]))
     by_pair, by_series = (partition_for_growth(it, *_TILE).groupBy(*_TILE) for it in sides)
@@ -46,35 +56,55 @@ def correlate_pairs(pairs: DataFrame, returns: DataFrame) -> DataFrame:
     return by_pair.cogroup(by_series).applyInArrow(_correlate_tile, result).drop(*_TILE)
 
 
+def _block_count(securities: int, market_days: int, pairs: int) -> int:
+    """As few blocks as share out the work and keep a tile within memory."""
+    return max(
+        min(math.ceil(securities / BLOCK_SIZE), _ENOUGH_BLOCKS),
+        math.ceil(securities * market_days / MAX_BLOCK_CELLS),
+        math.ceil(math.sqrt(2 * pairs / MAX_TILE_PAIRS)),
+        1,
+    )
+
+
 def _correlate_tile(pairs: pa.Table, series: pa.Table) -> pa.Table:
-    returns = _by_market_day(series["days"].combine_chunks())
+    returns = _by_market_day(series)
     a, b = (
         pc.index_in(pairs[side], series["isin"].combine_chunks()).fill_null(len(series)).to_numpy()
         for side in ("isin_a", "isin_b")
     )
-    known = np.isfinite(returns).astype(float)
-    filled = np.nan_to_num(returns)
-    days, sums, squares = known @ known.T, filled @ known.T, np.square(filled) @ known.T
-    with np.errstate(divide="ignore", invalid="ignore"):
-        spreads = squares - np.square(sums) / days
-        covariation = (filled @ filled.T)[a, b] - sums[a, b] * sums[b, a] / days[a, b]
-        correlations = covariation / np.sqrt(spreads[a, b] * spreads[b, a])
-
-    # Where a series hardly moves, the sums above cancel; such pairs are worked out one by one.
-    cancels = (spreads <= 1e-3 * squares) & (squares > 0) & (days > 1)
-    for pair in np.flatnonzero(cancels[a, b] | cancels[b, a]):
-        both = returns[[a[pair], b[pair]]]
-        common = both[:, np.isfinite(both).all(axis=0)]
-        correlations[pair] = np.corrcoef(common)[0, 1] if np.ptp(common, axis=1).all() else np.nan
-    counted = pairs.append_column("common_days", pa.array(days[a, b].astype(np.int64)))
+    days, correlations = np.zeros(len(pairs), np.int64), np.full(len(pairs), np.nan)
+    if returns.size:
+        step = math.ceil(_BATCH_CELLS / returns.shape[1])
+        for start in range(0, len(pairs), step):
+            batch = slice(start, start + step)
+            days[batch], correlations[batch] = _correlate_rows(returns[a[batch]], returns[b[batch]])
+    counted = pairs.append_column("common_days", pa.array(days))
     undefined = ~np.isfinite(correlations)
     return counted.append_column("correlation", pa.array(correlations.clip(-1, 1), mask=undefined))
 
 
-def _by_market_day(series: pa.ListArray) -> np.ndarray:
+def _correlate_rows(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The common days and the correlation of each row of ``a`` with the same row of ``b``."""
+    common = np.isfinite(a) & np.isfinite(b)
+    days, first = common.sum(axis=1), common.argmax(axis=1)[:, None]
+    # Measured from its first common day, a constant series is exactly zero, and the sums of one
+    # that hardly moves do not cancel.
+    a, b = (np.where(common, it - np.take_along_axis(it, first, axis=1), 0) for it in (a, b))
+
+    def covariation(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->i", x, y) - x.sum(axis=1) * y.sum(axis=1) / days
+
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return days, covariation(a, b) / np.sqrt(covariation(a, a) * covariation(b, b))
+
+
+def _by_market_day(series: pa.Table) -> np.ndarray:
     """A row per series and a column per day that any has; a last, empty row stands for none."""
-    dates, values = series.flatten().flatten()
-    market_days, columns = np.unique(dates.cast(pa.int32()), return_inverse=True)
+    market_days = pc.unique(pc.list_flatten(series["dates"])).sort()
     returns = np.full((len(series) + 1, len(market_days)), np.nan)
-    returns[pc.list_parent_indices(series).to_numpy(), columns] = values
+    for start in range(0, len(series), BLOCK_SIZE):
+        part = series.slice(start, BLOCK_SIZE)
+        dates, values = part["dates"].combine_chunks(), part["returns"].combine_chunks()
+        rows = start + pc.list_parent_indices(dates).to_numpy()
+        returns[rows, pc.index_in(dates.flatten(), market_days).to_numpy()] = values.flatten()
     return returns

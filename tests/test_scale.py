@@ -4,6 +4,7 @@ import random
 import re
 from contextlib import contextmanager
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -220,6 +221,24 @@ def test_copies_of_a_plan_do_not_multiply_its_payments(frame, hot_transactions):
     assert rows(matched.groupBy("plan_id", "total_paid_amount").count()) == [(1, 250_000, 25_000)]
 
 
+def test_a_series_does_not_travel_once_for_each_partner(spark, shuffled_by, monkeypatch):
+    monkeypatch.setattr(correlations, "BLOCK_SIZE", 2)
+    series = np.random.default_rng(0).normal(size=(60, 10))
+    series[0], series[1] = 0.1, 0.1 + series[1] * 1e-9
+    cells = [(str(isin), day, float(value)) for (isin, day), value in np.ndenumerate(series)]
+    returns = spark.createDataFrame(cells, "isin string, day int, daily_return double")
+    returns = returns.withColumn("date", F.date_from_unix_date("day"))
+    wanted = [(str(a), str(b)) for b in range(60) for a in range(b)]
+    pairs = spark.createDataFrame(wanted, "isin_a string, isin_b string")
+
+    correlated = correlations.correlate_pairs(pairs, returns)
+    assert sum(shuffled_by(correlated)) < 2.2 * len(wanted)
+    found = {(it.isin_a, it.isin_b): it.correlation for it in correlated.collect()}
+    exact = np.corrcoef(series[1:])
+    expected = {(a, b): exact[int(a) - 1, int(b) - 1] if a != "0" else None for a, b in wanted}
+    assert found == pytest.approx(expected, abs=1e-9)
+
+
 def test_ids_are_unique_and_do_not_depend_on_partitioning(spark):
     keys, stored = spark.range(20_000).toDF("key"), spark.range(50)
     dealt = rows(relational.assign_ids(keys, stored, ["key"]))
@@ -237,6 +256,8 @@ def test_ids_are_unique_and_do_not_depend_on_partitioning(spark):
         (relational, "MAX_BROADCAST_ROWS", 0, "planned_payment_history"),
         (performance, "TILE_SIZE", 2, "holding_correlations"),
         (correlations, "BLOCK_SIZE", 2, "holding_correlations"),
+        (correlations, "MAX_BLOCK_CELLS", 100, "holding_correlations"),
+        (correlations, "MAX_TILE_PAIRS", 1, "holding_correlations"),
         (anomalies, "MONEY_BAND", 3, "unusual_expenses"),
     ],
 )
