@@ -87,12 +87,12 @@ def assign_plans(days: DataFrame, plans: DataFrame, as_of: date) -> DataFrame:
         )
         .agg(F.expr("min(struct(end_date, id)) AS _plan"))
     )
-    candidates = skew_join(
-        days.withColumn("_month", F.last_day("date")),
-        never_broadcast(periods),
-        [*PAYEE_KEY, "_month"],
-    )
-    chosen = first_per_key(candidates.where("date BETWEEN _from AND _to"), _PAYEE_DAY, ["_plan"])
+    payee_month = [*PAYEE_KEY, "_month"]
+    monthly = days.withColumn("_month", F.last_day("date"))
+    paired = monthly.join(never_broadcast(periods), payee_month)
+    # With the month among the keys, the choice is made where the join has left the rows.
+    candidates = paired.where("date BETWEEN _from AND _to")
+    chosen = first_per_key(candidates, [*payee_month, "date"], ["_plan"])
     return chosen.select(*days.columns, F.expr("_plan.id AS plan_id"))
 
 
@@ -164,7 +164,8 @@ def payment_status() -> Column:
 
 def payment_history(plans: DataFrame, transactions: DataFrame, as_of: date) -> DataFrame:
     """Every occurrence of every plan, with the payment that settled it and its status."""
-    dues = plan_occurrences(plans, as_of, "is_expense", "payee")
+    # Plans are shuffled before they multiply, to where their payments will be.
+    dues = plan_occurrences(plans.repartition("id"), as_of, "is_expense", "payee")
     settled = settle_dues(dues, plan_payment_days(plans, transactions, as_of)).selectExpr(
         "*",
         "payment.first_amount AS paid_amount",

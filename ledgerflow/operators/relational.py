@@ -17,6 +17,9 @@ from ledgerflow.sources.filesystem import count_files
 # The most narrow rows that are broadcast after counting them; more are joined by a shuffle.
 MAX_BROADCAST_ROWS = 500_000
 
+# About the most wide rows that a task sorts or groups, where their number is known beforehand.
+MAX_TASK_ROWS = 1_000_000
+
 # A Bloom filter is a table of blocks, each of so many 64-bit words for so many keys. It stops
 # growing at 32 MB, and then lets more rows through.
 MAX_FILTER_BLOCKS = 1 << 18
@@ -57,6 +60,17 @@ def partition_for_growth(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(partitions, *keys)
 
 
+def partition_by_count(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Partition rows for a step that holds ``count`` rows in all, bounding a task's share.
+
+    Tasks get a tenth of the bound until the session's partitions are used up, and more partitions
+    are added once those are full. A single one would run in one task with whatever it is united to.
+    """
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = count / MAX_TASK_ROWS
+    return rows.repartition(math.ceil(max(needed, min(10 * needed, usual), 2)), *keys)
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Have the next join shuffle rows that were exploded from far fewer.
 

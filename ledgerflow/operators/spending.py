@@ -64,7 +64,7 @@ def match_payment_methods(rows: DataFrame, lookups: DataFrame) -> DataFrame:
 def attach_category_rules(rows: DataFrame, rules: DataFrame, lookups: DataFrame) -> DataFrame:
     """Join transactions to keyed rules, and look up the categories of both tag and rule."""
     keyed = with_payee_key(rows, "clean_payee")
-    rows = skew_join(keyed, rules.withColumnRenamed("category_id", "_ruled"), PAYEE_KEY, "left")
+    rows = keyed.join(rules.withColumnRenamed("category_id", "_ruled"), PAYEE_KEY, "left")
     categories = category_parents(lookups)
     for source, column in (("tag", "user_tag_category_id"), ("rule", "_ruled")):
         known = categories.selectExpr(

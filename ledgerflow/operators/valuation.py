@@ -1,22 +1,27 @@
 """Holdings at market value: day by day, and on each month's last trading day.
 
-Daily rows outnumber everything else here, so they are never shuffled. Holdings, quotes and
-household totals are joined month by month, with a month's days packed into one list, and become
-daily rows only at the end.
+Daily rows outnumber everything else here, so they are never shuffled. Holdings travel with their
+quotes month by month, with a month's days packed into lists, and become daily rows only in the task
+that adds them up.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import month_end_after, months_apart
 from ledgerflow.functions.numbers import rounded, rounded_ratio, ticks
 from ledgerflow.operators.positions import constant_periods, cost_of, with_cost_basis
 from ledgerflow.operators.quotes import last_trading_days
-from ledgerflow.operators.relational import partition_for_growth, skew_join
+from ledgerflow.operators.relational import (
+    never_broadcast,
+    partition_by_count,
+    partition_for_growth,
+    skew_join,
+)
 from ledgerflow.schemas import DAILY_VALUATION, VALUATION
 from ledgerflow.session import concurrently, materialize
 
@@ -27,6 +32,8 @@ _OWNER_MONTH = ["owner_id", "month_last_day"]
 _ACCOUNT_MONTH = ["owner_id", "account_id", "month_last_day"]
 _SECURITY_MONTH = ["isin", "month_last_day"]
 
+_QUOTE_LISTS = {"dates": "date", "opens": "open_price", "closes": "close_price"}
+
 
 def _months_held(periods: DataFrame, securities: DataFrame) -> DataFrame:
     """The periods of known securities, repeated for every month that they touch."""
@@ -50,14 +57,18 @@ def _valued(quoted: DataFrame) -> DataFrame:
 
 
 def _costed_periods(operations: DataFrame, as_of: date) -> DataFrame:
-    """The periods of constant quantity, each with its cost.
+    """The periods of constant quantity, each with the purchase totals that give its cost."""
+    return with_cost_basis(constant_periods(operations, as_of), operations).drop("unit_cost_price")
+
+
+def _with_costs(periods: DataFrame) -> DataFrame:
+    """Add the costs, whose wide decimals are bulky to shuffle and too slow to work out daily.
 
-    Costs need wide decimals, so they are worked out once per period. Rates are derived from the
-    ``_ticks`` columns, which are doubles.
+    Rates are derived from the ``_ticks`` columns, which are doubles.
     """
     quantity = F.col("total_quantity")
     cost = cost_of(quantity)
-    return with_cost_basis(constant_periods(operations, as_of), operations).withColumns(
+    return periods.withColumns(
         {
             "unit_cost_price": cost_of(F.lit(1)).cast(VALUATION),
             "cost_price": cost.cast(VALUATION),
@@ -68,37 +79,88 @@ def _costed_periods(operations: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def _monthly_quotes(prices: DataFrame) -> DataFrame:
-    return prices.groupBy("isin", F.expr("last_day(date) AS month_last_day")).agg(
-        F.expr("collect_list(struct(date, open_price, close_price)) AS quotes")
+def _monthly_quotes(prices: DataFrame, securities: DataFrame) -> DataFrame:
+    """Each known security with its ``months``: lists of dates, opens and closes in date order."""
+    lists = ", ".join(f"quotes.{field} AS {name}" for name, field in _QUOTE_LISTS.items())
+    return (
+        prices.repartition("isin")
+        .groupBy("isin", F.expr("last_day(date) AS month_last_day"))
+        .agg(F.expr("sort_array(collect_list(struct(date, open_price, close_price))) AS quotes"))
+        .groupBy("isin")
+        .agg(F.expr(f"collect_list(struct(month_last_day, {lists})) AS months"))
+        .join(securities.select("isin", "name", "type"), "isin")
     )
 
 
-def _quoted_months(periods: DataFrame, quotes: DataFrame, securities: DataFrame) -> DataFrame:
-    """Every month of every period, with the list of that month's ``quotes``."""
-    months = partition_for_growth(_months_held(periods, securities), *_ACCOUNT_MONTH)
-    return skew_join(months, quotes, _SECURITY_MONTH)
+def _quoted_months(periods: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Every month of every period, with the quotes that fall within both, if there are any."""
+    within = {name: F.expr(f"slice({name}, skipped + 1, days)") for name in _QUOTE_LISTS}
+    return (
+        skew_join(periods, never_broadcast(quotes), ["isin"])
+        .selectExpr("* EXCEPT (date, months)", "date AS valid_from", "inline(months)")
+        .where("month_last_day BETWEEN valid_from AND last_day(valid_to)")
+        .selectExpr(
+            "*",
+            "size(filter(dates, day -> day < valid_from)) AS skipped",
+            "size(filter(dates, day -> day >= valid_from AND day <= valid_to)) AS days",
+        )
+        .where("days > 0")
+        .withColumns(within)
+    )
 
 
 def _by_day(quoted_months: DataFrame) -> DataFrame:
-    days = _valued(quoted_months.selectExpr("*", "inline(quotes)"))
-    return days.withColumn("value_ticks", F.col("total_quantity") * ticks("close_price"))
+    return _priced(quoted_months.selectExpr("*", "posexplode(dates) AS (day, date)"), F.col("day"))
 
 
-def _daily_totals(quoted_months: DataFrame) -> DataFrame:
-    """Each household's totals and cost-weighted return per day, and the return's change."""
-    days = _by_day(partition_for_growth(quoted_months, *_ACCOUNT_MONTH))
-    totals = days.groupBy(*_OWNER_DAY).agg(
-        F.expr("count(*) AS positions"),
-        F.expr("sum(capital_value)::decimal(28,4) AS total_value"),
-        F.expr("sum(cost_price)::decimal(28,4) AS total_cost"),
-        F.expr("sum(value_ticks) AS total_value_ticks"),
-        F.expr("sum(cost_ticks) AS total_cost_ticks"),
-        F.expr("sum(IF(cost_ticks <> 0, value_ticks - cost_ticks, NULL)) AS total_gain_ticks"),
+def _priced(quoted_months: DataFrame, day: Column) -> DataFrame:
+    """Add the quote at position ``day`` of each row's lists, and the value and gain at it."""
+    prices = {"open_price": F.get("opens", day), "close_price": F.get("closes", day)}
+    return (
+        quoted_months.withColumns(prices)
+        .withColumn("value_ticks", F.col("total_quantity") * ticks("close_price"))
+        .withColumn("gain_ticks", F.expr("IF(cost_ticks <> 0, value_ticks - cost_ticks, NULL)"))
+    )
+
+
+def _household_months(quoted_months: DataFrame) -> DataFrame:
+    """Per household and month: its ``quoted_days`` as bits, and the last return before them.
+
+    A holding that is quoted on the household's last day of a month has its own last quote then.
+    """
+    last = F.col("days") - 1
+    ends = _priced(_with_costs(quoted_months).withColumn("date", F.get("dates", last)), last)
+    bits = "aggregate(dates, 0L, (bits, quoted) -> bits | shiftleft(1L, dayofmonth(quoted)))"
+    closing = (
+        ends.groupBy(*_OWNER_MONTH, "date")
+        .agg(
+            F.expr("try_divide(sum(gain_ticks), sum(cost_ticks)) AS rate"),
+            F.expr(f"bit_or({bits}) AS quoted_days"),
+        )
+        .repartition("owner_id")
+        .groupBy(*_OWNER_MONTH)
+        .agg(F.expr("max_by(rate, date) AS rate"), F.expr("bit_or(quoted_days) AS quoted_days"))
     )
+    opening = F.lag("rate").over(Window.partitionBy("owner_id").orderBy("month_last_day"))
+    return closing.select(*_OWNER_MONTH, "quoted_days", opening.alias("opening_rate"))
+
+
+def _with_household_totals(days: DataFrame) -> DataFrame:
+    """Add the household's value and return of the day to rows joined to their household's month."""
+    turn = F.expr("BIGINT(bit_count(quoted_days & (shiftleft(1L, dayofmonth(date)) - 1)))")
+    month = Window.partitionBy(*_OWNER_MONTH).orderBy("turn")
+    same_day, day_before = month.rangeBetween(0, 0), month.rangeBetween(-1, -1)
+    rate_parts = ("gain_ticks", "cost_ticks")
+    totals = {f"total_{name}": F.sum(name).over(same_day) for name in ("value_ticks", *rate_parts)}
+    earlier = {f"earlier_{name}": F.sum(name).over(day_before) for name in rate_parts}
+    previous = "IF(turn = 0, opening_rate, try_divide(earlier_gain_ticks, earlier_cost_ticks))"
+    summed = days.withColumn("turn", turn).withColumns(totals | earlier)
+    return _with_global_rates(summed, F.expr(previous))
+
+
+def _with_global_rates(totals: DataFrame, previous_rate: Column) -> DataFrame:
     gain, cost = F.col("total_gain_ticks"), F.col("total_cost_ticks")
-    rate = F.try_divide(gain, cost)
-    change = rate - F.lag(rate).over(Window.partitionBy("owner_id").orderBy("date"))
+    change = F.try_divide(gain, cost) - previous_rate
     return totals.withColumn("change", F.coalesce(change, F.lit(0.0))).withColumns(
         {
             "global_gain_rate": rounded_ratio(gain, cost, RATE_PLACES),
@@ -107,24 +169,39 @@ def _daily_totals(quoted_months: DataFrame) -> DataFrame:
     )
 
 
+def _daily_totals(quoted_months: DataFrame) -> DataFrame:
+    """Each household's totals and cost-weighted return per day, and the return's change."""
+    days = _by_day(partition_for_growth(_with_costs(quoted_months), *_ACCOUNT_MONTH))
+    totals = _with_value(days).groupBy(*_OWNER_DAY).agg(
+        F.expr("count(*) AS positions"),
+        F.expr("sum(capital_value)::decimal(28,4) AS total_value"),
+        F.expr("sum(cost_price)::decimal(28,4) AS total_cost"),
+        F.expr("sum(value_ticks) AS total_value_ticks"),
+        F.expr("sum(cost_ticks) AS total_cost_ticks"),
+        F.expr("sum(gain_ticks) AS total_gain_ticks"),
+    )
+    rate = F.expr("try_divide(total_gain_ticks, total_cost_ticks)")
+    previous_rate = F.lag(rate).over(Window.partitionBy("owner_id").orderBy("date"))
+    return _with_global_rates(totals, previous_rate)
+
+
 def daily_valuation(
     operations: DataFrame, prices: DataFrame, securities: DataFrame, as_of: date
 ) -> DataFrame:
     """The daily value, cost, gain and weight of every holding, with its household's return."""
-    # Both the totals and the rows need these two, which are far smaller than their join.
+    # Both the households' months and the rows need these two, which are smaller than their join.
     periods, quotes = concurrently(
         operations.sparkSession,
         lambda: materialize(_costed_periods(operations, as_of)),
-        lambda: materialize(_monthly_quotes(prices)),
+        lambda: materialize(_monthly_quotes(prices, securities)),
     )
-    months = _quoted_months(periods, quotes, securities)
-    shown = F.struct("total_value_ticks", "global_gain_rate", "global_gain_rate_since_yesterday")
-    totals = (
-        _daily_totals(months)
-        .groupBy("owner_id", F.expr("last_day(date) AS month_last_day"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("date", shown))).alias("totals"))
+    months = _quoted_months(periods, quotes)
+    days_held = periods.agg(F.expr("sum(datediff(valid_to, date) + 1)")).first()[0] or 0
+    holdings, households = (
+        partition_by_count(side, days_held, *_OWNER_MONTH)
+        for side in (months, _household_months(months))
     )
-    days = _by_day(skew_join(months, totals, _OWNER_MONTH))
+    days = _by_day(_with_costs(holdings).join(never_broadcast(households), _OWNER_MONTH))
     spent = F.col("spent_ticks")
     figures = {
         "capital_gain_value": F.expr("capital_value - exact_cost"),
@@ -135,8 +212,7 @@ def daily_valuation(
             ticks("close_price") * F.col("bought") - spent, spent, RATE_PLACES
         ),
     }
-    with_totals = days.withColumn("household", F.expr("totals[date]")).select("*", "household.*")
-    return DAILY_VALUATION.conform(with_totals.withColumns(figures))
+    return DAILY_VALUATION.conform(_with_value(_with_household_totals(days)).withColumns(figures))
 
 
 def daily_returns(
@@ -144,8 +220,8 @@ def daily_returns(
 ) -> DataFrame:
     """Each household's portfolio curve: value, return, its change and its fall from the peak."""
     peak = F.max("global_gain_rate").over(Window.partitionBy("owner_id").orderBy("date"))
-    periods, quotes = _costed_periods(operations, as_of), _monthly_quotes(prices)
-    totals = _daily_totals(_quoted_months(periods, quotes, securities))
+    periods, quotes = _costed_periods(operations, as_of), _monthly_quotes(prices, securities)
+    totals = _daily_totals(_quoted_months(periods, quotes))
     return totals.withColumn("fall", peak - F.col("global_gain_rate")).select(
         *_OWNER_DAY,
         "positions",

@@ -116,6 +116,14 @@ def test_reports_read_a_large_table_once_for_each_use(spark, small_dir, plan_of)
     assert not re.search(r"security_(prices|operations)\.parquet", valuation)
 
 
+def test_holdings_carry_their_quotes_through_one_shuffle(spark, small_dir, plan_of):
+    with configured(spark, NOTHING_IS_SMALL):
+        plan = plan_of(QUERIES["portfolio_daily_valuation"](spark, small_dir), "formatted")
+    shuffles = re.findall(r"\) Exchange\nInput.*owner_id.*", plan)
+    assert len([it for it in shuffles if re.search("quotes|closes|close_price|totals", it)]) == 1
+    assert not any("cost_price" in it for it in shuffles)
+
+
 def test_loads_push_the_ranges_of_their_keys_to_the_stored_tables(spark, make_store, plan_of):
     loaded = (schemas.TRANSACTIONS, schemas.BALANCES, schemas.OPERATIONS, schemas.PRICES)
     store = make_store({table: [{}] for table in loaded})
@@ -254,6 +262,7 @@ def test_ids_are_unique_and_do_not_depend_on_partitioning(spark):
         (payees, "MAX_LISTED_PAYEES", 12, "reapply_payee_rules"),
         (relational, "MAX_BROADCAST_ROWS", 0, "redelivery_conflicts"),
         (relational, "MAX_BROADCAST_ROWS", 0, "planned_payment_history"),
+        (relational, "MAX_TASK_ROWS", 2000, "portfolio_daily_valuation"),
         (performance, "TILE_SIZE", 2, "holding_correlations"),
         (correlations, "BLOCK_SIZE", 2, "holding_correlations"),
         (correlations, "MAX_BLOCK_CELLS", 100, "holding_correlations"),
