@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow import schemas
 from ledgerflow.operators.flat_tables import FLAT_TABLES, assemble, flatten
+from ledgerflow.operators.relational import partition_by_count
 from ledgerflow.schemas import Table
 from ledgerflow.session import concurrently
 from ledgerflow.sources.store import Store
@@ -82,16 +83,27 @@ def compare_exports(first: Store, second: Store) -> DataFrame:
     """Per flat table: the rows, keys and images of ``second``, and the rows in only one export."""
 
     def compare(flat: Table) -> DataFrame:
-        rows = second.read(flat)
-        both = first.read(flat).selectExpr("*", "-1 AS sign").union(rows.selectExpr("*", "1"))
-        surplus = both.groupBy(*flat.columns).agg(F.abs(F.sum("sign")).alias("surplus"))
-        changed = surplus.agg(F.expr("coalesce(sum(surplus), 0)")).scalar()
-        described = rows.selectExpr(
+        before, after = first.read(flat), second.read(flat)
+        both = before.selectExpr("*", "-1 AS sign").union(after.selectExpr("*", "1"))
+        # Rows hardly repeat within an export, so grouping before the shuffle would only have each
+        # task hold all that it reads.
+        shares = partition_by_count(both, max(before.count(), after.count()), *flat.key)
+        rows = shares.groupBy(*flat.columns).agg(
+            F.expr("count_if(sign > 0) AS copies"), F.expr("abs(sum(sign)) AS surplus")
+        )
+        image = "image_url" if "image_url" in flat.columns else "NULL"
+        keys = rows.groupBy(*flat.key).agg(
+            F.expr("sum(copies) AS copies"),
+            F.expr(f"sum(IF({image} IS NULL, 0, copies)) AS images"),
+            F.expr("sum(surplus) AS surplus"),
+        )
+        return keys.selectExpr(
             f"'{flat.name}' AS table_name",
-            "count(*) AS row_count",
-            f"count(DISTINCT {flat.key[0]}) AS distinct_keys",
-            f"count({'image_url' if 'image_url' in flat.columns else 'NULL'}) AS images",
+            "coalesce(sum(copies), 0) AS row_count",
+            f"count_if(copies > 0 AND {flat.key[0]} IS NOT NULL) AS distinct_keys",
+            "coalesce(sum(images), 0) AS images",
+            "coalesce(sum(surplus), 0) AS rows_changed",
         )
-        return described.withColumn("rows_changed", changed)
 
-    return reduce(DataFrame.union, map(compare, FLAT_TABLES))
+    compared = concurrently(first.spark, *(partial(compare, flat) for flat in FLAT_TABLES))
+    return reduce(DataFrame.union, compared)

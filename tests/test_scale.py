@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
+from ledgerflow.jobs import migrate
 from ledgerflow.operators import (
     anomalies,
     correlations,
@@ -192,6 +193,21 @@ def test_file_contents_are_never_sorted(spark, frame, plan_of, monkeypatch, broa
         assert column(pending, "file_id") == [2]
 
 
+def test_exports_are_compared_in_bounded_shares(spark, make_store, frame, plan_of, monkeypatch):
+    monkeypatch.setattr(relational, "MAX_TASK_ROWS", 50)
+    first, second = make_store(), make_store()
+    balances = spark.range(1000).crossJoin(frame(schemas.BALANCES, {}).drop("id"))
+    first.replace(schemas.BALANCES, balances)
+    renumbered = F.expr("CASE id WHEN 0 THEN NULL WHEN 1 THEN 2 ELSE id END")
+    second.replace(schemas.BALANCES, balances.withColumn("id", renumbered))
+
+    compared = migrate.compare_exports(first, second).where("table_name = 'balances'")
+    plan = plan_of(compared)
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan) == ["20"]
+    assert "Aggregate" not in plan.partition("Exchange hashpartitioning")[2]
+    assert rows(compared, "row_count", "distinct_keys", "rows_changed") == [(1000, 998, 4)]
+
+
 def test_rows_are_ranked_across_partitions(spark):
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ranked = relational.rank_rows(spark.range(20_000), [F.desc("id")], "rank")
